@@ -28,6 +28,7 @@ CLEAN = "clean"
 ROUTES = (NULL_CODE, OPERATIONAL, MISSING, CONTRACT, CLEAN)
 REJECTED = (MISSING, CONTRACT)
 
+_ORIGIN_COLUMNS = ("ingestion_id", "file_name", "sheet_row")
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -130,14 +131,13 @@ def accepted_lines(staged: DataFrame) -> DataFrame:
 def quarantine_records(routed: DataFrame, run_time: datetime) -> DataFrame:
     """The rejected lines, each with all its values as JSON in ``original_data``.
 
-    The record holds the typed values and, under ``raw``, the staged texts, because the value that
-    caused the rejection is null once it has been typed.
+    The record holds the typed values and, under ``raw``, where the line came from and its staged
+    texts, because the value that caused the rejection is null once it has been typed.
     """
-    texts = [F.col("raw")[name].alias(name) for name in rules.TEXT_FIELDS]
+    origin = [name for name in _ORIGIN_COLUMNS if name in routed.columns]
+    texts = [f"raw.{name}" for name in rules.TEXT_FIELDS]
     record = F.struct(
-        *LINE_COLUMNS,
-        instant(run_time).alias("processed_at"),
-        F.struct("ingestion_id", *texts).alias("raw"),
+        *LINE_COLUMNS, instant(run_time).alias("processed_at"), F.struct(*origin, *texts).alias("raw")
     )
     return (
         select_invalid(routed)
@@ -146,11 +146,14 @@ def quarantine_records(routed: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def route_tallies() -> list[Column]:
+    """Aggregates that count the lines on each route, named after it."""
+    return [F.count_if(F.col("route") == route).alias(route) for route in ROUTES]
+
+
 def route_counts(routed: DataFrame, *keys: str) -> DataFrame:
     """The number of lines on each route, as one column per route and one row per key."""
-    return routed.groupBy(*keys).agg(
-        *(F.count_if(F.col("route") == route).alias(route) for route in ROUTES)
-    )
+    return routed.groupBy(*keys).agg(*route_tallies())
 
 
 def repair_dates_and_prices(staged: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Surrogate ids that are unique, rise from batch to batch and come out the same on a retry.
 
-Ranking all rows would shuffle the whole load. Ids may have gaps, so a row's id is its unique
-``ingestion_id`` plus a shift instead. To keep far-apart ingestion ids from using up the range of a
-bigint, they are cut into blocks, and the empty stretches between the blocks are closed.
+Ranking all rows would shuffle the whole load. Ids may have gaps, so a row's id is a number that it
+already has, such as its ``ingestion_id``, plus a shift. To keep far-apart numbers from using up the
+range of a bigint, they are cut into blocks, and the empty stretches between the blocks are closed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -18,10 +18,10 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.runtime import collect_if_small
 
-BLOCK_BITS = 22
-# About 20 MB. This many blocks cover two trillion consecutive ingestion ids.
-MAX_BROADCAST_BLOCKS = 500_000
-MAX_BATCHES_PER_RUN = 500_000
+BLOCK_BITS = 24
+# A few megabytes. This many blocks cover three trillion consecutive ingestion ids.
+MAX_BROADCAST_BLOCKS = 200_000
+MAX_BATCHES_PER_RUN = 200_000
 _MAX_BIGINT = 2**63 - 1
 
 
@@ -37,76 +37,80 @@ def consecutive_ranges(sizes: Mapping[int, int], after: int) -> dict[int, range]
 
 
 @dataclass(frozen=True)
-class Numbering:
-    """The positions that staged rows take when their blocks are put end to end.
+class Numbered:
+    """``rows`` with a unique ``position`` each, and the stretch of positions that each batch covers."""
 
-    ``blocks`` holds the position of each block's lowest ingestion id, and ``positions`` the
-    stretch that each batch covers.
-    """
-
-    blocks: DataFrame
+    rows: DataFrame
     positions: dict[int, range]
-    few_blocks: bool
 
     @property
     def sizes(self) -> dict[int, int]:
         """The number of ids that each batch needs."""
         return {batch: len(stretch) for batch, stretch in self.positions.items()}
 
-    def only(self, batch_ids: Collection[int]) -> Numbering:
-        return replace(self, positions={batch: self.positions[batch] for batch in batch_ids})
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Numbered:
+        """Apply a step that may drop rows but keeps ``batch_id`` and ``position``."""
+        return replace(self, rows=step(self.rows))
+
+    def only(self, batch_ids: Collection[int]) -> Numbered:
+        rows = self.rows.filter(F.col("batch_id").isin(list(batch_ids)))
+        return Numbered(rows, {batch: self.positions[batch] for batch in batch_ids})
 
-    def assign(self, rows: DataFrame, name: str, ids: Mapping[int, range]) -> DataFrame:
-        """Fill the column ``name`` of any of the numbered rows from their batch's range of ids."""
+    def with_ids(self, name: str, ids: Mapping[int, range]) -> DataFrame:
+        """The rows with the column ``name`` filled from their batch's range of ids."""
         shifts = [ids[batch].start - stretch.start for batch, stretch in self.positions.items()]
-        batches = pa.table(
-            [list(self.positions), shifts], schema=pa.schema({"batch_id": "int64", "_shift": "int64"})
-        )
-        blocks = self.blocks.join(rows.sparkSession.createDataFrame(batches), "batch_id").select(
-            "batch_id", "_block", "_lowest", (F.col("_position") + F.col("_shift")).alias("_first")
-        )
-        lookup = F.broadcast(blocks) if self.few_blocks else blocks
+        schema = pa.schema({"batch_id": "int64", "_shift": "int64"})
+        batches = pa.table([list(self.positions), shifts], schema=schema)
         return (
-            join_lookup(rows.select("*", _block()), lookup, ["batch_id", "_block"])
-            .withColumn(name, F.col("ingestion_id") - F.col("_lowest") + F.col("_first"))
-            .drop("_block", "_lowest", "_first")
+            join_lookup(self.rows, F.broadcast(self.rows.sparkSession.createDataFrame(batches)), ["batch_id"])
+            .withColumn(name, F.col("position") + F.col("_shift"))
+            .drop("position", "_shift")
         )
 
 
-def number_batches(staged: DataFrame, max_broadcast: int = MAX_BROADCAST_BLOCKS) -> Numbering:
-    """Work out the numbering from a scan of ``batch_id`` and ``ingestion_id`` alone."""
-    blocks = staged.groupBy("batch_id", _block()).agg(
-        F.min("ingestion_id").alias("_lowest"),
-        (F.max("ingestion_id") - F.min("ingestion_id") + 1).alias("size"),
+def number_rows(
+    rows: DataFrame,
+    index: str = "ingestion_id",
+    block: Column | None = None,
+    max_broadcast: int = MAX_BROADCAST_BLOCKS,
+) -> Numbered:
+    """Give rows their positions, which takes one scan of the ``batch_id`` and ``index`` columns.
+
+    ``index`` is unique, or at least within each value of ``block``, as line numbers are in a file.
+    """
+    rows = rows.withColumn("_block", F.shiftright(index, BLOCK_BITS) if block is None else block)
+    blocks = rows.groupBy("batch_id", "_block").agg(
+        F.min(index).alias("_lowest"), (F.max(index) - F.min(index) + 1).alias("size")
     )
     few = collect_if_small(blocks, max_broadcast)
     if few is not None:
         few = few.sort_by([("batch_id", "ascending"), ("_block", "ascending")])
         sizes = few["size"].to_numpy()
-        positions = pa.array(sizes.cumsum() - sizes, pa.int64())
-        placed = staged.sparkSession.createDataFrame(few.append_column("_position", positions))
+        few = few.append_column("_start", pa.array(sizes.cumsum() - sizes, pa.int64()))
+        placed = F.broadcast(rows.sparkSession.createDataFrame(few))
         batches = few.group_by("batch_id").aggregate([("size", "sum")])
     else:
         placed = running_totals(blocks, ["batch_id", "_block"], {"end": F.col("size")})
-        placed = placed.withColumn("_position", F.col("end") - F.col("size"))
+        placed = placed.withColumn("_start", F.col("end") - F.col("size"))
         totals = placed.groupBy("batch_id").agg(F.sum("size").alias("size_sum"))
         batches = collect_if_small(totals, MAX_BATCHES_PER_RUN)
     if batches is None:
         raise ValueError(f"One run can take at most {MAX_BATCHES_PER_RUN} batches")
+    positioned = (
+        join_lookup(rows, placed.select("batch_id", "_block", "_lowest", "_start"), ["batch_id", "_block"])
+        .withColumn("position", F.col(index) - F.col("_lowest") + F.col("_start"))
+        .drop("_block", "_lowest", "_start")
+    )
     batch_sizes = dict(zip(batches["batch_id"].to_pylist(), batches["size_sum"].to_pylist()))
-    return Numbering(placed, consecutive_ranges(batch_sizes, after=-1), few_blocks=few is not None)
+    return Numbered(positioned, consecutive_ranges(batch_sizes, after=-1))
 
 
 def assign_ids(staged: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Add an id above ``after`` to each staged row. A later batch changes no earlier id."""
-    numbering = number_batches(staged)
-    return numbering.assign(staged, name, consecutive_ranges(numbering.sizes, after))
+    numbered = number_rows(staged)
+    return numbered.with_ids(name, consecutive_ranges(numbered.sizes, after))
 
 
 def highest_id(rows: DataFrame, name: str) -> int:
     """The greatest value of an id column, and at least 0."""
     return max(rows.agg(F.max(name)).first()[0] or 0, 0)
-
-
-def _block() -> Column:
-    return F.shiftright("ingestion_id", BLOCK_BITS).alias("_block")

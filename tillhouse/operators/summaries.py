@@ -98,6 +98,23 @@ def product_metrics_as_loaded(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_measures(products: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``product_metrics`` of some new lines, with the measures of all earlier lines added in."""
+    before = earlier.select("stock_code", F.struct(*PRODUCT_MEASURES).alias("before"))
+
+    def added(name: str) -> Column:
+        return F.coalesce(F.col(name) + F.col("before")[name], name, F.col("before")[name])
+
+    return products.join(before, "stock_code", "left").select(
+        "stock_code",
+        "description",
+        added("total_quantity_sold").alias("total_quantity_sold"),
+        added("total_revenue").cast(MONEY).alias("total_revenue"),
+        added("transaction_count").alias("transaction_count"),
+        F.greatest("last_sold_at", "before.last_sold_at").alias("last_sold_at"),
+    )
+
+
 def product_cancellation_rate(lines: DataFrame) -> DataFrame:
     """The percentage of each product's lines that are cancellations."""
     return (

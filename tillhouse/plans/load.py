@@ -2,31 +2,38 @@
 
 The unit of loading is the batch. A batch that is loaded again replaces its own earlier rows and
 keeps its ids, so a failed run is repaired by running it again.
+
+Each table's write reads and parses the input itself, which costs less than caching the parsed lines
+would. A large load goes from scan to files without a shuffle.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales_month
 from tillhouse.operators import cleaning
 from tillhouse.operators.constraints import apply_defaults
-from tillhouse.operators.ids import Numbering, number_batches
-from tillhouse.runtime import persisted, run_together, spread
+from tillhouse.operators.ids import Numbered, number_rows
+from tillhouse.runtime import run_together
 from tillhouse.schemas import CORE, QUARANTINE
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A load with fewer lines than this per core is cut anew, into parts of at least MIN_TASK_LINES.
+SMALL_LOAD_LINES_PER_CORE = 150_000
+MIN_TASK_LINES = 20_000
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -56,61 +63,66 @@ class LoadReport:
 class Load:
     """Routed lines on their way into the tables. The two writes are independent of each other."""
 
-    routed: DataFrame
-    numbering: Numbering
+    routed: Numbered
     run_time: datetime
 
+    @classmethod
+    def of(cls, staged: DataFrame | Numbered, run_time: datetime) -> Load:
+        """Number staged lines, unless they already are, and type and route them."""
+        numbered = staged if isinstance(staged, Numbered) else number_rows(staged)
+        return cls(_evenly_cut(numbered).transform(cleaning.route_lines), run_time)
+
+    @property
+    def batch_ids(self) -> list[int]:
+        return sorted(self.routed.positions)
+
     def only(self, batch_ids: Collection[int]) -> Load:
         """The part of this load that belongs to some of its batches."""
-        routed = self.routed.filter(F.col("batch_id").isin(list(batch_ids)))
-        return replace(self, routed=routed, numbering=self.numbering.only(batch_ids))
+        return replace(self, routed=self.routed.only(batch_ids))
 
     def core_rows(self) -> DataFrame:
-        """The accepted lines. Routing has already held them to the core table's limits."""
-        return apply_defaults(cleaning.select_valid(self.routed), CORE, self.run_time)
+        """The accepted lines. Routing has already held them to the core table's types and limits."""
+        return apply_defaults(cleaning.select_valid(self.routed.rows), CORE, self.run_time)
 
     def quarantine_rows(self) -> DataFrame:
-        records = cleaning.quarantine_records(self.routed, self.run_time)
+        records = cleaning.quarantine_records(self.routed.rows, self.run_time)
         return apply_defaults(records, QUARANTINE, self.run_time)
 
     def write_core(self, core: Table) -> None:
-        self._write(core, self.core_rows().select("*", sales_month()))
+        core.write_numbered(replace(self.routed, rows=self.core_rows().select("*", sales_month())))
 
     def write_quarantine(self, quarantine: Table) -> None:
-        self._write(quarantine, self.quarantine_rows())
+        quarantine.write_numbered(replace(self.routed, rows=self.quarantine_rows()))
 
-    def write(self, warehouse: Warehouse) -> None:
+    def write(self, warehouse: Warehouse) -> LoadReport:
+        """Write both tables. The routes are counted as the lines pass on their way to the core table."""
+        counts = Observation()
+        counted = self.routed.transform(lambda rows: rows.observe(counts, *cleaning.route_tallies()))
         run_together(
             warehouse.spark,
-            lambda: self.write_core(warehouse.core),
+            lambda: replace(self, routed=counted).write_core(warehouse.core),
             lambda: self.write_quarantine(warehouse.quarantine),
         )
+        # Without lines, the optimizer removes the scan and the counting with it.
+        routes = counts.get if any(self.routed.sizes.values()) else dict.fromkeys(cleaning.ROUTES, 0)
+        report = LoadReport(self.batch_ids, {route: routes[route] for route in cleaning.ROUTES})
+        log.info("Loaded %s", report)
+        return report
 
-    def report(self) -> LoadReport:
-        routes = cleaning.route_counts(self.routed).first().asDict()
-        return LoadReport(sorted(self.numbering.sizes), routes)
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        ids = table.reserve_ids(self.numbering.sizes)
-        numbered = self.numbering.assign(rows, table.spec.key, ids)
-        # Gathers each folder's rows into few files, and still splits a folder that is very large.
-        table.replace_batches(numbered.hint("rebalance", *table.spec.partitions), ids)
+def _evenly_cut(lines: Numbered) -> Numbered:
+    """Cut a small load by position, so that it neither runs on one core nor leaves many tiny files."""
+    size, cores = sum(lines.sizes.values()), lines.rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < size < cores * SMALL_LOAD_LINES_PER_CORE:
+        return lines
+    parts = min(cores, math.ceil(size / MIN_TASK_LINES))
+    part = (F.col("position") * parts / size).cast("int")
+    return lines.transform(lambda rows: rows.repartitionById(parts, part))
 
 
-@contextmanager
-def prepare_load(staged: DataFrame, run_time: datetime) -> Iterator[Load]:
-    """Type and route staged lines once for all the writes and counts of a run."""
-    with persisted(cleaning.route_lines(spread(staged, "ingestion_id"))) as routed:
-        yield Load(routed, number_batches(staged), run_time)
-
-
-def load_lines(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> LoadReport:
+def load_lines(warehouse: Warehouse, staged: DataFrame | Numbered, run_time: datetime) -> LoadReport:
     """Put accepted lines into the core table and rejected ones into the quarantine."""
-    with prepare_load(staged, run_time) as load:
-        report = load.report()
-        load.write(warehouse)
-    log.info("Loaded %s", report)
-    return report
+    return Load.of(staged, run_time).write(warehouse)
 
 
 def load_strictly(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> DataFrame:
@@ -119,21 +131,22 @@ def load_strictly(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -
     Returns one row per batch: its rows, its violations, the first of them and whether it was
     loaded. A refused batch is logged with its broken columns and doesn't hold up the others.
     """
-    violation = F.col("route") == cleaning.CONTRACT
-    with prepare_load(staged, run_time) as load:
-        # One row per batch and combination of broken columns.
-        findings = (
-            load.routed.groupBy("batch_id", F.when(violation, F.col("rejection_reason")).alias("fault"))
-            .agg(F.count("*").alias("lines"), F.min("ingestion_id").alias("first_id"))
-            .toArrow()
-        )
-        faults: dict[int, Counter] = {}
-        for finding in findings.drop_null().to_pylist():
-            faults.setdefault(finding["batch_id"], Counter())[finding["fault"]] = finding["lines"]
-        for batch, counts in sorted(faults.items()):
-            details = "; ".join(f"{fault} ({lines})" for fault, lines in counts.most_common())
-            log.warning("Refused batch %d. %s", batch, details)
-        load.only(load.numbering.sizes.keys() - faults.keys()).write(warehouse)
+    load = Load.of(staged, run_time)
+    fault = F.when(F.col("route") == cleaning.CONTRACT, F.col("rejection_reason"))
+    # One row per batch and combination of broken columns.
+    findings = (
+        load.routed.rows.groupBy("batch_id", fault.alias("fault"))
+        .agg(F.count("*").alias("lines"), F.min("ingestion_id").alias("first_id"))
+        .toArrow()
+    )
+    faults: dict[int, Counter] = {}
+    for finding in findings.drop_null().to_pylist():
+        faults.setdefault(finding["batch_id"], Counter())[finding["fault"]] = finding["lines"]
+    for batch, counts in sorted(faults.items()):
+        details = "; ".join(f"{reason} ({lines})" for reason, lines in counts.most_common())
+        log.warning("Refused batch %d. %s", batch, details)
+    if passing := [batch for batch in load.batch_ids if batch not in faults]:
+        load.only(passing).write(warehouse)
     faulty = F.isnotnull("fault")
     return (
         warehouse.spark.createDataFrame(findings)

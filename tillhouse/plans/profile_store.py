@@ -132,5 +132,5 @@ def retrieve_context(
         .withColumn("retrieved_at", instant(run_time))
     )
     log = warehouse.table(RETRIEVAL_LOG)
-    log.replace_batch(retrieved, batch_id)
+    log.write_batch(retrieved, batch_id)
     return log.read_stored([batch_id]).drop("batch_id")

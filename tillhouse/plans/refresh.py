@@ -1,11 +1,13 @@
 """Bringing the daily and product summaries up to date with the core table.
 
-Figures are recomputed and replaced, never added to, so a refresh can be repeated safely.
+A summary is stored together with the version of the core table that it reflects. So a refresh can
+be repeated safely, and an incremental one knows which lines are new to it, even if the run that
+loaded them died before its own refresh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import sales_date
 from tillhouse.operators import summaries
 from tillhouse.operators.constraints import apply_defaults
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.merge import upsert
 from tillhouse.runtime import run_together
 from tillhouse.sources.tables import Table
@@ -24,11 +25,15 @@ DAILY_UPDATES = (*summaries.DAILY_MEASURES, "last_updated_at")
 
 
 def merge_into(
-    table: Table, source: DataFrame, updated: Collection[str], run_time: datetime | None = None
+    table: Table,
+    source: DataFrame,
+    updated: Collection[str],
+    run_time: datetime | None = None,
+    based_on: int | None = None,
 ) -> None:
     """Upsert ``source`` by the table's key. Columns that it leaves out take their defaults."""
     complete = apply_defaults(source, table.spec, run_time)
-    table.replace(upsert(table.read(), complete, table.spec.key, updated))
+    table.replace(upsert(table.read(), complete, table.spec.key, updated), based_on)
 
 
 def upsert_daily_summary(warehouse: Warehouse, days: DataFrame, run_time: datetime) -> None:
@@ -41,45 +46,77 @@ def upsert_product_metrics(warehouse: Warehouse, products: DataFrame) -> None:
     merge_into(warehouse.product_metrics, products, summaries.PRODUCT_MEASURES)
 
 
-def upsert_summaries(
-    warehouse: Warehouse, days: DataFrame, products: DataFrame, run_time: datetime
-) -> None:
+def refresh_summaries(warehouse: Warehouse, run_time: datetime) -> None:
+    """Recompute both summaries from the whole core table."""
     run_together(
-        warehouse.spark,
-        lambda: upsert_daily_summary(warehouse, days, run_time),
-        lambda: upsert_product_metrics(warehouse, products),
+        warehouse.spark, lambda: refresh_days(warehouse, run_time), lambda: refresh_products(warehouse)
     )
 
 
-def refresh_summaries(warehouse: Warehouse, run_time: datetime) -> None:
-    """Recompute both summaries from the whole core table."""
-    lines = warehouse.core.read()
-    upsert_summaries(
-        warehouse, summaries.daily_sales_summary(lines), summaries.product_metrics(lines), run_time
+def refresh_touched(warehouse: Warehouse, run_time: datetime) -> None:
+    """Refresh only the days and products whose lines have changed since the last refresh."""
+    run_together(
+        warehouse.spark,
+        lambda: refresh_days(warehouse, run_time, only_touched=True),
+        lambda: refresh_touched_products(warehouse),
     )
 
 
-def refresh_touched(warehouse: Warehouse, batch_ids: Collection[int], run_time: datetime) -> None:
-    """Recompute only the days and products that some loaded batches have lines for.
+def refresh_days(warehouse: Warehouse, run_time: datetime, only_touched: bool = False) -> None:
+    """Recompute the daily summary's rows, stamp them with the run time and upsert them.
 
-    Distinct counts can't be added across batches, so the figures come from all lines of those days
-    and products. Only the month folders of the touched days are read for the daily summary.
+    Distinct counts can't be added across loads, so a touched day is recomputed from all its lines,
+    for which only the folders of its month are read.
     """
-    lines = warehouse.core.read_stored()
-    new_lines = warehouse.core.read_stored(batch_ids)
-    products = new_lines.select("stock_code").distinct()
-    upsert_summaries(
-        warehouse,
-        summaries.daily_sales_summary(on_days(lines.select("*", sales_date()), new_lines.select(sales_date()))),
-        summaries.product_metrics(join_lookup(lines, products, ["stock_code"], "left_semi")),
-        run_time,
+    core, table = warehouse.core, warehouse.daily_summary
+    state = core.manifest()
+    lines = core.read_as_of(state)
+    changes = core.changes(table.manifest().based_on, state) if only_touched else None
+    if changes is not None:
+        lines = on_days(lines.select("*", sales_date()), changes.rows.select(sales_date()))
+    merge_into(table, summaries.daily_sales_summary(lines), DAILY_UPDATES, run_time, state.version)
+
+
+def refresh_products(
+    warehouse: Warehouse,
+    figures: Callable[[DataFrame], DataFrame] = summaries.product_metrics,
+    updated: Collection[str] = summaries.PRODUCT_MEASURES,
+) -> None:
+    """Recompute each product's ``figures`` from the whole core table and upsert them."""
+    core, table = warehouse.core, warehouse.product_metrics
+    state, stored = core.manifest(), table.read().withColumn("counted", F.lit(False))
+    _merge_counted(table, stored, figures(core.read_as_of(state)), updated, state.version)
+
+
+def refresh_touched_products(warehouse: Warehouse) -> None:
+    """Add the lines that are new since the last refresh to their products, without reading others.
+
+    If lines were replaced instead, or the table has not been refreshed yet, all are recomputed.
+    """
+    core, table = warehouse.core, warehouse.product_metrics
+    state, earlier = core.manifest(), table.manifest()
+    changes = core.changes(earlier.based_on, state)
+    if changes is None or not changes.only_added:
+        refresh_products(warehouse)
+        return
+    stored = table.read_as_of(earlier)
+    products = summaries.with_earlier_measures(
+        summaries.product_metrics(changes.rows), stored.filter("counted")
     )
+    _merge_counted(table, stored, products, summaries.PRODUCT_MEASURES, state.version)
 
 
 def refresh_cancellation_rates(warehouse: Warehouse) -> None:
     """Refresh the product table including its rates, which the regular refresh leaves alone."""
-    figures = summaries.product_figures(warehouse.core.read())
-    merge_into(warehouse.product_metrics, figures, (*summaries.PRODUCT_MEASURES, "cancellation_rate"))
+    updated = (*summaries.PRODUCT_MEASURES, "cancellation_rate")
+    refresh_products(warehouse, summaries.product_figures, updated)
+
+
+def _merge_counted(
+    table: Table, stored: DataFrame, products: DataFrame, updated: Collection[str], based_on: int
+) -> None:
+    source = apply_defaults(products, table.spec).withColumn("counted", F.lit(True))
+    table.replace(upsert(stored, source, table.spec.key, (*updated, "counted")), based_on)
 
 
 def on_days(rows: DataFrame, dated: DataFrame) -> DataFrame:

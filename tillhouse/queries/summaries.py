@@ -13,7 +13,6 @@ from tillhouse.plans import maintenance, refresh, runs
 from tillhouse.queries import trial
 from tillhouse.queries.cleaning import ACCEPTED_LINES_SQL
 from tillhouse.queries.trial import RUN_TIME, RUN_TIME_SQL, core_lines, staged_lines
-from tillhouse.sources.datasets import read_dataset
 
 # In hundredths of a percent, with halves rounded up by whole-number arithmetic.
 CANCELLATION_RATE_SQL = """(
@@ -85,8 +84,7 @@ FROM clean_transactions GROUP BY 1
 def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the core table's days have been merged into it."""
     warehouse = trial.warehouse_with(spark, data_dir, "clean_transactions", "stored_daily_summary")
-    days = summaries.daily_sales_summary(warehouse.core.read())
-    refresh.upsert_daily_summary(warehouse, days, RUN_TIME)
+    refresh.refresh_days(warehouse, RUN_TIME)
     return warehouse.daily_summary.read()
 
 
@@ -103,7 +101,7 @@ def upsert_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial.warehouse_with(
         spark, data_dir, "clean_transactions", "stored_product_metrics"
     )
-    refresh.upsert_product_metrics(warehouse, summaries.product_metrics(warehouse.core.read()))
+    refresh.refresh_products(warehouse)
     return warehouse.product_metrics.read()
 
 
@@ -129,11 +127,11 @@ LEFT JOIN ({PRODUCT_CANCELLATION_RATE_SQL}) rates USING (stock_code)
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after two runs, the second of which adds only the latest staged batch."""
-    staged = read_dataset(spark, data_dir, "raw_transactions")
+    staged = staged_lines(spark, data_dir)
     is_latest = F.col("batch_id") == runs.latest_batch(staged)
     warehouse = trial.empty_warehouse(spark)
     runs.staged_run(warehouse, staged.filter(~is_latest), RUN_TIME - timedelta(days=1))
-    runs.incremental_run(warehouse, staged.filter(is_latest), RUN_TIME)
+    runs.staged_run(warehouse, staged.filter(is_latest), RUN_TIME, incremental=True)
     return warehouse.daily_summary.read()
 
 

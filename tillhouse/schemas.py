@@ -42,9 +42,13 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def stored_fields(self) -> tuple[Field, ...]:
+        return self.fields + self.lineage
+
     @property
     def stored_columns(self) -> list[str]:
-        return [field.name for field in self.fields + self.lineage]
+        return [field.name for field in self.stored_fields]
 
     @property
     def schema(self) -> str:
@@ -52,7 +56,7 @@ class TableSpec:
 
     @property
     def stored_schema(self) -> str:
-        return _ddl(self.fields + self.lineage)
+        return _ddl(self.stored_fields)
 
 
 def _ddl(fields: tuple[Field, ...]) -> str:
@@ -136,6 +140,8 @@ PRODUCT_METRICS = TableSpec(
         Field("cancellation_rate", PERCENTAGE, default=0),
         Field("last_sold_at", "timestamp"),
     ),
+    # Whether the figures are those of the core lines, so that new lines can be added to them.
+    lineage=(Field("counted", "boolean"),),
 )
 
 _EVENT_FIELDS = (

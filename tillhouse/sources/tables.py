@@ -6,10 +6,10 @@ the table::
 
     clean_transactions/
         _manifests/0000000002.json
-        write=5f1c.../batch_id=7/sales_month=2024-05-01/part-....parquet
+        write=w5f1c.../batch_id=7/sales_month=2024-05-01/part-....parquet
 
 Nothing is ever deleted, so readers and retries always see complete data. A table takes one writer
-at a time.
+at a time: of two that overlap, the second to finish fails.
 """
 
 from __future__ import annotations
@@ -18,15 +18,17 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ids import consecutive_ranges, highest_id
+from tillhouse.operators.ids import Numbered, consecutive_ranges, highest_id
 from tillhouse.schemas import TableSpec
 from tillhouse.sources.files import Location
 
+_WRITE_PREFIX = "write=w"
+
 
 @dataclass(frozen=True)
 class StoredBatch:
@@ -39,11 +41,15 @@ class StoredBatch:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table: rows attached from elsewhere, a full snapshot, and batches."""
+    """One state of a table: rows attached from elsewhere, a full snapshot, and batches.
+
+    ``based_on`` is the version of the table that a snapshot was derived from, if that is known.
+    """
 
     version: int = 0
     attached: str | None = None
     snapshot: str | None = None
+    based_on: int | None = None
     batches: dict[int, StoredBatch] = field(default_factory=dict)
     last_id: int | None = None
 
@@ -53,6 +59,17 @@ class Manifest:
         batches = {int(key): StoredBatch(**batch) for key, batch in values.pop("batches").items()}
         return cls(**values, batches=batches)
 
+    @property
+    def folders(self) -> set[str]:
+        return {self.snapshot, *(batch.folder for batch in self.batches.values())} - {None}
+
+
+class Changes(NamedTuple):
+    """The rows that came or went between two versions of a table, and whether none went."""
+
+    rows: DataFrame
+    only_added: bool
+
 
 class Table:
     """A table in a warehouse folder. It is either replaced whole or written batch by batch."""
@@ -76,11 +93,15 @@ class Table:
         return self.manifest() != Manifest()
 
     def create(self) -> bool:
-        """Make the table, empty, unless it exists. Returns whether it had to be made."""
-        absent = not self.exists()
-        if absent:
-            self._publish(Manifest())
-        return absent
+        """Make the table, empty but with its columns, unless it exists. Returns whether it was made."""
+        if self.exists():
+            return False
+        # A write without rows leaves no partition folder, so the columns are recorded by themselves.
+        description = self.location / "_schema.ddl"
+        if not description.exists():
+            description.write_text(self.spec.schema)
+        self._publish(Manifest())
+        return True
 
     def attach(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
@@ -90,46 +111,69 @@ class Table:
 
     def read(self) -> DataFrame:
         """The declared columns of all rows."""
-        return self.read_stored().select(*self.spec.columns)
+        return self.read_stored().drop(*(column.name for column in self.spec.lineage))
 
     def read_stored(self, batch_ids: Collection[int] | None = None) -> DataFrame:
         """The declared and the lineage columns, of all rows or only those of some batches."""
         manifest = self.manifest()
         if batch_ids is not None:
             manifest = Manifest(batches={batch: manifest.batches[batch] for batch in batch_ids})
-        folders = [manifest.snapshot, *(batch.folder for batch in manifest.batches.values())]
-        paths = [f"{self.location.path}/{folder}" for folder in folders if folder]
-        parts = [self._scan([manifest.attached])] if manifest.attached else []
-        if paths:
-            parts.append(self._scan(paths, basePath=self.location.path))
-        return reduce(lambda left, right: left.union(right), parts or [self._scan([])])
-
-    def replace(self, rows: DataFrame, **parquet_options: str) -> None:
+        return self.read_as_of(manifest)
+
+    def read_as_of(self, state: Manifest) -> DataFrame:
+        """The stored columns of one state of the table, whatever has been written since."""
+        if not state.attached:
+            return self._read_folders(state.folders)
+        attached = self._scan([state.attached])
+        return attached.union(self._read_folders(state.folders)) if state.folders else attached
+
+    def changes(self, since_version: int | None, state: Manifest) -> Changes | None:
+        """What was written or replaced between a version and a later state; None if that is unknown."""
+        if since_version is None or not self._manifest_file(since_version).exists():
+            return None
+        earlier = Manifest.from_json(self._manifest_file(since_version).read_text())
+        if earlier.attached != state.attached:
+            return None
+        rows = self._read_folders(earlier.folders ^ state.folders)
+        return Changes(rows, only_added=earlier.folders <= state.folders)
+
+    def unused_folders(self) -> list[str]:
+        """What replaced and failed writes have left behind, for a retention job to clear away."""
+        used = {folder.partition("/")[0] for folder in self.manifest().folders}
+        written = {name for name in self.location.names() if name.startswith(_WRITE_PREFIX)}
+        return [f"{self.location.path}/{name}" for name in sorted(written - used)]
+
+    def replace(self, rows: DataFrame, based_on: int | None = None, **parquet_options: str) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        current = self.manifest()
-        self._publish(Manifest(current.version, snapshot=self._write(rows, parquet_options)))
+        version = self.manifest().version
+        self._publish(Manifest(version, snapshot=self._write(rows, parquet_options), based_on=based_on))
 
-    def reserve_ids(self, sizes: Mapping[int, int]) -> dict[int, range]:
-        """Ranges of key values for batches. A replayed batch gets its old ones back if they suffice."""
-        current = self.manifest()
-        kept = {
+    def write_numbered(self, numbered: Numbered) -> None:
+        """Give rows their keys and make them the content of their batches. Other batches stay.
+
+        New batches get keys above all earlier ones. A replayed batch gets its old keys back if
+        they suffice, and becomes empty if it no longer has rows.
+        """
+        current, sizes = self.manifest(), numbered.sizes
+        ids = {
             batch: range(stored.first_id, stored.first_id + stored.id_count)
             for batch, stored in current.batches.items()
             if batch in sizes and sizes[batch] <= stored.id_count
         }
         last_id = current.last_id
         if last_id is None:
-            has_rows = current.attached or current.snapshot
-            last_id = highest_id(self.read(), self.spec.key) if has_rows else 0
-        new = {batch: size for batch, size in sizes.items() if batch not in kept}
-        return kept | consecutive_ranges(new, last_id)
+            last_id = highest_id(self.read(), self.spec.key) if current.attached or current.folders else 0
+        new = {batch: size for batch, size in sizes.items() if batch not in ids}
+        ids |= consecutive_ranges(new, last_id)
+        rows = numbered.with_ids(self.spec.key, ids)
+        self._write_batches(replace(current, last_id=last_id + sum(new.values())), rows, ids)
 
-    def replace_batches(self, rows: DataFrame, ids: Mapping[int, range]) -> None:
-        """Make ``rows`` the content of the batches that ``reserve_ids`` gave ``ids`` for.
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the content of one batch, in a table whose keys aren't generated."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._write_batches(self.manifest(), rows, {batch_id: range(0)})
 
-        A batch among them that has no rows becomes empty. All others stay as they are.
-        """
-        current = self.manifest()
+    def _write_batches(self, current: Manifest, rows: DataFrame, ids: Mapping[int, range]) -> None:
         folder = self._write(rows, {})
         written = set((self.location / folder).names())
         batches = dict(current.batches)
@@ -137,28 +181,34 @@ class Table:
             name = f"batch_id={batch}"
             path = f"{folder}/{name}" if name in written else None
             batches[batch] = StoredBatch(path, reserved.start, len(reserved))
-        ends = [reserved[-1] for reserved in ids.values() if reserved]
-        last_id = max(current.last_id or 0, *ends) if ends else current.last_id
-        self._publish(replace(current, batches=batches, last_id=last_id))
+        self._publish(replace(current, batches=batches))
 
-    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content of one batch, in a table whose keys aren't generated."""
-        batch = F.lit(batch_id).cast("bigint")
-        self.replace_batches(rows.withColumn("batch_id", batch), {batch_id: range(0)})
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.location.path}/{folder}" for folder in sorted(folders)]
+        return self._scan(paths, basePath=self.location.path) if paths else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        columns = (f"CAST(NULL AS {column.type}) AS {column.name}" for column in self.spec.stored_fields)
+        return self.spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
     def _scan(self, paths: list[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.spec.stored_schema).options(**options)
-        return reader.parquet(*paths).select(*self.spec.stored_columns)
+        return reader.parquet(*paths).selectExpr(*self.spec.stored_columns)
 
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> str:
-        folder = f"write=w{uuid.uuid4().hex}"
-        writer = rows.select(*self.spec.stored_columns).write.options(**options)
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        unknown = [column for column in self.spec.lineage if column.name not in rows.columns]
+        rows = rows.withColumns({column.name: F.lit(None).cast(column.type) for column in unknown})
+        writer = rows.selectExpr(*self.spec.stored_columns).write.options(**options)
         writer.partitionBy(list(self.spec.partitions)).parquet((self.location / folder).path)
         return folder
 
+    def _manifest_file(self, version: int) -> Location:
+        return self._manifests / f"{version:010d}.json"
+
     def _publish(self, changed: Manifest) -> None:
         """Store the next version. This fails if another writer has taken its number meanwhile."""
         manifest = replace(changed, version=changed.version + 1)
         draft = self._manifests / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(asdict(manifest)))
-        draft.move_to(self._manifests / f"{manifest.version:010d}.json")
+        draft.move_to(self._manifest_file(manifest.version))

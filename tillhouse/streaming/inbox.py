@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -21,6 +21,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def now() -> datetime:
@@ -49,10 +50,20 @@ class Inbox:
         return reader.load(self.folder, file_format)
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``store``, which gets it again after a failure."""
+        """Hand each micro-batch to ``store``, which gets it again after a failure.
+
+        A stream takes a copy of the session's settings when it starts; ``settings`` go into that.
+        """
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(store).outputMode(mode).trigger(**trigger)
-        with session_settings(stream.sparkSession, _STATE_ON_DISK):
+        # By default, the files of a micro-batch are looked up with one task for each.
+        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with session_settings(spark, {**_STATE_ON_DISK, **listing, **(settings or {})}):
             return writer.start(checkpointLocation=self.checkpoint)

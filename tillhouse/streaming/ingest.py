@@ -12,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import money_total
 from tillhouse.operators.cleaning import CLEAN, REJECTED
-from tillhouse.plans.load import load_lines, prepare_load
+from tillhouse.plans.load import Load, load_lines
 from tillhouse.plans.refresh import refresh_touched
-from tillhouse.plans.runs import as_batch
-from tillhouse.runtime import run_together
+from tillhouse.runtime import persisted, run_together
 from tillhouse.schemas import MONEY, STAGING, Field, TableSpec
+from tillhouse.sources import workbooks
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.sources.workbooks import BINARY_FILE_SCHEMA, as_workbook_files, extract_workbooks
 from tillhouse.streaming.inbox import Clock, Inbox, now
 
 # Where each stream's batch ids begin. Streams that feed the same warehouse need ranges of their own.
@@ -62,18 +61,19 @@ def ingest_workbooks(
 
     def load(files: DataFrame, number: int) -> None:
         batch_id, run_time = first_batch + number, clock()
-        records = extract_workbooks(files)
-        with prepare_load(as_batch(records, batch_id), run_time) as lines:
-            outcomes = file_outcomes(records, lines.routed)
+        with persisted(workbooks.decode_workbooks(files)) as records:
+            workbooks.log_unreadable(records)
+            lines = Load.of(workbooks.as_batch(records, batch_id), run_time)
+            outcomes = file_outcomes(records, lines.routed.rows)
             run_together(
                 warehouse.spark,
                 lambda: lines.write(warehouse),
-                lambda: warehouse.table(LOADED_FILES).replace_batch(outcomes, batch_id),
+                lambda: warehouse.table(LOADED_FILES).write_batch(outcomes, batch_id),
             )
-        refresh_touched(warehouse, list(lines.numbering.sizes), run_time)
+        refresh_touched(warehouse, run_time)
 
-    files = as_workbook_files(inbox.read(warehouse.spark, BINARY_FILE_SCHEMA, "binaryFile"))
-    return inbox.start(files, load)
+    arrivals = inbox.read(warehouse.spark, workbooks.BINARY_FILE_SCHEMA, "binaryFile")
+    return inbox.start(workbooks.as_workbook_files(arrivals), load, settings=workbooks.FILE_PACKING)
 
 
 def file_outcomes(records: DataFrame, routed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import scratch_folder, spread
+from tillhouse.runtime import scratch_folder
 from tillhouse.sources.files import Location
 from tillhouse.streaming.inbox import Inbox
 
@@ -17,12 +17,14 @@ DELIVERIES = 3
 StreamingJob = Callable[[Inbox], StreamingQuery]
 
 
-def replay_rows(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> None:
-    """Deal all rows out to deliveries of Parquet files, in no order of time, and replay those."""
-    dealt = rows.withColumn("position", F.monotonically_increasing_id())
-    delivery = F.pmod("position", deliveries).alias("delivery")
-    files = spread(dealt, "position").select(*rows.columns, delivery).write.partitionBy("delivery")
-    replay_files(rows.sparkSession, files.parquet, job)
+def replay_rows(table: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> None:
+    """Deal all rows of a Parquet table out to deliveries like cards, and replay those.
+
+    Every delivery then holds lines of all days, so most lines come late.
+    """
+    delivery = F.pmod("_metadata.row_index", deliveries).alias("delivery")
+    files = table.select("*", delivery).write.partitionBy("delivery")
+    replay_files(table.sparkSession, files.parquet, job)
 
 
 def replay_files(spark: SparkSession, prepare: Callable[[str], None], job: StreamingJob) -> None:

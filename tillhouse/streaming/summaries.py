@@ -86,7 +86,7 @@ def keep_top_spenders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def publish(lines: DataFrame, number: int) -> None:
         sums = daily_spend(lines).withColumn("sales_month", F.trunc("sales_date", "month"))
-        delivered.replace_batch(sums.hint("rebalance", "sales_month"), number)
+        delivered.write_batch(sums.hint("rebalance", "sales_month"), number)
         totals = (
             refresh.on_days(delivered.read_stored(), delivered.read_stored([number]))
             .groupBy("sales_date", "customer_id")
