@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,15 +58,17 @@ class Numbered:
         return Numbered(rows, {batch: self.positions[batch] for batch in batch_ids})
 
     def with_ids(self, name: str, ids: Mapping[int, range]) -> DataFrame:
-        """The rows with the column ``name`` filled from their batch's range of ids."""
-        shifts = [ids[batch].start - stretch.start for batch, stretch in self.positions.items()]
-        schema = pa.schema({"batch_id": "int64", "_shift": "int64"})
-        batches = pa.table([list(self.positions), shifts], schema=schema)
-        return (
-            join_lookup(self.rows, F.broadcast(self.rows.sparkSession.createDataFrame(batches)), ["batch_id"])
-            .withColumn(name, F.col("position") + F.col("_shift"))
-            .drop("position", "_shift")
+        """The rows with the column ``name`` filled from their batch's range of ids.
+
+        Batches whose ranges follow each other have the same shift, so there is usually only one.
+        """
+        shifts = {batch: ids[batch].start - stretch.start for batch, stretch in self.positions.items()}
+        branches = (
+            F.when(F.col("batch_id") <= max(batches), shift)
+            for shift, batches in groupby(sorted(shifts), key=shifts.get)
         )
+        shifted = F.col("position") + F.coalesce(*branches, F.lit(0))
+        return self.rows.withColumn(name, shifted).drop("position")
 
 
 def number_rows(

@@ -12,9 +12,10 @@ from tillhouse.functions.money import money_total, parse_price, unit_price
 from tillhouse.functions.numbers import normalize_id, parse_quantity
 from tillhouse.functions.times import parse_timestamp
 from tillhouse.operators.cleaning import flag_cancellation, is_operational
-from tillhouse.operators.joins import stacked
+from tillhouse.operators.joins import join_lookup, stacked
 from tillhouse.operators.summaries import PRODUCT_MEASURES, product_measures
 from tillhouse.rules import CONSTRAINT_REASON, TEXT_FIELDS
+from tillhouse.runtime import materialize
 from tillhouse.schemas import MONEY
 
 _HALF_CENT = Decimal("0.005")
@@ -69,10 +70,21 @@ def find_duplicates(rows: DataFrame, keys: Iterable[str], *figures: Column) -> D
     return counted.filter(F.col("occurrences") > 1)
 
 
+def narrow_to_groups(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """All rows of the groups that meet an aggregate ``condition``, and hardly any others.
+
+    Groups are told apart by a hash, so finding the few that matter shuffles eight bytes per key
+    instead of its texts. The condition must stay true when a collision adds rows to a group.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    wanted = hashed.groupBy("_hash").agg(condition.alias("wanted")).filter("wanted").select("_hash")
+    return join_lookup(hashed, materialize(wanted, "hashes"), ["_hash"], "left_semi").drop("_hash")
+
+
 def find_duplicate_lines(staged: DataFrame) -> DataFrame:
     """Staged lines with identical texts. A ``batch_count`` above 1 means they were sent again."""
     return find_duplicates(
-        staged,
+        narrow_to_groups(staged, TEXT_FIELDS, F.count("*") > 1),
         TEXT_FIELDS,
         F.min("ingestion_id").alias("first_ingestion_id"),
         F.count_distinct("batch_id").alias("batch_count"),

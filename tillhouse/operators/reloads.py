@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.quality import narrow_to_groups
+from tillhouse.runtime import materialize
 from tillhouse.schemas import LINE_COLUMNS
 
+# Lines without a time of processing form a run that comes after all others.
+_UNKNOWN_RUN = 2**63 - 1
+
 
 def reloaded_lines(lines: DataFrame) -> DataFrame:
     """The surplus copies of lines that several runs appended, with the ``kept_run`` of each.
@@ -15,14 +20,16 @@ def reloaded_lines(lines: DataFrame) -> DataFrame:
     A run is one value of ``processed_at``. Equal lines within a run are true repeats, so the run
     with the most copies keeps all of its own; ties go to the earliest run.
     """
-    precedence = F.struct(-F.col("count"), F.isnull("processed_at"), "processed_at")
+    run = F.coalesce(F.unix_micros("processed_at"), F.lit(_UNKNOWN_RUN))
+    suspects = materialize(narrow_to_groups(lines, LINE_COLUMNS, F.min(run) < F.max(run)), "suspects")
+    precedence = F.struct(-F.col("count"), run, "processed_at")
     contested = (
-        lines.groupBy(*LINE_COLUMNS, "processed_at")
+        suspects.groupBy(*LINE_COLUMNS, "processed_at")
         .count()
         .groupBy(*LINE_COLUMNS)
         .agg(F.count("*").alias("runs"), F.min(precedence)["processed_at"].alias("kept_run"))
         .filter(F.col("runs") > 1)
         .drop("runs")
     )
-    copies = join_lookup(lines, contested, LINE_COLUMNS)
+    copies = join_lookup(suspects, contested, LINE_COLUMNS)
     return copies.filter(~F.col("processed_at").eqNullSafe(F.col("kept_run")))

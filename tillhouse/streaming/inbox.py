@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -50,20 +50,14 @@ class Inbox:
         return reader.load(self.folder, file_format)
 
     def start(
-        self,
-        stream: DataFrame,
-        store: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``store``, which gets it again after a failure.
-
-        A stream takes a copy of the session's settings when it starts; ``settings`` go into that.
-        """
+        """Hand each micro-batch to ``store``, which gets it again after a failure."""
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(store).outputMode(mode).trigger(**trigger)
         # By default, the files of a micro-batch are looked up with one task for each.
         listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with session_settings(spark, {**_STATE_ON_DISK, **listing, **(settings or {})}):
+        # A stream takes a copy of the session's settings when it starts.
+        with session_settings(spark, _STATE_ON_DISK | listing):
             return writer.start(checkpointLocation=self.checkpoint)

@@ -61,7 +61,7 @@ def ingest_workbooks(
 
     def load(files: DataFrame, number: int) -> None:
         batch_id, run_time = first_batch + number, clock()
-        with persisted(workbooks.decode_workbooks(files)) as records:
+        with persisted(workbooks.workbook_records(files)) as records:
             workbooks.log_unreadable(records)
             lines = Load.of(workbooks.as_batch(records, batch_id), run_time)
             outcomes = file_outcomes(records, lines.routed.rows)
@@ -73,7 +73,7 @@ def ingest_workbooks(
         refresh_touched(warehouse, run_time)
 
     arrivals = inbox.read(warehouse.spark, workbooks.BINARY_FILE_SCHEMA, "binaryFile")
-    return inbox.start(workbooks.as_workbook_files(arrivals), load, settings=workbooks.FILE_PACKING)
+    return inbox.start(workbooks.as_workbook_files(arrivals), load)
 
 
 def file_outcomes(records: DataFrame, routed: DataFrame) -> DataFrame:
