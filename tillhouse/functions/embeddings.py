@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,27 +19,45 @@ EMBEDDING_WIDTH = 384
 # Takes a batch of texts and returns one vector for each. It is pickled and runs on the executors.
 TextEncoder = Callable[[list[str]], ArrayLike]
 
+_WORD_BREAK = r"[^\p{L}\p{N}]+"
+# Each term is spread over several cells, so that no single collision looks like a shared word.
+_CELLS_PER_TERM = 4
+# Figures tell profiles apart but say little about what a question is after.
+_FIGURE_WEIGHT = 0.2
 
-def hashed_words(texts: list[str]) -> np.ndarray:
+
+def hashed_words(texts: list[str], ignored: Sequence[str] = ()) -> np.ndarray:
     """An offline stand-in for a sentence model: words and word pairs, hashed with a random sign.
 
-    It finds texts that share words; it knows nothing of their meaning.
+    It finds texts that share words other than the ``ignored`` ones; it knows nothing of meaning.
     """
-    words = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.string())), r"[^\pL\pN]+")
-    vocabulary = words.flatten().dictionary_encode()
+    split = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.string())), _WORD_BREAK)
+    wanted = pc.invert(pc.is_in(split.flatten(), pa.array(["", *ignored])))
+    words, rows = split.flatten().filter(wanted), np.asarray(split.value_parent_indices().filter(wanted))
+    vocabulary = words.dictionary_encode()
     hashes = pd.util.hash_array(np.asarray(vocabulary.dictionary))[np.asarray(vocabulary.indices)]
-    rows = np.asarray(words.value_parent_indices())
-    adjacent = rows[1:] == rows[:-1]
-    hashes = np.concatenate([hashes, pd.util.hash_array(hashes[:-1] * 31 + hashes[1:])[adjacent]])
-    rows = np.concatenate([rows, rows[1:][adjacent]])
-    cells = rows * EMBEDDING_WIDTH + (hashes % EMBEDDING_WIDTH).astype(np.int64)
-    signs = np.where(hashes >> 63, -1.0, 1.0)
-    matrix = np.bincount(cells, signs, len(texts) * EMBEDDING_WIDTH).reshape(-1, EMBEDDING_WIDTH)
-    # Whole counts can cancel out, but not this half, so every text has a direction.
-    matrix[:, 0] += 0.5
+    weights = np.where(np.asarray(pc.utf8_is_digit(words)), _FIGURE_WEIGHT, 1.0)
+
+    paired = np.flatnonzero(rows[1:] == rows[:-1])
+    hashes = np.concatenate([hashes, hashes[paired] * 31 + hashes[paired + 1]])
+    weights = np.concatenate([weights, np.minimum(weights[paired], weights[paired + 1])])
+    rows = np.concatenate([rows, rows[paired]])
+
+    matrix = np.zeros((len(texts), EMBEDDING_WIDTH))
+    for _ in range(_CELLS_PER_TERM):
+        hashes = pd.util.hash_array(hashes)
+        cells = rows * EMBEDDING_WIDTH + (hashes % EMBEDDING_WIDTH).astype(np.int64)
+        np.add.at(matrix.ravel(), cells, np.where(hashes >> 63, -weights, weights))
+    # Weights can cancel out, but not this half of the least one, so every text has a direction.
+    matrix[:, 0] += _FIGURE_WEIGHT / 2
     return matrix
 
 
+def distinct_words(text: Column | str) -> Column:
+    """The words of a text as ``hashed_words`` sees them."""
+    return F.array_distinct(F.split(F.lower(text), _WORD_BREAK))
+
+
 class SentenceModel:
     """A ``TextEncoder`` for executors that have the optional sentence-transformers package."""
 

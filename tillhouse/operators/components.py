@@ -2,29 +2,55 @@
 
 The method is the alternation of large and small stars from Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). It needs few steps even for long chains, and never adds edges.
+Between the steps, each task shortens the chains among the edges that it happens to hold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime import materialize
 
+# A million edges, at Spark's default size of a batch.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node of its component, as ``root``, for every ``node`` that isn't the least itself.
 
     ``links`` has two columns, the two ends of each link.
     """
-    edges = links.select(
-        F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    )
-    edges = materialize(edges.filter(F.col("node") != F.col("root")).distinct(), "components")
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    edges = edges.filter(F.col("node") != F.col("root")).distinct()
+    while True:
+        edges = materialize(edges.mapInArrow(_shorten_chains, edges.schema), "components")
+        if _forms_stars(edges):
+            return edges
+        edges = _small_star(_large_star(edges))
+
+
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some edges by direct links to the least node that those same edges lead to."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        ends = pa.chunked_array([batch[end] for end in ("node", "root") for batch in some])
+        nodes = pc.unique(ends).sort()
+        links = np.asarray(pc.index_in(ends, nodes)).reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (links[0] != links[1]).any():
+            np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            links = roots[links]
+        linked = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

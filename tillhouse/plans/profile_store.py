@@ -1,4 +1,4 @@
-"""The embedded profile tables, and answering questions from them."""
+"""The embedded profile tables, built whole or refreshed where new lines touch them."""
 
 from __future__ import annotations
 
@@ -13,10 +13,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators import profiles
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.joins import join_lookup, stacked
-from tillhouse.operators.projection import with_costly_columns
-from tillhouse.operators.similarity import cosine_top_k, has_asked_kind
 from tillhouse.plans.refresh import merge_into
-from tillhouse.plans.runs import batch_of_run
 from tillhouse.runtime import run_together
 from tillhouse.schemas import MONEY, RUN_TIME, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -38,22 +35,6 @@ PROFILE_TABLES = {
     profiles.DAY: TableSpec("daily_performance_narratives", _PROFILE_FIELDS),
 }
 
-RETRIEVAL_LOG = TableSpec(
-    "retrieval_log",
-    (
-        Field("question_id", "bigint"),
-        Field("question", "string"),
-        Field("place", "int"),
-        Field("kind", "string"),
-        Field("entity_key", "string"),
-        Field("score", "double"),
-        Field("context", "string"),
-        Field("retrieved_at", "timestamp"),
-    ),
-    lineage=(Field("batch_id", "bigint"),),
-    partitions=("batch_id",),
-)
-
 
 class ProfileStore:
     """A warehouse's customer, product and day profiles with their texts and vectors."""
@@ -91,46 +72,3 @@ class ProfileStore:
     def _embedded(self, lines: DataFrame, kind: str) -> DataFrame:
         described = profiles.entity_profiles(lines, kind)
         return described.withColumn("embedding", embed("summary", self.encoder))
-
-
-def retrieve_context(
-    warehouse: Warehouse,
-    questions: DataFrame,
-    run_time: datetime,
-    encoder: TextEncoder = hashed_words,
-    count: int = 5,
-) -> DataFrame:
-    """Find the profiles closest to each question's wording, and log them with their scores.
-
-    Questions ask about goods, so a customer's text also names what they order and send back. A
-    question with a ``kind`` gets only profiles of that kind. Returns this run's log rows.
-    """
-    lines = warehouse.core.read()
-    texts = {kind: profiles.entity_profiles(lines, kind) for kind in profiles.KINDS}
-    habits = profiles.buying_habits(lines).withColumnRenamed("customer_id", "entity_key")
-    texts[profiles.CUSTOMER] = (
-        texts[profiles.CUSTOMER]
-        .join(habits, "entity_key", "left")
-        .withColumn("summary", F.concat_ws(" ", "summary", "habits"))
-        .drop("habits")
-    )
-    documents = stacked(texts, "kind").select(
-        F.concat_ws(":", "kind", "entity_key").alias("profile_id"),
-        "kind",
-        "entity_key",
-        F.col("summary").alias("context"),
-    )
-    documents = with_costly_columns(documents, {"embedding": embed("context", encoder)})
-    asked = with_costly_columns(questions, {"embedding": embed("question", encoder)}).select(
-        "question_id", "kind", "embedding"
-    )
-    reported = ("profile_id", "kind", "entity_key", "context")
-    batch_id = batch_of_run(run_time)
-    retrieved = (
-        cosine_top_k(asked, documents, count, reported, has_asked_kind)
-        .join(questions.select("question_id", "question"), "question_id")
-        .withColumn("retrieved_at", instant(run_time))
-    )
-    log = warehouse.table(RETRIEVAL_LOG)
-    log.write_batch(retrieved, batch_id)
-    return log.read_stored([batch_id]).drop("batch_id")

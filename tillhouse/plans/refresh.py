@@ -36,9 +36,11 @@ def merge_into(
     table.replace(upsert(table.read(), complete, table.spec.key, updated), based_on)
 
 
-def upsert_daily_summary(warehouse: Warehouse, days: DataFrame, run_time: datetime) -> None:
+def upsert_daily_summary(
+    warehouse: Warehouse, days: DataFrame, run_time: datetime, based_on: int | None = None
+) -> None:
     """Store the measures of ``days`` and stamp them with the run time. Other days stay."""
-    merge_into(warehouse.daily_summary, days, DAILY_UPDATES, run_time)
+    merge_into(warehouse.daily_summary, days, DAILY_UPDATES, run_time, based_on)
 
 
 def upsert_product_metrics(warehouse: Warehouse, products: DataFrame) -> None:
@@ -46,19 +48,11 @@ def upsert_product_metrics(warehouse: Warehouse, products: DataFrame) -> None:
     merge_into(warehouse.product_metrics, products, summaries.PRODUCT_MEASURES)
 
 
-def refresh_summaries(warehouse: Warehouse, run_time: datetime) -> None:
-    """Recompute both summaries from the whole core table."""
-    run_together(
-        warehouse.spark, lambda: refresh_days(warehouse, run_time), lambda: refresh_products(warehouse)
-    )
-
-
-def refresh_touched(warehouse: Warehouse, run_time: datetime) -> None:
-    """Refresh only the days and products whose lines have changed since the last refresh."""
+def refresh_summaries(warehouse: Warehouse, run_time: datetime, incremental: bool = False) -> None:
+    """Recompute both summaries: whole, or only where lines have changed since the last refresh."""
+    products = refresh_touched_products if incremental else refresh_products
     run_together(
-        warehouse.spark,
-        lambda: refresh_days(warehouse, run_time, only_touched=True),
-        lambda: refresh_touched_products(warehouse),
+        warehouse.spark, lambda: refresh_days(warehouse, run_time, incremental), lambda: products(warehouse)
     )
 
 
@@ -74,7 +68,7 @@ def refresh_days(warehouse: Warehouse, run_time: datetime, only_touched: bool =
     changes = core.changes(table.manifest().based_on, state) if only_touched else None
     if changes is not None:
         lines = on_days(lines.select("*", sales_date()), changes.rows.select(sales_date()))
-    merge_into(table, summaries.daily_sales_summary(lines), DAILY_UPDATES, run_time, state.version)
+    upsert_daily_summary(warehouse, summaries.daily_sales_summary(lines), run_time, state.version)
 
 
 def refresh_products(

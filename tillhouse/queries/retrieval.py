@@ -11,7 +11,8 @@ from tillhouse.functions.embeddings import TextEncoder, hashed_words
 from tillhouse.functions.times import instant
 from tillhouse.operators import profiles, similarity, vector_tree
 from tillhouse.operators.segments import segment_profiles
-from tillhouse.plans.profile_store import ProfileStore, retrieve_context
+from tillhouse.plans.profile_store import ProfileStore
+from tillhouse.plans.retrieval import retrieve_context
 from tillhouse.queries.trial import RUN_TIME, core_lines, empty_warehouse, warehouse_with
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.datasets import read_dataset
@@ -144,7 +145,7 @@ def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_question_search(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder = hashed_words
+    spark: SparkSession, data_dir: str, encoder: TextEncoder | None = None
 ) -> DataFrame:
     """The five profile texts closest to each question's wording, as logged with their scores."""
     warehouse = warehouse_with(spark, data_dir, "clean_transactions")

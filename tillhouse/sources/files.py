@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -27,6 +28,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def absolute_path(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address with its scheme."""
@@ -59,12 +64,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write a new file. An existing one is never overwritten."""
-        stream = self._system.create(self._path, False)
+        """Write a new file, which appears whole. An existing one is never overwritten."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
@@ -74,7 +81,7 @@ class Location:
 
 def first_existing(spark: SparkSession, candidates: Sequence[str] | str) -> str:
     """The first of several possible input locations that exists."""
-    candidates = [candidates] if isinstance(candidates, str) else list(candidates)
+    candidates = [candidates] if isinstance(candidates, str) else [str(path) for path in candidates]
     for candidate in candidates:
         if Location(spark, candidate).exists():
             return candidate

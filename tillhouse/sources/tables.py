@@ -28,6 +28,7 @@ from tillhouse.schemas import TableSpec
 from tillhouse.sources.files import Location
 
 _WRITE_PREFIX = "write=w"
+_LOOSE_FILES = "*.parquet"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class StoredBatch:
 class Manifest:
     """One state of a table: rows attached from elsewhere, a full snapshot, and batches.
 
-    ``based_on`` is the version of the table that a snapshot was derived from, if that is known.
+    ``based_on`` is the table version or the micro-batch that a snapshot was derived from, if known.
     """
 
     version: int = 0
@@ -81,33 +82,29 @@ class Table:
         self._manifests = self.location / "_manifests"
 
     def manifest(self) -> Manifest:
-        """The current state. Parquet files that another tool put in the folder count as attached."""
+        """The current state. Parquet files that lie directly in the folder count as attached."""
         versions = [name for name in self._manifests.names() if name.endswith(".json")]
         if versions:
             return Manifest.from_json((self._manifests / max(versions)).read_text())
         if any(name.endswith(".parquet") for name in self.location.names()):
-            return Manifest(attached=f"{self.location.path}/*.parquet")
+            return Manifest(attached=_LOOSE_FILES)
         return Manifest()
 
     def exists(self) -> bool:
         return self.manifest() != Manifest()
 
     def create(self) -> bool:
-        """Make the table, empty but with its columns, unless it exists. Returns whether it was made."""
+        """Make the table, as a Parquet file without rows, unless it exists. Returns whether it was made."""
         if self.exists():
             return False
-        # A write without rows leaves no partition folder, so the columns are recorded by themselves.
-        description = self.location / "_schema.ddl"
-        if not description.exists():
-            description.write_text(self.spec.schema)
-        self._publish(Manifest())
+        self._no_rows().select(*self.spec.columns).write.parquet(self.location.path, mode="append")
         return True
 
     def attach(self, path: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
-        if self.exists():
-            raise FileExistsError(f"Table {self.location.path} exists already")
-        self._publish(Manifest(attached=path))
+        if self.manifest().version or (self.exists() and not self.read().isEmpty()):
+            raise FileExistsError(f"Table {self.location.path} is in use already")
+        self._publish(Manifest(attached=Location(self.spark, path).absolute_path))
 
     def read(self) -> DataFrame:
         """The declared columns of all rows."""
@@ -124,7 +121,8 @@ class Table:
         """The stored columns of one state of the table, whatever has been written since."""
         if not state.attached:
             return self._read_folders(state.folders)
-        attached = self._scan([state.attached])
+        in_own_folder = state.attached == _LOOSE_FILES
+        attached = self._scan([(self.location / _LOOSE_FILES).path if in_own_folder else state.attached])
         return attached.union(self._read_folders(state.folders)) if state.folders else attached
 
     def changes(self, since_version: int | None, state: Manifest) -> Changes | None:
@@ -198,7 +196,8 @@ class Table:
     def _write(self, rows: DataFrame, options: Mapping[str, str]) -> str:
         folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         unknown = [column for column in self.spec.lineage if column.name not in rows.columns]
-        rows = rows.withColumns({column.name: F.lit(None).cast(column.type) for column in unknown})
+        if unknown:
+            rows = rows.withColumns({column.name: F.lit(None).cast(column.type) for column in unknown})
         writer = rows.selectExpr(*self.spec.stored_columns).write.options(**options)
         writer.partitionBy(list(self.spec.partitions)).parquet((self.location / folder).path)
         return folder
@@ -209,6 +208,4 @@ class Table:
     def _publish(self, changed: Manifest) -> None:
         """Store the next version. This fails if another writer has taken its number meanwhile."""
         manifest = replace(changed, version=changed.version + 1)
-        draft = self._manifests / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(asdict(manifest)))
-        draft.move_to(self._manifest_file(manifest.version))
+        self._manifest_file(manifest.version).write_text(json.dumps(asdict(manifest)))

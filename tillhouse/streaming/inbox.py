@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime import session_settings
+from tillhouse.sources.files import Location
 
 Clock = Callable[[], datetime]
 
@@ -52,12 +54,24 @@ class Inbox:
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``store``, which gets it again after a failure."""
+        """Hand each micro-batch to ``store`` with a batch id. After a failure it gets both again."""
         spark = stream.sparkSession
+        first_batch = self._first_batch(spark)
+        writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, first_batch + number))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(store).outputMode(mode).trigger(**trigger)
         # By default, the files of a micro-batch are looked up with one task for each.
         listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
         # A stream takes a copy of the session's settings when it starts.
         with session_settings(spark, _STATE_ON_DISK | listing):
-            return writer.start(checkpointLocation=self.checkpoint)
+            return writer.outputMode(mode).trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def _first_batch(self, spark: SparkSession) -> int:
+        """Where this checkpoint's batch ids begin.
+
+        Spark counts every stream's micro-batches from 0. A range drawn once per checkpoint keeps a
+        second stream, or one that starts afresh, from replacing the batches of another.
+        """
+        marker = Location(spark, self.checkpoint) / "first-batch"
+        if not marker.exists():
+            marker.write_text(str((2**30 + secrets.randbelow(2**30)) << 32))
+        return int(marker.read_text())

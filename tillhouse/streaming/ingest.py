@@ -1,7 +1,7 @@
 """Recurring loads of staged files and of workbooks.
 
 Each micro-batch is loaded as one warehouse batch. If a run dies halfway, Spark repeats the
-micro-batch under the same number, and it replaces whatever it had written.
+micro-batch under the same batch id, and it replaces whatever it had written.
 """
 
 from __future__ import annotations
@@ -13,17 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import money_total
 from tillhouse.operators.cleaning import CLEAN, REJECTED
 from tillhouse.plans.load import Load, load_lines
-from tillhouse.plans.refresh import refresh_touched
+from tillhouse.plans.refresh import refresh_summaries
 from tillhouse.runtime import persisted, run_together
 from tillhouse.schemas import MONEY, STAGING, Field, TableSpec
 from tillhouse.sources import workbooks
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inbox import Clock, Inbox, now
 
-# Where each stream's batch ids begin. Streams that feed the same warehouse need ranges of their own.
-FIRST_STAGED_BATCH = 10**15
-FIRST_WORKBOOK_BATCH = 2 * 10**15
-
 LOADED_FILES = TableSpec(
     "loaded_files",
     (
@@ -39,28 +35,23 @@ LOADED_FILES = TableSpec(
 )
 
 
-def ingest_staged(
-    warehouse: Warehouse, inbox: Inbox, clock: Clock = now, first_batch: int = FIRST_STAGED_BATCH
-) -> StreamingQuery:
+def ingest_staged(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
     """Load Parquet files of staged lines into the core table and the quarantine as they arrive."""
 
-    def load(staged: DataFrame, number: int) -> None:
-        batch_id = F.lit(first_batch + number).cast("bigint")
-        load_lines(warehouse, staged.withColumn("batch_id", batch_id), clock())
+    def load(staged: DataFrame, batch_id: int) -> None:
+        load_lines(warehouse, staged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), clock())
 
     return inbox.start(inbox.read(warehouse.spark, STAGING.schema), load)
 
 
-def ingest_workbooks(
-    warehouse: Warehouse, inbox: Inbox, clock: Clock = now, first_batch: int = FIRST_WORKBOOK_BATCH
-) -> StreamingQuery:
+def ingest_workbooks(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
     """Take each new xlsx export through the load and on to the summaries.
 
     The table ``loaded_files`` records what became of every file, readable or not.
     """
 
-    def load(files: DataFrame, number: int) -> None:
-        batch_id, run_time = first_batch + number, clock()
+    def load(files: DataFrame, batch_id: int) -> None:
+        run_time = clock()
         with persisted(workbooks.workbook_records(files)) as records:
             workbooks.log_unreadable(records)
             lines = Load.of(workbooks.as_batch(records, batch_id), run_time)
@@ -70,7 +61,7 @@ def ingest_workbooks(
                 lambda: lines.write(warehouse),
                 lambda: warehouse.table(LOADED_FILES).write_batch(outcomes, batch_id),
             )
-        refresh_touched(warehouse, run_time)
+        refresh_summaries(warehouse, run_time, incremental=True)
 
     arrivals = inbox.read(warehouse.spark, workbooks.BINARY_FILE_SCHEMA, "binaryFile")
     return inbox.start(workbooks.as_workbook_files(arrivals), load)

@@ -1,4 +1,7 @@
-"""Summaries that stay exact while lines stream in. There is no watermark: late lines all count."""
+"""Summaries that stay exact while lines stream in. There is no watermark: late lines all count.
+
+Each job summarises the lines of its own inbox, and has to be the only writer of its table.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators.cleaning import accepted_lines
 from tillhouse.operators.customers import by_spend, daily_spend
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.summaries import product_measures
+from tillhouse.operators.summaries import DAILY_MEASURES, product_measures
 from tillhouse.plans import refresh
 from tillhouse.schemas import CORE, MONEY, STAGING, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -31,37 +34,63 @@ DELIVERED_SPEND = TableSpec(
 )
 
 
-def running_daily_summary(lines: DataFrame) -> DataFrame:
-    """The daily summary of a stream of lines.
+def keep_daily_summary(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
+    """Upsert the days that each delivery of staged lines changes, without reading earlier ones.
 
-    A stream can't count distinct values, but it can drop the ones it has seen. So each invoice and
-    customer passes once per day, and is then counted beside the lines' amounts.
+    The summary is stored with the id of the delivery that it includes, so that one which Spark
+    repeats after a failure isn't added a second time.
     """
-    first_sightings = (
-        lines.select(sales_date(), "invoice_no", "customer_id")
-        .unpivot("sales_date", ["invoice_no", "customer_id"], "sighted", "value")
-        .filter(F.isnotnull("value"))
-        .dropDuplicates()
-    )
-    amounts = lines.select(sales_date(), "total_amount", is_cancelled().alias("cancelled"))
+    table = warehouse.daily_summary
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if table.manifest().based_on == batch_id:
+            # Spark saves its state only when the rows are read.
+            changed.write.format("noop").mode("append").save()
+        else:
+            days = _changed_days(changed, table.read())
+            refresh.upsert_daily_summary(warehouse, days, clock(), based_on=batch_id)
+
+    lines = accepted_lines(inbox.read(warehouse.spark, STAGING.schema))
+    return inbox.start(_daily_state(lines), publish, "update")
+
+
+def _daily_state(lines: DataFrame) -> DataFrame:
+    """Running sums for each day, and a row for each of its invoices and customers.
+
+    A stream can't count distinct values, but it can tell whether a value ``is_new``: all its lines
+    so far came with the current micro-batch. Unlike ``dropDuplicates``, an aggregation merges the
+    lines of a busy invoice before the shuffle.
+    """
+    members = ("invoice_no", "customer_id")
+    levels = [("sales_date",), *(("sales_date", member) for member in members)]
     return (
-        amounts.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("sales_date")
+        lines.select("*", sales_date(), F.current_timestamp().alias("delivered_at"))
+        .groupingSets(levels, "sales_date", *members)
         .agg(
-            money_sum("total_amount").alias("total_revenue"),
-            F.count_if(F.col("sighted") == "invoice_no").alias("order_count"),
-            F.count_if(F.col("sighted") == "customer_id").alias("unique_customers"),
-            F.count_if("cancelled").alias("cancellation_count"),
+            (F.grouping("invoice_no") == F.grouping("customer_id")).alias("is_day"),
+            (F.min("delivered_at") == F.max("delivered_at")).alias("is_new"),
+            F.sum("total_amount").alias("amount"),
+            F.count_if(is_cancelled()).alias("cancelled"),
         )
     )
 
 
-def keep_daily_summary(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
-    """Upsert the days that each delivery of staged lines changes, without reading earlier ones."""
-    days = running_daily_summary(accepted_lines(inbox.read(warehouse.spark, STAGING.schema)))
-    return inbox.start(
-        days, lambda changed, _: refresh.upsert_daily_summary(warehouse, changed, clock()), "update"
+def _changed_days(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The measures of the days in the ``changed`` state, with new values added to the stored counts."""
+    is_day, is_new = F.col("is_day"), F.col("is_new")
+    days = changed.groupBy("sales_date").agg(
+        F.bool_or(is_day & ~is_new).alias("seen_before"),
+        money_sum(F.when(is_day, F.col("amount"))).alias("total_revenue"),
+        F.sum(F.when(is_day, F.col("cancelled"))).alias("cancellation_count"),
+        F.count_if(is_new & F.isnotnull("invoice_no")).alias("new_order_count"),
+        F.count_if(is_new & F.isnotnull("customer_id")).alias("new_unique_customers"),
     )
+    counts = {
+        name: F.when(F.col("seen_before"), F.col(name)).otherwise(0) + F.col(f"new_{name}")
+        for name in ("order_count", "unique_customers")
+    }
+    joined = days.join(stored.select("sales_date", *counts), "sales_date", "left")
+    return joined.withColumns(counts).select("sales_date", *DAILY_MEASURES)
 
 
 def keep_product_metrics(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -84,11 +113,11 @@ def keep_top_spenders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """
     delivered = warehouse.table(DELIVERED_SPEND)
 
-    def publish(lines: DataFrame, number: int) -> None:
+    def publish(lines: DataFrame, batch_id: int) -> None:
         sums = daily_spend(lines).withColumn("sales_month", F.trunc("sales_date", "month"))
-        delivered.write_batch(sums.hint("rebalance", "sales_month"), number)
+        delivered.write_batch(sums.hint("rebalance", "sales_month"), batch_id)
         totals = (
-            refresh.on_days(delivered.read_stored(), delivered.read_stored([number]))
+            refresh.on_days(delivered.read_stored(), delivered.read_stored([batch_id]))
             .groupBy("sales_date", "customer_id")
             .agg(money_sum("net_spend").alias("net_spend"))
         )
