@@ -52,17 +52,24 @@ def test_components_follow_long_chains_and_large_stars_across_tasks(spark, as_if
     assert values(roots) == [(n, 0) for n in range(1, 60)] + [(n, 500) for n in (*range(501, 600), 999)]
 
 
-def test_busy_products_get_the_same_partners_as_others(spark, awkward_dir, as_if_large):
-    result = products_bought_together(core_lines(spark, awkward_dir), block_work=30)
+@pytest.mark.parametrize("limits", [{"block_work": 30}, {"giant_size": 2}, {"block_work": 20, "giant_size": 5}])
+def test_busy_products_and_giant_baskets_change_no_partner(spark, awkward_dir, as_if_large, limits):
+    result = products_bought_together(core_lines(spark, awkward_dir), **limits)
     assert bag(result) == bag(run_sql(awkward_dir, PRODUCTS_BOUGHT_TOGETHER_SQL))
 
 
-def test_a_giant_basket_counts_without_its_pairs_being_listed(spark):
-    """One invoice holds 30,000 products, which are also bought two by two."""
-    lines = spark.range(30_000).selectExpr(
+def test_giant_baskets_count_without_their_pairs_being_listed(spark):
+    """Two invoices hold the same 30,000 products, which are also bought two by two."""
+    codes = range(10_000, 40_000)
+    lines = spark.range(codes.start, codes.stop).selectExpr(
         "string(id) AS stock_code",
-        "explode(array('giant', string(id div 2))) AS invoice_no",
+        "explode(array('giant', 'colossus', string(id div 2))) AS invoice_no",
         "1 AS quantity",
         "false AS is_cancellation",
     )
-    assert values(products_bought_together(lines)) == sorted((str(n), 1, str(n ^ 1), 2, 1) for n in range(30_000))
+    expected = []
+    for code in codes:
+        least_others = [other for other in codes[:6] if other not in (code, code ^ 1)][:4]
+        expected.append((str(code), 1, str(code ^ 1), 3))
+        expected += [(str(code), place, str(other), 2) for place, other in enumerate(least_others, 2)]
+    assert values(products_bought_together(lines).drop("confidence")) == expected

@@ -25,11 +25,25 @@ def score_rank(score: Column | str) -> Column:
     return F.rint((F.col(score) if isinstance(score, str) else score) * _RANK_SCALE)
 
 
+def packed(embeddings: pa.ListArray) -> pa.BinaryArray:
+    """Each vector as the bytes of its floats, which Spark moves whole instead of value by value."""
+    return pa.array([vector.tobytes() for vector in embeddings.to_numpy(zero_copy_only=False)], pa.binary())
+
+
+def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more vectors of equal length, packed or not, as the rows of a matrix."""
+    if embeddings.type in (pa.binary(), pa.large_binary()):
+        values = np.frombuffer(b"".join(embeddings.to_pylist()), np.float32)
+    else:
+        values = np.asarray(pc.list_flatten(embeddings))
+    return values.astype(np.float64).reshape(len(embeddings), -1)
+
+
 def unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more usable vectors of equal length as the rows of a matrix, scaled to length 1."""
-    values = np.asarray(pc.list_flatten(embeddings), dtype=np.float64)
-    matrix = values.reshape(len(embeddings), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """The matrix of some usable vectors, each scaled to length 1."""
+    matrix = as_matrix(embeddings)
+    matrix /= np.sqrt(np.vecdot(matrix, matrix))[:, None]
+    return matrix
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:

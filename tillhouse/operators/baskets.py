@@ -2,12 +2,12 @@
 
 A self-join on the invoice would emit every pair of every basket. Three things avoid that:
 
-* A pair has to share two baskets, so it always shows up outside the product's largest one. That
-  basket is set aside and only probed for the candidates found elsewhere, so that an invoice with a
-  third of all lines costs linear work.
-* Products are hashed into blocks of bounded work. A task gets the baskets of one block, counts
-  partners in memory, and returns only those that can still be among a product's best.
+* Products are hashed into blocks of bounded work. A task gets the baskets of one block, counts each
+  product's partners in memory, and returns only its best.
 * A product too busy for one task has its partners counted by an ordinary aggregation instead.
+* The very largest baskets are not expanded at all. Each is one bit in a mask of its products, and a
+  pair shares as many of them as its two masks share bits. So an invoice with a third of all lines
+  costs linear work.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_sale
@@ -25,50 +26,59 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.runtime import materialize
 
 MIN_SHARED_INVOICES = 2
-# A product's work is the summed size of its baskets. A block of this much takes about 200 MB.
+# A product's work is the summed size of its baskets, and a block has about this much.
 BLOCK_WORK = 4_000_000
 # Baskets travel in slices of about this many codes, so that no row grows with an invoice.
 SLICE_SIZE = 512
+# The largest baskets above this size become bits. Any further ones are counted like small ones.
+GIANT_SIZE = 2_000
+MAX_GIANTS = 10
+
+_PAIR_SCHEMA = "stock_code string, other_code string, shared_invoices bigint"
 
 
 def products_bought_together(
-    lines: DataFrame, count: int = 5, block_work: int = BLOCK_WORK
+    lines: DataFrame, count: int = 5, block_work: int = BLOCK_WORK, giant_size: int = GIANT_SIZE
 ) -> DataFrame:
     """For each product, the ones that share most invoices with it, given at least two.
 
     ``confidence`` is the share of the product's baskets that hold the other one too.
     """
     items = _basket_items(lines)
-    products = (
-        items.groupBy("stock_code")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.max(F.struct("size", "invoice_no"))["invoice_no"].alias("set_aside"),
-            (F.sum("size") - F.max("size")).alias("work"),
-        )
-        .filter(F.col("baskets") >= MIN_SHARED_INVOICES)
-    )
-    products = materialize(products, "basket-products")
-    candidates = join_lookup(
-        _partner_counts(items, products, count, block_work), products, ["stock_code"]
+    items = items.withColumn("bit", _giant_bit(items, giant_size))
+    expanded = F.col("bit") == 0
+    products = items.groupBy("stock_code").agg(
+        F.count("*").alias("baskets"),
+        F.bit_or("bit").alias("mask"),
+        F.sum(F.when(expanded, F.col("size")).otherwise(0)).alias("work"),
     )
-    holdings = items.select(
-        F.col("invoice_no").alias("set_aside"),
-        F.col("stock_code").alias("other_code"),
-        F.lit(1).alias("also_there"),
+    products = materialize(products.filter(F.col("baskets") >= MIN_SHARED_INVOICES), "basket-products")
+    busy, in_giants = F.col("work") > block_work, F.bit_count("mask") >= MIN_SHARED_INVOICES
+    light_work, any_busy, any_in_giants = products.agg(
+        F.sum(F.when(~busy, F.col("work"))), F.bool_or(busy), F.bool_or(in_giants)
+    ).first()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil((light_work or 0) / block_work))
+
+    members = join_lookup(items.filter(expanded & (F.col("size") > 1)), products, ["stock_code"])
+    slice_number = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / SLICE_SIZE))
+    slices = members.groupBy("invoice_no", slice_number.alias("slice")).agg(
+        F.collect_list(F.struct("stock_code", "mask")).alias("partners")
     )
-    shared = F.col("count") + F.zeroifnull("also_there")
-    pairs = (
-        join_lookup(candidates, holdings, ["set_aside", "other_code"], "left")
-        .filter(shared >= MIN_SHARED_INVOICES)
-        .select(
-            "stock_code",
-            "other_code",
-            shared.alias("shared_invoices"),
-            (shared / F.col("baskets")).alias("confidence"),
+    pairs = _pairs_by_block(members.filter(~busy), slices, blocks, count)
+    if any_busy:
+        pairs = pairs.union(_pairs_by_aggregation(members.filter(busy), slices))
+    if any_in_giants:
+        pairs = (
+            pairs.union(_pairs_by_mask(products.filter(in_giants), count))
+            .groupBy("stock_code", "other_code")
+            .agg(F.max("shared_invoices").alias("shared_invoices"))
         )
-    )
-    return top_per_group(pairs, "stock_code", [F.desc("shared_invoices"), "other_code"], count)
+    shared = F.col("shared_invoices")
+    frequent = pairs.filter((shared >= MIN_SHARED_INVOICES) & (F.col("stock_code") != F.col("other_code")))
+    best = top_per_group(frequent, "stock_code", [shared.desc(), "other_code"], count)
+    confidence = (shared / F.col("baskets")).alias("confidence")
+    return best.join(products, "stock_code").select(*best.columns, confidence)
 
 
 def _basket_items(lines: DataFrame) -> DataFrame:
@@ -78,70 +88,74 @@ def _basket_items(lines: DataFrame) -> DataFrame:
     return materialize(join_lookup(items, sizes, ["invoice_no"]), "basket-items")
 
 
-def _partner_counts(items: DataFrame, products: DataFrame, count: int, block_work: int) -> DataFrame:
-    """Candidate pairs with the ``count`` of baskets they share besides the one set aside."""
-    busy = F.col("work") > block_work
-    light_work, any_busy = products.agg(F.sum(F.when(~busy, F.col("work"))), F.bool_or(busy)).first()
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil((light_work or 0) / block_work))
+def _giant_bit(items: DataFrame, giant_size: int) -> Column:
+    """The bit that stands for an item's basket, or 0 if that isn't among the giants."""
+    large = items.filter(F.col("size") > giant_size).select("invoice_no", "size").distinct()
+    giants = large.orderBy(F.desc("size"), "invoice_no").take(MAX_GIANTS)
+    bits = (F.when(F.col("invoice_no") == giant.invoice_no, 1 << n) for n, giant in enumerate(giants))
+    return F.coalesce(*bits, F.lit(0))
 
-    slice_number = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / SLICE_SIZE))
-    slices = (
-        items.filter(F.col("size") > 1)
-        .groupBy("invoice_no", slice_number.alias("slice"))
-        .agg(F.collect_list("stock_code").alias("partners"))
-    )
-    anchors = join_lookup(items, products, ["stock_code"]).filter(
-        F.col("invoice_no") != F.col("set_aside")
-    )
-    block_anchors = (
-        anchors.filter(~busy)
-        .groupBy("invoice_no", F.pmod(F.xxhash64("stock_code"), blocks).alias("block"))
-        .agg(F.collect_list("stock_code").alias("anchors"))
-    )
-    counts = (
-        join_lookup(block_anchors, slices, ["invoice_no"])
+
+def _pairs_by_block(members: DataFrame, slices: DataFrame, blocks: int, count: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("stock_code"), blocks).cast("int").alias("block")
+    anchors = members.groupBy("invoice_no", block).agg(F.collect_list("stock_code").alias("anchors"))
+    return (
+        join_lookup(anchors, slices, ["invoice_no"])
         .select("block", "anchors", "partners")
-        .repartition(blocks, "block")
+        .repartitionById(blocks, "block")
         .groupBy("block")
-        .applyInArrow(
-            lambda block: _contenders(block, count),
-            "stock_code string, other_code string, count bigint",
-        )
-    )
-    if not any_busy:
-        return counts
-    busy_counts = (
-        join_lookup(anchors.filter(busy), slices, ["invoice_no"])
-        .select("stock_code", F.explode("partners").alias("other_code"))
-        .filter(F.col("stock_code") != F.col("other_code"))
-        .groupBy("stock_code", "other_code")
-        .count()
+        .applyInArrow(lambda rows: _best_partners(rows, count), _PAIR_SCHEMA)
     )
-    return counts.unionByName(busy_counts)
 
 
-def _contenders(block: pa.Table, count: int) -> pa.Table:
-    """Count each anchor's partners, and keep those that one more basket could put among its best."""
+def _best_partners(block: pa.Table, count: int) -> pa.Table:
+    """Within one task, the best partners of every product among a block's ``anchors``."""
     anchors, partners = block["anchors"].combine_chunks(), block["partners"].combine_chunks()
-    codes = pa.concat_arrays([anchors.flatten(), partners.flatten()]).dictionary_encode()
-    width = len(codes.dictionary)
-    anchor_rows = anchors.value_parent_indices()
-    anchor_ids, partner_ids = codes.indices[: len(anchor_rows)], codes.indices[len(anchor_rows) :]
-    met = pa.ListArray.from_arrays(partners.offsets, partner_ids).take(anchor_rows)
-    left = np.repeat(anchor_ids.to_numpy().astype(np.int64), met.value_lengths().to_numpy())
-    right = met.flatten().to_numpy()
-    cells, counts = np.unique((left * width + right)[left != right], return_counts=True)
-    left, right = np.divmod(cells, width)
-
-    _, starts, sizes = np.unique(left, return_index=True, return_counts=True)
-    descending = counts[np.lexsort((-counts, left))]
-    last_listed = descending[starts + np.minimum(sizes, count) - 1]
-    keep = counts + 1 >= np.repeat(last_listed, sizes)
-    return pa.table(
+    partner_codes, partner_masks = partners.flatten().flatten()
+    # Products are numbered in the order of their codes, so that ties go to the least code.
+    codes = pc.unique(partner_codes).sort()
+    masks = np.asarray(partner_masks.take(pc.index_in(codes, partner_codes)))
+    baskets = np.split(np.asarray(pc.index_in(partner_codes, codes)), np.cumsum(partners.value_lengths()))
+    places = pa.table({"anchor": pc.index_in(anchors.flatten(), codes), "row": anchors.value_parent_indices()})
+    places = places.group_by("anchor", use_threads=False).aggregate([("row", "list")])
+    found = []
+    for anchor, rows in zip(places["anchor"].to_numpy(), places["row_list"].to_numpy()):
+        others, shared = np.unique(np.concatenate([baskets[row] for row in rows]), return_counts=True)
+        shared = np.where(others == anchor, 0, shared + np.bitwise_count(masks[others] & masks[anchor]))
+        best = np.argsort(-shared, kind="stable")[:count]
+        found.append((np.full(len(best), anchor), others[best], shared[best]))
+    left, right, shared = map(np.concatenate, zip(*found))
+    return pa.table({"stock_code": codes.take(left), "other_code": codes.take(right), "shared_invoices": shared})
+
+
+def _pairs_by_aggregation(members: DataFrame, slices: DataFrame) -> DataFrame:
+    shared_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("other.mask")))
+    return (
+        join_lookup(members, slices, ["invoice_no"])
+        .withColumn("other", F.explode("partners"))
+        .groupBy("stock_code", F.col("other.stock_code").alias("other_code"))
+        .agg((F.count("*") + F.max(shared_giants)).alias("shared_invoices"))
+    )
+
+
+def _pairs_by_mask(products: DataFrame, count: int) -> DataFrame:
+    """Each product's best partners by giant baskets alone, which finds those that it meets nowhere else.
+
+    Products with the same mask tie, so only the least few codes of each mask can be chosen. There
+    are at most ``2 ** MAX_GIANTS`` masks, which bounds what is collected and broadcast here.
+    """
+    # One more than asked for, since a product also finds itself.
+    least = top_per_group(products, "mask", ["stock_code"], count + 1).toArrow().sort_by("stock_code")
+    offered = np.asarray(least["mask"])
+    masks = np.unique(offered)
+    shared = np.bitwise_count(masks[:, None] & offered).astype(np.int8)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, : count + 1]
+    choices = pa.table(
         {
-            "stock_code": codes.dictionary.take(left[keep]),
-            "other_code": codes.dictionary.take(right[keep]),
-            "count": counts[keep],
+            "mask": masks.repeat(best.shape[1]),
+            "other_code": least["stock_code"].take(best.ravel()),
+            "shared_invoices": np.take_along_axis(shared, best, axis=1).ravel().astype(np.int64),
         }
     )
+    chosen = products.join(F.broadcast(products.sparkSession.createDataFrame(choices)), "mask")
+    return chosen.select("stock_code", "other_code", "shared_invoices")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import is_cancelled, is_sale
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.joins import join_lookup
+from tillhouse.runtime import materialize
 
 _PAIR = ("customer_id", "stock_code")
 _MOMENT = (*_PAIR, "transaction_timestamp")
@@ -37,13 +38,18 @@ def _latest_purchases(lines: DataFrame) -> DataFrame:
     comes from a second window that sees one row per hour.
     """
     known = lines.filter(F.isnotnull("customer_id") & (is_cancelled() | is_sale()))
-    cancelled_pairs = known.filter(is_cancelled()).select(*_PAIR).distinct()
-    purchase = F.when(is_sale(), F.struct("transaction_timestamp", "transaction_id", "quantity"))
+    cancelled_pairs = materialize(known.filter(is_cancelled()).select(*_PAIR).distinct(), "cancelled")
+    purchase_id = F.when(is_sale(), F.col("transaction_id"))
+    purchase = F.struct("transaction_timestamp", "transaction_id", "quantity")
     moments = (
         join_lookup(known, cancelled_pairs, _PAIR, "left_semi")
         .groupBy(*_MOMENT)
-        .agg(F.max(purchase).alias("purchase"))
-        .withColumn("slot", F.floor(F.unix_seconds("transaction_timestamp") / _SLOT_SECONDS))
+        .agg(F.max(purchase_id).alias("transaction_id"), F.max_by("quantity", purchase_id).alias("quantity"))
+        .select(
+            *_MOMENT,
+            F.when(F.isnotnull("transaction_id"), purchase).alias("purchase"),
+            F.floor(F.unix_seconds("transaction_timestamp") / _SLOT_SECONDS).alias("slot"),
+        )
     )
     earlier_slots = (
         Window.partitionBy(*_PAIR).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,7 +60,7 @@ def price_outliers(lines: DataFrame, factor: int = 5) -> DataFrame:
     priced = lines.filter(price > 0).select("transaction_id", "stock_code", "unit_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
-        join_lookup(priced, median_prices(priced), ["stock_code"])
+        join_lookup(priced, materialize(median_prices(priced), "medians"), ["stock_code"])
         .withColumn("direction", direction)
         .filter(F.isnotnull("direction"))
     )

@@ -1,9 +1,8 @@
-"""Exact similarity search over profile vectors, with or without conditions on what they traded."""
+"""Exact similarity search over profile vectors."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.money import money_total
-from tillhouse.functions.times import utc_date
 from tillhouse.functions.vectors import best_per_row, is_usable, score_rank, unit_rows
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.tiles import TILE_ROWS, apply_to_tiles
-from tillhouse.runtime import collect_if_small
+from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-_QUESTIONS_PER_PRODUCT = 256
+_QUESTIONS_AT_ONCE = 256
 
 # Given questions and profiles, says for each pair whether the profile may answer the question.
 Admission = Callable[[pa.Table, pa.Table], np.ndarray]
@@ -34,18 +28,17 @@ def best_matches(
     reported: tuple[str, ...] = ("profile_id",),
     admit: Admission | None = None,
 ) -> pa.Table:
-    """Within one task, each question's most similar profiles among those of its vector length."""
+    """Within one task, each question's most similar profiles among those of its vector's ``width``."""
     profiles = profiles.sort_by("profile_id")
-    question_widths = np.asarray(pc.list_value_length(questions["embedding"]))
-    profile_widths = np.asarray(pc.list_value_length(profiles["embedding"]))
+    question_widths, profile_widths = np.asarray(questions["width"]), np.asarray(profiles["width"])
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for width in np.intersect1d(question_widths, profile_widths):
         offered = np.flatnonzero(profile_widths == width)
         candidates = profiles.take(offered)
         matrix = unit_rows(candidates["embedding"])
         asking = np.flatnonzero(question_widths == width)
-        for start in range(0, len(asking), _QUESTIONS_PER_PRODUCT):
-            chunk = asking[start : start + _QUESTIONS_PER_PRODUCT]
+        for start in range(0, len(asking), _QUESTIONS_AT_ONCE):
+            chunk = asking[start : start + _QUESTIONS_AT_ONCE]
             asked = questions.take(chunk)
             scores = unit_rows(asked["embedding"]) @ matrix.T
             if admit is not None:
@@ -85,88 +78,19 @@ def cosine_top_k(
     Few questions are broadcast and the profiles are scored where they are read. Many questions
     meet the profiles tile by tile. Either way a task returns only its own best per question.
     """
-    questions = questions.filter(is_usable("embedding"))
-    profiles = profiles.filter(is_usable("embedding"))
-    search = partial(best_matches, count=count, reported=reported, admit=admit)
-    schema = match_schema(questions, profiles, reported)
-    few = collect_if_small(questions, max_broadcast_questions)
-    if few is not None and few.nbytes <= MAX_BROADCAST_BYTES:
-        shared = profiles.sparkSession.sparkContext.broadcast(few)
-
-        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from search(shared.value, pa.Table.from_batches([batch])).to_batches()
-
-        matches = profiles.mapInArrow(search_batches, schema)
-    else:
-        width = F.size("embedding").alias("width")
-        matches = apply_to_tiles(
-            questions.select("*", width), profiles.select("*", width), "width", search, schema
-        )
-    return top_per_group(matches, "question_id", [score_rank("score").desc(), "profile_id"], count)
-
-
-def hybrid_search(
-    questions: DataFrame, profiles: DataFrame, lines: DataFrame, count: int = 10
-) -> DataFrame:
-    """The most similar customers and products among those that traded as a question asks.
-
-    A question may name a kind, a country and a period. Profiles are held to those before they are
-    ranked, and each result has the number and the net amount of its lines that fit.
-    """
-    questions = questions.select(
-        "question_id",
-        "embedding",
-        "kind",
-        F.col("country").alias("asked_country"),
-        F.coalesce(F.unix_date("from_date"), F.lit(-(2**31))).alias("first_day"),
-        F.coalesce(F.unix_date("until_date"), F.lit(2**31 - 1)).alias("last_day"),
-    )
-    trades = _trades(lines)
-    entity = ["kind", "entity_key"]
-    active = join_lookup(profiles, _trading_days(trades, questions), entity)
-    winners = cosine_top_k(questions, active, count, ("profile_id", *entity), _traded_as_asked)
-    conditions = questions.drop("embedding", "kind")
-    fits = F.col("day").between(F.col("first_day"), F.col("last_day")) & (
-        F.isnull("asked_country") | (F.col("asked_country") == F.col("country"))
-    )
-    return (
-        join_lookup(trades, winners.join(conditions, "question_id"), entity)
-        .filter(fits)
-        .groupBy(*winners.columns)
-        .agg(F.sum("lines").alias("line_count"), money_total("amount").alias("net_amount"))
+    questions, profiles = (
+        rows.filter(is_usable("embedding")).withColumn("width", F.size("embedding"))
+        for rows in (questions, profiles)
     )
-
-
-def _trades(lines: DataFrame) -> DataFrame:
-    """Lines and amounts of each customer and each product, by country and day."""
-    return (
-        lines.select(
-            "country",
-            F.unix_date(utc_date("transaction_timestamp")).alias("day"),
-            "total_amount",
-            F.col("customer_id").alias("customer"),
-            F.col("stock_code").alias("product"),
-        )
-        .unpivot(["country", "day", "total_amount"], ["customer", "product"], "kind", "entity_key")
-        .filter(F.isnotnull("entity_key"))
-        .groupBy("kind", "entity_key", "country", "day")
-        .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
-    )
-
-
-def _trading_days(trades: DataFrame, questions: DataFrame) -> DataFrame:
-    """Where and when each entity traded.
-
-    Countries that no question asks for are all alike here, so an entity's set is bounded by the
-    calendar times the countries asked for, however many lines it has.
-    """
-    asked = questions.select(F.col("asked_country").alias("country"), "asked_country").distinct()
-    return (
-        join_lookup(trades, asked, ["country"], "left")
-        .groupBy("kind", "entity_key")
-        .agg(F.collect_set(F.struct("asked_country", "day")).alias("traded"))
+    matches = apply_to_partners(
+        profiles,
+        questions,
+        "width",
+        lambda offered, asking: best_matches(asking, offered, count, reported, admit),
+        match_schema(questions, profiles, reported),
+        max_broadcast_questions,
     )
+    return top_per_group(matches, "question_id", [score_rank("score").desc(), "profile_id"], count)
 
 
 def has_asked_kind(questions: pa.Table, profiles: pa.Table) -> np.ndarray:
@@ -175,19 +99,3 @@ def has_asked_kind(questions: pa.Table, profiles: pa.Table) -> np.ndarray:
     offered = np.asarray(pc.index_in(profiles["kind"], kinds))
     asked = np.asarray(pc.index_in(questions["kind"], kinds).fill_null(-1))
     return (asked[:, None] == offered) | np.asarray(questions["kind"].is_null())[:, None]
-
-
-def _traded_as_asked(questions: pa.Table, profiles: pa.Table) -> np.ndarray:
-    traded = profiles["traded"].combine_chunks()
-    owners = np.asarray(traded.value_parent_indices())
-    countries, days = traded.flatten().flatten()
-    asked = pc.unique(questions["asked_country"])
-    country_numbers, days = np.asarray(pc.index_in(countries, asked).fill_null(-1)), np.asarray(days)
-    admitted = np.zeros((len(questions), len(profiles)), bool)
-    conditions = questions.select(["asked_country", "first_day", "last_day"]).to_pylist()
-    for row, question in zip(admitted, conditions):
-        fits = (days >= question["first_day"]) & (days <= question["last_day"])
-        if question["asked_country"] is not None:
-            fits &= country_numbers == asked.index(question["asked_country"]).as_py()
-        row[owners[fits]] = True
-    return admitted & has_asked_kind(questions, profiles)

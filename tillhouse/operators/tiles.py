@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -11,16 +11,44 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.runtime import shuffle_width
+from tillhouse.runtime import collect_if_small, shuffle_width
 
 TILE_ROWS = 4_096
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+PairFunction = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def apply_to_partners(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: PairFunction,
+    schema: StructType,
+    max_broadcast_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Like ``apply_to_tiles``, but a small right side is broadcast, which saves shuffling the left.
+
+    ``function`` may then get rows of several keys at once, and has to keep them apart itself.
+    """
+    few = collect_if_small(right, max_broadcast_rows)
+    if few is None or few.nbytes > MAX_BROADCAST_BYTES:
+        return apply_to_tiles(left, right, key, function, schema)
+    shared = left.sparkSession.sparkContext.broadcast(few)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TILE_ROWS):
+                yield from function(pa.table(batch.slice(start, TILE_ROWS)), shared.value).to_batches()
+
+    return left.mapInArrow(on_batches, schema)
 
 
 def apply_to_tiles(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
+    function: PairFunction,
     schema: StructType,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
@@ -28,15 +56,16 @@ def apply_to_tiles(
 
     The rows of a key are hashed by their first column, an id, into shards of about ``tile_rows``,
     and one call gets one shard of each side. However many rows a key has, no task holds more.
+    Left rows whose key has no right rows are passed with an empty table.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     shards = (
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("left_shards"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_shards"),
+            F.greatest(F.ceil(F.count_if(~F.col("is_left")) / tile_rows), F.lit(1)).alias("right_shards"),
         )
-        .filter(F.least("left_shards", "right_shards") > 0)
+        .filter(F.col("left_shards") > 0)
     )
     shard_numbers = ["left_shard", "right_shard"]
 
@@ -55,7 +84,7 @@ def apply_to_tiles(
     nothing = to_arrow_schema(schema).empty_table()
 
     def on_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        if not left_rows or not right_rows:
+        if not left_rows:
             return nothing
         return function(left_rows.drop_columns(shard_numbers), right_rows.drop_columns(shard_numbers))
 

@@ -10,11 +10,13 @@ leaves, and vectors without structure visit many instead of losing their neighbo
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ from tillhouse.functions import vectors
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.similarity import best_matches, match_schema
-from tillhouse.operators.tiles import apply_to_tiles
+from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners, apply_to_tiles
 from tillhouse.runtime import collect_if_small, materialize, shuffle_width
 
 SPLIT_RECALL = 0.98
-SPLIT_SCHEMA = "node string, centres array<array<float>>, margin double"
+SPLIT_SCHEMA = "child string, node string, centre binary, margin double"
+LEAF_SCHEMA = "profile_id bigint, node string, width int, embedding binary"
 
 # Vectors that no centres can separate stop here and are searched tile by tile.
 _MAX_LEVELS = 6
@@ -34,22 +37,24 @@ _SAMPLE_PER_CHILD = 48
 _CALIBRATION_POINTS = 256
 _CALIBRATION_NEIGHBOURS = 8
 _MAX_LISTED_LEAVES = 1_000
+_PLACED_VECTOR = ("node", "width", "embedding")
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """A node above ``max_leaf`` vectors gets up to ``max_children`` of about a quarter of that."""
+    """A node above ``max_leaf`` vectors gets up to ``max_children`` of about an eighth of that."""
 
-    max_leaf: int = 1_024
+    max_leaf: int = 2_048
     max_children: int = 256
+    max_broadcast_centres: int = TILE_ROWS
 
     def children(self, size: Column) -> Column:
-        return F.least(F.ceil(size / math.ceil(self.max_leaf / 4)), F.lit(self.max_children))
+        return F.least(F.ceil(size / math.ceil(self.max_leaf / 8)), F.lit(self.max_children))
 
 
 @dataclass(frozen=True)
 class VectorTree:
-    """The split nodes of each level, and the vectors with the ``node`` of their leaf."""
+    """The centres of each level's split nodes, and the packed vectors with the ``node`` of their leaf."""
 
     levels: list[DataFrame]
     leaves: DataFrame
@@ -57,13 +62,13 @@ class VectorTree:
 
 def build_tree(profiles: DataFrame, max_count: int = 10, shape: TreeShape = TreeShape()) -> VectorTree:
     """Index profile vectors for searches with up to ``max_count`` results."""
-    rows = _without_surplus_copies(_rooted(profiles), max_count).select("profile_id", "node", "embedding")
-    return _grow(rows, shape, spill=False)
+    tree = _grow(_without_surplus_copies(_rooted(profiles, "profile_id"), max_count), shape, spill=False)
+    return VectorTree(tree.levels, tree.leaves.select("profile_id", *_PLACED_VECTOR))
 
 
 def search_tree(tree: VectorTree, questions: DataFrame, count: int = 10) -> DataFrame:
     """Each question's most similar profiles among those in the leaves that it reaches."""
-    asking = _rooted(questions).select("question_id", "node", "embedding", F.lit(True).alias("home"))
+    asking = materialize(_packed(_rooted(questions, "question_id")), "questions")
     for splits in tree.levels:
         asking = _descend(asking, splits, spill=True)
     leaves = tree.leaves
@@ -77,15 +82,13 @@ def search_tree(tree: VectorTree, questions: DataFrame, count: int = 10) -> Data
 
 def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = TreeShape()) -> DataFrame:
     """For every profile, the most similar others of its kind. Equal vectors are searched once."""
-    rooted = _rooted(profiles, "kind")
+    rooted = _rooted(profiles, "profile_id", "kind")
     # One more than asked for, since a profile also finds itself.
     placed = _grow(_without_surplus_copies(rooted, count + 1), shape, spill=True).leaves
     asking = placed.filter(F.col("place") == 1).withColumnRenamed("fingerprint", "question_id")
-    found = _search_leaves(asking, placed.filter("home"), count + 1).toDF(
-        "fingerprint", "neighbor_id", "score"
-    )
+    found = _search_leaves(asking, placed.filter("home"), count + 1)
     order = [F.desc("score"), "neighbor_id"]
-    best = top_per_group(found, "fingerprint", order, count + 1)
+    best = top_per_group(found.toDF("fingerprint", "neighbor_id", "score"), "fingerprint", order, count + 1)
     pairs = (
         join_lookup(rooted.select("profile_id", "fingerprint"), best, ["fingerprint"])
         .filter(F.col("profile_id") != F.col("neighbor_id"))
@@ -94,23 +97,36 @@ def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = Tre
     return top_per_group(pairs, "profile_id", order, count)
 
 
-def _rooted(rows: DataFrame, *groups: str) -> DataFrame:
-    """Usable vectors, each at the root ``node`` of those it can be compared with."""
-    root = F.to_json(F.struct(*groups, F.size("embedding").alias("width")))
+def _rooted(rows: DataFrame, key: str, *groups: str) -> DataFrame:
+    """Usable vectors, each at home in the root ``node`` of those that it can be compared with."""
+    width = F.size("embedding").alias("width")
+    root = F.to_json(F.struct(*groups, width))
     fingerprint = F.concat_ws(":", F.xxhash64("node", "embedding"), F.xxhash64("embedding", "node"))
-    usable = rows.filter(vectors.is_usable("embedding"))
-    return usable.withColumn("node", root).withColumn("fingerprint", fingerprint)
+    return (
+        rows.filter(vectors.is_usable("embedding"))
+        .select(key, root.alias("node"), width, F.col("embedding").cast("array<float>"))
+        .withColumns({"fingerprint": fingerprint, "home": F.lit(True)})
+    )
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    position = rows.columns.index("embedding")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(position, "embedding", vectors.packed(batch[position]))
+
+    return rows.mapInArrow(pack, rows.withColumn("embedding", F.lit(None).cast("binary")).schema)
 
 
 def _without_surplus_copies(rooted: DataFrame, count: int) -> DataFrame:
     """Ties go to the least id, so only the first ``count`` copies of a vector can be results."""
-    rows = rooted.select("profile_id", "fingerprint", "node", "embedding")
-    return materialize(top_per_group(rows, "fingerprint", ["profile_id"], count), "vectors")
+    kept = top_per_group(_packed(rooted), "fingerprint", ["profile_id"], count)
+    return materialize(kept.select(*rooted.columns, "place"), "vectors")
 
 
 def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
     """Split nodes until all are small. With ``spill``, rows also visit leaves besides their ``home``."""
-    rows = rows.withColumn("home", F.lit(True))
     levels = []
     while len(levels) < _MAX_LEVELS:
         members = rows.filter("home")
@@ -128,14 +144,15 @@ def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
             .applyInArrow(_fit_split, SPLIT_SCHEMA)
         )
         levels.append(materialize(splits, "splits"))
-        rows = _descend(rows, levels[-1], spill)
+        rows = _descend(rows, levels[-1], spill, shape.max_broadcast_centres)
     return VectorTree(levels, rows)
 
 
 def _fit_split(sample: pa.Table) -> pa.Table:
     sample = sample.sort_by([("ticket", "ascending"), ("profile_id", "ascending")])
+    node, children = sample["node"][0].as_py(), sample["children"][0].as_py()
     points = vectors.unit_rows(sample["embedding"])
-    centres = vectors.fit_centres(points, sample["children"][0].as_py())
+    centres = vectors.fit_centres(points, children)
     distances = vectors.squared_distances(points, centres)
     scores = points[:_CALIBRATION_POINTS] @ points.T
     np.fill_diagonal(scores, -np.inf)
@@ -143,39 +160,46 @@ def _fit_split(sample: pa.Table) -> pa.Table:
     detours = distances[seekers, distances.argmin(axis=1)[neighbours]] - distances.min(axis=1)[seekers]
     return pa.table(
         {
-            "node": sample["node"][:1],
-            "centres": pa.ListArray.from_arrays([0, len(centres)], vectors.as_list_array(centres)),
-            "margin": [np.quantile(np.append(detours, 0), SPLIT_RECALL)],
+            "child": [f"{node}/{number}" for number in range(children)],
+            "node": [node] * children,
+            "centre": vectors.packed(vectors.as_list_array(centres)),
+            "margin": [np.quantile(np.append(detours, 0), SPLIT_RECALL)] * children,
         }
     )
 
 
-def _descend(rows: DataFrame, splits: DataFrame, spill: bool) -> DataFrame:
-    """Move the rows that are at a split node on to its children."""
-    moved = apply_to_tiles(rows, splits, "node", partial(_to_children, spill=spill), rows.schema)
-    settled = join_lookup(rows, splits.select("node"), ["node"], "left_anti")
-    return materialize(moved.unionByName(settled), "vectors")
+def _descend(rows: DataFrame, splits: DataFrame, spill: bool, max_broadcast: int = TILE_ROWS) -> DataFrame:
+    """Move the rows that are at a split node on to its children. Other rows stay where they are."""
+
+    def descend(some_rows: pa.Table, centres: pa.Table) -> pa.Table:
+        is_split = pc.is_in(some_rows["node"], centres["node"])
+        parts = [some_rows.filter(pc.invert(is_split))]
+        for node in pc.unique(some_rows["node"].filter(is_split)):
+            own_rows, own_centres = (t.filter(pc.equal(t["node"], node)) for t in (some_rows, centres))
+            parts.append(_to_children(own_rows, own_centres.sort_by("child"), spill))
+        return pa.concat_tables(parts)
+
+    moved = apply_to_partners(rows, splits, "node", descend, rows.schema, max_broadcast)
+    return materialize(moved, "vectors")
 
 
-def _to_children(rows: pa.Table, split: pa.Table, spill: bool) -> pa.Table:
-    nested = split["centres"][0].values
-    centres = np.asarray(nested.flatten()).reshape(len(nested), -1)
-    distances = vectors.squared_distances(vectors.unit_rows(rows["embedding"]), centres)
+def _to_children(rows: pa.Table, centres: pa.Table, spill: bool) -> pa.Table:
+    points = vectors.unit_rows(rows["embedding"])
+    distances = vectors.squared_distances(points, vectors.as_matrix(centres["centre"]))
     nearest = distances.argmin(axis=1)
     picked, children = np.arange(len(rows)), nearest
     if spill:
-        reach = distances.min(axis=1, keepdims=True) + split["margin"][0].as_py()
+        reach = distances.min(axis=1, keepdims=True) + np.asarray(centres["margin"])
         picked, children = np.nonzero(distances <= reach)
-    names = pa.array([f"{split['node'][0]}/{child}" for child in range(len(centres))])
     moved = rows.take(picked)
     at_home = np.asarray(moved["home"]) & (children == nearest[picked])
     columns = dict(zip(moved.column_names, moved.columns))
-    return pa.table(columns | {"node": names.take(children), "home": at_home})
+    return pa.table(columns | {"node": centres["child"].take(children), "home": at_home}, schema=rows.schema)
 
 
 def _search_leaves(asking: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    asking = asking.select("question_id", "node", "embedding")
-    members = members.select("profile_id", "node", "embedding")
+    asking = asking.select("question_id", *_PLACED_VECTOR)
+    members = members.select("profile_id", *_PLACED_VECTOR)
     search = partial(best_matches, count=count)
     matches = apply_to_tiles(asking, members, "node", search, match_schema(asking, members))
     return matches.withColumn("score", F.round("score", 9))

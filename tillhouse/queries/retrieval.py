@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.embeddings import TextEncoder, hashed_words
 from tillhouse.functions.times import instant
-from tillhouse.operators import profiles, similarity, vector_tree
+from tillhouse.operators import hybrid, profiles, similarity, vector_tree
 from tillhouse.operators.segments import segment_profiles
 from tillhouse.plans.profile_store import ProfileStore
 from tillhouse.plans.retrieval import retrieve_context
@@ -108,7 +108,7 @@ SELECT question_id, {_PLACE_SQL}, profile_id, score FROM ({_SCORED_PAIRS_SQL}) Q
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar profiles among those that traded in a question's country and period."""
-    return similarity.hybrid_search(
+    return hybrid.hybrid_search(
         _questions(spark, data_dir), _vectors(spark, data_dir), core_lines(spark, data_dir)
     )
 

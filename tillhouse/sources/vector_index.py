@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillhouse.operators.vector_tree import SPLIT_SCHEMA, VectorTree
+from tillhouse.operators.vector_tree import LEAF_SCHEMA, SPLIT_SCHEMA, VectorTree
 from tillhouse.sources.files import Location
 
-_LEAF_SCHEMA = "node string, profile_id bigint, embedding array<float>"
-
 
 def write_index(tree: VectorTree, folder: str) -> None:
     """Store a tree in a new folder. Each leaf's vectors lie together, so searches skip the rest."""
     root = Location(tree.leaves.sparkSession, folder)
     for level, splits in enumerate(tree.levels):
         splits.write.parquet((root / f"level-{level}").path)
-    leaves = tree.leaves.select("node", "profile_id", "embedding")
-    leaves.hint("rebalance", "node").sortWithinPartitions("node").write.parquet((root / "leaves").path)
+    tree.leaves.hint("rebalance", "node").sortWithinPartitions("node").write.parquet((root / "leaves").path)
     # Written last, so that an index whose build failed can't be opened.
     (root / "levels").write_text(str(len(tree.levels)))
 
@@ -26,5 +23,5 @@ def read_index(spark: SparkSession, folder: str) -> VectorTree:
     levels = range(int((root / "levels").read_text()))
     return VectorTree(
         [spark.read.schema(SPLIT_SCHEMA).parquet((root / f"level-{level}").path) for level in levels],
-        spark.read.schema(_LEAF_SCHEMA).parquet((root / "leaves").path),
+        spark.read.schema(LEAF_SCHEMA).parquet((root / "leaves").path),
     )
