@@ -6,6 +6,8 @@ from tillhouse.cli import main
 from tillhouse.plans.profile_store import ProfileStore
 from tillhouse.plans.reports import REPORTS
 
+ON_MONDAY = "--run-time=2025-03-03"
+
 
 @pytest.fixture
 def exports(tmp_path):
@@ -15,33 +17,33 @@ def exports(tmp_path):
 def test_from_exports_to_reports_and_search(spark, warehouse, exports, tmp_path, capsys):
     root, output = warehouse.root, str(tmp_path / "report")
     assert main(["init", root]) == 0
-    assert main(["daily", root, "--input", f"{exports}/absent", exports, "--run-time", "2025-03-03"]) == 0
+    assert main(["daily", root, "--input", f"{exports}/absent", exports, ON_MONDAY]) == 0
     assert "3 lines: 2 valid, 1 invalid" in capsys.readouterr().out
     assert values(warehouse.daily_summary.read(), "total_revenue", "last_updated_at") == [(10, MONDAY)]
     assert main(["report", root, "top_customers", "--output", output]) == 0
     assert values(spark.read.parquet(output)) == [(1, "412", 10, 1)]
-    assert main(["embed", root]) == 0
+    assert main(["embed", root, ON_MONDAY]) == 0
     assert values(ProfileStore(warehouse).read(), "entity_key") == ["2024-05-20", "412", "A1"]
     assert main(["ask", root, "Who keeps ordering the mug?"]) == 0
     assert "Customer 412" in capsys.readouterr().out
 
 
 def test_a_failed_load_gives_an_error_status(warehouse, tmp_path, caplog):
-    assert main(["load", warehouse.root, "--input", str(tmp_path / "absent")]) == 1
+    assert main(["load", warehouse.root, "--input", str(tmp_path / "absent"), ON_MONDAY]) == 1
     assert "None of the input locations exists" in caplog.text
 
 
 def test_a_refused_batch_gives_an_error_status(warehouse, exports):
-    assert main(["land", warehouse.root, "--input", exports]) == 0
-    assert main(["staged", warehouse.root, "--strict"]) == 1
+    assert main(["land", warehouse.root, "--input", exports, ON_MONDAY]) == 0
+    assert main(["staged", warehouse.root, "--strict", ON_MONDAY]) == 1
     assert warehouse.core.read().count() == 0
-    assert main(["staged", warehouse.root, "--batch", "1"]) == 0
+    assert main(["staged", warehouse.root, "--batch", "1", ON_MONDAY]) == 0
     assert warehouse.core.read().count() == 2
 
 
 def test_the_database_run_needs_a_database(spark, exports, monkeypatch, caplog):
     monkeypatch.delenv("POSTGRES_HOST", raising=False)
-    assert main(["daily-database", "--input", exports]) == 1
+    assert main(["daily-database", "--input", exports, ON_MONDAY]) == 1
     assert "POSTGRES_HOST is not set" in caplog.text
 
 

@@ -117,7 +117,7 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     schema = "question_id bigint, question string, kind string"
     questions = spark.createDataFrame([(1, options.question, None)], schema)
-    found = retrieve_context(warehouse, questions, options.run_time, options.model)
+    found = retrieve_context(warehouse, questions, now(), options.model)
     _deliver(found.orderBy("place").select("place", "score", "context"), options.output)
 
 
@@ -155,7 +155,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "refresh": (_refresh, ["warehouse", "--run-time", "--incremental"]),
     "watch": (_watch, ["warehouse", "inbox", "--checkpoint", "--interval", "--staged"]),
     "embed": (_embed, ["warehouse", "--since", "--model", "--run-time"]),
-    "ask": (_ask, ["warehouse", "question", "--model", "--run-time", "--output"]),
+    "ask": (_ask, ["warehouse", "question", "--model", "--output"]),
     "report": (_report, ["warehouse", "name", "--output"]),
     "unused": (_unused, ["warehouse"]),
 }
@@ -167,7 +167,7 @@ _OPTIONS: dict[str, dict] = {
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--input": {"nargs": "+", "required": True, "help": "files or folders; the first that exists is read"},
     "--output": {"help": "a new folder for the whole result as Parquet; by default its start is shown"},
-    "--run-time": {"type": _moment, "help": "an ISO time that identifies the run; a retry gives the same"},
+    "--run-time": {"type": _moment, "required": True, "help": "an ISO time; a retry must give the same"},
     "--incremental": {"action": "store_true", "help": "refresh only the days and products that changed"},
     "--batch": {"type": int, "nargs": "+", "help": "the batch ids to load; by default all"},
     "--strict": {"action": "store_true", "help": "refuse a whole batch if one line breaks a limit"},
@@ -186,5 +186,5 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in accepted:
             subparser.add_argument(option, **_OPTIONS[option])
-        subparser.set_defaults(command=command, run_time=now())
+        subparser.set_defaults(command=command)
     return parser

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import collect_if_small
+
+# Enough for a few megabytes of keys and figures.
+MAX_BROADCAST_ROWS = 100_000
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,6 +31,16 @@ def join_lookup(
     return facts.join(renamed, condition, how).drop(*others)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a cheap, narrow ``lookup`` now, and mark it for broadcasting if it has few rows.
+
+    Spark takes an aggregate to be about as large as its input, and would only learn better after
+    it has shuffled the other side of the join.
+    """
+    few = collect_if_small(lookup, MAX_BROADCAST_ROWS)
+    return lookup if few is None else F.broadcast(lookup.sparkSession.createDataFrame(few))
+
+
 def stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of several DataFrames together, each with its DataFrame's name in ``label``."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -44,7 +44,7 @@ def segment_profiles(profiles: DataFrame, segments: int = 12, width: int = 384)
     usable = profiles.filter((F.size("embedding") == width) & is_usable("embedding"))
     with persisted(usable.select("profile_id", "embedding")) as points:
         borders, means = _fit(points, segments, width)
-    return _assign(usable, borders, means).drop("embedding")
+    return _assign(usable, borders, means, usable.drop("embedding").columns)
 
 
 def _fit(points: DataFrame, segments: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ def _refill_empty_segment(points: DataFrame, centres: np.ndarray, sizes: np.ndar
     if sizes.all():
         return False
     in_use = centres[sizes > 0]
-    worst = _first(_assign(points, in_use, in_use), F.desc("centre_distance"), 1)
+    worst = _first(_assign(points, in_use, in_use, points.columns), F.desc("centre_distance"), 1)
     if worst["centre_distance"][0].as_py() < _SAME_VECTOR_DISTANCE:
         return False
     centres[sizes.argmin()] = unit_rows(worst["embedding"])[0]
@@ -109,14 +109,15 @@ def _run_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _P
     return _Pass(sizes, means, moved.sum(), gain.sum())
 
 
-def _assign(rows: DataFrame, borders: np.ndarray, means: np.ndarray) -> DataFrame:
-    @F.arrow_udf("segment int, centre_distance double")
-    def placement(embeddings: pa.Array) -> pa.Array:
-        vectors = unit_rows(embeddings)
-        nearest = squared_distances(vectors, borders).argmin(axis=1)
-        distances = np.linalg.norm(vectors - means[nearest], axis=1)
-        return pa.StructArray.from_arrays(
-            [nearest.astype(np.int32), distances], ["segment", "centre_distance"]
-        )
+def _assign(rows: DataFrame, borders: np.ndarray, means: np.ndarray, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each row, with its segment and its distance from that segment's mean."""
 
-    return rows.withColumn("placed", placement("embedding")).select(*rows.columns, "placed.*")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = unit_rows(batch["embedding"])
+            nearest = squared_distances(vectors, borders).argmin(axis=1)
+            distances = np.linalg.norm(vectors - means[nearest], axis=1)
+            placed = {"segment": nearest.astype(np.int32), "centre_distance": distances}
+            yield pa.record_batch({name: batch[name] for name in kept} | placed)
+
+    return rows.mapInArrow(place, f"{rows.select(*kept).schema.toDDL()}, segment int, centre_distance double")

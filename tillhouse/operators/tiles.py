@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import broadcast_if_small, join_lookup
 from tillhouse.runtime import collect_if_small, shuffle_width
 
 TILE_ROWS = 4_096
@@ -59,7 +59,7 @@ def apply_to_tiles(
     Left rows whose key has no right rows are passed with an empty table.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    shards = (
+    shards = broadcast_if_small(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("left_shards"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import vectors
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import broadcast_if_small, join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.similarity import best_matches, match_schema
 from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners, apply_to_tiles
@@ -99,12 +99,12 @@ def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = Tre
 
 def _rooted(rows: DataFrame, key: str, *groups: str) -> DataFrame:
     """Usable vectors, each at home in the root ``node`` of those that it can be compared with."""
-    width = F.size("embedding").alias("width")
-    root = F.to_json(F.struct(*groups, width))
+    width = F.size("embedding")
+    root = F.concat_ws(":", width, *map(F.hex, groups))
     fingerprint = F.concat_ws(":", F.xxhash64("node", "embedding"), F.xxhash64("embedding", "node"))
     return (
         rows.filter(vectors.is_usable("embedding"))
-        .select(key, root.alias("node"), width, F.col("embedding").cast("array<float>"))
+        .select(key, root.alias("node"), width.alias("width"), F.col("embedding").cast("array<float>"))
         .withColumns({"fingerprint": fingerprint, "home": F.lit(True)})
     )
 
@@ -130,7 +130,7 @@ def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
     levels = []
     while len(levels) < _MAX_LEVELS:
         members = rows.filter("home")
-        crowded = members.groupBy("node").count().filter(F.col("count") > shape.max_leaf)
+        crowded = broadcast_if_small(members.groupBy("node").count().filter(F.col("count") > shape.max_leaf))
         if crowded.isEmpty():
             break
         ticket = F.pmod(F.xxhash64("profile_id", "node"), F.col("count"))
@@ -138,7 +138,7 @@ def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
             join_lookup(members, crowded, ["node"])
             .withColumn("children", shape.children(F.col("count")))
             .filter(ticket < F.col("children") * _SAMPLE_PER_CHILD)
-            .select("node", "children", ticket.alias("ticket"), "profile_id", "embedding")
+            .select("node", "count", "children", ticket.alias("ticket"), "profile_id", "embedding")
             .repartition(shuffle_width(rows.sparkSession), "node")
             .groupBy("node")
             .applyInArrow(_fit_split, SPLIT_SCHEMA)
@@ -150,13 +150,15 @@ def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
 
 def _fit_split(sample: pa.Table) -> pa.Table:
     sample = sample.sort_by([("ticket", "ascending"), ("profile_id", "ascending")])
-    node, children = sample["node"][0].as_py(), sample["children"][0].as_py()
+    node, size, children = (sample[name][0].as_py() for name in ("node", "count", "children"))
     points = vectors.unit_rows(sample["embedding"])
     centres = vectors.fit_centres(points, children)
     distances = vectors.squared_distances(points, centres)
     scores = points[:_CALIBRATION_POINTS] @ points.T
     np.fill_diagonal(scores, -np.inf)
-    seekers, neighbours = vectors.best_per_row(scores, _CALIBRATION_NEIGHBOURS)
+    # A sample holds only its share of a vector's neighbours.
+    sampled_neighbours = math.ceil(_CALIBRATION_NEIGHBOURS * len(sample) / size)
+    seekers, neighbours = vectors.best_per_row(scores, sampled_neighbours)
     detours = distances[seekers, distances.argmin(axis=1)[neighbours]] - distances.min(axis=1)[seekers]
     return pa.table(
         {
