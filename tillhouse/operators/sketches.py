@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales_date
+from tillhouse.operators.joins import stacked
 
 # A theta sketch keeps the 2**14 least hashes: at most 128 kB, with a standard error of 0.8%.
 # Unlike HyperLogLog's, its estimate depends on the set of values alone, not on their order.
@@ -26,17 +27,13 @@ def _sketch(column: str) -> Column:
 
 def unique_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct invoices and customers for each day, each month and all time."""
-    starts = {
-        "day": F.col("sales_date"),
-        "month": F.trunc("sales_date", "month"),
-        "total": F.lit(None).cast("date"),
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS)).alias(name)
+        for name, sketch in (("order_count", "invoices"), ("unique_customers", "customers"))
+    ]
+    grains = {
+        "day": sketches.groupBy(F.col("sales_date").alias("period_start")).agg(*estimates),
+        "month": sketches.groupBy(F.trunc("sales_date", "month").alias("period_start")).agg(*estimates),
+        "total": sketches.agg(F.lit(None).cast("date").alias("period_start"), *estimates),
     }
-    periods = sketches.withColumns(starts).unpivot(
-        ["invoices", "customers"], list(starts), "grain", "period_start"
-    )
-    return periods.groupBy("grain", "period_start").agg(
-        F.theta_sketch_estimate(F.theta_union_agg("invoices", SKETCH_BITS)).alias("order_count"),
-        F.theta_sketch_estimate(F.theta_union_agg("customers", SKETCH_BITS)).alias(
-            "unique_customers"
-        ),
-    )
+    return stacked(grains, "grain")
