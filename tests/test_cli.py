@@ -24,6 +24,7 @@ def test_from_exports_to_reports_and_search(spark, warehouse, exports, tmp_path,
     assert values(spark.read.parquet(output)) == [(1, "412", 10, 1)]
     assert main(["embed", root, ON_MONDAY]) == 0
     assert values(ProfileStore(warehouse).read(), "entity_key") == ["2024-05-20", "412", "A1"]
+    assert main(["index", root]) == 0
     assert main(["ask", root, "Who keeps ordering the mug?"]) == 0
     assert "Customer 412" in capsys.readouterr().out
 

@@ -127,6 +127,13 @@ def test_forecast_rows_say_what_happened(spark, awkward_dir):
     assert all(0 <= units < np.inf for units in values(forecast, "forecast_units"))
 
 
+def test_one_bulk_order_does_not_carry_the_forecast_away(spark):
+    weeks = [utc(str(FORECAST_CUTOFF)) - timedelta(weeks=age) for age in range(1, 13)]
+    lines = core(spark, *({"transaction_timestamp": week, "quantity": 6} for week in weeks))
+    bulk = core(spark, {"transaction_timestamp": weeks[5], "quantity": 80_000})
+    assert max(values(forecast_demand(lines.union(bulk), FORECAST_CUTOFF), "forecast_units")) < 12
+
+
 def test_steady_demand_is_forecast_to_go_on(spark):
     weeks = (utc(str(FORECAST_CUTOFF)) - timedelta(weeks=age) for age in range(1, 13))
     lines = core(spark, *({"transaction_timestamp": week, "quantity": 6} for week in weeks))

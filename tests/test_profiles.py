@@ -79,7 +79,7 @@ def test_a_refresh_embeds_only_touched_profiles_and_equals_a_rebuild(spark, ware
         return hashed_words(texts)
 
     lines = core(spark, {"stock_code": "untouched"}, {}, {"customer_id": "9", "processed_at": MONDAY})
-    store = ProfileStore(warehouse)
+    store = ProfileStore(warehouse, hashed_words)
     store.rebuild(lines.filter(F.col("transaction_id") < 3), MONDAY)
     ProfileStore(warehouse, refusing_untouched).refresh(lines, MONDAY, TUESDAY)
     refreshed = bag(store.read().drop("created_at", "refreshed_at"))

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.exports import deliver, export
+from tests.support.exports import deliver, export, sheet, workbook
 from tests.support.frames import MONDAY, TUESDAY, WEDNESDAY, bag, frame, run_sql, staged, values
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import accepted_lines
@@ -14,6 +14,7 @@ from tillhouse.queries.cleaning import ROUTED_LINES_SQL
 from tillhouse.rules import TEXT_FIELDS
 from tillhouse.schemas import LINE_COLUMNS, PRODUCT_METRICS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.workbooks import Exports
 
 ORPHAN = {"customer_id": None}
 JUNE = {"invoice_date": "2024-06-01"}
@@ -26,17 +27,17 @@ def _contents(warehouse):
 def test_a_daily_run_fills_all_tables_and_can_be_repeated(warehouse, tmp_path):
     content = export({}, {}, ORPHAN, {"quantity": "x"}, {"stock_code": "POST"}, {"stock_code": None})
     folder = deliver(tmp_path / "exports", {"a.xlsx": content, "copy of a.xlsx": content})
-    report = runs.daily_run(warehouse, [folder], MONDAY)
+    report = runs.daily_run(warehouse, Exports(folder), MONDAY)
     assert (report.extracted, report.valid, report.invalid) == (12, 4, 4)
     assert values(warehouse.daily_summary.read()) == [(date(2024, 5, 20), 20, 1, 1, 0, MONDAY)]
     stored = _contents(warehouse)
     assert [len(rows) for rows in stored.values()] == [0, 4, 4, 1, 1]
-    runs.daily_run(warehouse, [folder], MONDAY)
+    runs.daily_run(warehouse, Exports(folder), MONDAY)
     assert _contents(warehouse) == stored
 
 
 def test_a_day_without_files_is_no_failure(warehouse, tmp_path):
-    assert runs.daily_run(warehouse, [deliver(tmp_path / "exports", {})], MONDAY).extracted == 0
+    assert runs.daily_run(warehouse, Exports(deliver(tmp_path / "exports", {})), MONDAY).extracted == 0
     assert not any(_contents(warehouse).values())
 
 
@@ -103,11 +104,18 @@ def test_an_incremental_refresh_keeps_up_with_missed_and_replaced_batches(spark,
 
 def test_landing_keeps_texts_as_they_are_and_a_retry_replaces_its_batch(warehouse, tmp_path):
     folder = deliver(tmp_path / "exports", {"a.xlsx": export({"price": " £2,55", "country": ""})})
-    assert [runs.land_raw(warehouse, [folder], time) for time in (MONDAY, TUESDAY, TUESDAY)] == [1, 2, 2]
+    assert [runs.land_raw(warehouse, Exports(folder), time) for time in (MONDAY, TUESDAY, TUESDAY)] == [1, 2, 2]
     landed = values(warehouse.staging.read(), "ingestion_id", "batch_id", "ingested_at", "price", "country")
     assert landed == [(1, 1, MONDAY, " £2,55", ""), (2, 2, TUESDAY, " £2,55", "")]
 
 
+def test_later_sheets_are_taken_only_on_request(spark, tmp_path):
+    folder = deliver(tmp_path, {"a.xlsx": workbook(sheet(["Invoice"], ["1"]), sheet(["Invoice"], ["2"]))})
+    for all_sheets, expected in ((False, [(1, "1")]), (True, [(1, "1"), (2, "2")])):
+        lines = Exports(folder, all_sheets).as_batch(spark, 1).rows
+        assert values(lines, "ingestion_id", "invoice") == expected
+
+
 def test_the_core_table_keeps_its_rows_and_gains_the_accepted_ones(spark, awkward_dir):
     loaded = loading.load_clean_transactions(spark, awkward_dir)
     stored = run_sql(awkward_dir, "FROM clean_transactions")

@@ -10,16 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.embeddings import SentenceModel, hashed_words
+from tillhouse.functions.embeddings import SentenceModel
 from tillhouse.functions.times import as_utc
 from tillhouse.plans import database_jobs, refresh, runs
 from tillhouse.plans.load import load_strictly
-from tillhouse.plans.profile_store import ProfileStore
+from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore
 from tillhouse.plans.reports import REPORTS
-from tillhouse.plans.retrieval import retrieve_context
-from tillhouse.sources import workbooks
+from tillhouse.plans.retrieval import index_context, retrieve_context
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.workbooks import Exports, header_audit, workbook_files
 from tillhouse.streaming.inbox import Inbox, now
 from tillhouse.streaming.ingest import ingest_staged, ingest_workbooks
 
@@ -48,23 +48,23 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the sheets and headers of workbooks without loading them."""
-    _deliver(workbooks.header_audit(workbooks.workbook_files(spark, options.input)), options.output)
+    _deliver(header_audit(workbook_files(spark, options.input)), options.output)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put workbooks into the staging table as text, and print their batch id."""
-    print(runs.land_raw(Warehouse(spark, options.warehouse), options.input, options.run_time))
+    print(runs.land_raw(Warehouse(spark, options.warehouse), _exports(options), options.run_time))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load workbooks into the core table and the quarantine."""
-    print(runs.load_workbooks(Warehouse(spark, options.warehouse), options.input, options.run_time))
+    print(runs.load_workbooks(Warehouse(spark, options.warehouse), _exports(options), options.run_time))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load workbooks, then refresh the daily and product summaries."""
     warehouse = Warehouse(spark, options.warehouse)
-    print(runs.daily_run(warehouse, options.input, options.run_time, options.incremental))
+    print(runs.daily_run(warehouse, _exports(options), options.run_time, options.incremental))
 
 
 def _daily_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +72,7 @@ def _daily_database(spark: SparkSession, options: argparse.Namespace) -> None:
     database = Database.from_environment(spark)
     if database is None:
         raise LookupError("POSTGRES_HOST is not set")
-    print(database_jobs.daily_run(database, options.input, options.run_time))
+    print(database_jobs.daily_run(database, _exports(options), options.run_time))
 
 
 def _staged(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,13 +105,18 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store every customer, product and day profile with its vector."""
     warehouse = Warehouse(spark, options.warehouse)
-    store = ProfileStore(warehouse, options.model or hashed_words)
+    store = ProfileStore(warehouse, options.model)
     if options.since:
         store.refresh(warehouse.core.read(), options.since, options.run_time)
     else:
         store.rebuild(warehouse.core.read(), options.run_time)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the texts that questions are answered from."""
+    index_context(Warehouse(spark, options.warehouse), options.model)
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch and log the profile texts that are closest to a question."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -133,6 +138,10 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _exports(options: argparse.Namespace) -> Exports:
+    return Exports(options.input, options.all_sheets)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -147,14 +156,15 @@ def _moment(text: str) -> datetime:
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "init": (_init, ["warehouse"]),
     "audit": (_audit, ["--input", "--output"]),
-    "land": (_land, ["warehouse", "--input", "--run-time"]),
-    "load": (_load, ["warehouse", "--input", "--run-time"]),
-    "daily": (_daily, ["warehouse", "--input", "--run-time", "--incremental"]),
-    "daily-database": (_daily_database, ["--input", "--run-time"]),
+    "land": (_land, ["warehouse", "--input", "--all-sheets", "--run-time"]),
+    "load": (_load, ["warehouse", "--input", "--all-sheets", "--run-time"]),
+    "daily": (_daily, ["warehouse", "--input", "--all-sheets", "--run-time", "--incremental"]),
+    "daily-database": (_daily_database, ["--input", "--all-sheets", "--run-time"]),
     "staged": (_staged, ["warehouse", "--batch", "--strict", "--run-time", "--incremental"]),
     "refresh": (_refresh, ["warehouse", "--run-time", "--incremental"]),
     "watch": (_watch, ["warehouse", "inbox", "--checkpoint", "--interval", "--staged"]),
     "embed": (_embed, ["warehouse", "--since", "--model", "--run-time"]),
+    "index": (_index, ["warehouse", "--model"]),
     "ask": (_ask, ["warehouse", "question", "--model", "--output"]),
     "report": (_report, ["warehouse", "name", "--output"]),
     "unused": (_unused, ["warehouse"]),
@@ -166,6 +176,7 @@ _OPTIONS: dict[str, dict] = {
     "question": {"help": "a question in plain language"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--input": {"nargs": "+", "required": True, "help": "files or folders; the first that exists is read"},
+    "--all-sheets": {"action": "store_true", "help": "read every sheet, not only the first of each file"},
     "--output": {"help": "a new folder for the whole result as Parquet; by default its start is shown"},
     "--run-time": {"type": _moment, "required": True, "help": "an ISO time; a retry must give the same"},
     "--incremental": {"action": "store_true", "help": "refresh only the days and products that changed"},
@@ -175,7 +186,7 @@ _OPTIONS: dict[str, dict] = {
     "--interval": {"help": 'keep watching, such as every "5 minutes"; by default stop when done'},
     "--staged": {"action": "store_true", "help": "the files are staged lines in Parquet, not workbooks"},
     "--since": {"type": _moment, "help": "renew only the profiles with lines processed from then on"},
-    "--model": {"type": SentenceModel, "help": "the name or folder of a sentence model with 384 values"},
+    "--model": {"type": SentenceModel, "default": OFFLINE_ENCODER, "help": "a 384-value sentence model"},
 }
 
 

@@ -53,11 +53,6 @@ def hashed_words(texts: list[str], ignored: Sequence[str] = ()) -> np.ndarray:
     return matrix
 
 
-def distinct_words(text: Column | str) -> Column:
-    """The words of a text as ``hashed_words`` sees them."""
-    return F.array_distinct(F.split(F.lower(text), _WORD_BREAK))
-
-
 class SentenceModel:
     """A ``TextEncoder`` for executors that have the optional sentence-transformers package."""
 

@@ -12,6 +12,8 @@ from tillhouse.runtime import materialize
 
 # Half-lives in weeks, among which a backtest chooses. Ties go to the first.
 HALF_LIVES = (16, 8, 32, 4, 2)
+# A bulk order is no guide to later weeks, so a week counts as at most this many typical ones.
+BULK_FACTOR = 8
 _MIN_WEEKS_ON_SALE = 4
 
 
@@ -56,11 +58,14 @@ def _units_in(week: Column) -> Column:
 def _smoothed(origin: int, half_life: int) -> Column:
     """The weighted mean of the weeks from a product's first demand to ``origin``, gaps included."""
     decay = 0.5 ** (1 / half_life)
-    weighted = F.aggregate(
-        F.filter("series", lambda entry: entry.week < origin),
-        F.lit(0.0),
-        lambda total, entry: total + entry.units * F.pow(decay, origin - 1 - entry.week),
+    history = F.filter("series", lambda entry: entry.week < origin)
+    typical = F.get(F.sort_array(history["units"]), F.shiftright(F.size(history) - 1, 1))
+    terms = F.zip_with(
+        history,
+        F.array_repeat(typical * BULK_FACTOR, F.size(history)),
+        lambda entry, most: F.least(entry.units, most) * F.pow(decay, origin - 1 - entry.week),
     )
+    weighted = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     weeks_on_sale = F.greatest(origin - F.col("first_week"), F.lit(_MIN_WEEKS_ON_SALE))
     return weighted * (1 - decay) / (1 - F.pow(decay, weeks_on_sale))
 

@@ -14,22 +14,32 @@ from tillhouse.operators.summaries import daily_figures, product_figures
 
 CUSTOMER, PRODUCT, DAY = KINDS = ("customer", "product", "day")
 
+# The words of the sentences below that every profile of a kind has, and that so tell none apart.
+TEMPLATE_WORDS = """
+    a and by cancellation cancelled customer customers for from has have in inclusive invoice invoices
+    keep line lines made net no of on order orders percent product purchase purchases rate revenue run
+    shop sold spend the their they to took total unit units with
+""".split()
+
 
 def _sentence(template: str, *values: Column | str) -> Column:
     texts = ((F.col(value) if isinstance(value, str) else value).cast("string") for value in values)
     return F.format_string(template, *texts)
 
 
+def _counted(name: str, noun: str) -> Column:
+    return F.concat_ws(" ", name, F.when(F.col(name) == 1, noun).otherwise(f"{noun}s"))
+
+
 def customer_profiles(lines: DataFrame) -> DataFrame:
     """Each customer's invoices, spend, cancellations and first and last purchase."""
     purchased_at = F.when(~is_cancelled(), F.col("transaction_timestamp"))
     figures = _sentence(
-        "Customer %s has %s invoices with %s lines, of which %s were cancelled, "
-        "and a net spend of %s in total.",
+        "Customer %s has %s with %s, %s and a net spend of %s in total.",
         "customer_id",
-        "invoice_count",
-        "line_count",
-        "cancelled_lines",
+        _counted("invoice_count", "invoice"),
+        _counted("line_count", "line"),
+        _counted("cancelled_lines", "cancelled line"),
         "net_spend",
     )
     purchases = _sentence(
@@ -57,12 +67,11 @@ def product_profiles(lines: DataFrame) -> DataFrame:
     """Each product's net sales and cancellation rate."""
     name = F.concat_ws(" ", "stock_code", F.concat(F.lit("("), "description", F.lit(")")))
     summary = _sentence(
-        "Product %s sold %s units for a net revenue of %s on %s lines, "
-        "of which %s percent were cancellations.",
+        "Product %s sold %s for a net revenue of %s on %s, with a cancellation rate of %s percent.",
         name,
-        "total_quantity_sold",
+        _counted("total_quantity_sold", "unit"),
         "total_revenue",
-        "transaction_count",
+        _counted("transaction_count", "line"),
         "cancellation_rate",
     )
     return (
@@ -76,13 +85,12 @@ def product_profiles(lines: DataFrame) -> DataFrame:
 def daily_narratives(lines: DataFrame) -> DataFrame:
     """Each trading day's revenue, orders, customers, cancellations and lines."""
     summary = _sentence(
-        "On %s the shop took a net revenue of %s from %s orders by %s customers, "
-        "and %s lines were cancelled.",
+        "On %s the shop took a net revenue of %s from %s by %s, with %s.",
         "sales_date",
         "total_revenue",
-        "order_count",
-        "unique_customers",
-        "cancellation_count",
+        _counted("order_count", "order"),
+        _counted("unique_customers", "customer"),
+        _counted("cancellation_count", "cancelled line"),
     )
     return (
         daily_figures(lines)

@@ -18,6 +18,9 @@ from tillhouse.runtime import run_together
 from tillhouse.schemas import MONEY, RUN_TIME, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
+# What embeds profiles and questions where the caller brings no sentence model.
+OFFLINE_ENCODER: TextEncoder = partial(hashed_words, ignored=profiles.TEMPLATE_WORDS)
+
 _PROFILE_FIELDS = (
     Field("entity_key", "string", required=True),
     Field("line_count", "bigint"),
@@ -39,7 +42,7 @@ PROFILE_TABLES = {
 class ProfileStore:
     """A warehouse's customer, product and day profiles with their texts and vectors."""
 
-    def __init__(self, warehouse: Warehouse, encoder: TextEncoder = hashed_words):
+    def __init__(self, warehouse: Warehouse, encoder: TextEncoder = OFFLINE_ENCODER):
         self.spark = warehouse.spark
         self.encoder = encoder
         self.tables = {kind: warehouse.table(spec) for kind, spec in PROFILE_TABLES.items()}

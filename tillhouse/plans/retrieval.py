@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.embeddings import TextEncoder, distinct_words, embed, hashed_words
+from tillhouse.functions.embeddings import TextEncoder, embed
 from tillhouse.functions.times import instant
 from tillhouse.operators import profiles
-from tillhouse.operators.joins import join_lookup, stacked
+from tillhouse.operators.joins import stacked
 from tillhouse.operators.projection import with_costly_columns
 from tillhouse.operators.similarity import cosine_top_k, has_asked_kind
+from tillhouse.plans.profile_store import OFFLINE_ENCODER
 from tillhouse.plans.runs import batch_of_run
-from tillhouse.runtime import materialize
 from tillhouse.schemas import Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
-# A word is filler if more than this share of the texts of one kind have it.
-FILLER_SHARE = 0.5
-MAX_FILLER_WORDS = 1_000
+_DOCUMENT_COLUMNS = ("profile_id", "kind", "entity_key", "context")
+
+CONTEXT_DOCUMENTS = TableSpec(
+    "context_documents",
+    (*(Field(name, "string") for name in _DOCUMENT_COLUMNS), Field("embedding", "array<float>")),
+)
 
 RETRIEVAL_LOG = TableSpec(
     "retrieval_log",
@@ -40,25 +42,31 @@ RETRIEVAL_LOG = TableSpec(
 )
 
 
+def index_context(warehouse: Warehouse, encoder: TextEncoder = OFFLINE_ENCODER) -> None:
+    """Store the texts that questions are answered from, with their vectors."""
+    documents = context_documents(warehouse.core.read())
+    warehouse.table(CONTEXT_DOCUMENTS).replace(documents.withColumn("embedding", embed("context", encoder)))
+
+
 def retrieve_context(
     warehouse: Warehouse,
     questions: DataFrame,
     run_time: datetime,
-    encoder: TextEncoder | None = None,
+    encoder: TextEncoder = OFFLINE_ENCODER,
     count: int = 5,
 ) -> DataFrame:
-    """Find the profiles closest to each question's wording, and log them with their scores.
+    """Find the stored texts closest to each question's wording, and log them with their scores.
 
-    A question with a ``kind`` gets only profiles of that kind. Without an ``encoder``, texts are
-    compared by their words, leaving out the filler. Returns this run's rows of the log.
+    ``encoder`` must be the one that the texts were indexed with. A question with a ``kind`` gets
+    only profiles of that kind. Returns this run's rows of the log.
     """
-    documents = materialize(context_documents(warehouse.core.read()), "documents")
-    encoder = encoder or partial(hashed_words, ignored=filler_words(documents))
-    offered = with_costly_columns(documents, {"embedding": embed("context", encoder)})
+    documents = warehouse.table(CONTEXT_DOCUMENTS)
+    if not documents.exists():
+        raise FileNotFoundError(f"No texts have been indexed in {warehouse.root}")
     asked = with_costly_columns(questions, {"embedding": embed("question", encoder)})
     asked = asked.select("question_id", "kind", "embedding")
     retrieved = (
-        cosine_top_k(asked, offered, count, tuple(documents.columns), has_asked_kind)
+        cosine_top_k(asked, documents.read(), count, _DOCUMENT_COLUMNS, has_asked_kind)
         .join(questions.select("question_id", "question"), "question_id")
         .withColumn("retrieved_at", instant(run_time))
     )
@@ -83,12 +91,3 @@ def context_documents(lines: DataFrame) -> DataFrame:
         "entity_key",
         F.col("summary").alias("context"),
     )
-
-
-def filler_words(documents: DataFrame) -> list[str]:
-    """The commonest of the words that most texts of a kind share, such as those of its template."""
-    sizes = documents.groupBy("kind").agg(F.count("*").alias("texts"))
-    words = documents.select("kind", F.explode(distinct_words("context")).alias("word"))
-    counted = join_lookup(words.groupBy("kind", "word").count(), sizes, ["kind"])
-    filler = counted.filter(F.col("count") > F.greatest(F.col("texts") * FILLER_SHARE, F.lit(1)))
-    return [row.word for row in filler.orderBy(F.desc("count"), "word").take(MAX_FILLER_WORDS)]

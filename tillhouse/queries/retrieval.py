@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.embeddings import TextEncoder, hashed_words
+from tillhouse.functions.embeddings import TextEncoder
 from tillhouse.functions.times import instant
 from tillhouse.operators import hybrid, profiles, similarity, vector_tree
 from tillhouse.operators.segments import segment_profiles
-from tillhouse.plans.profile_store import ProfileStore
-from tillhouse.plans.retrieval import retrieve_context
+from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore
+from tillhouse.plans.retrieval import index_context, retrieve_context
 from tillhouse.queries.trial import RUN_TIME, core_lines, empty_warehouse, warehouse_with
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.datasets import read_dataset
@@ -45,7 +45,7 @@ def daily_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_profiles(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder = hashed_words
+    spark: SparkSession, data_dir: str, encoder: TextEncoder = OFFLINE_ENCODER
 ) -> DataFrame:
     """Every customer, product and day profile with its vector, as stored."""
     store = ProfileStore(empty_warehouse(spark), encoder)
@@ -57,7 +57,7 @@ def refresh_profile_store(
     spark: SparkSession,
     data_dir: str,
     since: datetime = NEW_LINES_SINCE,
-    encoder: TextEncoder = hashed_words,
+    encoder: TextEncoder = OFFLINE_ENCODER,
 ) -> DataFrame:
     """A store built from the lines processed before ``since``, after a refresh with the rest."""
     lines = core_lines(spark, data_dir)
@@ -145,10 +145,11 @@ def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_question_search(
-    spark: SparkSession, data_dir: str, encoder: TextEncoder | None = None
+    spark: SparkSession, data_dir: str, encoder: TextEncoder = OFFLINE_ENCODER
 ) -> DataFrame:
     """The five profile texts closest to each question's wording, as logged with their scores."""
     warehouse = warehouse_with(spark, data_dir, "clean_transactions")
+    index_context(warehouse, encoder)
     return retrieve_context(warehouse, _questions(spark, data_dir), RUN_TIME, encoder)
 
 

@@ -46,6 +46,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def last_match(self, pattern: str) -> Location | None:
+        """Of the names in this folder that match a glob pattern, the greatest."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -83,10 +83,9 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current state. Parquet files that lie directly in the folder count as attached."""
-        versions = [name for name in self._manifests.names() if name.endswith(".json")]
-        if versions:
-            return Manifest.from_json((self._manifests / max(versions)).read_text())
-        if any(name.endswith(".parquet") for name in self.location.names()):
+        if latest := self._manifests.last_match("*.json"):
+            return Manifest.from_json(latest.read_text())
+        if self.location.last_match(_LOOSE_FILES):
             return Manifest(attached=_LOOSE_FILES)
         return Manifest()
 
