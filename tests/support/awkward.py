@@ -18,9 +18,10 @@ _CODES = ["", "a1", "A1 ", "post", "É9", "😀", "～", *(f"P{number}" for numb
 _NAMES = [None, "", " ", "MUG", " mug  lid", "mug lid", "crème", "CRÈME", "Zebra", "😀", "～", 'a "b"\nc']
 _CUSTOMERS = [None, "0", "9", "10", *map(str, range(100, 112))]
 _COUNTRIES = [None, "", "ALBRENIA", "Albrenia ", "Norvask"]
+_BORDERS = ["2022-12-31", "2023-03-25 12:00", "2023-04-01 14:00", "2023-04-05", "2023-09-01", "2024-02-29"]
 _TIMES = [
-    utc(day) + timedelta(seconds=offset)
-    for day in ("2022-12-31", "2023-03-25 12:00", "2023-04-01 14:00", "2023-04-05", "2023-09-01", "2024-02-29")
+    utc(border) + timedelta(seconds=offset)
+    for border in _BORDERS
     for offset in (-0.000001, 0, 1_800, 86_400, 28 * 86_400)
 ]
 _DATES = [time.date() for time in _TIMES]
@@ -103,7 +104,8 @@ def _event(dice):
 
 def _embedding(dice):
     faulty = [None, [], [0, 0, 0], [math.nan, 1, 1], [math.inf, 1, 1], [-math.inf, 1, 1], [None, 1, 1]]
-    return dice.mostly([dice.uniform(-1, 1) for _ in range(3)], [*faulty, *[[1, 2], [1, 2, 2], [2, 4, 4]] * 3])
+    tied = [[1, 2], [1, 2, 2], [2, 4, 4]]
+    return dice.mostly([dice.uniform(-1, 1) for _ in range(3)], faulty + tied * 3)
 
 
 def _profile(dice):

@@ -8,7 +8,7 @@ from tests.support.frames import MONDAY, TUESDAY, WEDNESDAY, bag, frame, run_sql
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import accepted_lines
 from tillhouse.plans import runs
-from tillhouse.plans.load import load_lines, load_strictly
+from tillhouse.plans.load import Load, load_lines, load_strictly
 from tillhouse.queries import loading, trial, workbooks
 from tillhouse.queries.cleaning import ROUTED_LINES_SQL
 from tillhouse.rules import TEXT_FIELDS
@@ -62,6 +62,15 @@ def test_a_replayed_batch_replaces_only_its_own_rows(spark, warehouse):
     assert warehouse.quarantine.read().isEmpty()
 
 
+def test_a_batch_is_pending_until_both_tables_have_it(spark, warehouse):
+    lines = staged(spark, {}, {"batch_id": 2}, {"batch_id": 3})
+    warehouse.staging.replace(lines)
+    load = Load.of(lines, MONDAY)
+    load.only([1]).write(warehouse)
+    load.only([2]).write_core(warehouse.core)
+    assert values(runs.pending_lines(warehouse), "batch_id") == [2, 3]
+
+
 def test_a_strict_load_refuses_a_faulty_batch_and_names_its_columns(spark, warehouse, caplog):
     lines = staged(spark, {}, {"price": "x"}, {"batch_id": 2}, {"batch_id": 2, "price": "x", **ORPHAN})
     assert values(load_strictly(warehouse, lines, MONDAY)) == [(1, 2, 1, 2, False), (2, 2, 0, None, True)]
@@ -104,7 +113,8 @@ def test_an_incremental_refresh_keeps_up_with_missed_and_replaced_batches(spark,
 
 def test_landing_keeps_texts_as_they_are_and_a_retry_replaces_its_batch(warehouse, tmp_path):
     folder = deliver(tmp_path / "exports", {"a.xlsx": export({"price": " £2,55", "country": ""})})
-    assert [runs.land_raw(warehouse, Exports(folder), time) for time in (MONDAY, TUESDAY, TUESDAY)] == [1, 2, 2]
+    batches = [runs.land_raw(warehouse, Exports(folder), time) for time in (MONDAY, TUESDAY, TUESDAY)]
+    assert batches == [1, 2, 2]
     landed = values(warehouse.staging.read(), "ingestion_id", "batch_id", "ingested_at", "price", "country")
     assert landed == [(1, 1, MONDAY, " £2,55", ""), (2, 2, TUESDAY, " £2,55", "")]
 

@@ -2,15 +2,17 @@
 
 from itertools import accumulate, pairwise
 from random import Random
+from statistics import median_low
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import bag, run_sql, values
+from tests.support.frames import bag, core, run_sql, values
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.products import median_prices
 from tillhouse.operators.ranking import running_totals
 from tillhouse.queries.products import PRODUCTS_BOUGHT_TOGETHER_SQL
 from tillhouse.queries.trial import core_lines
@@ -45,6 +47,14 @@ def test_running_totals_carry_over_from_range_to_range(spark, as_if_large):
     assert dict(values(totals, "id", "total")) == dict(zip(descending, accumulate(descending)))
 
 
+def test_the_median_is_exact_across_price_bands(spark, as_if_large):
+    random = Random(0)
+    prices = {code: [random.randrange(1, 50) * 1_000 for _ in range(code + 1)] for code in range(30)}
+    lines = ({"stock_code": str(code), "unit_price": price} for code in prices for price in prices[code])
+    medians = dict(values(median_prices(core(spark, *lines))))
+    assert medians == {str(code): median_low(prices[code]) for code in prices}
+
+
 def test_components_follow_long_chains_and_large_stars_across_tasks(spark, as_if_large):
     chain = Random(0).sample(range(60), 60)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
@@ -52,7 +62,9 @@ def test_components_follow_long_chains_and_large_stars_across_tasks(spark, as_if
     assert values(roots) == [(n, 0) for n in range(1, 60)] + [(n, 500) for n in (*range(501, 600), 999)]
 
 
-@pytest.mark.parametrize("limits", [{"block_work": 30}, {"giant_size": 2}, {"block_work": 20, "giant_size": 5}])
+@pytest.mark.parametrize(
+    "limits", [{"block_work": 30}, {"giant_size": 2}, {"block_work": 20, "giant_size": 5}]
+)
 def test_busy_products_and_giant_baskets_change_no_partner(spark, awkward_dir, as_if_large, limits):
     result = products_bought_together(core_lines(spark, awkward_dir), **limits)
     assert bag(result) == bag(run_sql(awkward_dir, PRODUCTS_BOUGHT_TOGETHER_SQL))

@@ -78,9 +78,10 @@ def _daily_database(spark: SparkSession, options: argparse.Namespace) -> None:
 def _staged(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load batches of the staging table, then refresh the summaries."""
     warehouse = Warehouse(spark, options.warehouse)
-    staged = warehouse.staging.read()
     if options.batch:
-        staged = staged.filter(F.col("batch_id").isin(options.batch))
+        staged = warehouse.staging.read().filter(F.col("batch_id").isin(options.batch))
+    else:
+        staged = runs.pending_lines(warehouse)
     if not options.strict:
         print(runs.staged_run(warehouse, staged, options.run_time, options.incremental))
         return
@@ -180,7 +181,7 @@ _OPTIONS: dict[str, dict] = {
     "--output": {"help": "a new folder for the whole result as Parquet; by default its start is shown"},
     "--run-time": {"type": _moment, "required": True, "help": "an ISO time; a retry must give the same"},
     "--incremental": {"action": "store_true", "help": "refresh only the days and products that changed"},
-    "--batch": {"type": int, "nargs": "+", "help": "the batch ids to load; by default all"},
+    "--batch": {"type": int, "nargs": "+", "help": "the batch ids to load; by default the pending ones"},
     "--strict": {"action": "store_true", "help": "refuse a whole batch if one line breaks a limit"},
     "--checkpoint": {"required": True, "help": "the folder in which the job remembers what it has read"},
     "--interval": {"help": 'keep watching, such as every "5 minutes"; by default stop when done'},

@@ -116,16 +116,20 @@ def _best_partners(block: pa.Table, count: int) -> pa.Table:
     codes = pc.unique(partner_codes).sort()
     masks = np.asarray(partner_masks.take(pc.index_in(codes, partner_codes)))
     baskets = np.split(np.asarray(pc.index_in(partner_codes, codes)), np.cumsum(partners.value_lengths()))
-    places = pa.table({"anchor": pc.index_in(anchors.flatten(), codes), "row": anchors.value_parent_indices()})
-    places = places.group_by("anchor", use_threads=False).aggregate([("row", "list")])
+    anchor_numbers = pc.index_in(anchors.flatten(), codes)
+    sightings = pa.table({"anchor": anchor_numbers, "row": anchors.value_parent_indices()})
+    per_anchor = sightings.group_by("anchor", use_threads=False).aggregate([("row", "list")])
+
     found = []
-    for anchor, rows in zip(places["anchor"].to_numpy(), places["row_list"].to_numpy()):
+    for anchor, rows in zip(per_anchor["anchor"].to_numpy(), per_anchor["row_list"].to_numpy()):
         others, shared = np.unique(np.concatenate([baskets[row] for row in rows]), return_counts=True)
         shared = np.where(others == anchor, 0, shared + np.bitwise_count(masks[others] & masks[anchor]))
         best = np.argsort(-shared, kind="stable")[:count]
         found.append((np.full(len(best), anchor), others[best], shared[best]))
-    left, right, shared = map(np.concatenate, zip(*found))
-    return pa.table({"stock_code": codes.take(left), "other_code": codes.take(right), "shared_invoices": shared})
+    own, other, shared = map(np.concatenate, zip(*found))
+    return pa.table(
+        {"stock_code": codes.take(own), "other_code": codes.take(other), "shared_invoices": shared}
+    )
 
 
 def _pairs_by_aggregation(members: DataFrame, slices: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from tillhouse.schemas import MONEY
 CLASS_A_SHARE = 80
 CLASS_B_SHARE = 95
 
+# Cuts the range of unit prices into a million bands of a million cents.
+_PRICE_BAND = 10_000
+
 
 def description_conflicts(lines: DataFrame) -> DataFrame:
     """Products with several descriptions: the usual, the latest and the greatest of them."""
@@ -40,14 +43,24 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def median_prices(lines: DataFrame) -> DataFrame:
-    """Each product's exact lower median price, found among its distinct prices and their counts."""
+    """Each product's exact lower median price, found among its distinct prices and their counts.
+
+    Counts are run up over bands of prices and then within each band, so no window has more than a
+    million rows, however many lines and prices a product has.
+    """
+    band = F.floor(F.col("unit_price") / _PRICE_BAND).alias("band")
+    prices = lines.groupBy("stock_code", "unit_price").count().select("*", band)
     product = Window.partitionBy("stock_code")
-    up_to_price = product.orderBy("unit_price").rowsBetween(Window.unboundedPreceding, 0)
-    reaches_half = F.sum("count").over(up_to_price) * 2 >= F.sum("count").over(product)
+    bands = (
+        prices.groupBy("stock_code", "band")
+        .agg(F.sum("count").alias("lines"))
+        .withColumn("cheaper", F.sum("lines").over(product.orderBy("band")) - F.col("lines"))
+        .withColumn("all", F.sum("lines").over(product))
+    )
+    in_band = F.sum("count").over(Window.partitionBy("stock_code", "band").orderBy("unit_price"))
     return (
-        lines.groupBy("stock_code", "unit_price")
-        .count()
-        .withColumn("reaches_half", reaches_half)
+        prices.join(bands, ["stock_code", "band"])
+        .withColumn("reaches_half", (F.col("cheaper") + in_band) * 2 >= F.col("all"))
         .filter("reaches_half")
         .groupBy("stock_code")
         .agg(F.min("unit_price").alias("median_price"))

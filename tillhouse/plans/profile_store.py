@@ -14,7 +14,7 @@ from tillhouse.operators import profiles
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.joins import join_lookup, stacked
 from tillhouse.plans.refresh import merge_into
-from tillhouse.runtime import run_together
+from tillhouse.runtime import run_together, shuffle_width
 from tillhouse.schemas import MONEY, RUN_TIME, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -73,5 +73,10 @@ class ProfileStore:
         run_together(self.spark, *(partial(refresh_kind, kind) for kind in self.tables))
 
     def _embedded(self, lines: DataFrame, kind: str) -> DataFrame:
-        described = profiles.entity_profiles(lines, kind)
-        return described.withColumn("embedding", embed("summary", self.encoder))
+        return with_embeddings(profiles.entity_profiles(lines, kind), "summary", self.encoder)
+
+
+def with_embeddings(described: DataFrame, text: str, encoder: TextEncoder) -> DataFrame:
+    """Add the ``embedding`` of each profile's text. Texts are small but costly, so they are spread first."""
+    spread = described.repartition(shuffle_width(described.sparkSession), "entity_key")
+    return spread.withColumn("embedding", embed(text, encoder))

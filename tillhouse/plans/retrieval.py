@@ -13,7 +13,7 @@ from tillhouse.operators import profiles
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.projection import with_costly_columns
 from tillhouse.operators.similarity import cosine_top_k, has_asked_kind
-from tillhouse.plans.profile_store import OFFLINE_ENCODER
+from tillhouse.plans.profile_store import OFFLINE_ENCODER, with_embeddings
 from tillhouse.plans.runs import batch_of_run
 from tillhouse.schemas import Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ RETRIEVAL_LOG = TableSpec(
 def index_context(warehouse: Warehouse, encoder: TextEncoder = OFFLINE_ENCODER) -> None:
     """Store the texts that questions are answered from, with their vectors."""
     documents = context_documents(warehouse.core.read())
-    warehouse.table(CONTEXT_DOCUMENTS).replace(documents.withColumn("embedding", embed("context", encoder)))
+    warehouse.table(CONTEXT_DOCUMENTS).replace(with_embeddings(documents, "context", encoder))
 
 
 def retrieve_context(

@@ -62,8 +62,11 @@ def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """A partition count for work that is heavy per byte, which Spark would merge into few tasks."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """A fixed partition count, for work whose cost adaptive execution can't tell from its bytes."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark):
+        return cores
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 @contextmanager

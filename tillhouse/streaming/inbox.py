@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import session_settings
+from tillhouse.runtime import session_settings, shuffle_width
 from tillhouse.sources.files import Location
 
 Clock = Callable[[], datetime]
@@ -23,7 +23,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def now() -> datetime:
@@ -59,10 +58,9 @@ class Inbox:
         first_batch = self._first_batch(spark)
         writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, first_batch + number))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # By default, the files of a micro-batch are looked up with one task for each.
-        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         # A stream takes a copy of the session's settings when it starts.
-        with session_settings(spark, _STATE_ON_DISK | listing):
+        with session_settings(spark, _STATE_ON_DISK | state_partitions):
             return writer.outputMode(mode).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def _first_batch(self, spark: SparkSession) -> int:

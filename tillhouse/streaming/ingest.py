@@ -36,7 +36,10 @@ LOADED_FILES = TableSpec(
 
 
 def ingest_staged(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
-    """Load Parquet files of staged lines into the core table and the quarantine as they arrive."""
+    """Load Parquet files of staged lines into the core table and the quarantine as they arrive.
+
+    As in the staging table, no two lines may have the same ``ingestion_id``.
+    """
 
     def load(staged: DataFrame, batch_id: int) -> None:
         load_lines(warehouse, staged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), clock())

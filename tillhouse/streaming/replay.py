@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import scratch_folder, session_settings
 from tillhouse.sources.files import Location
 from tillhouse.streaming.inbox import Inbox
 
 DELIVERIES = 3
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 StreamingJob = Callable[[Inbox], StreamingQuery]
 
@@ -38,7 +39,9 @@ def replay_files(spark: SparkSession, prepare: Callable[[str], None], job: Strea
     prepare(waiting.path)
     arrived.make_folder()
     inbox = Inbox(arrived.path, (root / "checkpoint").path)
-    for name in sorted(waiting.names()):
-        if not name.startswith(("_", ".")):
-            (waiting / name).move_to(arrived / name)
-            job(inbox).awaitTermination()
+    # By default, the files of a micro-batch are looked up with one task for each.
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        for name in sorted(waiting.names()):
+            if not name.startswith(("_", ".")):
+                (waiting / name).move_to(arrived / name)
+                job(inbox).awaitTermination()
