@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.embeddings import SentenceModel
 from tillhouse.functions.times import as_utc
+from tillhouse.operators.cleaning import with_standard_spellings
 from tillhouse.plans import database_jobs, refresh, runs
 from tillhouse.plans.load import load_strictly
 from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore
@@ -82,6 +83,8 @@ def _staged(spark: SparkSession, options: argparse.Namespace) -> None:
         staged = warehouse.staging.read().filter(F.col("batch_id").isin(options.batch))
     else:
         staged = runs.pending_lines(warehouse)
+    if options.repair:
+        staged = with_standard_spellings(staged)
     if not options.strict:
         print(runs.staged_run(warehouse, staged, options.run_time, options.incremental))
         return
@@ -161,7 +164,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "load": (_load, ["warehouse", "--input", "--all-sheets", "--run-time"]),
     "daily": (_daily, ["warehouse", "--input", "--all-sheets", "--run-time", "--incremental"]),
     "daily-database": (_daily_database, ["--input", "--all-sheets", "--run-time"]),
-    "staged": (_staged, ["warehouse", "--batch", "--strict", "--run-time", "--incremental"]),
+    "staged": (_staged, ["warehouse", "--batch", "--repair", "--strict", "--run-time", "--incremental"]),
     "refresh": (_refresh, ["warehouse", "--run-time", "--incremental"]),
     "watch": (_watch, ["warehouse", "inbox", "--checkpoint", "--interval", "--staged"]),
     "embed": (_embed, ["warehouse", "--since", "--model", "--run-time"]),
@@ -182,6 +185,7 @@ _OPTIONS: dict[str, dict] = {
     "--run-time": {"type": _moment, "required": True, "help": "an ISO time; a retry must give the same"},
     "--incremental": {"action": "store_true", "help": "refresh only the days and products that changed"},
     "--batch": {"type": int, "nargs": "+", "help": "the batch ids to load; by default the pending ones"},
+    "--repair": {"action": "store_true", "help": "also accept day-first dates and prices such as £2,55"},
     "--strict": {"action": "store_true", "help": "refuse a whole batch if one line breaks a limit"},
     "--checkpoint": {"required": True, "help": "the folder in which the job remembers what it has read"},
     "--interval": {"help": 'keep watching, such as every "5 minutes"; by default stop when done'},

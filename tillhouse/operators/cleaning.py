@@ -170,3 +170,15 @@ def repair_dates_and_prices(staged: DataFrame) -> DataFrame:
         (F.isnull("transaction_timestamp") & F.isnotnull("local_time")).alias("date_repaired"),
         (F.isnull("unit_price") & F.isnotnull("local_price")).alias("price_repaired"),
     )
+
+
+def with_standard_spellings(staged: DataFrame) -> DataFrame:
+    """Staged lines with their locally spelled times and prices rewritten, so that a load takes them."""
+    time, price = F.col("invoice_date"), F.col("price")
+    local_price = F.when(parse_price(price).isNull(), parse_local_price(price).cast("string"))
+    return staged.withColumns(
+        {
+            "invoice_date": F.coalesce(utc_text(parse_local_timestamp(time)), time),
+            "price": F.coalesce(local_price, price),
+        }
+    )

@@ -49,9 +49,11 @@ def segment_profiles(profiles: DataFrame, segments: int = 12, width: int = 384)
 
 def _fit(points: DataFrame, segments: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The centres that decide each row's segment, and the means of the segments they give."""
-    sample = _first(points, F.xxhash64("profile_id"), _SEED_SAMPLE)
-    if not sample:
+    size = points.count()
+    if not size:
         return np.zeros((segments, width)), np.zeros((segments, width))
+    drawn = F.pmod(F.xxhash64("profile_id"), size) < _SEED_SAMPLE
+    sample = _first(points.filter(drawn), F.xxhash64("profile_id"), _SEED_SAMPLE)
     centres = fit_centres(unit_rows(sample["embedding"]), segments)
     earlier = np.resize(unit_rows(_first(points, F.col("profile_id"), segments)["embedding"]), centres.shape)
     outcome = _run_pass(points, centres, earlier)

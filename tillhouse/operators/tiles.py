@@ -54,7 +54,7 @@ def apply_to_tiles(
 ) -> DataFrame:
     """Call ``function`` so that each left row meets each right row of its key exactly once.
 
-    The rows of a key are hashed by their first column, an id, into shards of about ``tile_rows``,
+    The rows of a key, which must differ in an id, are hashed into shards of about ``tile_rows``,
     and one call gets one shard of each side. However many rows a key has, no task holds more.
     Left rows whose key has no right rows are passed with an empty table.
     """
@@ -74,7 +74,7 @@ def apply_to_tiles(
             join_lookup(rows, shards, [key])
             .select(
                 *(F.col(name).alias(name) for name in rows.columns),
-                F.pmod(F.xxhash64(rows.columns[0]), f"{own}_shards").alias(f"{own}_shard"),
+                F.pmod(F.xxhash64(*rows.columns), f"{own}_shards").alias(f"{own}_shard"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)).alias(f"{other}_shard"),
             )
             .repartition(shuffle_width(rows.sparkSession), key, *shard_numbers)

@@ -23,7 +23,7 @@ from tillhouse.functions.lines import sales_month
 from tillhouse.operators import cleaning
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.ids import Numbered, number_rows
-from tillhouse.runtime import run_together
+from tillhouse.runtime import run_together, session_settings
 from tillhouse.schemas import CORE, QUARANTINE
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 SMALL_LOAD_LINES_PER_CORE = 150_000
 MIN_TASK_LINES = 20_000
 
+# A task's lines fall into few folders, so it can keep a file open in each instead of sorting them.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -98,11 +101,12 @@ class Load:
         """Write both tables. The routes are counted as the lines pass on their way to the core table."""
         counts = Observation()
         counted = self.routed.transform(lambda rows: rows.observe(counts, *cleaning.route_tallies()))
-        run_together(
-            warehouse.spark,
-            lambda: replace(self, routed=counted).write_core(warehouse.core),
-            lambda: self.write_quarantine(warehouse.quarantine),
-        )
+        with session_settings(counted.rows.sparkSession, _WRITE_UNSORTED):
+            run_together(
+                warehouse.spark,
+                lambda: replace(self, routed=counted).write_core(warehouse.core),
+                lambda: self.write_quarantine(warehouse.quarantine),
+            )
         # Without lines, the optimizer removes the scan and the counting with it.
         routes = counts.get if any(self.routed.sizes.values()) else dict.fromkeys(cleaning.ROUTES, 0)
         report = LoadReport(self.batch_ids, {route: routes[route] for route in cleaning.ROUTES})

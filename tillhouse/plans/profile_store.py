@@ -78,5 +78,5 @@ class ProfileStore:
 
 def with_embeddings(described: DataFrame, text: str, encoder: TextEncoder) -> DataFrame:
     """Add the ``embedding`` of each profile's text. Texts are small but costly, so they are spread first."""
-    spread = described.repartition(shuffle_width(described.sparkSession), "entity_key")
+    spread = described.repartition(shuffle_width(described.sparkSession), text)
     return spread.withColumn("embedding", embed(text, encoder))
