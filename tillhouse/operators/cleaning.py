@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse import rules
 from tillhouse.functions.money import line_total, parse_local_price, parse_price, unit_price
 from tillhouse.functions.numbers import normalize_id, parse_quantity
-from tillhouse.functions.times import instant, parse_local_timestamp, parse_timestamp
+from tillhouse.functions.times import instant, parse_local_timestamp, parse_timestamp, utc_text
 from tillhouse.operators.constraints import limit_breaches, names_where
 from tillhouse.operators.projection import with_costly_columns
 from tillhouse.schemas import LINE_COLUMNS, LINE_FIELDS
