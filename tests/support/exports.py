@@ -1,7 +1,10 @@
-"""Minimal xlsx files."""
+"""Writing minimal xlsx files, and reading ordinary ones in the plainest way."""
 
 import io
 import zipfile
+from datetime import datetime, timedelta
+from decimal import Decimal
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 from tests.support.frames import STAGED_LINE
@@ -66,3 +69,32 @@ def deliver(folder, files):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     return str(folder)
+
+
+def plain_rows(content):
+    """Sheet index, sheet name, row number and the eight texts, for a file whose cells all have an address."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    book = parts["xl/workbook.xml"]
+    members = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
+    shared = ["".join(item.itertext()) for item in parts.get("xl/sharedStrings.xml", [])]
+    epoch = datetime(1904, 1, 1) if book.findall("*[@date1904='1']") else datetime(1899, 12, 30)
+
+    def text(cell, is_date=False):
+        if cell is None or len(cell) == 0 or cell.get("t") == "e":
+            return None
+        stored = "".join(cell.itertext())
+        if is_date and cell.get("t") is None:
+            return str(epoch + timedelta(seconds=round(Decimal(stored) * 86_400)))
+        return shared[int(stored)] if cell.get("t") == "s" else stored
+
+    for index, tab in enumerate(book.iter(f"{{{MAIN}}}sheet"), 1):
+        tree = parts["xl/" + members[tab.get(f"{{{_DOCUMENT}}}id")]]
+        rows = {int(row.get("r")): {c.get("r")[0]: c for c in row} for row in tree.iter(f"{{{MAIN}}}row")}
+        letters = {str(text(cell)).lower(): letter for letter, cell in reversed(rows.pop(1, {}).items())}
+        for number, cells in rows.items():
+            if any(text(cell) is not None for cell in cells.values()):
+                found = ((cells.get(letters.get(name.lower())), name) for name in EXPORT_HEADERS)
+                yield index, tab.get("name"), number, *(text(c, name == "InvoiceDate") for c, name in found)
