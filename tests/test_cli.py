@@ -29,6 +29,16 @@ def test_from_exports_to_reports_and_search(spark, warehouse, exports, tmp_path,
     assert "Customer 412" in capsys.readouterr().out
 
 
+def test_auditing_watching_and_refreshing(warehouse, exports, tmp_path, capsys):
+    assert main(["audit", "--input", exports]) == 0
+    assert "a.xlsx" in capsys.readouterr().out
+    assert main(["watch", warehouse.root, exports, "--checkpoint", str(tmp_path / "checkpoint")]) == 0
+    assert main(["refresh", warehouse.root, ON_MONDAY]) == 0
+    assert values(warehouse.daily_summary.read(), "total_revenue", "last_updated_at") == [(10, MONDAY)]
+    assert main(["unused", warehouse.root]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
 def test_a_failed_load_gives_an_error_status(warehouse, tmp_path, caplog):
     assert main(["load", warehouse.root, "--input", str(tmp_path / "absent"), ON_MONDAY]) == 1
     assert "None of the input locations exists" in caplog.text

@@ -1,4 +1,6 @@
 import re
+import sys
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -6,7 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support.frames import MONDAY, TUESDAY, bag, core, records, run_sql, values
-from tillhouse.functions.embeddings import EMBEDDING_WIDTH, embed, hashed_words
+from tillhouse.functions.embeddings import EMBEDDING_WIDTH, SentenceModel, embed, hashed_words
 from tillhouse.plans.profile_store import ProfileStore
 from tillhouse.queries import retrieval
 from tillhouse.queries.summaries import CANCELLATION_RATE_SQL
@@ -72,6 +74,16 @@ def test_a_faulty_encoder_fails_the_job(spark, vector):
         core(spark, {}).select(embed("description", lambda texts: [vector] * len(texts))).collect()
 
 
+def test_a_sentence_model_is_loaded_once_and_only_when_it_is_used(monkeypatch):
+    package = Mock()
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    encoder = SentenceModel("/models/small")
+    package.SentenceTransformer.assert_not_called()
+    encoder(["a"])
+    assert encoder(["b"]) is package.SentenceTransformer.return_value.encode.return_value
+    package.SentenceTransformer.assert_called_once_with("/models/small")
+
+
 def test_a_refresh_embeds_only_touched_profiles_and_equals_a_rebuild(spark, warehouse):
     def refusing_untouched(texts):
         if any("untouched" in text for text in texts):

@@ -1,10 +1,22 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.exports import deliver, export, sheet, workbook
-from tests.support.frames import MONDAY, TUESDAY, WEDNESDAY, bag, frame, run_sql, staged, values
+from tests.support.frames import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    bag,
+    core_table,
+    frame,
+    run_sql,
+    staged,
+    utc,
+    values,
+)
 from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import accepted_lines
 from tillhouse.plans import runs
@@ -111,6 +123,17 @@ def test_an_incremental_refresh_keeps_up_with_missed_and_replaced_batches(spark,
     assert stamps == [(date(2024, 5, 20), WEDNESDAY), (date(2024, 6, 1), MONDAY)]
 
 
+def test_an_incremental_refresh_counts_attached_lines_up_to_the_edges_of_a_day(spark, warehouse, tmp_path):
+    times = ("2024-05-19 23:59:59.999999", "2024-05-20", "2024-05-20 23:59:59.999999")
+    history = core_table(*({"transaction_timestamp": utc(time)} for time in times))
+    pq.write_table(history, tmp_path / "history")
+    warehouse.core.attach(str(tmp_path / "history"))
+    runs.staged_run(warehouse, staged(spark), MONDAY)
+    runs.staged_run(warehouse, staged(spark, {}), TUESDAY, incremental=True)
+    days = values(warehouse.daily_summary.read(), "total_revenue", "order_count", "last_updated_at")
+    assert days == [(5, 1, MONDAY), (15, 1, TUESDAY)]
+
+
 def test_landing_keeps_texts_as_they_are_and_a_retry_replaces_its_batch(warehouse, tmp_path):
     folder = deliver(tmp_path / "exports", {"a.xlsx": export({"price": " £2,55", "country": ""})})
     batches = [runs.land_raw(warehouse, Exports(folder), time) for time in (MONDAY, TUESDAY, TUESDAY)]

@@ -28,13 +28,17 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Scans can skip data by a time only if it is stored as a plain number.
+_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.command(SparkSession.builder.appName("tillhouse").getOrCreate(), options)
+        spark = SparkSession.builder.appName("tillhouse").config(map=_SETTINGS).getOrCreate()
+        options.command(spark, options)
     except Exception:
         log.exception("The job failed")
         return 1

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,8 @@ _SAMPLE_PER_CHILD = 48
 _CALIBRATION_POINTS = 256
 _CALIBRATION_NEIGHBOURS = 8
 _MAX_LISTED_LEAVES = 1_000
+# A squared distance, twice the difference that it makes to a cosine.
+_SAME_CENTRE = 1e-6
 _PLACED_VECTOR = ("node", "width", "embedding")
 
 
@@ -186,8 +189,9 @@ def _descend(rows: DataFrame, splits: DataFrame, spill: bool, max_broadcast: int
 
 
 def _to_children(rows: pa.Table, centres: pa.Table, spill: bool) -> pa.Table:
-    points = vectors.unit_rows(rows["embedding"])
-    distances = vectors.squared_distances(points, vectors.as_matrix(centres["centre"]))
+    matrix = vectors.as_matrix(centres["centre"])
+    distances = vectors.squared_distances(vectors.unit_rows(rows["embedding"]), matrix)
+    distances[~_open_centres(rows, matrix)] = np.inf
     nearest = distances.argmin(axis=1)
     picked, children = np.arange(len(rows)), nearest
     if spill:
@@ -199,6 +203,19 @@ def _to_children(rows: pa.Table, centres: pa.Table, spill: bool) -> pa.Table:
     return pa.table(columns | {"node": centres["child"].take(children), "home": at_home}, schema=rows.schema)
 
 
+def _open_centres(rows: pa.Table, centres: np.ndarray) -> np.ndarray:
+    """Which centres each row may go to: of several that coincide, only one, chosen by a hash.
+
+    So a crowd of vectors with one direction, which are all equally good neighbours, is dealt out
+    over small leaves instead of being compared pair by pair.
+    """
+    squares = np.vecdot(centres, centres)
+    first_twin = (squares[:, None] + squares - 2 * centres @ centres.T < _SAME_CENTRE).argmax(axis=1)
+    twins = first_twin[:, None] == first_twin
+    tickets = pd.util.hash_array(np.asarray(rows["fingerprint"]) + np.asarray(rows["node"]))
+    return tickets.astype(np.int64)[:, None] % twins.sum(axis=1) == np.tril(twins, -1).sum(axis=1)
+
+
 def _search_leaves(asking: DataFrame, members: DataFrame, count: int) -> DataFrame:
     asking = asking.select("question_id", *_PLACED_VECTOR)
     members = members.select("profile_id", *_PLACED_VECTOR)

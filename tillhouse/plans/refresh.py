@@ -8,12 +8,14 @@ loaded them died before its own refresh.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import datetime
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales_date
+from tillhouse.functions.times import instant
 from tillhouse.operators import summaries
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.merge import upsert
@@ -67,7 +69,8 @@ def refresh_days(warehouse: Warehouse, run_time: datetime, only_touched: bool =
     lines = core.read_as_of(state)
     changes = core.changes(table.manifest().based_on, state) if only_touched else None
     if changes is not None:
-        lines = on_days(lines.select("*", sales_date()), changes.rows.select(sales_date()))
+        days = distinct_days(changes.rows.select(sales_date()))
+        lines = on_days(lines.filter(_within(days)).select("*", sales_date()), days)
     upsert_daily_summary(warehouse, summaries.daily_sales_summary(lines), run_time, state.version)
 
 
@@ -113,14 +116,23 @@ def _merge_counted(
     table.replace(upsert(stored, source, table.spec.key, (*updated, "counted")), based_on)
 
 
-def on_days(rows: DataFrame, dated: DataFrame) -> DataFrame:
-    """The ``rows`` of a table with month folders whose ``sales_date`` occurs in ``dated``.
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The values of ``sales_date``. The calendar bounds their number, so they can be collected."""
+    return [row.sales_date for row in rows.select("sales_date").distinct().collect()]
 
-    The calendar bounds the number of distinct dates, so they can be collected and broadcast.
-    """
-    days = dated.select("sales_date").distinct().toArrow()
-    months = sorted({day.replace(day=1) for day in days["sales_date"].to_pylist()})
+
+def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The ``rows`` of a table with month folders whose ``sales_date`` is one of ``days``."""
+    months = sorted({day.replace(day=1) for day in days})
     # Rows that were attached to the table, not loaded, lie in no month folder.
     in_months = rows.filter(F.col("sales_month").isin(months) | F.isnull("sales_month"))
-    wanted = F.broadcast(rows.sparkSession.createDataFrame(days))
-    return in_months.join(wanted, "sales_date", "left_semi")
+    wanted = rows.sparkSession.createDataFrame(pa.table({"sales_date": pa.array(days, pa.date32())}))
+    return in_months.join(F.broadcast(wanted), "sales_date", "left_semi")
+
+
+def _within(days: Collection[date]) -> Column:
+    """A range of times around ``days``, by which a scan can skip most of an attached history."""
+    if not days:
+        return F.lit(False)
+    start, end = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+    return F.col("transaction_timestamp").between(instant(start), instant(end))

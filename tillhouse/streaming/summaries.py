@@ -116,8 +116,9 @@ def keep_top_spenders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def publish(lines: DataFrame, batch_id: int) -> None:
         sums = daily_spend(lines).withColumn("sales_month", F.trunc("sales_date", "month"))
         delivered.write_batch(sums.hint("rebalance", "sales_month"), batch_id)
+        touched = refresh.distinct_days(delivered.read_stored([batch_id]))
         totals = (
-            refresh.on_days(delivered.read_stored(), delivered.read_stored([batch_id]))
+            refresh.on_days(delivered.read_stored(), touched)
             .groupBy("sales_date", "customer_id")
             .agg(money_sum("net_spend").alias("net_spend"))
         )
