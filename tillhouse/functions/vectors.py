@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Scores are ranked at nine decimals, so that rounding noise doesn't decide between equal vectors.
 _RANK_SCALE = 1e9
+_SLICE_ROWS = 2_000
 
 
 def is_usable(embedding: Column | str) -> Column:
@@ -25,6 +28,12 @@ def score_rank(score: Column | str) -> Column:
     return F.rint((F.col(score) if isinstance(score, str) else score) * _RANK_SCALE)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose matrices take only a few megabytes."""
+    for batch in batches:
+        yield from (batch.slice(start, _SLICE_ROWS) for start in range(0, len(batch), _SLICE_ROWS))
+
+
 def packed(embeddings: pa.ListArray) -> pa.BinaryArray:
     """Each vector as the bytes of its floats, which Spark moves whole instead of value by value."""
     return pa.array([vector.tobytes() for vector in embeddings.to_numpy(zero_copy_only=False)], pa.binary())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.vectors import fit_centres, is_usable, squared_distances, unit_rows
+from tillhouse.functions.vectors import fit_centres, in_slices, is_usable, squared_distances, unit_rows
 from tillhouse.runtime import persisted
 
 # The passes end when at most this share of the rows would still change segment.
@@ -92,7 +92,7 @@ def _run_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _P
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors = unit_rows(batch["embedding"])
             now, before = squared_distances(vectors, centres), squared_distances(vectors, earlier)
             nearest = now.argmin(axis=1)
@@ -115,7 +115,7 @@ def _assign(rows: DataFrame, borders: np.ndarray, means: np.ndarray, kept: list[
     """The ``kept`` columns of each row, with its segment and its distance from that segment's mean."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             vectors = unit_rows(batch["embedding"])
             nearest = squared_distances(vectors, borders).argmin(axis=1)
             distances = np.linalg.norm(vectors - means[nearest], axis=1)

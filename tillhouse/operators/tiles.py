@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.vectors import in_slices
 from tillhouse.operators.joins import broadcast_if_small, join_lookup
 from tillhouse.runtime import collect_if_small, shuffle_width
 
@@ -37,9 +38,8 @@ def apply_to_partners(
     shared = left.sparkSession.sparkContext.broadcast(few)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), TILE_ROWS):
-                yield from function(pa.table(batch.slice(start, TILE_ROWS)), shared.value).to_batches()
+        for batch in in_slices(batches):
+            yield from function(pa.table(batch), shared.value).to_batches()
 
     return left.mapInArrow(on_batches, schema)
 

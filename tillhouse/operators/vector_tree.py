@@ -3,7 +3,7 @@
 A node with too many vectors is split among centres fitted to a bounded sample of them, level by
 level, so leaves stay small however large the table grows. A search follows the nearest centre and
 every other one that is within the node's margin of it. The margin is measured on the sample, as the
-least that keeps ``SPLIT_RECALL`` of true neighbours within reach: well clustered vectors visit few
+least that keeps a given share of true neighbours within reach: well clustered vectors visit few
 leaves, and vectors without structure visit many instead of losing their neighbours.
 """
 
@@ -28,7 +28,6 @@ from tillhouse.operators.similarity import best_matches, match_schema
 from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners, apply_to_tiles
 from tillhouse.runtime import collect_if_small, materialize, shuffle_width
 
-SPLIT_RECALL = 0.98
 SPLIT_SCHEMA = "child string, node string, centre binary, margin double"
 LEAF_SCHEMA = "profile_id bigint, node string, width int, embedding binary"
 
@@ -45,16 +44,24 @@ _PLACED_VECTOR = ("node", "width", "embedding")
 
 @dataclass(frozen=True)
 class TreeShape:
-    """A node above ``max_leaf`` vectors gets up to ``max_children`` of about an eighth of that."""
+    """A node above ``max_leaf`` vectors gets up to ``max_children`` of about an eighth of that.
+
+    Its margin keeps ``split_recall`` of a sample's true neighbours within reach.
+    """
 
     max_leaf: int = 2_048
     max_children: int = 256
+    split_recall: float = 0.98
     max_broadcast_centres: int = TILE_ROWS
 
     def children(self, size: Column) -> Column:
         return F.least(F.ceil(size / math.ceil(self.max_leaf / 8)), F.lit(self.max_children))
 
 
+# When every vector is searched for, each further leaf that they visit costs a copy of the table.
+SELF_SEARCH = TreeShape(split_recall=0.92)
+
+
 @dataclass(frozen=True)
 class VectorTree:
     """The centres of each level's split nodes, and the packed vectors with the ``node`` of their leaf."""
@@ -83,7 +90,7 @@ def search_tree(tree: VectorTree, questions: DataFrame, count: int = 10) -> Data
     return top_per_group(matches, "question_id", [F.desc("score"), "profile_id"], count)
 
 
-def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = TreeShape()) -> DataFrame:
+def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = SELF_SEARCH) -> DataFrame:
     """For every profile, the most similar others of its kind. Equal vectors are searched once."""
     rooted = _rooted(profiles, "profile_id", "kind")
     # One more than asked for, since a profile also finds itself.
@@ -144,14 +151,14 @@ def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
             .select("node", "count", "children", ticket.alias("ticket"), "profile_id", "embedding")
             .repartition(shuffle_width(rows.sparkSession), "node")
             .groupBy("node")
-            .applyInArrow(_fit_split, SPLIT_SCHEMA)
+            .applyInArrow(lambda sample: _fit_split(sample, shape.split_recall), SPLIT_SCHEMA)
         )
         levels.append(materialize(splits, "splits"))
         rows = _descend(rows, levels[-1], spill, shape.max_broadcast_centres)
     return VectorTree(levels, rows)
 
 
-def _fit_split(sample: pa.Table) -> pa.Table:
+def _fit_split(sample: pa.Table, recall: float) -> pa.Table:
     sample = sample.sort_by([("ticket", "ascending"), ("profile_id", "ascending")])
     node, size, children = (sample[name][0].as_py() for name in ("node", "count", "children"))
     points = vectors.unit_rows(sample["embedding"])
@@ -168,7 +175,7 @@ def _fit_split(sample: pa.Table) -> pa.Table:
             "child": [f"{node}/{number}" for number in range(children)],
             "node": [node] * children,
             "centre": vectors.packed(vectors.as_list_array(centres)),
-            "margin": [np.quantile(np.append(detours, 0), SPLIT_RECALL)] * children,
+            "margin": [np.quantile(np.append(detours, 0), recall)] * children,
         }
     )
 
