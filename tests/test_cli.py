@@ -5,10 +5,18 @@ from tests.support.frames import MONDAY, values
 from tillhouse.cli import main
 from tillhouse.plans.profile_store import ProfileStore
 from tillhouse.plans.reports import REPORTS
+from tillhouse.runtime import session_settings
 
 ON_MONDAY = "--run-time=2025-03-03"
 
 
+@pytest.fixture(autouse=True)
+def restored_session(spark):
+    """The command line changes this setting of the session that all tests share."""
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        yield
+
+
 @pytest.fixture
 def exports(tmp_path):
     return deliver(tmp_path / "exports", {"a.xlsx": export({}, {}, {"quantity": "2.5"})})

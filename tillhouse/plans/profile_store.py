@@ -14,7 +14,7 @@ from tillhouse.operators import profiles
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.joins import join_lookup, stacked
 from tillhouse.plans.refresh import merge_into
-from tillhouse.runtime import run_together, shuffle_width
+from tillhouse.runtime import materialize, run_together, shuffle_width
 from tillhouse.schemas import MONEY, RUN_TIME, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ class ProfileStore:
 
         def refresh_kind(kind: str) -> None:
             key = profiles.entity_key(kind)
-            touched = new_lines.select(key).distinct()
+            touched = materialize(new_lines.select(key).distinct(), "touched")
             affected = join_lookup(lines.select("*", key), touched, ["entity_key"], "left_semi")
             merge_into(self.tables[kind], self._embedded(affected, kind), _RENEWED, run_time)
 

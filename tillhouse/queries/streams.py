@@ -25,7 +25,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_rows(staged, partial(ingest.ingest_staged, warehouse))
     shown = ("invoice_no", "customer_id", "transaction_timestamp", "total_amount")
     no_reason = F.lit(None).cast("string").alias("rejection_reason")
-    record = F.from_json("original_data", f"{CORE.schema}, raw struct<ingestion_id bigint>")
+    typed = ", ".join(f"{field.name} {field.type}" for field in CORE.fields if field.name in shown)
+    record = F.from_json("original_data", f"{typed}, raw struct<ingestion_id bigint>")
     rejected = warehouse.quarantine.read().select("rejection_reason", F.inline(F.array(record)))
     destinations = {
         "core": warehouse.core.read_stored().select("ingestion_id", no_reason, *shown),
