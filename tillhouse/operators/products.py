@@ -48,22 +48,26 @@ def median_prices(lines: DataFrame) -> DataFrame:
     Counts are run up over bands of prices and then within each band, so no window has more than a
     million rows, however many lines and prices a product has.
     """
-    band = F.floor(F.col("unit_price") / _PRICE_BAND).alias("band")
-    prices = lines.groupBy("stock_code", "unit_price").count().select("*", band)
-    product = Window.partitionBy("stock_code")
-    bands = (
+    product, band = Window.partitionBy("stock_code"), Window.partitionBy("stock_code", "band")
+    prices = (
+        lines.groupBy("stock_code", "unit_price")
+        .count()
+        .withColumn("band", F.floor(F.col("unit_price") / _PRICE_BAND))
+        .withColumn("up_to_price", F.sum("count").over(band.orderBy("unit_price")))
+    )
+    middle = F.shiftright(F.sum("lines").over(product) + 1, 1)
+    in_cheaper_bands = F.sum("lines").over(product.orderBy("band")) - F.col("lines")
+    # Where the median lies, counted from the start of each band.
+    positions = (
         prices.groupBy("stock_code", "band")
-        .agg(F.sum("count").alias("lines"))
-        .withColumn("cheaper", F.sum("lines").over(product.orderBy("band")) - F.col("lines"))
-        .withColumn("all", F.sum("lines").over(product))
+        .agg(F.max("up_to_price").alias("lines"))
+        .withColumn("position", middle - in_cheaper_bands)
     )
-    in_band = F.sum("count").over(Window.partitionBy("stock_code", "band").orderBy("unit_price"))
+    last = F.col("up_to_price")
     return (
-        prices.join(bands, ["stock_code", "band"])
-        .withColumn("reaches_half", (F.col("cheaper") + in_band) * 2 >= F.col("all"))
-        .filter("reaches_half")
-        .groupBy("stock_code")
-        .agg(F.min("unit_price").alias("median_price"))
+        prices.join(positions, ["stock_code", "band"])
+        .filter(F.col("position").between(last - F.col("count") + 1, last))
+        .select("stock_code", F.col("unit_price").alias("median_price"))
     )
 
 
