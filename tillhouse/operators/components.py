@@ -37,18 +37,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
+def joined_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the least node that each node of a task leads to, the same after adding some links."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace some edges by direct links to the least node that those same edges lead to."""
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
         ends = pa.chunked_array([batch[end] for end in ("node", "root") for batch in some])
         nodes = pc.unique(ends).sort()
-        links = np.asarray(pc.index_in(ends, nodes)).reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (links[0] != links[1]).any():
-            np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            links = roots[links]
+        roots = joined_roots(np.arange(len(nodes)), *np.asarray(pc.index_in(ends, nodes)).reshape(2, -1))
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from types import ModuleType
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,14 +31,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -61,6 +62,17 @@ def collect_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
     return head if head.num_rows <= limit else None
 
 
+def once_per_process(slot: str, version: Hashable, build: Callable[[], T]) -> T:
+    """What ``build`` returns, kept for the later tasks of this Python worker. A slot holds one version.
+
+    Each task gets a fresh copy of this package's globals, so the values live in a module of their own.
+    """
+    slots = vars(sys.modules.setdefault("_tillhouse_slots", ModuleType("_tillhouse_slots")))
+    if slot not in slots or slots[slot][0] != version:
+        slots[slot] = version, build()
+    return slots[slot][1]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """A fixed partition count, for work whose cost adaptive execution can't tell from its bytes."""
     cores = spark.sparkContext.defaultParallelism
