@@ -1,7 +1,7 @@
 """The terms of a text, and which of them tell two classes of documents apart.
 
-Terms are the lower-case runs of letters and digits, and the stems of the longer ones, so that an
-inflection that no example shows can still be recognised.
+Terms are the lower-case runs of letters and digits, and the beginnings of those words as stems, so
+that an inflection that no example shows can still be recognised. A stem ends in an asterisk.
 """
 
 from __future__ import annotations
@@ -15,21 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.blocks import (
-    MEGABYTE,
-    lists_by_row,
-    raw_bytes,
-    run_starts,
-    split_words,
-    strings_between,
-    text_blocks,
-    with_columns,
-)
+from tillhouse.llm import blocks
 from tillhouse.runtime import materialize
 
-STEM_CHARS = 5
+STEM_LENGTHS = range(3, 8)
 _MAX_TERM_CHARS = 64
 _MIN_EXAMPLES = 3
+_BLOCK_BYTES = 4 * blocks.MEGABYTE
 _ASCII_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
@@ -52,9 +44,9 @@ def telling_terms(examples: DataFrame, max_terms: int, false_discovery_rate: flo
 
     # Longer texts hold more terms, so chance is a class's share of all terms, not of the examples.
     surprise = F.lit(0.0)
-    for count, total in (("positives", positives), ("holders - positives", holders - positives)):
+    for count, total in ((F.col("positives"), positives), (F.expr("holders - positives"), holders - positives)):
         expected = F.col("holders") * (total / holders)
-        surprise += F.coalesce(F.expr(count) * F.ln(F.try_divide(F.expr(count), expected)), F.lit(0.0))
+        surprise += F.coalesce(count * F.ln(F.try_divide(count, expected)), F.lit(0.0))
     ranked = tallies.select("term", F.round(surprise, 9).alias("surprise")).orderBy(F.desc("surprise"), "term")
     top = ranked.limit(max_terms).toArrow()
     if false_discovery_rate >= 1:
@@ -65,18 +57,22 @@ def telling_terms(examples: DataFrame, max_terms: int, false_discovery_rate: flo
 
 
 def term_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace ``text`` by the numbers of the vocabulary's ``terms`` that it holds, and their ``counts``."""
+    """Replace ``text`` by the ascending numbers of the vocabulary's ``terms`` in it, and their ``counts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary, pa.large_string())
-        for block in text_blocks(batches, 2 * MEGABYTE):
-            rows, terms = _occurrences(block["text"])
-            numbers = np.asarray(pc.index_in(terms.dictionary, known).fill_null(-1))[np.asarray(terms.indices)]
-            pairs, counts = np.unique(rows[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
-            yield with_columns(
+        known = pa.array(vocabulary, pa.string())
+        for block in blocks.text_blocks(batches, _BLOCK_BYTES):
+            holders, words = _words(block["text"])
+            found = []
+            for terms in _forms(words.dictionary):
+                numbers = np.asarray(pc.index_in(terms, known).fill_null(-1).take(words.indices))
+                found.append(holders[numbers >= 0] << 32 | numbers[numbers >= 0])
+            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            holders, numbers = np.divmod(pairs, 2**32)
+            yield blocks.with_columns(
                 block.drop_columns("text"),
-                terms=lists_by_row(pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32), len(block)),
-                counts=lists_by_row(pairs >> 32, counts.astype(np.int32), len(block)),
+                terms=blocks.lists_by_row(holders, numbers.astype(np.int32), len(block)),
+                counts=blocks.lists_by_row(holders, counts.astype(np.int32), len(block)),
             )
 
     others = rows.drop("text").schema.toNullable().toDDL()
@@ -84,32 +80,31 @@ def term_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 2 * MEGABYTE):
-        rows, terms = _occurrences(block["text"])
-        pairs = np.sort(rows << 32 | np.asarray(terms.indices))
-        pairs = pairs[run_starts(pairs)]
-        held, is_positive = pairs & 0xFFFFFFFF, np.asarray(block["label"])[pairs >> 32] == 1
-        yield pa.record_batch(
-            {
-                "term": terms.dictionary.cast(pa.string()),
-                "holders": np.bincount(held, minlength=len(terms.dictionary)),
-                "positives": np.bincount(held[is_positive], minlength=len(terms.dictionary)),
-            }
-        )
-
-
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Every occurrence of a term: the row that it is in, and the term. Stems end in an asterisk."""
-    data, offsets = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+    for block in blocks.text_blocks(batches, _BLOCK_BYTES):
+        rows, words = _words(block["text"])
+        is_positive = np.asarray(block["label"]) == 1
+        for terms in map(pc.dictionary_encode, _forms(words.dictionary)):
+            numbers = np.asarray(terms.indices.fill_null(-1).take(words.indices))
+            pairs = np.sort(rows[numbers >= 0] << 32 | numbers[numbers >= 0])
+            holders, numbers = np.divmod(pairs[blocks.run_starts(pairs)], 2**32)
+            yield pa.record_batch(
+                {
+                    "term": terms.dictionary,
+                    "holders": np.bincount(numbers, minlength=len(terms.dictionary)),
+                    "positives": np.bincount(numbers[is_positive[holders]], minlength=len(terms.dictionary)),
+                }
+            )
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    data, offsets = blocks.raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
     spaced = np.frombuffer(data.tobytes().translate(_TO_SPACES), np.uint8)
-    rows, words = split_words(strings_between(spaced, offsets))
-    numbers = np.asarray(words.indices)
-    has_stem = np.asarray(pc.utf8_length(words.dictionary)) >= STEM_CHARS
-    stems = pc.utf8_replace_slice(words.dictionary.filter(has_stem), STEM_CHARS, 2**31, "*").dictionary_encode()
-    stem_of = np.zeros(len(has_stem), np.int32)
-    stem_of[has_stem] = len(has_stem) + np.asarray(stems.indices)
-    stemmed = has_stem[numbers]
-    terms = pa.DictionaryArray.from_arrays(
-        np.append(numbers, stem_of[numbers[stemmed]]), pa.concat_arrays([words.dictionary, stems.dictionary])
-    )
-    return np.append(rows, rows[stemmed]), terms
+    return blocks.split_words(blocks.strings_between(spaced, offsets).cast(pa.string()))
+
+
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves, then their stems of each length: null where a word isn't longer than that."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        yield pc.if_else(pc.greater(lengths, length), pc.utf8_replace_slice(words, length, 2**31, "*"), None)
