@@ -52,12 +52,46 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
 
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v, sqrt(list_sum([x * x FOR x IN v])) AS size FROM embeddings
+    WHERE list_count(v) = len(v) AND isfinite(size) AND size > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.vec_id <> b.vec_id
+    WHERE list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.v, b.v)]) / (a.size * b.size) >= 0.9
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat FROM windows)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to repeated strings of 400 bytes, and a digest of the rest."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400)
