@@ -70,6 +70,8 @@ class _Codec:
     def decode(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._model.unknown_id)
         ids = ids[self._kinds[ids] != Kind.CONTROL]
+        while self._model.trims_spaces and len(ids) and self._model.pieces[ids[0]].text == MARKER:
+            ids = ids[1:]
         text = self._decoder.decode(self._surfaces[ids].tolist())
         prefixed = len(ids) and self._model.pieces[ids[0]].text.startswith(MARKER)
         return text[1:] if prefixed and (self._model.dummy_prefix or self._model.trims_spaces) else text
