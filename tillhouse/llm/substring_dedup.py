@@ -73,7 +73,7 @@ class _EarlierPassages(WindowSearch):
         starts = np.flatnonzero(rows[: len(ranks)] == rows[self.window - 1 :])
         starts = starts[_has_earlier(ranks[starts], np.asarray(fragments["doc_id"])[rows[starts]])]
 
-        runs = run_starts(starts - np.arange(len(starts)))
+        runs = run_starts(starts + rows[starts] - np.arange(len(starts)))
         firsts, counts = starts[runs], np.diff(runs, append=len(starts))
         within = firsts - np.searchsorted(rows, rows[firsts])
         return rows[firsts], within, within + counts + self.window - 1
