@@ -3,9 +3,10 @@
 Consecutive windows that share a minimiser travel together as one fragment of text, compressed
 with a shared dictionary. Hashes only route fragments; a search compares their real content.
 
-Two things keep buckets small. Equal fragments are collapsed before and after the shuffle. And
-where many different fragments share a minimiser, its windows pick longer seeds, up to the whole
-window. The samples that find those minimisers and the dictionary change the cost, never a result.
+Three things keep buckets small. Equal fragments are collapsed before and after the shuffle. Common
+seeds come last in the order, so near copies are dealt out by their edits. And where many different
+fragments still share a minimiser, its windows pick longer seeds, up to the whole window. The samples
+behind the order and the dictionary change the cost, never a result.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import MEGABYTE, gathered, is_repeated, text_blocks, with_columns
 from tillhouse.llm.documents import KEY, texts
-from tillhouse.llm.minimisers import minimiser_runs
+from tillhouse.llm.minimisers import SeedOrder, minimiser_runs, seed_hashes
 from tillhouse.runtime import materialize
 
 _SPAN = [*KEY, "start", "end"]
@@ -33,10 +34,11 @@ _SPAN_SCHEMA = "doc_id long, checksum int, start long, end long"
 _FRAGMENT_SCHEMA = f"{_SPAN_SCHEMA}, lead long, minimiser long, content binary"
 
 _COLLAPSED_AT_ONCE = 16 * MEGABYTE
-# A minimiser is crowded if a sample shows so many different fragments with it.
+# A minimiser is crowded if a sample shows so many different fragments with it, and a seed is common
+# if the sample holds it a quarter as often.
 _CROWD_IN_SAMPLE = 64
-# 32 MB to broadcast. The buckets of any further, less crowded ones stay whole.
-_MAX_CROWDED = 4_000_000
+# Of each sort, 32 MB to broadcast. Any further, less frequent seeds are treated like all others.
+_MAX_LISTED_SEEDS = 4_000_000
 _DICTIONARY_BYTES, _DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_CHARS = 16_384, 4_000, 500
 _FRAME = zstandard.FORMAT_ZSTD1_MAGICLESS
 
@@ -83,9 +85,9 @@ class WindowSearch(ABC):
 def repeated_spans(docs: DataFrame, search: WindowSearch, bucket_rows: int) -> DataFrame:
     """For each document with repeats, the ordered, maximal ``spans`` of symbols that they cover."""
     documents = texts(docs)
-    crowded = docs.sparkSession.sparkContext.broadcast(_crowded_minimisers(documents, search, bucket_rows))
+    order = docs.sparkSession.sparkContext.broadcast(tuple(_seed_order(documents, search, bucket_rows)))
     dictionary = _train_dictionary(documents)
-    send = partial(_send, search=search, crowded=crowded, dictionary=dictionary)
+    send = partial(_send, search=search, order=order, dictionary=dictionary)
     fragments = documents.mapInArrow(send, _FRAGMENT_SCHEMA)
     # Known repeats only pass through, so they avoid the bucket that their copies made hot.
     bucket = F.when(F.col("content").isNull(), F.xxhash64(*_SPAN)).otherwise(F.col("minimiser"))
@@ -94,20 +96,33 @@ def repeated_spans(docs: DataFrame, search: WindowSearch, bucket_rows: int) -> D
     return materialize(_merged(spans), "spans")
 
 
-def _crowded_minimisers(documents: DataFrame, search: WindowSearch, bucket_rows: int) -> np.ndarray:
-    """The minimisers that would gather more than about ``bucket_rows`` different fragments."""
+def _seed_order(documents: DataFrame, search: WindowSearch, bucket_rows: int) -> SeedOrder:
+    """An order in which no minimiser gathers more than about ``bucket_rows`` different fragments."""
 
-    def by_each_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            for hashes in seed_hashes(search.symbols(block).values, search.seed_lengths[0]):
+                yield pa.record_batch({"minimiser": hashes.view(np.int64)})
+
+    def fragments_by_each_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             for length in search.seed_lengths[:-1]:
-                yield from _fragments(block, search, [length], np.empty(0, np.uint64))
+                yield from _fragments(block, search, [length], order)
 
     crowd = min(_CROWD_IN_SAMPLE, bucket_rows)
-    sample = documents.sample(crowd / bucket_rows, seed=0).mapInArrow(by_each_length, _FRAGMENT_SCHEMA)
-    sizes = sample.groupBy("minimiser").agg(F.count_distinct(F.xxhash64("content")).alias("size"))
-    largest = sizes.filter(F.col("size") >= crowd).orderBy(F.desc("size"), "minimiser")
-    crowded = largest.select("minimiser").limit(_MAX_CROWDED).toArrow()
-    return np.sort(np.asarray(crowded["minimiser"]).view(np.uint64))
+    sample = documents.sample(crowd / bucket_rows, seed=0)
+    common = _frequent(sample.mapInArrow(short_seeds, "minimiser long"), F.count("*"), crowd / 4)
+    order = SeedOrder.avoiding(common)
+    if not len(common):
+        return order
+    fragments = sample.mapInArrow(fragments_by_each_length, _FRAGMENT_SCHEMA)
+    return order._replace(crowded=_frequent(fragments, F.count_distinct(F.xxhash64("content")), crowd))
+
+
+def _frequent(rows: DataFrame, size: Column, least: float) -> np.ndarray:
+    sizes = rows.groupBy("minimiser").agg(size.alias("size")).filter(F.col("size") >= least)
+    largest = sizes.orderBy(F.desc("size"), "minimiser").limit(_MAX_LISTED_SEEDS).select("minimiser")
+    return np.sort(np.asarray(largest.toArrow()["minimiser"]).view(np.uint64))
 
 
 def _train_dictionary(documents: DataFrame) -> bytes:
@@ -122,10 +137,10 @@ def _train_dictionary(documents: DataFrame) -> bytes:
 
 
 def _fragments(
-    block: pa.RecordBatch, search: WindowSearch, seed_lengths: Sequence[int], crowded: np.ndarray
+    block: pa.RecordBatch, search: WindowSearch, seed_lengths: Sequence[int], order: SeedOrder
 ) -> Iterator[pa.RecordBatch]:
     symbols = search.symbols(block)
-    found = minimiser_runs(symbols.values, symbols.offsets, search.window, seed_lengths, crowded, search.one_anchor)
+    found = minimiser_runs(symbols.values, symbols.offsets, search.window, seed_lengths, order, search.one_anchor)
     for rows, runs, ends in found:
         yield pa.record_batch(
             {
@@ -140,14 +155,14 @@ def _fragments(
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], search: WindowSearch, crowded: Broadcast, dictionary: bytes
+    batches: Iterator[pa.RecordBatch], search: WindowSearch, order: Broadcast, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     settings = zstandard.ZstdCompressionParameters.from_level(1, format=_FRAME, write_dict_id=False)
     packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), compression_params=settings)
     cut = (
         fragments
         for block in text_blocks(batches)
-        for fragments in _fragments(block, search, search.seed_lengths, crowded.value)
+        for fragments in _fragments(block, search, search.seed_lengths, SeedOrder(*order.value))
     )
     for fragments in gathered(cut, _COLLAPSED_AT_ONCE):
         known, open_ = _collapsed(fragments, search)
@@ -170,9 +185,20 @@ def _receive(batches: Iterator[pa.RecordBatch], search: WindowSearch, dictionary
 
 
 def _collapsed(fragments: pa.RecordBatch, search: WindowSearch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The stretches that equal fragments show to be repeats, and the fragments that are still to be searched."""
     classes = np.asarray(fragments["content"].dictionary_encode().indices)
     known, open_ = search.judge_copies(fragments, classes)
-    return fragments.filter(known), fragments.filter(open_)
+    return _chained(fragments.filter(known)), fragments.filter(open_)
+
+
+def _chained(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Let one fragment stand for all those that follow on from it in its document."""
+    starts, ends = np.asarray(fragments["start"]), np.asarray(fragments["end"])
+    follows = np.zeros(len(fragments), bool)
+    follows[1:] = (starts[:-1] < starts[1:]) & (starts[1:] <= ends[:-1])
+    for name in KEY:
+        follows[1:] &= np.diff(fragments[name].dictionary_encode("encode").indices) == 0
+    return with_columns(fragments.filter(~follows), end=np.maximum.reduceat(ends, np.flatnonzero(~follows)))
 
 
 def _searched(fragments: pa.RecordBatch, search: WindowSearch, unpacker: zstandard.ZstdDecompressor) -> pa.RecordBatch:

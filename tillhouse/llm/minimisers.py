@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,52 +33,78 @@ class Runs(NamedTuple):
         return self.take(np.searchsorted(self.first, firsts, "right") - 1)._replace(first=firsts)
 
 
+class SeedOrder(NamedTuple):
+    """What windows know about the corpus when they pick. Any content is right, and good content is cheap."""
+
+    is_common: np.ndarray = np.zeros(2, bool)
+    """By the high bits of its hash, whether a short seed is picked only for want of others."""
+    crowded: np.ndarray = np.empty(0, np.uint64)
+    """The sorted hashes of the seeds after which a window picks again, among longer ones."""
+
+    @classmethod
+    def avoiding(cls, common: np.ndarray) -> SeedOrder:
+        order = cls(np.zeros(8 << len(common).bit_length(), bool))
+        order.is_common[order.slots(common)] = True
+        return order
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 65 - len(self.is_common).bit_length()).view(np.int64)
+
+
+def seed_hashes(symbols: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """The hashes of all seeds of one length, a bounded number at a time."""
+    return (hashes(length) for _, _, hashes in _tiles(symbols, length))
+
+
 def minimiser_runs(
-    symbols: np.ndarray,
-    offsets: np.ndarray,
-    window: int,
-    seed_lengths: Sequence[int],
-    crowded: np.ndarray,
-    one_anchor: bool,
+    symbols: np.ndarray, offsets: np.ndarray, window: int, lengths: Sequence[int], order: SeedOrder, one_anchor: bool
 ) -> Iterator[tuple[np.ndarray, Runs, np.ndarray]]:
     """Group all windows of the texts between ``offsets`` into runs, a bounded number at a time.
 
-    A window picks the leftmost seed with the least hash. If that hash is among the sorted
-    ``crowded`` ones, it picks again with the next of the ``seed_lengths``. Windows share a run if
-    their seeds are equal, or with ``one_anchor`` only if they are the very same occurrence.
-    Yields each run's text number, the runs, and where their last windows end.
+    A window picks the leftmost seed that comes first in the ``order``, trying the seed ``lengths``
+    in turn. Windows share a run if their seeds are equal, or with ``one_anchor`` only if they are
+    the very same occurrence. Yields each run's text number, the runs, and where their last windows end.
     """
+    borders = np.union1d(offsets, offsets - window + 1)
+    for low, high, hashes in _tiles(symbols, window):
+        runs = _least_seeds(hashes(lengths[0]), window - lengths[0] + 1, order, low)
+        for length in lengths[1:]:
+            if (again := _contains(order.crowded, runs.minimiser)).any():
+                runs = _overlaid(runs, again, _least_seeds(hashes(length), window - length + 1, order, low))
+        if not one_anchor:
+            runs = runs.take(run_starts(runs.minimiser))
+
+        runs = runs.cut_at(np.union1d(runs.first, borders[(borders > low) & (borders < high)]))
+        ends = np.append(runs.first[1:], high) + window - 1
+        rows = np.searchsorted(offsets, runs.first, "right") - 1
+        inside = np.flatnonzero(ends <= offsets[rows + 1])
+        yield rows[inside], runs.take(inside), ends[inside]
+
+
+def _tiles(symbols: np.ndarray, window: int) -> Iterator[tuple[int, int, Callable[[int], np.ndarray]]]:
+    """Bounded ranges of window starts, each with a function from a length to the rolling hashes in its windows."""
     powers, inverses = (
         np.cumprod(np.full(min(len(symbols), _WINDOWS_AT_ONCE + window), base, np.uint64))
         for base in (_BASE, pow(_BASE, -1, 2**64))
     )
     # Two more factors of the base carry even a seed's first symbol into the high bits.
     powers *= np.uint64(pow(_BASE, 2, 2**64))
-    borders = np.union1d(offsets, offsets - window + 1)
+
+    def hashes(sums: np.ndarray, length: int) -> np.ndarray:
+        return (sums[length:] - sums[:-length]) * inverses[: len(sums) - length]
+
     for low in range(0, len(symbols) - window + 1, _WINDOWS_AT_ONCE):
         tile = symbols[low : low + _WINDOWS_AT_ONCE + window - 1]
-        high = low + len(tile) - window + 1
         sums = np.zeros(len(tile) + 1, np.uint64)
         np.cumsum(tile * powers[: len(tile)], out=sums[1:])
-
-        runs = _least_seeds(sums, inverses, window, seed_lengths[0], low)
-        for length in seed_lengths[1:]:
-            if (again := _contains(crowded, runs.minimiser)).any():
-                runs = _overlaid(runs, again, _least_seeds(sums, inverses, window, length, low))
-        if not one_anchor:
-            runs = runs.take(run_starts(runs.minimiser))
-
-        runs = runs.cut_at(np.union1d(runs.first, borders[(borders > low) & (borders < high)]))
-        ends = np.append(runs.first[1:], high) + window - 1
-        rows = np.searchsorted(offsets, runs.first, "right") - 1
-        inside = np.flatnonzero(ends <= offsets[rows + 1])
-        yield rows[inside], runs.take(inside), ends[inside]
+        yield low, low + len(tile) - window + 1, partial(hashes, sums)
 
 
-def _least_seeds(sums: np.ndarray, inverses: np.ndarray, window: int, length: int, low: int) -> Runs:
-    hashes = (sums[length:] - sums[:-length]) * inverses[: len(sums) - length]
-    least = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-    seeds, covered = window - length + 1, 1
+def _least_seeds(hashes: np.ndarray, seeds: int, order: SeedOrder, low: int) -> Runs:
+    """The runs of the windows that hold so many ``seeds`` each and start from ``low`` on."""
+    least = hashes >> 1 & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    least[order.is_common[order.slots(hashes)]] |= np.uint64(2**63)
+    covered = 1
     while covered < seeds:
         step = min(covered, seeds - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
