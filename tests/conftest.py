@@ -12,6 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and with summer time, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -27,14 +28,20 @@ def spark():
     return session
 
 
+def _data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,11 @@ _SECONDS = r":[0-5][0-9](?:\.[0-9]++)?"
 _WITHOUT_ZONE = rf"{_DATE}(?:{_MINUTES}(?:{_SECONDS})?)?\z"
 _WITH_ZONE = rf"{_DATE}{_MINUTES}{_SECONDS}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 _WITH_ANY_ISO_ZONE = rf"{_DATE}{_MINUTES}(?:{_SECONDS})?(?:Z|[+-][0-9]{{2}}(?::?[0-9]{{2}})?)\z"
+_BASIC_ISO_FORMS = {
+    r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)": "$1-$2-$3T$4:$5:$6",
+    r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)": "$1-$2-$3T$4:$5",
+    r"^(\d{4})(\d\d)(\d\d)\z": "$1-$2-$3",
+}
 
 # 0001-01-01 00:00:00 and 9999-12-31 23:59:59 as seconds since 1970.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -70,12 +75,19 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """Like ``parse_timestamp``, but a zone may follow ``HH:mm`` and may be ``±HH`` or ``±HHmm``."""
-    text = F.trim(text)
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?=[Z+-])", "$1:00")
+    """Like ``parse_timestamp``, with the further calendar forms of ISO 8601.
+
+    Hyphens and colons may be left out, a comma may start the fraction, and a zone may follow the
+    minutes and may be ``±HH`` or ``±HHmm``.
+    """
+    extended = F.replace(F.trim(text), F.lit(","), F.lit("."))
+    for basic, punctuated in _BASIC_ISO_FORMS.items():
+        extended = F.regexp_replace(extended, basic, punctuated)
+    with_seconds = F.regexp_replace(extended, r"^(.{16})(?=[Z+-])", "$1:00")
     return F.coalesce(
-        F.when(text.rlike(_WITH_ANY_ISO_ZONE), with_seconds).try_cast("timestamp"),
         parse_timestamp(text),
+        F.when(extended.rlike(_WITH_ANY_ISO_ZONE), with_seconds).try_cast("timestamp"),
+        parse_timestamp(extended),
     )
 
 

@@ -28,6 +28,7 @@ CLEAN = "clean"
 ROUTES = (NULL_CODE, OPERATIONAL, MISSING, CONTRACT, CLEAN)
 REJECTED = (MISSING, CONTRACT)
 
+_AS_STAGED = "_as_staged"
 _ORIGIN_COLUMNS = ("ingestion_id", "file_name", "sheet_row")
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
@@ -60,22 +61,24 @@ def is_operational(stock_code: Column) -> Column:
 @cache
 def _parsed_fields() -> dict[str, Column]:
     return {
-        "quantity": parse_quantity(F.col("raw.quantity")),
-        "price": parse_price(F.col("raw.price")),
-        "customer_id": normalize_id(F.col("raw.customer_id")),
-        "transaction_timestamp": parse_timestamp(F.col("raw.invoice_date")),
+        "quantity": parse_quantity(F.col("quantity")),
+        "price": parse_price(F.col("price")),
+        "customer_id": normalize_id(F.col("customer_id")),
+        "transaction_timestamp": parse_timestamp(F.col("invoice_date")),
     }
 
 
 def type_lines(staged: DataFrame) -> DataFrame:
     """Replace the eight staged texts by the typed columns of a line; unreadable values give null.
 
-    The texts stay available in the struct ``raw``, and other columns pass through.
+    The columns may also have an export's headers. The texts stay available as they were staged in
+    the struct ``raw``, and other columns pass through.
     """
-    others = [name for name in staged.columns if name not in rules.TEXT_FIELDS]
-    parsed = with_costly_columns(
-        staged.withColumn("raw", F.struct(*rules.TEXT_FIELDS)), _parsed_fields()
-    )
+    if not set(rules.EXPORT_HEADERS).isdisjoint(staged.columns):
+        staged = canonical_columns(staged)
+    others = [name for name in staged.columns if name not in (*rules.TEXT_FIELDS, _AS_STAGED)]
+    raw = F.col(_AS_STAGED) if _AS_STAGED in staged.columns else F.struct(*rules.TEXT_FIELDS)
+    parsed = with_costly_columns(staged.withColumn("raw", raw), _parsed_fields())
     return parsed.withColumns(
         {
             "invoice_no": F.col("invoice"),
@@ -88,11 +91,7 @@ def type_lines(staged: DataFrame) -> DataFrame:
 
 @cache
 def _routing() -> dict[str, Column]:
-    breaches = limit_breaches(LINE_FIELDS)
-    breaches["total_amount"] = (
-        F.isnull("total_amount") & F.isnotnull("quantity") & F.isnotnull("unit_price")
-    )
-    broken = names_where(breaches)
+    broken = names_where(limit_breaches(LINE_FIELDS))
     route = (
         F.when(F.isnull("stock_code"), NULL_CODE)
         .when(is_operational(F.col("stock_code")), OPERATIONAL)
@@ -108,8 +107,13 @@ def _routing() -> dict[str, Column]:
 
 def route_lines(staged: DataFrame) -> DataFrame:
     """Type staged lines and add each one's ``route`` and, if it is rejected, the reason."""
+    return with_routes(type_lines(staged))
+
+
+def with_routes(typed: DataFrame) -> DataFrame:
+    """The second half of ``route_lines``, for lines that are typed already."""
     routing = _routing()
-    routed = with_costly_columns(type_lines(staged), {"route": routing["route"]})
+    routed = with_costly_columns(typed, {"route": routing["route"]})
     return routed.withColumn("rejection_reason", routing["rejection_reason"])
 
 
@@ -128,8 +132,8 @@ def accepted_lines(staged: DataFrame) -> DataFrame:
     return select_valid(route_lines(staged))
 
 
-def quarantine_records(routed: DataFrame, run_time: datetime) -> DataFrame:
-    """The rejected lines, each with all its values as JSON in ``original_data``.
+def with_quarantine_records(routed: DataFrame, run_time: datetime) -> DataFrame:
+    """Give each rejected line all its values as JSON in ``original_data``.
 
     The record holds the typed values and, under ``raw``, where the line came from and its staged
     texts, because the value that caused the rejection is null once it has been typed.
@@ -139,11 +143,7 @@ def quarantine_records(routed: DataFrame, run_time: datetime) -> DataFrame:
     record = F.struct(
         *LINE_COLUMNS, instant(run_time).alias("processed_at"), F.struct(*origin, *texts).alias("raw")
     )
-    return (
-        select_invalid(routed)
-        .withColumn("original_data", F.to_json(record, _RECORD_FORMAT))
-        .drop(*LINE_COLUMNS, "route", "raw")
-    )
+    return routed.withColumn("original_data", F.when(F.col("route").isin(*REJECTED), F.to_json(record, _RECORD_FORMAT)))
 
 
 def route_tallies() -> list[Column]:
@@ -173,11 +173,15 @@ def repair_dates_and_prices(staged: DataFrame) -> DataFrame:
 
 
 def with_standard_spellings(staged: DataFrame) -> DataFrame:
-    """Staged lines with their locally spelled times and prices rewritten, so that a load takes them."""
+    """Staged lines with their locally spelled times and prices rewritten, so that a load takes them.
+
+    The original texts go along, and are what a rejected line is quarantined with.
+    """
     time, price = F.col("invoice_date"), F.col("price")
     local_price = F.when(parse_price(price).isNull(), parse_local_price(price).cast("string"))
     return staged.withColumns(
         {
+            _AS_STAGED: F.struct(*rules.TEXT_FIELDS),
             "invoice_date": F.coalesce(utc_text(parse_local_timestamp(time)), time),
             "price": F.coalesce(local_price, price),
         }

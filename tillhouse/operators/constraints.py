@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,15 @@ def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({field.name: F.col(field.name).try_cast(field.type) for field in present})
 
 
-def limit_breaches(fields: Iterable[Field]) -> dict[str, Column]:
-    """For each field, the condition under which a row breaks its NOT NULL or length limit."""
-    breaches = {}
+def limit_breaches(fields: Sequence[Field]) -> dict[str, Column]:
+    """For each field, the condition under which a row breaks its NOT NULL, length or range limit."""
+    breaches, names = {}, {field.name for field in fields}
     for field in fields:
         breach = F.isnull(field.name) if field.required else F.lit(False)
         if field.max_length is not None:
             breach = breach | (F.length(field.name) > field.max_length)
+        if field.computed_from and names.issuperset(field.computed_from):
+            breach = breach | reduce(and_, map(F.isnotnull, field.computed_from), F.isnull(field.name))
         breaches[field.name] = breach
     return breaches
 

@@ -108,7 +108,7 @@ FROM ({ROUTED_LINES_SQL}) GROUP BY batch_id
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines, on any route, that the core table's NOT NULL and length limits refuse."""
+    """The staged lines, on any route, that the core table's NOT NULL, length and range limits refuse."""
     typed = cleaning.type_lines(staged_lines(spark, data_dir))
     return constraints.check_constraints(typed, CORE).select("ingestion_id", "broken_columns")
 
@@ -119,6 +119,7 @@ SELECT ingestion_id, concat_ws(', ',
     CASE WHEN coalesce(length(stock_code) > 20, true) THEN 'stock_code' END,
     CASE WHEN quantity IS NULL THEN 'quantity' END,
     CASE WHEN unit_price IS NULL THEN 'unit_price' END,
+    CASE WHEN total_amount IS NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL THEN 'total_amount' END,
     CASE WHEN length(country) > 100 THEN 'country' END,
     CASE WHEN transaction_timestamp IS NULL THEN 'transaction_timestamp' END) AS broken_columns
 FROM ({TYPED_LINES_SQL}) WHERE broken_columns <> ''

@@ -12,18 +12,22 @@ RUN_TIME = object()
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its Spark SQL type, its limits and the value it takes when left out."""
+    """A column with its Spark SQL type, its limits and the value it takes when left out.
+
+    A column that is ``computed_from`` others has outgrown its type if it is null although they aren't.
+    """
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
     default: object = None
+    computed_from: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table whose first field is its key.
+    """A table whose first field, or first ``key_width`` fields, are its key.
 
     ``lineage`` fields are stored beside the declared ones but only read on request.
     ``partitions`` names the stored columns that become folders.
@@ -33,11 +37,16 @@ class TableSpec:
     fields: tuple[Field, ...]
     lineage: tuple[Field, ...] = ()
     partitions: tuple[str, ...] = ()
+    key_width: int = 1
 
     @property
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def keys(self) -> list[str]:
+        return self.columns[: self.key_width]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -90,7 +99,7 @@ CORE = TableSpec(
         Field("description", "string"),
         Field("quantity", "int", required=True),
         Field("unit_price", UNIT_PRICE, required=True),
-        Field("total_amount", LINE_AMOUNT),
+        Field("total_amount", LINE_AMOUNT, computed_from=("quantity", "unit_price")),
         Field("customer_id", "string", max_length=20),
         Field("country", "string", max_length=100),
         Field("transaction_timestamp", "timestamp", required=True),
