@@ -1,14 +1,28 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from tillhouse import runtime
+from tillhouse.sources.files import Location
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
+def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    setting = type(spark.conf).get
+    shared = {runtime.SHARED_FOLDER_SETTING: str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *rest: shared.get(key) or setting(conf, key, *rest))
     files = runtime.materialize(spark.range(3), "numbers").inputFiles()
-    shared = spark.conf.get(runtime.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_scratch_space_leaves_the_checkpoint_directory_alone_and_can_end_with_a_block(spark):
+    directory = spark.sparkContext.getCheckpointDir()
+    lasting = Location(spark, runtime.scratch_folder(spark, "lasting"))
+    with runtime.own_scratch_space():
+        passing = Location(spark, runtime.scratch_folder(spark, "passing"))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    assert spark.sparkContext.getCheckpointDir() == directory
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -31,6 +45,17 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert spark.conf.get(key) == before
 
 
+def test_a_setting_holds_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with ExitStack() as first:
+        first.enter_context(runtime.session_settings(spark, {key: "77"}))
+        with runtime.session_settings(spark, {key: "77"}):
+            first.close()
+            assert spark.conf.get(key) == "77"
+    assert spark.conf.get(key) == before
+
+
 def test_steps_run_to_their_end_even_if_one_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -1,16 +1,19 @@
 from datetime import date
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support.frames import MONDAY, TUESDAY, core, core_table, frame, staged, values
+from tests.support.frames import MONDAY, TUESDAY, core, core_table, frame, staged, utc, values
 from tillhouse.operators.merge import upsert
 from tillhouse.plans import maintenance, refresh
 from tillhouse.plans.load import load_lines
-from tillhouse.schemas import DAILY_SUMMARY, PRODUCT_METRICS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.schemas import DAILY_SUMMARY, PRODUCT_METRICS, Field, TableSpec
+from tillhouse.sources import tables
+from tillhouse.sources.lookup_store import LOOKUP_STORE, store_for_lookup
+from tillhouse.sources.tables import Table
 
 
 def _products(spark, *rows):
@@ -32,10 +35,11 @@ def test_upsert_replaces_only_the_updated_columns_even_by_null(spark):
 
 
 @pytest.mark.parametrize("days", [(1, 2, 2), (1, None)])
-def test_a_refused_merge_leaves_the_table_whole(spark, warehouse, days):
+@pytest.mark.parametrize("merge", [refresh.merge_into, refresh.patch_into])
+def test_a_refused_merge_leaves_the_table_whole(spark, warehouse, merge, days):
     refresh.upsert_daily_summary(warehouse, _days(spark, 1), MONDAY)
     with pytest.raises(SparkRuntimeException, match="null or repeated sales_date"):
-        refresh.upsert_daily_summary(warehouse, _days(spark, *days), TUESDAY)
+        merge(warehouse.daily_summary, _days(spark, *days), refresh.DAILY_UPDATES, TUESDAY)
     stored = values(warehouse.daily_summary.read(), "sales_date", "last_updated_at")
     assert stored == [(date(2024, 5, 1), MONDAY)]
 
@@ -75,16 +79,54 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, warehouse):
     assert len(table.unused_folders()) == 1
 
 
-def test_the_slower_of_two_writers_fails(spark, warehouse, monkeypatch):
-    slow = Warehouse(spark, warehouse.root)
-    state_at_start = slow.daily_summary.manifest()
-    monkeypatch.setattr(slow.daily_summary, "manifest", lambda: state_at_start)
-    refresh.upsert_daily_summary(warehouse, _days(spark, 1), MONDAY)
+@pytest.mark.parametrize("merge", [refresh.merge_into, refresh.patch_into])
+def test_an_upsert_fails_if_the_table_was_written_after_it_was_read(spark, warehouse, merge):
+    class Overtaken(Table):
+        def read_as_of(self, state):
+            refresh.upsert_daily_summary(warehouse, _days(spark, 1), MONDAY)
+            return super().read_as_of(state)
+
     with pytest.raises(FileExistsError):
-        refresh.upsert_daily_summary(slow, _days(spark, 2), TUESDAY)
+        merge(Overtaken(spark, warehouse.root, DAILY_SUMMARY), _days(spark, 2), ["order_count"], TUESDAY)
     assert values(warehouse.daily_summary.read(), "last_updated_at") == [MONDAY]
 
 
+def test_patches_leave_the_bulk_of_a_table_alone_and_stay_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = warehouse.table(TableSpec("numbers", (Field("id", "bigint"), Field("value", "bigint"))))
+    table.replace(spark.range(20_000).withColumn("value", F.col("id") * 0))
+    bulk = table.manifest().snapshot
+    for number in range(1, 7):
+        table.patch(spark.range(number % 4, number % 4 + 1).withColumn("value", F.lit(number).cast("bigint")))
+        assert table.manifest().snapshot == bulk and len(table.manifest().patches) < 3
+    assert values(table.read().filter("id < 5")) == [(0, 4), (1, 5), (2, 6), (3, 3), (4, 0)]
+    for _ in range(2):
+        table.patch(spark.range(3, 50_000).withColumn("value", -F.col("id")))
+    assert table.manifest().snapshot != bulk and table.read().count() == 50_000
+    assert values(table.read().filter("id < 5")) == [(0, 4), (1, 5), (2, 6), (3, -3), (4, -4)]
+
+
+def test_a_log_of_fifty_batches_is_read_from_few_folders(spark, warehouse):
+    batches = {"lineage": (Field("batch_id", "bigint"),), "partitions": ("batch_id",)}
+    log = warehouse.table(TableSpec("log", (Field("id", "bigint"),), **batches))
+    for number in range(50):
+        log.append(spark.range(number, number + 1, numPartitions=1))
+    assert values(log.read(), "id") == list(range(50))
+    assert len(log.manifest().folders) <= tables.MAX_FOLDERS + 1
+
+
+def test_stored_times_have_statistics_and_are_clustered_by_day(spark, warehouse):
+    lines = ({"invoice_date": f"2024-05-{day}", "customer_id": str(40 - day)} for day in range(10, 30))
+    load_lines(warehouse, staged(spark, *lines), MONDAY)
+    store_for_lookup(warehouse)
+    for table in (warehouse.core, warehouse.table(LOOKUP_STORE)):
+        (file,) = (pq.ParquetFile(urlparse(uri).path) for uri in table.read().inputFiles())
+        statistics = file.metadata.row_group(0).column(file.schema.names.index("transaction_timestamp")).statistics
+        assert (statistics.min, statistics.max) == (utc("2024-05-10"), utc("2024-05-29"))
+    times = file.read()["transaction_timestamp"].to_pylist()
+    assert times == sorted(times)
+
+
 def test_repairing_drops_reloads_and_keeps_true_repeats(spark, tmp_path):
     runs = [MONDAY, TUESDAY, TUESDAY, None, None]
     lines = core(spark, *({"processed_at": run, "country": None} for run in runs), {}, {})

@@ -8,7 +8,7 @@ range of a bigint, they are cut into blocks, and the empty stretches between the
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -39,10 +39,14 @@ def consecutive_ranges(sizes: Mapping[int, int], after: int) -> dict[int, range]
 
 @dataclass(frozen=True)
 class Numbered:
-    """``rows`` with a unique ``position`` each, and the stretch of positions that each batch covers."""
+    """``rows`` with a unique ``position`` each, and the stretch of positions that each batch covers.
+
+    ``fingerprints`` identify the input that each batch was made from, where that has been worked out.
+    """
 
     rows: DataFrame
     positions: dict[int, range]
+    fingerprints: dict[int, str] = field(default_factory=dict)
 
     @property
     def sizes(self) -> dict[int, int]:
@@ -55,7 +59,11 @@ class Numbered:
 
     def only(self, batch_ids: Collection[int]) -> Numbered:
         rows = self.rows.filter(F.col("batch_id").isin(list(batch_ids)))
-        return Numbered(rows, {batch: self.positions[batch] for batch in batch_ids})
+        return replace(self, rows=rows, positions={batch: self.positions[batch] for batch in batch_ids})
+
+    def including(self, batch_id: int) -> Numbered:
+        """With a batch that counts as delivered even if it has no rows."""
+        return replace(self, positions={batch_id: range(0)} | self.positions)
 
     def with_ids(self, name: str, ids: Mapping[int, range]) -> DataFrame:
         """The rows with the column ``name`` filled from their batch's range of ids.

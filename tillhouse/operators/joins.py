@@ -41,7 +41,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return lookup if few is None else F.broadcast(lookup.sparkSession.createDataFrame(few))
 
 
-def stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stacked(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """The rows of several DataFrames together, each with its DataFrame's name in ``label``."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(lambda left, right: left.unionByName(right), named)

@@ -37,6 +37,9 @@ def _merge(
     old = target.withColumn("_present", F.lit(True)).alias("old")
 
     def merged(name: str) -> Column:
+        if name in updated and how == "right_outer":
+            # Leaving the target's column unmentioned keeps it out of the scan.
+            return F.col(f"new.{name}")
         first, second = ("new", "old") if name in updated or name == key else ("old", "new")
         preferred = F.when(F.col(f"{first}._present"), F.col(f"{first}.{name}"))
         return preferred.otherwise(F.col(f"{second}.{name}")).alias(name)

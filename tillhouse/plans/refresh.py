@@ -2,7 +2,8 @@
 
 A summary is stored together with the version of the core table that it reflects. So a refresh can
 be repeated safely, and an incremental one knows which lines are new to it, even if the run that
-loaded them died before its own refresh.
+loaded them died before its own refresh. It also knows which lines have been withdrawn since, and
+removes the days and products that have none left.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from tillhouse.functions.lines import sales_date
 from tillhouse.functions.times import instant
 from tillhouse.operators import summaries
 from tillhouse.operators.constraints import apply_defaults
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import merged_rows, upsert
 from tillhouse.runtime import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.schemas import PRODUCT_METRICS
+from tillhouse.sources.tables import Changes, Table
 from tillhouse.sources.warehouse import Warehouse
 
 DAILY_UPDATES = (*summaries.DAILY_MEASURES, "last_updated_at")
@@ -34,8 +36,22 @@ def merge_into(
     based_on: int | None = None,
 ) -> None:
     """Upsert ``source`` by the table's key. Columns that it leaves out take their defaults."""
-    complete = apply_defaults(source, table.spec, run_time)
-    table.replace(upsert(table.read(), complete, table.spec.key, updated), based_on)
+    state, complete = table.manifest(), apply_defaults(source, table.spec, run_time)
+    stored = table.read_as_of(state).select(*table.spec.columns)
+    table.replace(upsert(stored, complete, table.spec.key, updated), based_on, state)
+
+
+def patch_into(
+    table: Table,
+    source: DataFrame,
+    updated: Collection[str],
+    run_time: datetime | None = None,
+    based_on: int | None = None,
+) -> None:
+    """``merge_into`` for a source that is small beside its table: only the rows of its keys are written."""
+    state, complete = table.manifest(), apply_defaults(source, table.spec, run_time)
+    stored = table.read_as_of(state).select(*table.spec.columns)
+    table.patch(merged_rows(stored, complete, table.spec.key, updated), based_on, state)
 
 
 def upsert_daily_summary(
@@ -47,7 +63,7 @@ def upsert_daily_summary(
 
 def upsert_product_metrics(warehouse: Warehouse, products: DataFrame) -> None:
     """Store the measures of ``products``. A known product keeps its description and its rate."""
-    merge_into(warehouse.product_metrics, products, summaries.PRODUCT_MEASURES)
+    patch_into(warehouse.product_metrics, products, summaries.PRODUCT_MEASURES)
 
 
 def refresh_summaries(warehouse: Warehouse, run_time: datetime, incremental: bool = False) -> None:
@@ -65,13 +81,15 @@ def refresh_days(warehouse: Warehouse, run_time: datetime, only_touched: bool =
     for which only the folders of its month are read.
     """
     core, table = warehouse.core, warehouse.daily_summary
-    state = core.manifest()
-    lines = core.read_as_of(state)
-    changes = core.changes(table.manifest().based_on, state) if only_touched else None
-    if changes is not None:
-        days = distinct_days(changes.rows.select(sales_date()))
-        lines = on_days(lines.filter(_within(days)).select("*", sales_date()), days)
-    upsert_daily_summary(warehouse, summaries.daily_sales_summary(lines), run_time, state.version)
+    state, earlier = core.manifest(), table.manifest()
+    if only_touched and earlier.based_on == state.version:
+        return
+    lines, changes = core.read_as_of(state), core.changes(earlier.based_on, state)
+    if only_touched and changes is not None:
+        lines = lines_on_days(lines, distinct_days(changes.rows.select(sales_date())))
+    days = apply_defaults(summaries.daily_sales_summary(lines), table.spec, run_time)
+    stored = _without_emptied(table.read_as_of(earlier), sales_date(), changes, lines)
+    table.replace(upsert(stored, days, table.spec.key, DAILY_UPDATES), state.version, earlier)
 
 
 def refresh_products(
@@ -81,8 +99,10 @@ def refresh_products(
 ) -> None:
     """Recompute each product's ``figures`` from the whole core table and upsert them."""
     core, table = warehouse.core, warehouse.product_metrics
-    state, stored = core.manifest(), table.read().withColumn("counted", F.lit(False))
-    _merge_counted(table, stored, figures(core.read_as_of(state)), updated, state.version)
+    state, earlier = core.manifest(), table.manifest()
+    lines, stored = core.read_as_of(state), table.read_as_of(earlier).withColumn("counted", F.lit(False))
+    stored = _without_emptied(stored, F.col("stock_code"), core.changes(earlier.based_on, state), lines)
+    table.replace(_with_counted(stored, figures(lines), updated), state.version, earlier)
 
 
 def refresh_touched_products(warehouse: Warehouse) -> None:
@@ -93,14 +113,12 @@ def refresh_touched_products(warehouse: Warehouse) -> None:
     core, table = warehouse.core, warehouse.product_metrics
     state, earlier = core.manifest(), table.manifest()
     changes = core.changes(earlier.based_on, state)
-    if changes is None or not changes.only_added:
+    if changes is None or changes.removed is not None:
         refresh_products(warehouse)
-        return
-    stored = table.read_as_of(earlier)
-    products = summaries.with_earlier_measures(
-        summaries.product_metrics(changes.rows), stored.filter("counted")
-    )
-    _merge_counted(table, stored, products, summaries.PRODUCT_MEASURES, state.version)
+    elif earlier.based_on != state.version:
+        stored = table.read_as_of(earlier)
+        products = summaries.with_earlier_measures(summaries.product_metrics(changes.added), stored.filter("counted"))
+        table.patch(_with_counted(stored, products, summaries.PRODUCT_MEASURES, merged_rows), state.version, earlier)
 
 
 def refresh_cancellation_rates(warehouse: Warehouse) -> None:
@@ -109,11 +127,19 @@ def refresh_cancellation_rates(warehouse: Warehouse) -> None:
     refresh_products(warehouse, summaries.product_figures, updated)
 
 
-def _merge_counted(
-    table: Table, stored: DataFrame, products: DataFrame, updated: Collection[str], based_on: int
-) -> None:
-    source = apply_defaults(products, table.spec).withColumn("counted", F.lit(True))
-    table.replace(upsert(stored, source, table.spec.key, (*updated, "counted")), based_on)
+def _with_counted(
+    stored: DataFrame, products: DataFrame, updated: Collection[str], merge: Callable[..., DataFrame] = upsert
+) -> DataFrame:
+    source = apply_defaults(products, PRODUCT_METRICS).withColumn("counted", F.lit(True))
+    return merge(stored, source, PRODUCT_METRICS.key, (*updated, "counted"))
+
+
+def _without_emptied(stored: DataFrame, key: Column, changes: Changes | None, lines: DataFrame) -> DataFrame:
+    """A summary without the keys that have lost their last line. Keys that never had lines here stay."""
+    if changes is None or changes.removed is None:
+        return stored
+    emptied = changes.removed.select(key).distinct().subtract(lines.select(key).distinct())
+    return stored.join(emptied, emptied.columns, "left_anti")
 
 
 def distinct_days(rows: DataFrame) -> list[date]:
@@ -122,17 +148,19 @@ def distinct_days(rows: DataFrame) -> list[date]:
 
 
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """The ``rows`` of a table with month folders whose ``sales_date`` is one of ``days``."""
-    months = sorted({day.replace(day=1) for day in days})
-    # Rows that were attached to the table, not loaded, lie in no month folder.
-    in_months = rows.filter(F.col("sales_month").isin(months) | F.isnull("sales_month"))
+    """The ``rows`` whose ``sales_date`` is one of ``days``. Of a table with month folders, only theirs are read."""
+    if "sales_month" in rows.columns:
+        months = sorted({day.replace(day=1) for day in days})
+        # Rows that were attached to the table, not loaded, lie in no month folder.
+        rows = rows.filter(F.col("sales_month").isin(months) | F.isnull("sales_month"))
     wanted = rows.sparkSession.createDataFrame(pa.table({"sales_date": pa.array(days, pa.date32())}))
-    return in_months.join(F.broadcast(wanted), "sales_date", "left_semi")
+    return rows.join(F.broadcast(wanted), "sales_date", "left_semi")
 
 
-def _within(days: Collection[date]) -> Column:
-    """A range of times around ``days``, by which a scan can skip most of an attached history."""
+def lines_on_days(lines: DataFrame, days: Collection[date]) -> DataFrame:
+    """``on_days`` for core lines, with a range of times by which a scan can skip most of an attached history."""
     if not days:
-        return F.lit(False)
+        return lines.limit(0)
     start, end = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-    return F.col("transaction_timestamp").between(instant(start), instant(end))
+    within = lines.filter(F.col("transaction_timestamp").between(instant(start), instant(end)))
+    return on_days(within.select("*", sales_date()), days).drop("sales_date")

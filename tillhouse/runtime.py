@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from types import ModuleType
 from typing import TypeVar
@@ -22,14 +24,29 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By session and setting: its original value, then those that the running blocks of code have asked for.
+_WANTED_VALUES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+_SCRATCH_BLOCK: ContextVar[ExitStack | None] = ContextVar("scratch_block", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
     folder = Location(spark, f"{_shared_folder(spark)}/tillhouse-{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if block := _SCRATCH_BLOCK.get():
+        block.callback(remove)
     return folder.path
 
 
+@contextmanager
+def own_scratch_space() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block of code as soon as the block ends."""
+    with ExitStack() as block:
+        block.callback(_SCRATCH_BLOCK.reset, _SCRATCH_BLOCK.set(block))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -93,18 +110,36 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for a block of code and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for a block of code and put the earlier ones back afterwards.
+
+    Blocks in several threads may overlap: a setting holds until the last that asked for it has ended.
+    """
+    with ExitStack() as stack:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            stack.enter_context(_session_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _SETTINGS_LOCK:
+        earlier = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        wanted = _WANTED_VALUES.setdefault((spark, key), {None: earlier})
+        wanted[block] = value
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _SETTINGS_LOCK:
+            del wanted[block]
+            *others, latest = wanted.values()
+            if not others:
+                del _WANTED_VALUES[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

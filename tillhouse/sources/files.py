@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+LISTING_SCHEMA = "file_path string, length bigint"
+
+# The names that Spark leaves out when it lists a folder.
+_HIDDEN_FILE = re.compile(r"^\.|^_[^=]*\Z|\._COPYING_\Z")
+_HIDDEN_FOLDER = re.compile(r"^\.|^_(?!(common_)?metadata)[^=]*\Z|\._COPYING_\Z")
+
 
 class Location:
     """A file or folder on whatever file system its path names."""
@@ -51,16 +60,39 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return self / matches[-1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def passed_over(self) -> Iterator[tuple[str, int]]:
+        """The URI and size of each file here or below that Spark's readers skip, being empty or hidden."""
+        folders = [(self._path, False)]
+        while folders:
+            folder, in_hidden = folders.pop()
+            for status in self._system.listStatus(folder):
+                path = status.getPath()
+                name = path.getName()
+                if status.isDirectory():
+                    folders.append((path, in_hidden or _HIDDEN_FOLDER.search(name)))
+                elif not (size := status.getLen()) or in_hidden or _HIDDEN_FILE.search(name):
+                    yield path.toUri().toString(), size
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Make this folder, which must be new. It is removed by the returned function, or when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -84,6 +116,12 @@ class Location:
             raise FileExistsError(f"Could not move {self.path} to {target.path}")
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path under which a Python task can reach a Hadoop URI."""
+    # Hadoop and Arrow have different names for the same scheme.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="%/:@")))
+
+
 def first_existing(spark: SparkSession, candidates: Sequence[str] | str) -> str:
     """The first of several possible input locations that exists."""
     candidates = [candidates] if isinstance(candidates, str) else [str(path) for path in candidates]

@@ -1,7 +1,7 @@
 """A copy of the core lines laid out for reads by time, customer or invoice.
 
-Parquet's own features stand in for a database's indexes: month folders for times, sorted ranges for
-customers, and Bloom filters for invoices.
+Parquet's own features stand in for a database's indexes: month folders and sorted days for times,
+and Bloom filters for customers and invoices.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lines import sales_month
+from tillhouse.functions.lines import sales_date, sales_month
 from tillhouse.functions.times import instant, utc_month
 from tillhouse.schemas import CORE, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -23,7 +23,8 @@ LOOKUP_STORE = TableSpec(
     partitions=("sales_month",),
 )
 
-_INVOICE_FILTER = {
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.enabled#invoice_no": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
@@ -31,10 +32,10 @@ _INVOICE_FILTER = {
 
 def store_for_lookup(warehouse: Warehouse) -> None:
     """Write the core table in lookup order. Ending the order in the id splits busy customers."""
-    order = ("sales_month", "customer_id", "invoice_no", "transaction_id")
-    lines = warehouse.core.read().select("*", sales_month())
+    order = ("sales_month", "sales_date", "customer_id", "invoice_no", "transaction_id")
+    lines = warehouse.core.read().select("*", sales_month(), sales_date())
     clustered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    warehouse.table(LOOKUP_STORE).replace(clustered, **_INVOICE_FILTER)
+    warehouse.table(LOOKUP_STORE).replace(clustered, **_BLOOM_FILTERS)
 
 
 def lookup_transactions(

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -24,27 +25,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ids import Numbered, consecutive_ranges, highest_id
+from tillhouse.operators.joins import stacked
+from tillhouse.operators.ranking import top_per_group
+from tillhouse.runtime import session_settings
 from tillhouse.schemas import TableSpec
 from tillhouse.sources.files import Location
 
+# Beyond so many patches, or batches of one stream, the latest ones are merged.
+MAX_FOLDERS = 8
+
 _WRITE_PREFIX = "write=w"
 _LOOSE_FILES = "*.parquet"
+# Scans can skip data by a time only if it is stored as a plain number.
+_PLAIN_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
 class StoredBatch:
-    """A batch's folder, which is None if it has no rows, and the ids set aside for it."""
+    """A batch's folder, which is None if it has no rows, its ids, and the fingerprint of its input."""
 
-    folder: str | None
+    folder: str | None = None
     first_id: int = 0
     id_count: int = 0
+    fingerprint: str | None = None
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table: rows attached from elsewhere, a full snapshot, and batches.
+    """One state of a table: rows attached from elsewhere, a full snapshot, batches, and later patches.
 
-    ``based_on`` is the table version or the micro-batch that a snapshot was derived from, if known.
+    ``based_on`` is the table version or the micro-batch that the rows were derived from, if known.
+    A version that is only ``rearranged`` has the rows of the one before it.
     """
 
     version: int = 0
@@ -53,6 +64,8 @@ class Manifest:
     based_on: int | None = None
     batches: dict[int, StoredBatch] = field(default_factory=dict)
     last_id: int | None = None
+    patches: list[str] = field(default_factory=list)
+    rearranged: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
@@ -66,14 +79,18 @@ class Manifest:
 
 
 class Changes(NamedTuple):
-    """The rows that came or went between two versions of a table, and whether none went."""
+    """The rows that came between two versions of a table, and those that went, if any did."""
+
+    added: DataFrame
+    removed: DataFrame | None
 
-    rows: DataFrame
-    only_added: bool
+    @property
+    def rows(self) -> DataFrame:
+        return self.added if self.removed is None else self.added.union(self.removed)
 
 
 class Table:
-    """A table in a warehouse folder. It is either replaced whole or written batch by batch."""
+    """A table in a warehouse folder. It is either replaced and patched, or written batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -83,7 +100,7 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The current state. Parquet files that lie directly in the folder count as attached."""
-        if latest := self._manifests.last_match("*.json"):
+        if latest := self._latest_manifest_file():
             return Manifest.from_json(latest.read_text())
         if self.location.last_match(_LOOSE_FILES):
             return Manifest(attached=_LOOSE_FILES)
@@ -118,6 +135,11 @@ class Table:
 
     def read_as_of(self, state: Manifest) -> DataFrame:
         """The stored columns of one state of the table, whatever has been written since."""
+        if state.patches:
+            patches = stacked({age: self._read_folders([name]) for age, name in enumerate(state.patches[::-1])}, "_age")
+            latest = top_per_group(patches, self.spec.keys, ["_age"], 1).select(*self.spec.stored_columns)
+            earlier = self.read_as_of(replace(state, patches=[]))
+            return earlier.join(patches, self.spec.keys, "left_anti").union(latest)
         if not state.attached:
             return self._read_folders(state.folders)
         in_own_folder = state.attached == _LOOSE_FILES
@@ -128,27 +150,41 @@ class Table:
         """What was written or replaced between a version and a later state; None if that is unknown."""
         if since_version is None or not self._manifest_file(since_version).exists():
             return None
-        earlier = Manifest.from_json(self._manifest_file(since_version).read_text())
-        if earlier.attached != state.attached:
+        earlier = self._manifest_at(since_version)
+        while earlier.version < state.version and (following := self._manifest_at(earlier.version + 1)).rearranged:
+            earlier = following
+        if (earlier.attached, earlier.patches) != (state.attached, state.patches):
             return None
-        rows = self._read_folders(earlier.folders ^ state.folders)
-        return Changes(rows, only_added=earlier.folders <= state.folders)
+        gone = earlier.folders - state.folders
+        return Changes(self._read_folders(state.folders - earlier.folders), self._read_folders(gone) if gone else None)
 
     def unused_folders(self) -> list[str]:
         """What replaced and failed writes have left behind, for a retention job to clear away."""
-        used = {folder.partition("/")[0] for folder in self.manifest().folders}
+        state = self.manifest()
+        used = {folder.partition("/")[0] for folder in (*state.folders, *state.patches)}
         written = {name for name in self.location.names() if name.startswith(_WRITE_PREFIX)}
         return [f"{self.location.path}/{name}" for name in sorted(written - used)]
 
-    def replace(self, rows: DataFrame, based_on: int | None = None, **parquet_options: str) -> None:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        version = self.manifest().version
-        self._publish(Manifest(version, snapshot=self._write(rows, parquet_options), based_on=based_on))
+    def replace(
+        self, rows: DataFrame, based_on: int | None = None, state: Manifest | None = None, **parquet_options: str
+    ) -> None:
+        """Make ``rows`` the whole content. If they come from this table, pass the ``state`` that was read."""
+        version = (state or self.manifest()).version
+        self._publish(Manifest(version, snapshot=self._write(rows, **parquet_options), based_on=based_on))
+
+    def patch(self, rows: DataFrame, based_on: int | None = None, state: Manifest | None = None) -> None:
+        """Store ``rows`` in place of those with the same keys, without rewriting the others."""
+        state = state or self.manifest()
+        if state.attached or state.folders:
+            state = self._with_few_patches(replace(state, patches=[*state.patches, self._write(rows)]))
+        else:
+            state = replace(state, snapshot=self._write(rows))
+        self._publish(replace(state, based_on=based_on))
 
     def write_numbered(self, numbered: Numbered) -> None:
         """Give rows their keys and make them the content of their batches. Other batches stay.
 
-        New batches get keys above all earlier ones. A replayed batch gets its old keys back if
+        New batches get keys above all earlier ones. A replaced batch gets its old keys back if
         they suffice, and becomes empty if it no longer has rows.
         """
         current, sizes = self.manifest(), numbered.sizes
@@ -157,28 +193,92 @@ class Table:
             for batch, stored in current.batches.items()
             if batch in sizes and sizes[batch] <= stored.id_count
         }
-        last_id = current.last_id
-        if last_id is None:
-            last_id = highest_id(self.read(), self.spec.key) if current.attached or current.folders else 0
+        last_id = self._last_id(current)
         new = {batch: size for batch, size in sizes.items() if batch not in ids}
         ids |= consecutive_ranges(new, last_id)
-        rows = numbered.with_ids(self.spec.key, ids)
-        self._write_batches(replace(current, last_id=last_id + sum(new.values())), rows, ids)
+        batches = {
+            batch: StoredBatch(None, reserved.start, len(reserved), numbered.fingerprints.get(batch))
+            for batch, reserved in ids.items()
+        }
+        state = replace(current, last_id=last_id + sum(new.values()))
+        self._publish(self._with_batches(state, numbered.with_ids(self.spec.key, ids), batches))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the content of one batch, in a table whose keys aren't generated."""
+        self._publish(self._with_one_batch(self.manifest(), rows, batch_id))
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` to a log as its next batch, and return the id of that."""
+        self.merge_batches(self.manifest().batches)
+        state = self.manifest()
+        batch_id = max(state.batches, default=0) + 1
+        self._publish(self._with_one_batch(state, rows, batch_id))
+        return batch_id
+
+    def merge_batches(self, finished: Container[int]) -> None:
+        """If many batches are ``finished``, never to be replayed, merge the latest under the least of their ids."""
+        state = self.manifest()
+        ids = sorted(batch for batch in state.batches if batch in finished)
+        if merged := ids[self._merge_from([state.batches[batch].folder for batch in ids]) :]:
+            rows = self._read_folders({state.batches[batch].folder for batch in merged} - {None})
+            rest = {batch: stored for batch, stored in state.batches.items() if batch not in merged}
+            rows = rows.hint("rebalance", *self.spec.partitions[1:])
+            self._publish(self._with_one_batch(replace(state, batches=rest), rows, merged[0]), rearranged=True)
+
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that equal one of ``unwanted`` in its columns, rewriting only their batches."""
+        state = self.manifest()
+        found = self.read_as_of(state).join(unwanted, unwanted.columns, "left_semi")
+        if not (touched := {row.batch_id for row in found.select("batch_id").distinct().collect()}):
+            return
+        state = replace(state, last_id=self._last_id(state))
+
+        def remaining(part: Manifest) -> DataFrame:
+            return self.read_as_of(part).join(unwanted, unwanted.columns, "left_anti")
+
+        if batches := {batch: stored for batch, stored in state.batches.items() if batch in touched}:
+            state = self._with_batches(state, remaining(Manifest(batches=batches)), batches)
+        if touched - batches.keys() or state.snapshot:
+            state = replace(state, attached=None, snapshot=self._write(remaining(replace(state, batches={}))))
+        self._publish(state)
+
+    def _last_id(self, state: Manifest) -> int:
+        if state.last_id is not None:
+            return state.last_id
+        return highest_id(self.read_as_of(state), self.spec.key) if state.attached or state.folders else 0
+
+    def _with_one_batch(self, state: Manifest, rows: DataFrame, batch_id: int) -> Manifest:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write_batches(self.manifest(), rows, {batch_id: range(0)})
+        return self._with_batches(state, rows, {batch_id: StoredBatch()})
 
-    def _write_batches(self, current: Manifest, rows: DataFrame, ids: Mapping[int, range]) -> None:
-        folder = self._write(rows, {})
+    def _with_batches(self, state: Manifest, rows: DataFrame, new: Mapping[int, StoredBatch]) -> Manifest:
+        folder = self._write(rows)
         written = set((self.location / folder).names())
-        batches = dict(current.batches)
-        for batch, reserved in ids.items():
+        batches = dict(state.batches)
+        for batch, stored in new.items():
             name = f"batch_id={batch}"
-            path = f"{folder}/{name}" if name in written else None
-            batches[batch] = StoredBatch(path, reserved.start, len(reserved))
-        self._publish(replace(current, batches=batches))
+            batches[batch] = replace(stored, folder=f"{folder}/{name}" if name in written else None)
+        return replace(state, batches=batches)
+
+    def _with_few_patches(self, state: Manifest) -> Manifest:
+        kept = self._merge_from([state.snapshot, *state.patches]) - 1
+        if kept == len(state.patches):
+            return state
+        merged = state if kept < 0 else Manifest(patches=state.patches[kept:])
+        folder = self._write(self.read_as_of(merged).hint("rebalance", *self.spec.partitions))
+        if kept < 0:
+            return Manifest(state.version, snapshot=folder)
+        return replace(state, patches=[*state.patches[:kept], folder])
+
+    def _merge_from(self, folders: Sequence[str | None]) -> int:
+        """From which of some folders on, oldest first, they should be merged; their number if not at all.
+
+        A folder is left alone while it outweighs all later ones together, so a row is seldom rewritten.
+        """
+        if len(folders) <= MAX_FOLDERS:
+            return len(folders)
+        sizes = [(self.location / folder).size() if folder else 0 for folder in folders]
+        return next((n for n in range(MAX_FOLDERS - 1) if sizes[n] <= sum(sizes[n + 1 :])), MAX_FOLDERS - 1)
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.location.path}/{folder}" for folder in sorted(folders)]
@@ -192,19 +292,35 @@ class Table:
         reader = self.spark.read.schema(self.spec.stored_schema).options(**options)
         return reader.parquet(*paths).selectExpr(*self.spec.stored_columns)
 
-    def _write(self, rows: DataFrame, options: Mapping[str, str]) -> str:
+    def _write(self, rows: DataFrame, **options: str) -> str:
         folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         unknown = [column for column in self.spec.lineage if column.name not in rows.columns]
         if unknown:
             rows = rows.withColumns({column.name: F.lit(None).cast(column.type) for column in unknown})
         writer = rows.selectExpr(*self.spec.stored_columns).write.options(**options)
-        writer.partitionBy(list(self.spec.partitions)).parquet((self.location / folder).path)
+        with session_settings(rows.sparkSession, _PLAIN_TIMES):
+            writer.partitionBy(list(self.spec.partitions)).parquet((self.location / folder).path)
         return folder
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
 
-    def _publish(self, changed: Manifest) -> None:
+    def _manifest_at(self, version: int) -> Manifest:
+        return Manifest.from_json(self._manifest_file(version).read_text())
+
+    def _latest_manifest_file(self) -> Location | None:
+        """Versions have no gaps, so bisection finds the last. They are listed only if the first is gone."""
+
+        def is_absent(version: int) -> bool:
+            return not self._manifest_file(version).exists()
+
+        if is_absent(known := 1):
+            return self._manifests.last_match("*.json")
+        while not is_absent(2 * known):
+            known *= 2
+        return self._manifest_file(known + bisect_left(range(known + 1, 2 * known), True, key=is_absent))
+
+    def _publish(self, changed: Manifest, rearranged: bool = False) -> None:
         """Store the next version. This fails if another writer has taken its number meanwhile."""
-        manifest = replace(changed, version=changed.version + 1)
+        manifest = replace(changed, version=changed.version + 1, rearranged=rearranged)
         self._manifest_file(manifest.version).write_text(json.dumps(asdict(manifest)))
