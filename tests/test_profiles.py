@@ -1,5 +1,6 @@
-import re
+import os
 import sys
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
@@ -84,6 +85,25 @@ def test_a_sentence_model_is_loaded_once_and_only_when_it_is_used(monkeypatch):
     package.SentenceTransformer.assert_called_once_with("/models/small")
 
 
+def test_many_tasks_load_a_sentence_model_once_per_worker(spark, tmp_path):
+    class StubModel:
+        def __init__(self, path):
+            with open(path, "a") as loads:
+                print(os.getpid(), file=loads)
+            self.encode = hashed_words
+
+    model = SentenceModel(str(tmp_path / "loads"))
+
+    def with_stub_package(texts):
+        sys.modules["sentence_transformers"] = SimpleNamespace(SentenceTransformer=StubModel)
+        return model(texts)
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    spark.range(tasks, numPartitions=tasks).select(embed(F.col("id").cast("string"), with_stub_package)).collect()
+    workers = (tmp_path / "loads").read_text().split()
+    assert len(workers) == len(set(workers)) < tasks
+
+
 def test_a_refresh_embeds_only_touched_profiles_and_equals_a_rebuild(spark, warehouse):
     def refusing_untouched(texts):
         if any("untouched" in text for text in texts):
@@ -93,7 +113,9 @@ def test_a_refresh_embeds_only_touched_profiles_and_equals_a_rebuild(spark, ware
     lines = core(spark, {"stock_code": "untouched"}, {}, {"customer_id": "9", "processed_at": MONDAY})
     store = ProfileStore(warehouse, hashed_words)
     store.rebuild(lines.filter(F.col("transaction_id") < 3), MONDAY)
+    files = set(store.read().inputFiles())
     ProfileStore(warehouse, refusing_untouched).refresh(lines, MONDAY, TUESDAY)
+    assert files < set(store.read().inputFiles())
     refreshed = bag(store.read().drop("created_at", "refreshed_at"))
     store.rebuild(lines, TUESDAY)
     assert refreshed == bag(store.read().drop("created_at", "refreshed_at"))
@@ -105,11 +127,3 @@ def test_a_refreshed_store_tells_what_changed(spark, awkward_dir):
     sql = f"SELECT kind, entity_key, {change}, count(*), {_REVENUE} FROM {_ENTITY_LINES} GROUP BY 1, 2"
     result = retrieval.refresh_profile_store(spark, awkward_dir)
     assert bag(result.drop("summary")) == bag(run_sql(awkward_dir, sql))
-
-
-def test_retrieved_context_names_the_goods_that_a_question_asks_about(spark, large_dir):
-    goods = re.compile(r".* (?:the|an?|our) (.+?)(?: range doing)?[.?]$")
-    found = records(retrieval.semantic_question_search(spark, large_dir))
-    assert len(found) == 5 * run_sql(large_dir, "FROM questions").num_rows
-    asked = [(goods.match(row["question"]), row["context"].lower()) for row in found if row["place"] == 1]
-    assert np.mean([match[1] in context for match, context in asked if match]) >= 0.8

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.vectors import as_list_array
+from tillhouse.runtime import once_per_process
 
 EMBEDDING_WIDTH = 384
 
@@ -54,20 +55,23 @@ def hashed_words(texts: list[str], ignored: Sequence[str] = ()) -> np.ndarray:
 
 
 class SentenceModel:
-    """A ``TextEncoder`` for executors that have the optional sentence-transformers package."""
+    """A ``TextEncoder`` for executors that have the optional sentence-transformers package.
+
+    Each worker process loads the model once, however many tasks it runs.
+    """
 
     def __init__(self, name_or_path: str):
         self.name_or_path = name_or_path
-        self._model = None
 
     def __call__(self, texts: list[str]) -> ArrayLike:
-        if self._model is None:
-            try:
-                from sentence_transformers import SentenceTransformer
-            except ImportError as error:
-                raise ImportError("SentenceModel needs sentence-transformers on every executor") from error
-            self._model = SentenceTransformer(self.name_or_path)
-        return self._model.encode(texts)
+        return once_per_process("sentence-model", self.name_or_path, self._load)(texts)
+
+    def _load(self) -> TextEncoder:
+        try:
+            from sentence_transformers import SentenceTransformer
+        except ImportError as error:
+            raise ImportError("SentenceModel needs sentence-transformers on every executor") from error
+        return SentenceTransformer(self.name_or_path).encode
 
 
 def embed(text: Column | str, encoder: TextEncoder = hashed_words) -> Column:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales_date
 from tillhouse.functions.money import money_total
+from tillhouse.functions.times import SECONDS_PER_DAY
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.profiles import CUSTOMER, PRODUCT
+from tillhouse.operators.profiles import CUSTOMER, ENTITY, PRODUCT, with_entities
 from tillhouse.operators.similarity import cosine_top_k, has_asked_kind
 from tillhouse.runtime import materialize
 
-_ENTITY = ("kind", "entity_key")
+_TRADERS = (CUSTOMER, PRODUCT)
+# In days from 1970, about as far as a timestamp reaches.
+_FARTHEST_DAY = 10**8
 # The days of one stretch of the calendar are the bits of one bigint.
 _STRETCH_DAYS = 60
 
@@ -28,43 +33,73 @@ def hybrid_search(questions: DataFrame, profiles: DataFrame, lines: DataFrame, c
     paired with questions: they are first reduced to each entity's trading days, and later summed
     for the winners only.
     """
-    questions = questions.select(
-        "question_id",
-        "embedding",
-        "kind",
-        F.col("country").alias("asked_country"),
-        F.coalesce(F.unix_date("from_date"), F.lit(-(2**31))).alias("first_day"),
-        F.coalesce(F.unix_date("until_date"), F.lit(2**31 - 1)).alias("last_day"),
-    )
-    trades = _trades(lines)
-    active = join_lookup(profiles, materialize(_trading_days(trades, questions), "trading-days"), _ENTITY)
-    ranked = cosine_top_k(questions, active, count, ("profile_id", *_ENTITY), _traded_as_asked)
-    winners = materialize(ranked.join(questions.drop("embedding", "kind"), "question_id"), "winners")
+    ranked = rank_traders(questions, profiles, lines, count)
+    winners = materialize(ranked.join(_conditions(questions).drop("embedding", "kind"), "question_id"), "winners")
+    trades = _trades(lines, _TRADERS)
     daily_totals = (
-        join_lookup(trades, winners.select(*_ENTITY), _ENTITY, "left_semi")
-        .groupBy(*_ENTITY, "country", "day")
+        join_lookup(trades, winners.select(*ENTITY), ENTITY, "left_semi")
+        .groupBy(*ENTITY, "country", "day")
         .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
     )
     in_period = F.col("day").between(F.col("first_day"), F.col("last_day"))
     in_country = F.isnull("asked_country") | (F.col("asked_country") == F.col("country"))
     return (
-        join_lookup(winners, daily_totals, _ENTITY)
+        join_lookup(winners, daily_totals, ENTITY)
         .filter(in_period & in_country)
         .groupBy(*ranked.columns)
         .agg(F.sum("lines").alias("line_count"), money_total("amount").alias("net_amount"))
     )
 
 
-def _trades(lines: DataFrame) -> DataFrame:
-    """Each line once for its customer and once for its product."""
-    parties = {CUSTOMER: F.col("customer_id"), PRODUCT: F.col("stock_code")}
-    return (
-        lines.withColumns({"day": F.unix_date(sales_date()), **parties})
-        .unpivot(["country", "day", "total_amount"], list(parties), *_ENTITY)
-        .filter(F.isnotnull("entity_key"))
+def rank_traders(
+    questions: DataFrame,
+    profiles: DataFrame,
+    lines: DataFrame,
+    count: int = 10,
+    kinds: Sequence[str] = _TRADERS,
+    passage: str | None = None,
+) -> DataFrame:
+    """``cosine_top_k`` among the profiles of these ``kinds`` that have a line that fits each question."""
+    questions = _conditions(questions)
+    trades = _trades(lines.filter(_in_asked_periods(questions)), kinds)
+    active = join_lookup(profiles, materialize(_trading_days(trades, questions), "trading-days"), ENTITY)
+    return cosine_top_k(questions, active, count, ("profile_id", *ENTITY), _traded_as_asked, passage=passage)
+
+
+def _conditions(questions: DataFrame) -> DataFrame:
+    return questions.select(
+        "question_id",
+        "embedding",
+        "kind",
+        F.col("country").alias("asked_country"),
+        F.greatest(F.unix_date("from_date"), F.lit(-_FARTHEST_DAY)).alias("first_day"),
+        F.least(F.unix_date("until_date"), F.lit(_FARTHEST_DAY)).alias("last_day"),
     )
 
 
+def _in_asked_periods(questions: DataFrame) -> Column:
+    """Whether any question asks for a line's day. The calendar bounds the periods that are collected."""
+    periods: list[list[int]] = []
+    for first, last in sorted(questions.filter("first_day <= last_day").groupBy("first_day").max("last_day").collect()):
+        if periods and first <= periods[-1][1] + 1:
+            periods[-1][1] = max(periods[-1][1], last)
+        else:
+            periods.append([first, last])
+
+    def within(some: list[list[int]]) -> Column:
+        if len(some) > 1:
+            return within(some[: len(some) // 2]) | within(some[len(some) // 2 :])
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (some[0][0], some[0][1] + 1))
+        return (F.col("transaction_timestamp") >= start) & (F.col("transaction_timestamp") < end)
+
+    return within(periods) if periods else F.lit(False)
+
+
+def _trades(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    day = F.unix_date(sales_date()).alias("day")
+    return with_entities(lines, kinds).select(*ENTITY, "country", day, "total_amount")
+
+
 def _trading_days(trades: DataFrame, questions: DataFrame) -> DataFrame:
     """Where and when each entity traded.
 
@@ -75,9 +110,9 @@ def _trading_days(trades: DataFrame, questions: DataFrame) -> DataFrame:
     return (
         join_lookup(trades, asked, ["country"], "left")
         .withColumn("bit", F.pmod("day", _STRETCH_DAYS))
-        .groupBy(*_ENTITY, "asked_country", (F.col("day") - F.col("bit")).cast("bigint").alias("start"))
+        .groupBy(*ENTITY, "asked_country", (F.col("day") - F.col("bit")).cast("bigint").alias("start"))
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("days"))
-        .groupBy(*_ENTITY)
+        .groupBy(*ENTITY)
         .agg(F.collect_list(F.struct("asked_country", "start", "days")).alias("traded"))
     )
 

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_cancelled, sales_date
 from tillhouse.functions.money import money_total
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.customers import with_customer
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.summaries import daily_figures, product_figures
 
 CUSTOMER, PRODUCT, DAY = KINDS = ("customer", "product", "day")
+ENTITY = ("kind", "entity_key")
 
 # The words of the sentences below that every profile of a kind has, and that so tell none apart.
 TEMPLATE_WORDS = """
     a and by cancellation cancelled customer customers for from has have in inclusive invoice invoices
-    keep line lines made net no of on order orders percent product purchase purchases rate revenue run
+    keep keeps line lines made net no of on order orders percent product purchase purchases rate revenue run
     shop sold spend the their they to took total unit units with
 """.split()
 
@@ -120,20 +122,31 @@ def entity_profiles(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def buying_habits(lines: DataFrame, count: int = 3) -> DataFrame:
-    """For each customer, sentences that name the goods they order and send back most often."""
-    verb = F.when(is_cancelled(), "keep sending back").otherwise("keep ordering")
+def with_entities(lines: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Each line once for every profile of these kinds that it belongs to, with that ``ENTITY``."""
+    entities = F.array(*(F.struct(F.lit(kind).alias("kind"), entity_key(kind)) for kind in kinds))
+    return lines.select("*", F.inline(entities)).filter(F.isnotnull("entity_key"))
+
+
+def buying_habits(lines: DataFrame, goods_per_passage: int = 3) -> DataFrame:
+    """Sentences that name all goods that each customer orders or sends back, the most frequent first.
+
+    Each ``context`` names only a few, so that one of them can still decide its vector, and has a
+    ``passage`` name that is unique for its customer.
+    """
+    verb = F.when(is_cancelled(), "sending back").otherwise("ordering")
     goods = (
         with_customer(lines)
         .filter(F.trim("description") != "")
         .groupBy("customer_id", verb.alias("verb"), F.lower(F.trim("description")).alias("name"))
         .count()
     )
-    favourites = top_per_group(goods, ["customer_id", "verb"], [F.desc("count"), "name"], count)
+    place = F.row_number().over(Window.partitionBy("customer_id", "verb").orderBy(F.desc("count"), "name"))
+    passage = F.concat_ws(" ", "verb", F.ceil(F.col("place") / goods_per_passage)).alias("passage")
     names = F.array_join(F.sort_array(F.collect_list(F.struct("place", "name")))["name"], ", ")
     return (
-        favourites.groupBy("customer_id", "verb")
-        .agg(_sentence("They %s the %s.", "verb", names).alias("habit"))
-        .groupBy("customer_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("habit")), " ").alias("habits"))
+        goods.withColumn("place", place)
+        .groupBy("customer_id", "verb", passage)
+        .agg(_sentence("Customer %s keeps %s the %s.", "customer_id", "verb", names).alias("context"))
+        .drop("verb")
     )

@@ -28,14 +28,18 @@ def best_matches(
     reported: tuple[str, ...] = ("profile_id",),
     admit: Admission | None = None,
 ) -> pa.Table:
-    """Within one task, each question's most similar profiles among those of its vector's ``width``."""
-    profiles = profiles.sort_by("profile_id")
+    """Within one task, each question's most similar profiles among those of its vector's ``width``.
+
+    Of several rows with one ``profile_id``, only the best can be a result.
+    """
+    profiles = profiles.sort_by([(name, "ascending") for name in reported])
     question_widths, profile_widths = np.asarray(questions["width"]), np.asarray(profiles["width"])
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for width in np.intersect1d(question_widths, profile_widths):
         offered = np.flatnonzero(profile_widths == width)
         candidates = profiles.take(offered)
         matrix = unit_rows(candidates["embedding"])
+        owners = np.asarray(candidates["profile_id"].combine_chunks().dictionary_encode().indices)
         asking = np.flatnonzero(question_widths == width)
         for start in range(0, len(asking), _QUESTIONS_AT_ONCE):
             chunk = asking[start : start + _QUESTIONS_AT_ONCE]
@@ -43,7 +47,7 @@ def best_matches(
             scores = unit_rows(asked["embedding"]) @ matrix.T
             if admit is not None:
                 scores[~admit(asked, candidates)] = -np.inf
-            rows, columns = best_per_row(scores, count)
+            rows, columns = best_per_row(_best_of_each_owner(scores, owners), count)
             found.append((chunk[rows], offered[columns], scores[rows, columns]))
     asked, matched, scores = map(np.concatenate, zip(*found))
     return pa.table(
@@ -55,6 +59,17 @@ def best_matches(
     )
 
 
+def _best_of_each_owner(scores: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Rule out all but the first best column of each owner. Owners are numbered from 0, in order."""
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    if len(firsts) == len(owners):
+        return scores
+    is_best = scores == np.maximum.reduceat(scores, firsts, axis=1)[:, owners]
+    columns = np.arange(len(owners))
+    chosen = np.minimum.reduceat(np.where(is_best, columns, len(owners)), firsts, axis=1)
+    return np.where(chosen[:, owners] == columns, scores, -np.inf)
+
+
 def match_schema(
     questions: DataFrame, profiles: DataFrame, reported: tuple[str, ...] = ("profile_id",)
 ) -> StructType:
@@ -72,12 +87,17 @@ def cosine_top_k(
     reported: tuple[str, ...] = ("profile_id",),
     admit: Admission | None = None,
     max_broadcast_questions: int = TILE_ROWS,
+    passage: str | None = None,
 ) -> DataFrame:
     """Each question's most similar profiles by cosine, exactly. Ties go to the least profile id.
 
     Few questions are broadcast and the profiles are scored where they are read. Many questions
     meet the profiles tile by tile. Either way a task returns only its own best per question.
+
+    If a profile has several rows, ``passage`` names the column that tells them apart. The profile
+    is then ranked by its best row, whose passage is reported too.
     """
+    reported = (*reported, passage) if passage else reported
     questions, profiles = (
         rows.filter(is_usable("embedding")).withColumn("width", F.size("embedding"))
         for rows in (questions, profiles)
@@ -90,7 +110,23 @@ def cosine_top_k(
         match_schema(questions, profiles, reported),
         max_broadcast_questions,
     )
-    return top_per_group(matches, "question_id", [score_rank("score").desc(), "profile_id"], count)
+    by_score = score_rank("score").desc()
+    if passage:
+        matches = top_per_group(matches, ["question_id", "profile_id"], [by_score, passage], 1).drop("place")
+    return top_per_group(matches, "question_id", [by_score, "profile_id"], count)
+
+
+def coherence(rows: DataFrame, group: str) -> DataFrame:
+    """For each group, the mean cosine between every two of its usable embeddings; null if it has only one.
+
+    The square of a sum of n unit vectors is n plus all those cosines, so no pairs are formed.
+    """
+    values = F.col("embedding").cast("array<double>")
+    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+    coordinates = rows.withColumn("length", length).select(group, "length", F.posexplode(values))
+    sums = coordinates.groupBy(group, "pos").agg(F.sum(F.expr("col / length")).alias("sum"), F.count("*").alias("size"))
+    size = F.max("size")
+    return sums.groupBy(group).agg(F.try_divide(F.sum(F.pow("sum", 2)) - size, size * (size - 1)).alias("coherence"))
 
 
 def has_asked_kind(questions: pa.Table, profiles: pa.Table) -> np.ndarray:

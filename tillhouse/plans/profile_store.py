@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,9 +14,10 @@ from tillhouse.functions.times import instant
 from tillhouse.operators import profiles
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.joins import join_lookup, stacked
-from tillhouse.plans.refresh import merge_into
+from tillhouse.plans.refresh import distinct_days, lines_on_days, patch_into
 from tillhouse.runtime import materialize, run_together, shuffle_width
 from tillhouse.schemas import MONEY, RUN_TIME, Field, TableSpec
+from tillhouse.sources.tables import Manifest
 from tillhouse.sources.warehouse import Warehouse
 
 # What embeds profiles and questions where the caller brings no sentence model.
@@ -43,7 +45,7 @@ class ProfileStore:
     """A warehouse's customer, product and day profiles with their texts and vectors."""
 
     def __init__(self, warehouse: Warehouse, encoder: TextEncoder = OFFLINE_ENCODER):
-        self.spark = warehouse.spark
+        self.core = warehouse.core
         self.encoder = encoder
         self.tables = {kind: warehouse.table(spec) for kind, spec in PROFILE_TABLES.items()}
 
@@ -53,24 +55,51 @@ class ProfileStore:
 
     def rebuild(self, lines: DataFrame, run_time: datetime) -> None:
         """Replace the store with the profiles of ``lines``."""
-
-        def rebuild_kind(kind: str) -> None:
-            table = self.tables[kind]
-            table.replace(apply_defaults(self._embedded(lines, kind), table.spec, run_time))
-
-        run_together(self.spark, *(partial(rebuild_kind, kind) for kind in self.tables))
+        self._for_each_kind(lambda kind: self._rebuild(kind, lines, run_time))
 
     def refresh(self, lines: DataFrame, since: datetime, run_time: datetime) -> None:
-        """Compute and embed again only the profiles that have a line processed from ``since`` on."""
+        """Compute, embed and write again only the profiles that have a line processed from ``since`` on."""
         new_lines = lines.filter(F.col("processed_at") >= instant(since))
-
-        def refresh_kind(kind: str) -> None:
-            key = profiles.entity_key(kind)
-            touched = materialize(new_lines.select(key).distinct(), "touched")
-            affected = join_lookup(lines.select("*", key), touched, ["entity_key"], "left_semi")
-            merge_into(self.tables[kind], self._embedded(affected, kind), _RENEWED, run_time)
-
-        run_together(self.spark, *(partial(refresh_kind, kind) for kind in self.tables))
+        touched = materialize(profiles.with_entities(new_lines).select(*profiles.ENTITY).distinct(), "touched")
+        self._for_each_kind(lambda kind: self._renew(kind, lines, touched, run_time))
+
+    def catch_up(self, run_time: datetime, rebuild: bool = False) -> Manifest:
+        """Follow the core table, and return the state of it that the store now reflects.
+
+        Only profiles with lines in newly written batches are renewed. All are, if lines were
+        withdrawn, if a table hasn't followed the core table so far, or with ``rebuild``.
+        """
+        state = self.core.manifest()
+        lines = self.core.read_as_of(state)
+
+        def follow(kind: str) -> None:
+            based_on = None if rebuild else self.tables[kind].manifest().based_on
+            changes = self.core.changes(based_on, state)
+            if changes is None or changes.removed is not None:
+                self._rebuild(kind, lines, run_time, state.version)
+            elif based_on != state.version:
+                touched = profiles.with_entities(changes.added, [kind]).select(*profiles.ENTITY).distinct()
+                self._renew(kind, lines, materialize(touched, "touched"), run_time, state.version)
+
+        self._for_each_kind(follow)
+        return state
+
+    def _for_each_kind(self, step: Callable[[str], None]) -> None:
+        run_together(self.core.spark, *(partial(step, kind) for kind in self.tables))
+
+    def _rebuild(self, kind: str, lines: DataFrame, run_time: datetime, based_on: int | None = None) -> None:
+        table = self.tables[kind]
+        table.replace(apply_defaults(self._embedded(lines, kind), table.spec, run_time), based_on)
+
+    def _renew(
+        self, kind: str, lines: DataFrame, touched: DataFrame, run_time: datetime, based_on: int | None = None
+    ) -> None:
+        keys = touched.filter(F.col("kind") == kind).select("entity_key")
+        if kind == profiles.DAY:
+            affected = lines_on_days(lines, distinct_days(keys.selectExpr("date(entity_key) AS sales_date")))
+        else:
+            affected = join_lookup(lines.select("*", profiles.entity_key(kind)), keys, ["entity_key"], "left_semi")
+        patch_into(self.tables[kind], self._embedded(affected, kind), _RENEWED, run_time, based_on)
 
     def _embedded(self, lines: DataFrame, kind: str) -> DataFrame:
         return with_embeddings(profiles.entity_profiles(lines, kind), "summary", self.encoder)

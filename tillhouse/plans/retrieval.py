@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,22 +11,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.embeddings import TextEncoder, embed
 from tillhouse.functions.times import instant
-from tillhouse.operators import profiles
-from tillhouse.operators.joins import stacked
-from tillhouse.operators.projection import with_costly_columns
-from tillhouse.operators.similarity import cosine_top_k, has_asked_kind
-from tillhouse.plans.profile_store import OFFLINE_ENCODER, with_embeddings
-from tillhouse.plans.runs import batch_of_run
+from tillhouse.operators import hybrid, profiles
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.profiles import ENTITY
+from tillhouse.operators.similarity import coherence
+from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore, with_embeddings
+from tillhouse.runtime import materialize
 from tillhouse.schemas import Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
-_DOCUMENT_COLUMNS = ("profile_id", "kind", "entity_key", "context")
-
-CONTEXT_DOCUMENTS = TableSpec(
-    "context_documents",
-    (*(Field(name, "string") for name in _DOCUMENT_COLUMNS), Field("embedding", "array<float>")),
+# The passages that questions are matched with: every profile's summary, and all goods of each customer.
+SEARCH_INDEX = TableSpec(
+    "search_index",
+    (*(Field(name, "string") for name in (*ENTITY, "passage", "context")), Field("embedding", "array<float>")),
+    key_width=3,
 )
 
+_LOG_BATCHES = {"lineage": (Field("batch_id", "bigint"),), "partitions": ("batch_id",)}
 RETRIEVAL_LOG = TableSpec(
     "retrieval_log",
     (
@@ -35,17 +38,49 @@ RETRIEVAL_LOG = TableSpec(
         Field("entity_key", "string"),
         Field("score", "double"),
         Field("context", "string"),
+        Field("latency_ms", "double"),
         Field("retrieved_at", "timestamp"),
     ),
-    lineage=(Field("batch_id", "bigint"),),
-    partitions=("batch_id",),
+    **_LOG_BATCHES,
 )
+RETRIEVAL_AUDIT = TableSpec(
+    "retrieval_audit",
+    (
+        Field("question_id", "bigint"),
+        Field("question", "string"),
+        Field("result_count", "int"),
+        Field("profile_ids", "array<bigint>"),
+        Field("scores", "array<double>"),
+        Field("best_score", "double"),
+        Field("mean_score", "double"),
+        Field("coherence", "double"),
+        Field("latency_ms", "double"),
+        Field("logged_at", "timestamp"),
+    ),
+    **_LOG_BATCHES,
+)
+
 
+def renew_knowledge(
+    warehouse: Warehouse, run_time: datetime, encoder: TextEncoder = OFFLINE_ENCODER, rebuild: bool = False
+) -> None:
+    """Bring the profile store, and then the search index over it, up to date with the core table.
 
-def index_context(warehouse: Warehouse, encoder: TextEncoder = OFFLINE_ENCODER) -> None:
-    """Store the texts that questions are answered from, with their vectors."""
-    documents = context_documents(warehouse.core.read())
-    warehouse.table(CONTEXT_DOCUMENTS).replace(with_embeddings(documents, "context", encoder))
+    Only what new lines touch is embedded again. After a change of ``encoder``, ask for a ``rebuild``.
+    """
+    store, index = ProfileStore(warehouse, encoder), warehouse.table(SEARCH_INDEX)
+    state, earlier = store.catch_up(run_time, rebuild), index.manifest()
+    lines, described = warehouse.core.read_as_of(state), store.read()
+    changes = None if rebuild else warehouse.core.changes(earlier.based_on, state)
+    if changes is None or changes.removed is not None:
+        index.replace(_passages(described, lines, encoder), state.version, earlier)
+    elif earlier.based_on != state.version:
+        # New lines take no goods away, so each earlier passage of a touched profile gets a successor.
+        touched = materialize(profiles.with_entities(changes.added).select(*ENTITY).distinct(), "touched")
+        customers = touched.filter(F.col("kind") == profiles.CUSTOMER).select(F.col("entity_key").alias("customer_id"))
+        described = described.join(touched, list(ENTITY), "left_semi")
+        lines = join_lookup(lines, customers, ["customer_id"], "left_semi")
+        index.patch(_passages(described, lines, encoder), state.version, earlier)
 
 
 def retrieve_context(
@@ -55,39 +90,61 @@ def retrieve_context(
     encoder: TextEncoder = OFFLINE_ENCODER,
     count: int = 5,
 ) -> DataFrame:
-    """Find the stored texts closest to each question's wording, and log them with their scores.
+    """Find the profiles closest to each question's wording, each with its best passage, and log them.
 
-    ``encoder`` must be the one that the texts were indexed with. A question with a ``kind`` gets
-    only profiles of that kind. Returns this run's rows of the log.
+    ``encoder`` must be the one that the index was built with. Profiles are held to a question's
+    ``kind``, ``country``, ``from_date`` and ``until_date`` before they are ranked. Returns this
+    run's rows of the log, which has the scores and the time that the search took.
     """
-    documents = warehouse.table(CONTEXT_DOCUMENTS)
-    if not documents.exists():
+    index, log = warehouse.table(SEARCH_INDEX), warehouse.table(RETRIEVAL_LOG)
+    if not index.exists():
         raise FileNotFoundError(f"No texts have been indexed in {warehouse.root}")
-    asked = with_costly_columns(questions, {"embedding": embed("question", encoder)})
-    asked = asked.select("question_id", "kind", "embedding")
-    retrieved = (
-        cosine_top_k(asked, documents.read(), count, _DOCUMENT_COLUMNS, has_asked_kind)
-        .join(questions.select("question_id", "question"), "question_id")
-        .withColumn("retrieved_at", instant(run_time))
-    )
-    log, batch_id = warehouse.table(RETRIEVAL_LOG), batch_of_run(run_time)
-    log.write_batch(retrieved, batch_id)
+
+    def search() -> DataFrame:
+        asked = materialize(questions.withColumn("embedding", embed("question", encoder)), "questions")
+        passages = index.read().withColumn("profile_id", F.concat_ws(":", *ENTITY))
+        return hybrid.rank_traders(asked, passages, warehouse.core.read(), count, profiles.KINDS, passage="context")
+
+    found, latency = _timed(search)
+    entries = found.join(questions.select("question_id", "question"), "question_id")
+    batch_id = log.append(entries.withColumns({"latency_ms": F.lit(latency), "retrieved_at": instant(run_time)}))
     return log.read_stored([batch_id]).drop("batch_id")
 
 
-def context_documents(lines: DataFrame) -> DataFrame:
-    """Every profile's text. Questions ask about goods, so a customer's also names their usual ones."""
-    texts = {kind: profiles.entity_profiles(lines, kind) for kind in profiles.KINDS}
-    habits = profiles.buying_habits(lines).withColumnRenamed("customer_id", "entity_key")
-    texts[profiles.CUSTOMER] = (
-        texts[profiles.CUSTOMER]
-        .join(habits, "entity_key", "left")
-        .withColumn("summary", F.concat_ws(" ", "summary", "habits"))
-        .drop("habits")
+def audit_retrieval(warehouse: Warehouse, questions: DataFrame, vectors: DataFrame, run_time: datetime) -> DataFrame:
+    """Answer embedded questions by hybrid search, and append each to the audit table, even without results.
+
+    A record has the profiles in order with their scores, how alike they are, and the time that the
+    questions took together. Returns this run's records.
+    """
+    found, latency = _timed(lambda: hybrid.rank_traders(questions, vectors, warehouse.core.read()))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "profile_id", "score")))
+    results = found.groupBy("question_id").agg(
+        in_order.alias("results"), F.max("score").alias("best_score"), F.avg("score").alias("mean_score")
     )
-    return stacked(texts, "kind").select(
-        F.concat_ws(":", "kind", "entity_key").alias("profile_id"),
-        "kind",
-        "entity_key",
-        F.col("summary").alias("context"),
+    alike = coherence(vectors.join(found, "profile_id"), "question_id")
+    records = questions.join(results, "question_id", "left").join(alike, "question_id", "left")
+    columns = {
+        "result_count": F.zeroifnull(F.array_size("results")),
+        "profile_ids": F.coalesce("results.profile_id", F.array()),
+        "scores": F.coalesce("results.score", F.array()),
+        "latency_ms": F.lit(latency),
+        "logged_at": instant(run_time),
+    }
+    audit = warehouse.table(RETRIEVAL_AUDIT)
+    return audit.read_stored([audit.append(records.withColumns(columns))]).drop("batch_id")
+
+
+def _timed(search: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
+    """The complete results of a search, and the milliseconds that they took."""
+    start = time.perf_counter()
+    return materialize(search(), "results"), 1_000 * (time.perf_counter() - start)
+
+
+def _passages(described: DataFrame, lines: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Index rows for some stored profiles, whose vectors are reused, and for the goods on some lines."""
+    summaries = described.selectExpr(*ENTITY, "'summary' AS passage", "summary AS context", "embedding")
+    goods = profiles.buying_habits(lines).select(
+        F.lit(profiles.CUSTOMER).alias("kind"), F.col("customer_id").alias("entity_key"), "passage", "context"
     )
+    return summaries.unionByName(with_embeddings(goods, "context", encoder))

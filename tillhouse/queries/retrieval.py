@@ -12,7 +12,7 @@ from tillhouse.functions.times import instant
 from tillhouse.operators import hybrid, profiles, similarity, vector_tree
 from tillhouse.operators.segments import segment_profiles
 from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore
-from tillhouse.plans.retrieval import index_context, retrieve_context
+from tillhouse.plans.retrieval import audit_retrieval, renew_knowledge, retrieve_context
 from tillhouse.queries.trial import RUN_TIME, core_lines, empty_warehouse, warehouse_with
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.datasets import read_dataset
@@ -147,12 +147,18 @@ def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_question_search(
     spark: SparkSession, data_dir: str, encoder: TextEncoder = OFFLINE_ENCODER
 ) -> DataFrame:
-    """The five profile texts closest to each question's wording, as logged with their scores."""
+    """The five profiles closest to each question's wording within its filters, as logged with scores and latency."""
     warehouse = warehouse_with(spark, data_dir, "clean_transactions")
-    index_context(warehouse, encoder)
+    renew_knowledge(warehouse, RUN_TIME, encoder)
     return retrieve_context(warehouse, _questions(spark, data_dir), RUN_TIME, encoder)
 
 
+def retrieval_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit record of every question's hybrid search: its results, scores, coherence and latency."""
+    warehouse = warehouse_with(spark, data_dir, "clean_transactions")
+    return audit_retrieval(warehouse, _questions(spark, data_dir), _vectors(spark, data_dir), RUN_TIME).drop("scores")
+
+
 def cluster_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in twelve behaviour segments by their profile vectors."""
     customers = _vectors(spark, data_dir).filter(F.col("kind") == profiles.CUSTOMER)
