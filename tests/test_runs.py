@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import accepted_lines
 from tillhouse.plans import runs
 from tillhouse.plans.load import Load, load_lines, load_strictly
+from tillhouse.plans.replays import ChangedReplayError
 from tillhouse.queries import loading, trial, workbooks
 from tillhouse.queries.cleaning import ROUTED_LINES_SQL
 from tillhouse.rules import TEXT_FIELDS
@@ -66,9 +68,52 @@ def test_summaries_wait_for_a_complete_load(spark, warehouse, monkeypatch):
     assert [table.read().count() for table in warehouse.tables] == [0, 1, 1, 1, 1]
 
 
-def test_a_replayed_batch_replaces_only_its_own_rows(spark, warehouse):
+@pytest.mark.parametrize("retried_files", [{}, {"a.xlsx": export({"price": "2.51"})}], ids=["empty", "changed"])
+def test_a_retry_with_other_lines_is_refused_before_any_write(warehouse, tmp_path, retried_files):
+    first, retried = deliver(tmp_path / "first", {"a.xlsx": export({})}), deliver(tmp_path / "retry", retried_files)
+    for job in (runs.daily_run, runs.land_raw):
+        job(warehouse, Exports(first), MONDAY)
+        files = sorted(tmp_path.rglob("*"))
+        with pytest.raises(ChangedReplayError):
+            job(warehouse, Exports(retried), MONDAY)
+        assert sorted(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_replacing_a_run_leaves_no_stale_revenue(warehouse, tmp_path, incremental):
+    runs.daily_run(warehouse, Exports(deliver(tmp_path / "first", {"a.xlsx": export({})})), MONDAY)
+    corrected = deliver(tmp_path / "corrected", {"a.xlsx": export({"stock_code": "B2", **JUNE})})
+    runs.daily_run(warehouse, Exports(corrected), MONDAY, incremental, replacing=True)
+    assert values(warehouse.core.read(), "total_amount") == [5]
+    assert values(warehouse.daily_summary.read(), "sales_date", "total_revenue") == [(date(2024, 6, 1), 5)]
+    assert values(warehouse.product_metrics.read(), "stock_code", "total_revenue") == [("B2", 5)]
+
+
+def test_a_withdrawal_is_completed_by_its_retry_and_then_changes_nothing(spark, warehouse, monkeypatch):
+    second = {"batch_id": 2, "stock_code": "B2", **JUNE}
+    runs.staged_run(warehouse, staged(spark, {}, {"batch_id": 2}, second, {**second, **ORPHAN}), MONDAY)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse.daily_summary, "replace", Mock(side_effect=ConnectionError))
+        runs.replace_batch(warehouse, 2, staged(spark), TUESDAY)
+    runs.replace_batch(warehouse, 2, staged(spark), TUESDAY)
+    assert [table.read().count() for table in warehouse.tables] == [0, 1, 0, 1, 1]
+    assert values(warehouse.daily_summary.read(), "total_revenue") == [5]
+    states = [table.manifest() for table in warehouse.tables]
+    runs.replace_batch(warehouse, 2, staged(spark), WEDNESDAY)
+    assert [table.manifest() for table in warehouse.tables] == states
+
+
+def test_a_load_takes_hidden_files_and_lists_every_unreadable_one(warehouse, tmp_path, caplog):
+    empty = {f"zero {number}.xlsx": b"" for number in range(101)}
+    folder = deliver(tmp_path / "exports", {"a.xlsx": export({}), "_b.xlsx": export({}, {}), **empty})
+    assert runs.load_workbooks(warehouse, Exports(folder), MONDAY).valid == 3
+    assert values(warehouse.table(runs.UNREADABLE_FILES).read(), "file_name") == sorted(empty)
+    assert all(name in caplog.text for name in empty)
+
+
+def test_a_replaced_batch_changes_only_its_own_rows(spark, warehouse):
     load_lines(warehouse, staged(spark, {}, ORPHAN, {"batch_id": 2}, {"batch_id": 3}), MONDAY)
-    load_lines(warehouse, staged(spark, JUNE, {"batch_id": 2}, {"batch_id": 2}), TUESDAY)
+    load_lines(warehouse, staged(spark, JUNE, {"batch_id": 2}, {"batch_id": 2}), TUESDAY, replacing=True)
     stored = values(warehouse.core.read_stored(), "transaction_id", "batch_id", "processed_at")
     assert stored == [(1, 1, TUESDAY), (4, 3, MONDAY), (5, 2, TUESDAY), (6, 2, TUESDAY)]
     assert warehouse.quarantine.read().isEmpty()
@@ -77,9 +122,9 @@ def test_a_replayed_batch_replaces_only_its_own_rows(spark, warehouse):
 def test_a_batch_is_pending_until_both_tables_have_it(spark, warehouse):
     lines = staged(spark, {}, {"batch_id": 2}, {"batch_id": 3})
     warehouse.staging.replace(lines)
-    load = Load.of(lines, MONDAY)
-    load.only([1]).write(warehouse)
-    load.only([2]).write_core(warehouse.core)
+    with Load.of(lines, MONDAY) as load:
+        load.only([1]).write(warehouse.core, warehouse.quarantine)
+        load.only([2]).write(warehouse.core)
     assert values(runs.pending_lines(warehouse), "batch_id") == [2, 3]
 
 
@@ -117,7 +162,7 @@ def test_an_incremental_refresh_keeps_up_with_missed_and_replaced_batches(spark,
     load_lines(warehouse, staged(spark, {"batch_id": 2, "stock_code": "B2"}), TUESDAY)
     runs.staged_run(warehouse, staged(spark, {"batch_id": 3}), WEDNESDAY, incremental=True)
     assert_current()
-    runs.staged_run(warehouse, staged(spark, {"batch_id": 3, "price": "9"}), WEDNESDAY, incremental=True)
+    runs.replace_batch(warehouse, 3, staged(spark, {"price": "9"}), WEDNESDAY)
     assert_current()
     stamps = values(warehouse.daily_summary.read(), "sales_date", "last_updated_at")
     assert stamps == [(date(2024, 5, 20), WEDNESDAY), (date(2024, 6, 1), MONDAY)]
@@ -134,7 +179,7 @@ def test_an_incremental_refresh_counts_attached_lines_up_to_the_edges_of_a_day(s
     assert days == [(5, 1, MONDAY), (15, 1, TUESDAY)]
 
 
-def test_landing_keeps_texts_as_they_are_and_a_retry_replaces_its_batch(warehouse, tmp_path):
+def test_landing_keeps_texts_as_they_are_and_a_retry_adds_no_batch(warehouse, tmp_path):
     folder = deliver(tmp_path / "exports", {"a.xlsx": export({"price": " £2,55", "country": ""})})
     batches = [runs.land_raw(warehouse, Exports(folder), time) for time in (MONDAY, TUESDAY, TUESDAY)]
     assert batches == [1, 2, 2]

@@ -1,4 +1,4 @@
-"""Finding the lines that reruns of an append-only loader put into the core table again."""
+"""Finding the lines that were sent again, or that reruns of an append-only loader stored again."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.quality import narrow_to_groups
+from tillhouse.rules import TEXT_FIELDS
 from tillhouse.runtime import materialize
 from tillhouse.schemas import LINE_COLUMNS
 
@@ -33,3 +34,9 @@ def reloaded_lines(lines: DataFrame) -> DataFrame:
     )
     copies = join_lookup(suspects, contested, LINE_COLUMNS)
     return copies.filter(~F.col("processed_at").eqNullSafe(F.col("kept_run")))
+
+
+def without_resent_lines(staged: DataFrame, batch_id: int) -> DataFrame:
+    """One batch's staged lines, less those whose eight texts an earlier batch holds too."""
+    earlier = staged.filter(F.col("batch_id") < batch_id).select(*TEXT_FIELDS).distinct()
+    return join_lookup(staged.filter(F.col("batch_id") == batch_id), earlier, TEXT_FIELDS, "left_anti")

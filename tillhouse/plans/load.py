@@ -1,10 +1,10 @@
 """Loading staged lines into the core table and the quarantine.
 
-The unit of loading is the batch. A batch that is loaded again replaces its own earlier rows and
-keeps its ids, so a failed run is repaired by running it again.
+The unit of loading is the batch. Loading one again completes what a failed run left out and changes
+nothing else; if its lines differ this time, it is refused before anything is written.
 
-Each table's write reads and parses the input itself, which costs less than caching the parsed lines
-would. A large load goes from scan to files without a shuffle.
+Lines are typed once and cached for both tables. The core lines are then brought together by batch
+and month, so the number of files follows the amount of data and not the number of tasks.
 """
 
 from __future__ import annotations
@@ -12,19 +12,23 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import sales_month
 from tillhouse.operators import cleaning
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.ids import Numbered, number_rows
-from tillhouse.runtime import run_together, session_settings
-from tillhouse.schemas import CORE, QUARANTINE
+from tillhouse.plans import replays
+from tillhouse.rules import TEXT_FIELDS
+from tillhouse.runtime import persisted, run_together
+from tillhouse.schemas import CORE, LINE_COLUMNS, QUARANTINE
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,8 +38,7 @@ log = logging.getLogger(__name__)
 SMALL_LOAD_LINES_PER_CORE = 150_000
 MIN_TASK_LINES = 20_000
 
-# A task's lines fall into few folders, so it can keep a file open in each instead of sorting them.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_CACHED = ("batch_id", "ingestion_id", "position", "line_hash", *LINE_COLUMNS, "route", "rejection_reason")
 
 
 @dataclass(frozen=True)
@@ -64,21 +67,37 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Load:
-    """Routed lines on their way into the tables. The two writes are independent of each other."""
+    """Routed lines on their way into the tables, and for each batch with lines a count of their routes."""
 
     routed: Numbered
+    tallies: dict[int, Row]
     run_time: datetime
 
     @classmethod
-    def of(cls, staged: DataFrame | Numbered, run_time: datetime) -> Load:
-        """Number staged lines, unless they already are, and type and route them."""
-        numbered = staged if isinstance(staged, Numbered) else number_rows(staged)
-        return cls(_evenly_cut(numbered).transform(cleaning.route_lines), run_time)
+    @contextmanager
+    def of(cls, staged: DataFrame | Numbered, run_time: datetime) -> Iterator[Load]:
+        """Number staged lines, unless they already are, and hold them typed and routed for a block of code."""
+
+        def typed(lines: DataFrame) -> DataFrame:
+            routed = cleaning.route_lines(lines.withColumn("line_hash", replays.line_hash(*TEXT_FIELDS)))
+            file_name = {"file_name"} & set(lines.columns)
+            return cleaning.with_quarantine_records(routed, run_time).select(*_CACHED, "original_data", *file_name)
+
+        numbered = _evenly_cut(staged if isinstance(staged, Numbered) else number_rows(staged)).transform(typed)
+        with persisted(numbered.rows) as rows:
+            fingerprint = replays.fingerprint(F.col("line_hash"))
+            batches = rows.groupBy("batch_id").agg(fingerprint, *cleaning.route_tallies()).collect()
+            yield cls(replays.with_fingerprints(numbered, batches), {row.batch_id: row for row in batches}, run_time)
 
     @property
     def batch_ids(self) -> list[int]:
         return sorted(self.routed.positions)
 
+    @property
+    def report(self) -> LoadReport:
+        tallies = [tally for batch, tally in self.tallies.items() if batch in self.routed.positions]
+        return LoadReport(self.batch_ids, {route: sum(tally[route] for tally in tallies) for route in cleaning.ROUTES})
+
     def only(self, batch_ids: Collection[int]) -> Load:
         """The part of this load that belongs to some of its batches."""
         return replace(self, routed=self.routed.only(batch_ids))
@@ -88,34 +107,24 @@ class Load:
         return apply_defaults(cleaning.select_valid(self.routed.rows), CORE, self.run_time)
 
     def quarantine_rows(self) -> DataFrame:
-        records = cleaning.quarantine_records(self.routed.rows, self.run_time)
-        return apply_defaults(records, QUARANTINE, self.run_time)
-
-    def write_core(self, core: Table) -> None:
-        core.write_numbered(replace(self.routed, rows=self.core_rows().select("*", sales_month())))
-
-    def write_quarantine(self, quarantine: Table) -> None:
-        quarantine.write_numbered(replace(self.routed, rows=self.quarantine_rows()))
-
-    def write(self, warehouse: Warehouse) -> LoadReport:
-        """Write both tables. The routes are counted as the lines pass on their way to the core table."""
-        counts = Observation()
-        counted = self.routed.transform(lambda rows: rows.observe(counts, *cleaning.route_tallies()))
-        with session_settings(counted.rows.sparkSession, _WRITE_UNSORTED):
-            run_together(
-                warehouse.spark,
-                lambda: replace(self, routed=counted).write_core(warehouse.core),
-                lambda: self.write_quarantine(warehouse.quarantine),
-            )
-        # Without lines, the optimizer removes the scan and the counting with it.
-        routes = counts.get if any(self.routed.sizes.values()) else dict.fromkeys(cleaning.ROUTES, 0)
-        report = LoadReport(self.batch_ids, {route: routes[route] for route in cleaning.ROUTES})
-        log.info("Loaded %s", report)
-        return report
+        return apply_defaults(cleaning.select_invalid(self.routed.rows), QUARANTINE, self.run_time)
+
+    def write(self, *tables: Table, replacing: bool = False) -> LoadReport:
+        """Write a core table, a quarantine or both, once none of them objects to a changed batch."""
+        by_month = self.core_rows().select("*", sales_month()).hint("rebalance", "batch_id", "sales_month")
+        rows = {CORE: by_month, QUARANTINE: self.quarantine_rows()}
+        missing = {
+            table: replays.still_to_write(table, replace(self.routed, rows=rows[table.spec]), replacing)
+            for table in tables
+        }
+        if writes := [partial(table.write_numbered, lines) for table, lines in missing.items() if lines.positions]:
+            run_together(tables[0].spark, *writes)
+        log.info("Loaded %s", self.report)
+        return self.report
 
 
 def _evenly_cut(lines: Numbered) -> Numbered:
-    """Cut a small load by position, so that it neither runs on one core nor leaves many tiny files."""
+    """Cut a small load by position, so that it isn't typed on one core."""
     size, cores = sum(lines.sizes.values()), lines.rows.sparkSession.sparkContext.defaultParallelism
     if not 0 < size < cores * SMALL_LOAD_LINES_PER_CORE:
         return lines
@@ -124,9 +133,12 @@ def _evenly_cut(lines: Numbered) -> Numbered:
     return lines.transform(lambda rows: rows.repartitionById(parts, part))
 
 
-def load_lines(warehouse: Warehouse, staged: DataFrame | Numbered, run_time: datetime) -> LoadReport:
+def load_lines(
+    warehouse: Warehouse, staged: DataFrame | Numbered, run_time: datetime, replacing: bool = False
+) -> LoadReport:
     """Put accepted lines into the core table and rejected ones into the quarantine."""
-    return Load.of(staged, run_time).write(warehouse)
+    with Load.of(staged, run_time) as load:
+        return load.write(warehouse.core, warehouse.quarantine, replacing=replacing)
 
 
 def load_strictly(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> DataFrame:
@@ -135,22 +147,21 @@ def load_strictly(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -
     Returns one row per batch: its rows, its violations, the first of them and whether it was
     loaded. A refused batch is logged with its broken columns and doesn't hold up the others.
     """
-    load = Load.of(staged, run_time)
     fault = F.when(F.col("route") == cleaning.CONTRACT, F.col("rejection_reason"))
-    # One row per batch and combination of broken columns.
-    findings = (
-        load.routed.rows.groupBy("batch_id", fault.alias("fault"))
-        .agg(F.count("*").alias("lines"), F.min("ingestion_id").alias("first_id"))
-        .toArrow()
-    )
-    faults: dict[int, Counter] = {}
-    for finding in findings.drop_null().to_pylist():
-        faults.setdefault(finding["batch_id"], Counter())[finding["fault"]] = finding["lines"]
-    for batch, counts in sorted(faults.items()):
-        details = "; ".join(f"{reason} ({lines})" for reason, lines in counts.most_common())
-        log.warning("Refused batch %d. %s", batch, details)
-    if passing := [batch for batch in load.batch_ids if batch not in faults]:
-        load.only(passing).write(warehouse)
+    with Load.of(staged, run_time) as load:
+        # One row per batch and combination of broken columns.
+        findings = (
+            load.routed.rows.groupBy("batch_id", fault.alias("fault"))
+            .agg(F.count("*").alias("lines"), F.min("ingestion_id").alias("first_id"))
+            .toArrow()
+        )
+        faults: dict[int, Counter] = {}
+        for finding in findings.drop_null().to_pylist():
+            faults.setdefault(finding["batch_id"], Counter())[finding["fault"]] = finding["lines"]
+        for batch, counts in sorted(faults.items()):
+            details = "; ".join(f"{reason} ({lines})" for reason, lines in counts.most_common())
+            log.warning("Refused batch %d. %s", batch, details)
+        load.only(set(load.batch_ids) - faults.keys()).write(warehouse.core, warehouse.quarantine)
     faulty = F.isnotnull("fault")
     return (
         warehouse.spark.createDataFrame(findings)
