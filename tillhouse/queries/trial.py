@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import materialize, scratch_folder
+from tillhouse.schemas import TableSpec
 from tillhouse.sources.archive import restore_workbooks
 from tillhouse.sources.database import Database
 from tillhouse.sources.datasets import DATASETS, dataset_path, read_dataset
@@ -36,16 +39,22 @@ def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse
     return warehouse
 
 
-def database_with(spark: SparkSession, data_dir: str, *names: str) -> Database:
-    """A new database schema that holds copies of the named tables of a data folder.
+@contextmanager
+def database_with(spark: SparkSession, data_dir: str, *names: str) -> Iterator[Database]:
+    """A database schema that holds copies of the named tables of a data folder for a block of code.
 
     It is made in the database that the environment names, or else in an embedded one.
     """
-    database = (Database.from_environment(spark) or Database.embedded(spark)).in_new_schema()
-    for name in names:
-        database.create_table(DATASETS[name])
-        database.append(DATASETS[name], read_dataset(spark, data_dir, name))
-    return database
+    with (Database.from_environment(spark) or Database.embedded(spark)).trial_schema() as database:
+        for name in names:
+            database.create_table(DATASETS[name])
+            database.append(DATASETS[name], read_dataset(spark, data_dir, name))
+        yield database
+
+
+def read_back(database: Database, spec: TableSpec) -> DataFrame:
+    """A copy of a trial database's table that outlasts the trial."""
+    return materialize(database.read(spec), spec.name)
 
 
 def workbook_folder(spark: SparkSession, data_dir: str) -> str:
