@@ -1,19 +1,23 @@
+import time
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.exports import deliver, export
-from tests.support.frames import bag, core_table, frame, run_sql, staged_table, values
+from tests.support.frames import arrow_table, bag, core_table, frame, run_sql, staged_table, values
 from tillhouse.operators.cleaning import route_counts, route_lines
 from tillhouse.queries import streams, workbooks
 from tillhouse.queries.summaries import products_sql
-from tillhouse.schemas import DAILY_SUMMARY
-from tillhouse.streaming import ingest, summaries
+from tillhouse.schemas import DAILY_SUMMARY, PRODUCT_METRICS, RAW_EVENTS
+from tillhouse.sources import tables
+from tillhouse.streaming import duplicates, ingest, summaries
 from tillhouse.streaming.inbox import Inbox
 
 
@@ -62,16 +66,65 @@ def test_a_second_stream_leaves_the_batches_of_the_first_alone(warehouse, tmp_pa
 def test_workbooks_go_through_to_the_summaries_past_an_unreadable_one(warehouse, inbox):
     # The first file is damaged on purpose for the test.
     deliveries = [{"a.xlsx": b"no workbook"}, {"b.xlsx": export({}, {"price": ""}), "c.xlsx": export()}]
-    for files in deliveries:
+    for files in [*deliveries, {"_d.xlsx": export({}), "zero.xlsx": b""}, {}]:
         deliver(Path(inbox.folder), files)
         ingest.ingest_workbooks(warehouse, inbox).awaitTermination()
     assert values(warehouse.table(ingest.LOADED_FILES).read()) == [
+        ("_d.xlsx", True, 1, 1, 0, 5),
         ("a.xlsx", False, 0, 0, 0, 0),
         ("b.xlsx", True, 2, 1, 1, 5),
         ("c.xlsx", True, 0, 0, 0, 0),
+        ("zero.xlsx", False, 0, 0, 0, 0),
     ]
     for table in (warehouse.daily_summary, warehouse.product_metrics):
-        assert values(table.read(), "total_revenue") == [5]
+        assert values(table.read(), "total_revenue") == [10]
+
+
+def test_a_running_watch_finds_a_hidden_file(warehouse, inbox):
+    query = ingest.ingest_workbooks(warehouse, replace(inbox, interval="1 second"))
+    try:
+        deliver(Path(inbox.folder).parent, {"_b.xlsx": export({})})
+        Path(inbox.folder).with_name("_b.xlsx").rename(f"{inbox.folder}/_b.xlsx")
+        deadline = time.monotonic() + 120
+        while not warehouse.core.exists() and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.core.read().count() == 1
+
+
+def test_old_micro_batches_are_merged_without_disturbing_the_summaries(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    deliver(Path(inbox.folder), {f"{day}.xlsx": export({"invoice_date": f"2024-05-0{day}"}) for day in range(1, 6)})
+    ingest.ingest_workbooks(warehouse, replace(inbox, max_files=1)).awaitTermination()
+    assert len(warehouse.core.manifest().batches) <= 3
+    assert values(warehouse.core.read(), "transaction_id") == [1, 2, 3, 4, 5]
+    assert values(warehouse.product_metrics.read(), "transaction_count") == [5]
+    assert len(set(values(warehouse.daily_summary.read(), "last_updated_at"))) == 5
+
+
+@pytest.mark.parametrize(
+    "job, stored, rows",
+    [
+        (summaries.keep_product_metrics, PRODUCT_METRICS, lambda key: core_table({"stock_code": str(key)})),
+        (summaries.keep_top_spenders, summaries.DAILY_SPEND, lambda key: core_table({"customer_id": str(key)})),
+        (
+            duplicates.watch_duplicate_events,
+            duplicates.DUPLICATE_EVENTS,
+            lambda key: arrow_table(RAW_EVENTS, [{"event_id": key}] * 2),
+        ),
+    ],
+    ids=["products", "spenders", "duplicates"],
+)
+def test_a_delivery_of_one_key_writes_one_row(spark, warehouse, inbox, job, stored, rows):
+    table = warehouse.table(stored)
+    _arrive(inbox, pa.concat_tables(map(rows, range(50))))
+    job(warehouse, inbox).awaitTermination()
+    files = set(table.read().inputFiles())
+    _arrive(inbox, rows(7))
+    job(warehouse, inbox).awaitTermination()
+    assert table.read().count() == 50 and files < set(table.read().inputFiles())
+    assert spark.read.parquet(*set(table.read().inputFiles()) - files).count() == 1
 
 
 def test_the_daily_summary_counts_a_repeated_delivery_once(spark, warehouse, inbox):

@@ -53,9 +53,7 @@ def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(restore_workbooks, archived, subfolders=DELIVERIES),
         partial(ingest.ingest_workbooks, warehouse),
     )
-    outcomes = with_archived_names(warehouse.table(ingest.LOADED_FILES).read())
-    # Spark's file source passes over a file of zero bytes, so that has no outcome of its own.
-    return archived.select("file_name").join(outcomes, "file_name", "left").fillna(False).fillna(0)
+    return with_archived_names(warehouse.table(ingest.LOADED_FILES).read())
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

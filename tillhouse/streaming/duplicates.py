@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.quality import find_duplicates
-from tillhouse.plans.refresh import merge_into
 from tillhouse.schemas import RAW_EVENTS, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inbox import Inbox
@@ -31,8 +30,5 @@ def watch_duplicate_events(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
     content = F.struct(*RAW_EVENTS.columns[1:])
     conflicting = (F.min(content) != F.max(content)).alias("conflicting")
     table = warehouse.table(DUPLICATE_EVENTS)
-    return inbox.start(
-        find_duplicates(events, ["event_id"], conflicting),
-        lambda changed, _: merge_into(table, changed, ("occurrences", "conflicting")),
-        "update",
-    )
+    repeated = find_duplicates(events, ["event_id"], conflicting)
+    return inbox.start(repeated, lambda changed, _: table.patch(changed), "update")

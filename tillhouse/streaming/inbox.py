@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import session_settings, shuffle_width
-from tillhouse.sources.files import Location
+from tillhouse.runtime import own_scratch_space, session_settings, shuffle_width
+from tillhouse.sources.files import LISTING_SCHEMA, Location
+
+log = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
 
+# By default, a file that is a week older than the newest one would be passed over.
+_ANY_AGE = "36500d"
+# The low bits of a batch id count the micro-batches, and the high ones name the checkpoint.
+_BATCH_BITS = 32
+
 # No line is ever too late, so state is never dropped and has to be able to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,25 +57,67 @@ class Inbox:
 
     def read(self, spark: SparkSession, schema: str, file_format: str = "parquet") -> DataFrame:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        # By default, a file that is a week older than the newest one would be passed over.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", _ANY_AGE)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.load(self.folder, file_format)
 
+    def read_passed_over(self, spark: SparkSession) -> DataFrame:
+        """A stream that names the empty and hidden files, which ``read`` skips, as ``sweep`` finds them."""
+        self.sweep(spark)
+        return spark.readStream.schema(LISTING_SCHEMA).option("maxFileAge", _ANY_AGE).parquet(self._listings)
+
+    def sweep(self, spark: SparkSession) -> None:
+        """Note in the checkpoint the empty and hidden files that have arrived since the last sweep."""
+        Location(spark, self._listings).make_folder()
+        if found := list(Location(spark, self.folder).passed_over()):
+            noted = spark.read.schema(LISTING_SCHEMA).parquet(self._listings)
+            new = spark.createDataFrame(found, LISTING_SCHEMA).join(noted, "file_path", "left_anti")
+            if not new.isEmpty():
+                new.coalesce(1).write.parquet(self._listings, mode="append")
+
+    def keep_sweeping(self, spark: SparkSession, query: StreamingQuery) -> None:
+        """Sweep at every interval for as long as a job keeps watching."""
+
+        def sweep_until_stopped() -> None:
+            elapsed = F.timestamp_seconds(F.lit(0)) + F.lit(self.interval).cast("interval")
+            (seconds,) = spark.range(1).select(F.unix_seconds(elapsed)).first()
+            while query.isActive:
+                try:
+                    self.sweep(spark)
+                except (PySparkException, Py4JError):
+                    log.exception("Could not sweep %s; trying again at the next interval", self.folder)
+                time.sleep(max(seconds, 1))
+
+        if self.interval:
+            threading.Thread(target=sweep_until_stopped, daemon=True).start()
+
+    def batches_before(self, batch_id: int) -> range:
+        """The ids of this job's earlier micro-batches, which Spark will never repeat."""
+        return range(batch_id >> _BATCH_BITS << _BATCH_BITS, batch_id)
+
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch to ``store`` with a batch id. After a failure it gets both again."""
         spark = stream.sparkSession
         first_batch = self._first_batch(spark)
-        writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, first_batch + number))
+
+        def store_batch(rows: DataFrame, number: int) -> None:
+            with own_scratch_space():
+                store(rows, first_batch + number)
+
+        writer = stream.writeStream.foreachBatch(store_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         # A stream takes a copy of the session's settings when it starts.
         with session_settings(spark, _STATE_ON_DISK | state_partitions):
             return writer.outputMode(mode).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
+    @property
+    def _listings(self) -> str:
+        return f"{self.checkpoint}/passed-over"
+
     def _first_batch(self, spark: SparkSession) -> int:
         """Where this checkpoint's batch ids begin.
 
@@ -71,5 +126,5 @@ class Inbox:
         """
         marker = Location(spark, self.checkpoint) / "first-batch"
         if not marker.exists():
-            marker.write_text(str((2**30 + secrets.randbelow(2**30)) << 32))
+            marker.write_text(str((2**30 + secrets.randbelow(2**30)) << _BATCH_BITS))
         return int(marker.read_text())

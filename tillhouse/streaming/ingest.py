@@ -1,7 +1,8 @@
 """Recurring loads of staged files and of workbooks.
 
 Each micro-batch is loaded as one warehouse batch. If a run dies halfway, Spark repeats the
-micro-batch under the same batch id, and it replaces whatever it had written.
+micro-batch under the same batch id, which completes what is missing. Earlier micro-batches are merged
+from time to time, so the tables' folders stay few however long a stream runs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tillhouse.functions.money import money_total
 from tillhouse.operators.cleaning import CLEAN, REJECTED
 from tillhouse.plans.load import Load, load_lines
 from tillhouse.plans.refresh import refresh_summaries
-from tillhouse.runtime import persisted, run_together
+from tillhouse.runtime import run_together
 from tillhouse.schemas import MONEY, STAGING, Field, TableSpec
 from tillhouse.sources import workbooks
 from tillhouse.sources.warehouse import Warehouse
@@ -43,31 +44,37 @@ def ingest_staged(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> Str
 
     def load(staged: DataFrame, batch_id: int) -> None:
         load_lines(warehouse, staged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), clock())
+        for table in (warehouse.core, warehouse.quarantine):
+            table.merge_batches(inbox.batches_before(batch_id))
 
     return inbox.start(inbox.read(warehouse.spark, STAGING.schema), load)
 
 
 def ingest_workbooks(warehouse: Warehouse, inbox: Inbox, clock: Clock = now) -> StreamingQuery:
-    """Take each new xlsx export through the load and on to the summaries.
+    """Take each new xlsx export, whatever its name, through the load and on to the summaries.
 
-    The table ``loaded_files`` records what became of every file, readable or not.
+    The table ``loaded_files`` records what became of every file, readable or not. Files have to be
+    moved into the inbox whole.
     """
+    spark, outcomes = warehouse.spark, warehouse.table(LOADED_FILES)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        run_time = clock()
-        with persisted(workbooks.workbook_records(files)) as records:
-            workbooks.log_unreadable(records)
-            lines = Load.of(workbooks.as_batch(records, batch_id), run_time)
-            outcomes = file_outcomes(records, lines.routed.rows)
+        run_time, records = clock(), workbooks.workbook_records(files)
+        workbooks.log_unreadable(records)
+        with Load.of(workbooks.as_batch(records, batch_id), run_time) as lines:
             run_together(
-                warehouse.spark,
-                lambda: lines.write(warehouse),
-                lambda: warehouse.table(LOADED_FILES).write_batch(outcomes, batch_id),
+                spark,
+                lambda: lines.write(warehouse.core, warehouse.quarantine),
+                lambda: outcomes.write_batch(file_outcomes(records, lines.routed.rows), batch_id),
             )
         refresh_summaries(warehouse, run_time, incremental=True)
+        for table in (warehouse.core, warehouse.quarantine, outcomes):
+            table.merge_batches(inbox.batches_before(batch_id))
 
-    arrivals = inbox.read(warehouse.spark, workbooks.BINARY_FILE_SCHEMA, "binaryFile")
-    return inbox.start(workbooks.as_workbook_files(arrivals), load)
+    arrivals = workbooks.as_workbook_files(inbox.read(spark, workbooks.BINARY_FILE_SCHEMA, "binaryFile"))
+    query = inbox.start(arrivals.union(workbooks.fetch_files(inbox.read_passed_over(spark))), load)
+    inbox.keep_sweeping(spark, query)
+    return query
 
 
 def file_outcomes(records: DataFrame, routed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.operators.customers import by_spend, daily_spend
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.summaries import DAILY_MEASURES, product_measures
 from tillhouse.plans import refresh
+from tillhouse.runtime import persisted
 from tillhouse.schemas import CORE, MONEY, STAGING, Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inbox import Clock, Inbox, now
@@ -26,11 +27,9 @@ _SPEND_FIELDS = (
     Field("net_spend", MONEY),
 )
 TOP_SPENDERS = TableSpec("daily_top_spender", _SPEND_FIELDS)
-DELIVERED_SPEND = TableSpec(
-    "daily_spend_by_delivery",
-    _SPEND_FIELDS,
-    lineage=(Field("batch_id", "bigint"), Field("sales_month", "date")),
-    partitions=("batch_id", "sales_month"),
+# With the month in the key, a filter on it reaches the scans of the table's patches too.
+DAILY_SPEND = TableSpec(
+    "daily_spend", (Field("sales_month", "date"), *_SPEND_FIELDS), partitions=("sales_month",), key_width=3
 )
 
 
@@ -108,22 +107,17 @@ def keep_product_metrics(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def keep_top_spenders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep each day's highest-spending customer in ``daily_top_spender`` as core lines arrive.
 
-    A cancellation can hand the lead to a customer who isn't in the delivery at all. So every
-    delivery's sums are stored, and the days that it touches are ranked again from all of them.
+    A cancellation can hand the lead to a customer who isn't in the delivery at all. So the totals
+    that a delivery changes are patched into ``daily_spend``, and its days are ranked again from there.
     """
-    delivered = warehouse.table(DELIVERED_SPEND)
-
-    def publish(lines: DataFrame, batch_id: int) -> None:
-        sums = daily_spend(lines).withColumn("sales_month", F.trunc("sales_date", "month"))
-        delivered.write_batch(sums.hint("rebalance", "sales_month"), batch_id)
-        touched = refresh.distinct_days(delivered.read_stored([batch_id]))
-        totals = (
-            refresh.on_days(delivered.read_stored(), touched)
-            .groupBy("sales_date", "customer_id")
-            .agg(money_sum("net_spend").alias("net_spend"))
-        )
-        leaders = top_per_group(totals, "sales_date", by_spend(), 1).drop("place")
+    totals = warehouse.table(DAILY_SPEND)
+
+    def publish(changed: DataFrame, _: int) -> None:
+        with persisted(changed):
+            touched = refresh.distinct_days(changed)
+            by_month = changed.withColumn("sales_month", F.trunc("sales_date", "month"))
+            totals.patch(by_month.hint("rebalance", "sales_month"))
+        leaders = top_per_group(refresh.on_days(totals.read_stored(), touched), "sales_date", by_spend(), 1)
         refresh.merge_into(warehouse.table(TOP_SPENDERS), leaders, ("customer_id", "net_spend"))
 
-    lines = inbox.read(warehouse.spark, CORE.schema)
-    return inbox.start(lines.select("transaction_timestamp", "customer_id", "total_amount"), publish)
+    return inbox.start(daily_spend(inbox.read(warehouse.spark, CORE.schema)), publish, "update")
