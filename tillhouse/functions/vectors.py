@@ -75,20 +75,3 @@ def best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From each point of length 1 to each centre."""
     return 1 - 2 * (points @ centres.T) + (centres**2).sum(axis=1)
-
-
-def fit_centres(sample: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
-    """Repeatable k-means on a bounded sample of points of length 1, seeded as in k-means++."""
-    points = sample.astype(np.float32)
-    random = np.random.default_rng(0)
-    centres = np.empty((count, points.shape[1]), np.float32)
-    gaps = np.full(len(points), 4.0)
-    for number in range(count):
-        weights = np.maximum(gaps, 1e-12)
-        centres[number] = points[random.choice(len(points), p=weights / weights.sum())]
-        gaps = np.minimum(gaps, 2 - 2 * (points @ centres[number]))
-    for _ in range(steps):
-        nearest = squared_distances(points, centres).argmin(axis=1)
-        for number in np.unique(nearest):
-            centres[number] = points[nearest == number].mean(axis=0)
-    return centres

@@ -1,6 +1,6 @@
 """Behaviour segments: k-means over profile vectors, with the same result however they are split.
 
-MLlib's k-means seeds by partition and can leave clusters empty. Here the seeds are chosen by id,
+MLlib's k-means seeds by partition and can leave clusters empty. Here the seeds are drawn by id,
 and each pass adds up integers, whose sums don't depend on their order.
 """
 
@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.vectors import fit_centres, in_slices, is_usable, squared_distances, unit_rows
+from tillhouse.functions.vectors import in_slices, is_usable, squared_distances, unit_rows
 from tillhouse.runtime import persisted
 
 # The passes end when at most this share of the rows would still change segment.
 SETTLED_SHARE = 0.01
-MAX_PASSES = 100
 
-_SEED_SAMPLE = 1_000
 _FIXED_POINT = 2**22
 _SAME_VECTOR_DISTANCE = 1e-5
 
@@ -36,38 +34,48 @@ class _Pass:
     improvement: float
 
 
-def segment_profiles(profiles: DataFrame, segments: int = 12, width: int = 384) -> DataFrame:
+def segment_profiles(profiles: DataFrame, segments: int = 12, width: int = 384, max_passes: int = 100) -> DataFrame:
     """Give each usable vector of ``width`` values a ``segment`` and its ``centre_distance``.
 
-    Vectors are scaled to length 1, and a segment's centre is the mean of its vectors.
+    Vectors are scaled to length 1, and a segment's centre is the mean of its vectors. It is an
+    error if the segments haven't settled after ``max_passes``.
     """
     usable = profiles.filter((F.size("embedding") == width) & is_usable("embedding"))
     with persisted(usable.select("profile_id", "embedding")) as points:
-        borders, means = _fit(points, segments, width)
+        borders, means = _fit(points, segments, width, max_passes)
     return _assign(usable, borders, means, usable.drop("embedding").columns)
 
 
-def _fit(points: DataFrame, segments: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit(points: DataFrame, segments: int, width: int, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The centres that decide each row's segment, and the means of the segments they give."""
-    size = points.count()
-    if not size:
+    if points.isEmpty():
         return np.zeros((segments, width)), np.zeros((segments, width))
-    drawn = F.pmod(F.xxhash64("profile_id"), size) < _SEED_SAMPLE
-    sample = _first(points.filter(drawn), F.xxhash64("profile_id"), _SEED_SAMPLE)
-    centres = fit_centres(unit_rows(sample["embedding"]), segments)
+    centres = _seeds(points, segments)
     earlier = np.resize(unit_rows(_first(points, F.col("profile_id"), segments)["embedding"]), centres.shape)
     outcome = _run_pass(points, centres, earlier)
     if outcome.improvement < 0:
-        # The sample was misleading: even the first vectors of the table are better seeds.
+        # The draw was unlucky: even the first vectors of the table are better seeds.
         centres, outcome = earlier, _run_pass(points, earlier, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         proposal = outcome.means.copy()
         refilled = _refill_empty_segment(points, proposal, outcome.sizes)
         following = _run_pass(points, proposal, centres)
         if not refilled and following.moved <= SETTLED_SHARE * outcome.sizes.sum():
-            break
+            return centres, outcome.means
         centres, outcome = proposal, following
-    return centres, outcome.means
+    raise RuntimeError(f"The segments have not settled after {max_passes} passes")
+
+
+def _seeds(points: DataFrame, segments: int) -> np.ndarray:
+    """k-means++ over all rows: each seed is drawn in proportion to its squared distance from the earlier ones."""
+    seeds = unit_rows(_first(points, F.xxhash64("profile_id"), 1)["embedding"])
+    for number in range(1, segments):
+        chance = (F.pmod(F.xxhash64("profile_id", F.lit(number)), F.lit(2**40)) + 0.5) / 2**40
+        # Of exponential waiting times with the squared distances as their rates, the shortest wins.
+        urgency = F.pow("centre_distance", 2) / -F.ln(chance)
+        drawn = _first(_assign(points, seeds, seeds, points.columns), urgency.desc(), 1)
+        seeds = np.vstack([seeds, unit_rows(drawn["embedding"])])
+    return seeds
 
 
 def _first(points: DataFrame, order: Column, count: int) -> pa.Table:

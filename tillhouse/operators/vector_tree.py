@@ -1,18 +1,19 @@
 """Approximate nearest neighbours from a k-means tree that is built and searched with Spark.
 
-A node with too many vectors is split among centres fitted to a bounded sample of them, level by
-level, so leaves stay small however large the table grows. A search follows the nearest centre and
-every other one that is within the node's margin of it. The margin is measured on the sample, as the
-least that keeps a given share of true neighbours within reach: well clustered vectors visit few
-leaves, and vectors without structure visit many instead of losing their neighbours.
+Each distinct vector is indexed once. The root, and then every node with too many vectors, is split
+among centres that are summed from all its vectors, so leaves stay small however large the table grows.
+
+A search visits each question's nearest leaves, and doubles their number for as long as that still
+improves the results. Well clustered vectors visit few leaves, and vectors without structure visit
+many instead of losing their neighbours.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count as counting
 
 import numpy as np
 import pandas as pd
@@ -20,212 +21,221 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions import vectors
 from tillhouse.operators.joins import broadcast_if_small, join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.similarity import best_matches, match_schema
 from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners, apply_to_tiles
-from tillhouse.runtime import collect_if_small, materialize, shuffle_width
+from tillhouse.runtime import collect_if_small, materialize
 
-SPLIT_SCHEMA = "child string, node string, centre binary, margin double"
+SPLIT_SCHEMA = "node string, child string, centre array<float>"
 LEAF_SCHEMA = "profile_id bigint, node string, width int, embedding binary"
+COPY_SCHEMA = "first_id bigint, profile_id bigint"
 
-# Vectors that no centres can separate stop here and are searched tile by tile.
-_MAX_LEVELS = 6
-_SAMPLE_PER_CHILD = 48
-_CALIBRATION_POINTS = 256
-_CALIBRATION_NEIGHBOURS = 8
+_MAX_LEVELS = 32
 _MAX_LISTED_LEAVES = 1_000
+_SEARCH_TILE_ROWS = 4 * TILE_ROWS
+# Coordinates are summed as integers, so that a centre doesn't depend on the order of its vectors.
+_FIXED_POINT = 2**22
 # A squared distance, twice the difference that it makes to a cosine.
 _SAME_CENTRE = 1e-6
-_PLACED_VECTOR = ("node", "width", "embedding")
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """A node above ``max_leaf`` vectors gets up to ``max_children`` of about an eighth of that.
+    """A node above ``max_leaf`` vectors gets children of about half that, within the given numbers.
 
-    Its margin keeps ``split_recall`` of a sample's true neighbours within reach.
+    Their centres are moved to the mean of their vectors in so many ``passes``.
     """
 
-    max_leaf: int = 2_048
+    max_leaf: int = 8_192
+    min_children: int = 8
     max_children: int = 256
-    split_recall: float = 0.98
+    passes: int = 2
     max_broadcast_centres: int = TILE_ROWS
 
     def children(self, size: Column) -> Column:
-        return F.least(F.ceil(size / math.ceil(self.max_leaf / 8)), F.lit(self.max_children))
-
-
-# When every vector is searched for, each further leaf that they visit costs a copy of the table.
-SELF_SEARCH = TreeShape(split_recall=0.92)
+        return F.least(F.greatest(F.ceil(2 * size / self.max_leaf), F.lit(self.min_children)), F.lit(self.max_children))
 
 
 @dataclass(frozen=True)
 class VectorTree:
-    """The centres of each level's split nodes, and the packed vectors with the ``node`` of their leaf."""
-
     levels: list[DataFrame]
+    """The children and centres of the nodes that were split on each level."""
     leaves: DataFrame
+    """Each distinct vector, packed, under the least id that has it and with the ``node`` of its leaf."""
+    copies: DataFrame
+    """Every profile, with that ``first_id`` of its vector."""
+
+
+def build_tree(profiles: DataFrame, shape: TreeShape = TreeShape(), groups: tuple[str, ...] = ()) -> VectorTree:
+    """Index all usable profile vectors. Only those of one length and the same ``groups`` will be compared."""
+    rooted = _rooted(profiles, "profile_id", *groups)
+    fingerprint = F.sha2(F.concat(F.col("node").cast("binary"), "embedding"), 256).alias("fingerprint")
+    rooted = materialize(rooted.select("*", fingerprint), "vectors")
+    members = materialize(top_per_group(rooted, "fingerprint", ["profile_id"], 1), "vectors")
+    firsts = members.select("fingerprint", F.col("profile_id").alias("first_id"))
+    copies = join_lookup(rooted, firsts, ["fingerprint"]).select("first_id", "profile_id")
+
+    members, levels = members.select("profile_id", "node", "width", "embedding"), []
+    while len(levels) <= _MAX_LEVELS:
+        sizes = members.groupBy("node").count().filter(F.col("count") > (shape.max_leaf if levels else 0))
+        crowded = broadcast_if_small(sizes.select("node", shape.children(F.col("count")).alias("children")))
+        if crowded.isEmpty():
+            return VectorTree(levels, members, copies)
+        levels.append(_fit_splits(join_lookup(members, crowded, ["node"]), shape))
+        moved = apply_to_partners(members, levels[-1], "node", _move_down, members.schema, shape.max_broadcast_centres)
+        members = materialize(moved, "vectors")
+    raise RuntimeError(f"Some nodes still have over {shape.max_leaf} vectors after {_MAX_LEVELS} splits")
 
 
-def build_tree(profiles: DataFrame, max_count: int = 10, shape: TreeShape = TreeShape()) -> VectorTree:
-    """Index profile vectors for searches with up to ``max_count`` results."""
-    tree = _grow(_without_surplus_copies(_rooted(profiles, "profile_id"), max_count), shape, spill=False)
-    return VectorTree(tree.levels, tree.leaves.select("profile_id", *_PLACED_VECTOR))
+def search_tree(tree: VectorTree, questions: DataFrame, count: int = 10, settled_share: float = 0.02) -> DataFrame:
+    """About the ``count`` most similar profiles for each question.
 
+    The search ends once doubling the leaves has changed at most ``settled_share`` of all results.
+    """
+    asking = materialize(_rooted(questions, "question_id"), "questions")
+    return _with_copies(_nearest_vectors(tree, asking, count, settled_share, first_probes=2), tree, count)
 
-def search_tree(tree: VectorTree, questions: DataFrame, count: int = 10) -> DataFrame:
-    """Each question's most similar profiles among those in the leaves that it reaches."""
-    asking = materialize(_packed(_rooted(questions, "question_id")), "questions")
-    for splits in tree.levels:
-        asking = _descend(asking, splits, spill=True)
-    leaves = tree.leaves
-    reached = collect_if_small(asking.select("node").distinct(), _MAX_LISTED_LEAVES)
-    if reached is not None:
-        # As a plain filter this reaches the scan, which then skips the other leaves.
-        leaves = leaves.filter(F.col("node").isin(reached["node"].to_pylist()))
-    matches = _search_leaves(asking, leaves, count)
-    return top_per_group(matches, "question_id", [F.desc("score"), "profile_id"], count)
-
-
-def similar_profiles(profiles: DataFrame, count: int = 5, shape: TreeShape = SELF_SEARCH) -> DataFrame:
-    """For every profile, the most similar others of its kind. Equal vectors are searched once."""
-    rooted = _rooted(profiles, "profile_id", "kind")
+
+def similar_profiles(
+    profiles: DataFrame, count: int = 5, shape: TreeShape = TreeShape(), settled_share: float = 0.05
+) -> DataFrame:
+    """For every profile, about the most similar others of its kind. Equal vectors are searched once."""
+    tree = build_tree(profiles, shape, groups=("kind",))
+    at_root = tree.leaves.withColumn("node", F.substring_index("node", "/", 1))
     # One more than asked for, since a profile also finds itself.
-    placed = _grow(_without_surplus_copies(rooted, count + 1), shape, spill=True).leaves
-    asking = placed.filter(F.col("place") == 1).withColumnRenamed("fingerprint", "question_id")
-    found = _search_leaves(asking, placed.filter("home"), count + 1)
-    order = [F.desc("score"), "neighbor_id"]
-    best = top_per_group(found.toDF("fingerprint", "neighbor_id", "score"), "fingerprint", order, count + 1)
-    pairs = (
-        join_lookup(rooted.select("profile_id", "fingerprint"), best, ["fingerprint"])
-        .filter(F.col("profile_id") != F.col("neighbor_id"))
-        .select("profile_id", "neighbor_id", "score")
-    )
-    return top_per_group(pairs, "profile_id", order, count)
+    nearest = _nearest_vectors(tree, at_root.withColumnRenamed("profile_id", "question_id"), count + 1, settled_share)
+    best = _with_copies(nearest, tree, count + 1).drop("place").toDF("first_id", "neighbor_id", "score")
+    pairs = join_lookup(tree.copies, best, ["first_id"]).filter("profile_id != neighbor_id").drop("first_id")
+    return top_per_group(pairs, "profile_id", [F.desc("score"), "neighbor_id"], count)
 
 
 def _rooted(rows: DataFrame, key: str, *groups: str) -> DataFrame:
-    """Usable vectors, each at home in the root ``node`` of those that it can be compared with."""
+    """Usable vectors, packed, each in the root ``node`` of those that it can be compared with."""
     width = F.size("embedding")
     root = F.concat_ws(":", width, *map(F.hex, groups))
-    fingerprint = F.concat_ws(":", F.xxhash64("node", "embedding"), F.xxhash64("embedding", "node"))
-    return (
-        rows.filter(vectors.is_usable("embedding"))
-        .select(key, root.alias("node"), width.alias("width"), F.col("embedding").cast("array<float>"))
-        .withColumns({"fingerprint": fingerprint, "home": F.lit(True)})
-    )
-
-
-def _packed(rows: DataFrame) -> DataFrame:
-    position = rows.columns.index("embedding")
+    usable = rows.filter(vectors.is_usable("embedding"))
+    rooted = usable.select(key, root.alias("node"), width.alias("width"), F.col("embedding").cast("array<float>"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(position, "embedding", vectors.packed(batch[position]))
-
-    return rows.mapInArrow(pack, rows.withColumn("embedding", F.lit(None).cast("binary")).schema)
-
-
-def _without_surplus_copies(rooted: DataFrame, count: int) -> DataFrame:
-    """Ties go to the least id, so only the first ``count`` copies of a vector can be results."""
-    kept = top_per_group(_packed(rooted), "fingerprint", ["profile_id"], count)
-    return materialize(kept.select(*rooted.columns, "place"), "vectors")
+            yield batch.drop_columns("embedding").append_column("embedding", vectors.packed(batch["embedding"]))
+
+    return rooted.mapInArrow(pack, rooted.withColumn("embedding", F.lit(None).cast("binary")).schema)
+
+
+def _fit_splits(members: DataFrame, shape: TreeShape) -> DataFrame:
+    """Seed each child with one of its node's vectors, and refine the centres by Lloyd's passes over all."""
+    ticket = F.xxhash64("profile_id", "node")
+    child = F.concat_ws("/", "node", F.pmod(ticket, F.col("children"))).alias("child")
+    centres = members.groupBy("node", child).agg(F.min_by("embedding", ticket).alias("centre"))
+    schema = StructType.fromDDL("node string, child string, size bigint, sums array<bigint>")
+    mean = (F.sum("col") / F.sum("size") / _FIXED_POINT).cast("float").alias("mean")
+    for _ in range(max(shape.passes, 1)):
+        sums = apply_to_partners(members, centres, "node", _add_up, schema, shape.max_broadcast_centres)
+        means = sums.select("*", F.posexplode("sums")).groupBy("node", "child", "pos").agg(mean)
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+        centres = materialize(means.groupBy("node", "child").agg(in_order.alias("centre")), "splits")
+    return centres
+
+
+def _nearest_vectors(
+    tree: VectorTree, asking: DataFrame, count: int, settled_share: float, first_probes: int = 1
+) -> DataFrame:
+    """Each question's best distinct vectors. Visits are kept as ids, and no leaf is visited twice."""
+    search, schema = partial(best_matches, count=count), match_schema(asking, tree.leaves)
+    visited, best = asking.select("question_id", "node").limit(0), asking.sparkSession.createDataFrame([], schema)
+    for doublings in counting():
+        reached = _nearest_leaves(tree, asking, first_probes << doublings)
+        visits = materialize(reached.join(visited, visited.columns, "left_anti"), "visits")
+        leaves, nodes = tree.leaves, collect_if_small(visits.select("node").distinct(), _MAX_LISTED_LEAVES)
+        if nodes is not None:
+            if not nodes:
+                break
+            # As a plain filter this reaches the scan, which then skips the other leaves.
+            leaves = leaves.filter(F.col("node").isin(nodes["node"].to_pylist()))
+        visitors = visits.join(asking.drop("node"), "question_id")
+        found = apply_to_tiles(visitors, leaves, "node", search, schema, _SEARCH_TILE_ROWS)
+        found = found.withColumns({"score": F.round("score", 9), "is_new": F.lit(1)})
+        candidates = found.unionByName(best.select(*schema.names, F.lit(0).alias("is_new")))
+        best = materialize(top_per_group(candidates, "question_id", [F.desc("score"), "profile_id"], count), "best")
+        visited = visited.union(visits)
+        if (best.agg(F.avg("is_new")).first()[0] or 0) <= settled_share and doublings:
+            break
+    return best.select(*schema.names)
 
 
-def _grow(rows: DataFrame, shape: TreeShape, spill: bool) -> VectorTree:
-    """Split nodes until all are small. With ``spill``, rows also visit leaves besides their ``home``."""
-    levels = []
-    while len(levels) < _MAX_LEVELS:
-        members = rows.filter("home")
-        crowded = broadcast_if_small(members.groupBy("node").count().filter(F.col("count") > shape.max_leaf))
-        if crowded.isEmpty():
-            break
-        ticket = F.pmod(F.xxhash64("profile_id", "node"), F.col("count"))
-        splits = (
-            join_lookup(members, crowded, ["node"])
-            .withColumn("children", shape.children(F.col("count")))
-            .filter(ticket < F.col("children") * _SAMPLE_PER_CHILD)
-            .select("node", "count", "children", ticket.alias("ticket"), "profile_id", "embedding")
-            .repartition(shuffle_width(rows.sparkSession), "node")
-            .groupBy("node")
-            .applyInArrow(lambda sample: _fit_split(sample, shape.split_recall), SPLIT_SCHEMA)
-        )
-        levels.append(materialize(splits, "splits"))
-        rows = _descend(rows, levels[-1], spill, shape.max_broadcast_centres)
-    return VectorTree(levels, rows)
-
-
-def _fit_split(sample: pa.Table, recall: float) -> pa.Table:
-    sample = sample.sort_by([("ticket", "ascending"), ("profile_id", "ascending")])
-    node, size, children = (sample[name][0].as_py() for name in ("node", "count", "children"))
-    points = vectors.unit_rows(sample["embedding"])
-    centres = vectors.fit_centres(points, children)
-    distances = vectors.squared_distances(points, centres)
-    scores = points[:_CALIBRATION_POINTS] @ points.T
-    np.fill_diagonal(scores, -np.inf)
-    # A sample holds only its share of a vector's neighbours.
-    sampled_neighbours = math.ceil(_CALIBRATION_NEIGHBOURS * len(sample) / size)
-    seekers, neighbours = vectors.best_per_row(scores, sampled_neighbours)
-    detours = distances[seekers, distances.argmin(axis=1)[neighbours]] - distances.min(axis=1)[seekers]
-    return pa.table(
-        {
-            "child": [f"{node}/{number}" for number in range(children)],
-            "node": [node] * children,
-            "centre": vectors.packed(vectors.as_list_array(centres)),
-            "margin": [np.quantile(np.append(detours, 0), recall)] * children,
-        }
-    )
-
-
-def _descend(rows: DataFrame, splits: DataFrame, spill: bool, max_broadcast: int = TILE_ROWS) -> DataFrame:
-    """Move the rows that are at a split node on to its children. Other rows stay where they are."""
-
-    def descend(some_rows: pa.Table, centres: pa.Table) -> pa.Table:
-        is_split = pc.is_in(some_rows["node"], centres["node"])
-        parts = [some_rows.filter(pc.invert(is_split))]
-        for node in pc.unique(some_rows["node"].filter(is_split)):
-            own_rows, own_centres = (t.filter(pc.equal(t["node"], node)) for t in (some_rows, centres))
-            parts.append(_to_children(own_rows, own_centres.sort_by("child"), spill))
-        return pa.concat_tables(parts)
-
-    moved = apply_to_partners(rows, splits, "node", descend, rows.schema, max_broadcast)
-    return materialize(moved, "vectors")
-
-
-def _to_children(rows: pa.Table, centres: pa.Table, spill: bool) -> pa.Table:
-    matrix = vectors.as_matrix(centres["centre"])
-    distances = vectors.squared_distances(vectors.unit_rows(rows["embedding"]), matrix)
-    distances[~_open_centres(rows, matrix)] = np.inf
-    nearest = distances.argmin(axis=1)
-    picked, children = np.arange(len(rows)), nearest
-    if spill:
-        reach = distances.min(axis=1, keepdims=True) + np.asarray(centres["margin"])
-        picked, children = np.nonzero(distances <= reach)
-    moved = rows.take(picked)
-    at_home = np.asarray(moved["home"]) & (children == nearest[picked])
-    columns = dict(zip(moved.column_names, moved.columns))
-    return pa.table(columns | {"node": centres["child"].take(children), "home": at_home}, schema=rows.schema)
-
-
-def _open_centres(rows: pa.Table, centres: np.ndarray) -> np.ndarray:
-    """Which centres each row may go to: of several that coincide, only one, chosen by a hash.
-
-    So a crowd of vectors with one direction, which are all equally good neighbours, is dealt out
-    over small leaves instead of being compared pair by pair.
+def _nearest_leaves(tree: VectorTree, asking: DataFrame, probes: int) -> DataFrame:
+    """The ``node`` of each question's nearest leaves, found by keeping so many nodes on every level."""
+    located, vectors_only = asking.withColumn("distance", F.lit(0.0)), asking.drop("node")
+    beam = located.select("question_id", "node", "distance")
+    for splits in tree.levels:
+        children = apply_to_partners(located, splits, "node", partial(_look_down, probes=probes), beam.schema)
+        beam = top_per_group(children, "question_id", ["distance", "node"], probes).drop("place")
+        located = beam.join(vectors_only, "question_id")
+    return beam.drop("distance")
+
+
+def _with_copies(nearest: DataFrame, tree: VectorTree, count: int) -> DataFrame:
+    """Turn distinct vectors into profiles. Ties go to the least id, so later copies can't be results."""
+    found = nearest.withColumnRenamed("profile_id", "first_id")
+    wanted = join_lookup(tree.copies, found.select("first_id").distinct(), ["first_id"], "left_semi")
+    expanded = join_lookup(found, top_per_group(wanted, "first_id", ["profile_id"], count), ["first_id"])
+    results = expanded.select("question_id", "profile_id", "score")
+    return top_per_group(results, "question_id", [F.desc("score"), "profile_id"], count)
+
+
+def _add_up(members: pa.Table, centres: pa.Table) -> pa.Table:
+    totals = []
+    for rows, children, distances in _by_split_node(members, centres, "profile_id"):
+        points, nearest = np.rint(vectors.unit_rows(rows["embedding"]) * _FIXED_POINT), distances.argmin(axis=1)
+        for number, size in zip(*np.unique(nearest, return_counts=True)):
+            sums = points[nearest == number].sum(axis=0).astype(np.int64)
+            totals.append({"node": rows["node"][0], "child": children[number], "size": size, "sums": sums})
+    schema = {"node": pa.string(), "child": pa.string(), "size": pa.int64(), "sums": pa.list_(pa.int64())}
+    return pa.Table.from_pylist(totals, pa.schema(schema))
+
+
+def _move_down(members: pa.Table, centres: pa.Table) -> pa.Table:
+    """Move the vectors of split nodes on to their nearest child. The others stay where they are."""
+    parts = [members.filter(pc.invert(pc.is_in(members["node"], centres["node"])))]
+    for rows, children, distances in _by_split_node(members, centres, "profile_id"):
+        columns = dict(zip(rows.column_names, rows.columns)) | {"node": children.take(distances.argmin(axis=1))}
+        parts.append(pa.table(columns, members.schema))
+    return pa.concat_tables(parts)
+
+
+def _look_down(asking: pa.Table, centres: pa.Table, probes: int) -> pa.Table:
+    """Replace each split node that a question has reached by its nearest children."""
+    staying = asking.filter(pc.invert(pc.is_in(asking["node"], centres["node"])))
+    parts = [staying.select(["question_id", "node", "distance"])]
+    for rows, children, distances in _by_split_node(asking, centres, "question_id"):
+        picked, numbers = vectors.best_per_row(-distances, probes)
+        columns = [rows["question_id"].take(picked), children.take(numbers), distances[picked, numbers]]
+        parts.append(pa.table(columns, parts[0].schema))
+    return pa.concat_tables(parts)
+
+
+def _by_split_node(
+    rows: pa.Table, centres: pa.Table, key: str
+) -> Iterator[tuple[pa.Table, pa.ChunkedArray, np.ndarray]]:
+    """For each split node: its rows, its children, and the squared distances between them.
+
+    Of several centres that coincide, a hash of the ``key`` favours one. So a crowd of vectors with
+    one direction, which are all equally good neighbours, is dealt out over small leaves.
     """
-    squares = np.vecdot(centres, centres)
-    first_twin = (squares[:, None] + squares - 2 * centres @ centres.T < _SAME_CENTRE).argmax(axis=1)
-    twins = first_twin[:, None] == first_twin
-    tickets = pd.util.hash_array(np.asarray(rows["fingerprint"]) + np.asarray(rows["node"]))
-    return tickets.astype(np.int64)[:, None] % twins.sum(axis=1) == np.tril(twins, -1).sum(axis=1)
-
-
-def _search_leaves(asking: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    asking = asking.select("question_id", *_PLACED_VECTOR)
-    members = members.select("profile_id", *_PLACED_VECTOR)
-    search = partial(best_matches, count=count)
-    matches = apply_to_tiles(asking, members, "node", search, match_schema(asking, members))
-    return matches.withColumn("score", F.round("score", 9))
+    for node in pc.unique(rows["node"].filter(pc.is_in(rows["node"], centres["node"]))):
+        own_rows, own = (table.filter(pc.equal(table["node"], node)) for table in (rows, centres))
+        own = own.sort_by("child")
+        are_seeds = pa.types.is_binary(own["centre"].type)
+        matrix = vectors.unit_rows(own["centre"]) if are_seeds else vectors.as_matrix(own["centre"])
+        distances = vectors.squared_distances(vectors.unit_rows(own_rows["embedding"]), matrix)
+        squares = np.vecdot(matrix, matrix)
+        first_twin = (squares[:, None] + squares - 2 * matrix @ matrix.T < _SAME_CENTRE).argmax(axis=1)
+        twins = first_twin[:, None] == first_twin
+        tickets = pd.util.hash_array(np.asarray(own_rows[key].cast(pa.string())) + node.as_py()).astype(np.int64)
+        favoured = tickets[:, None] % twins.sum(axis=1) == np.tril(twins, -1).sum(axis=1)
+        yield own_rows, own["child"], distances[:, first_twin] + _SAME_CENTRE * ~favoured

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillhouse.operators.vector_tree import LEAF_SCHEMA, SPLIT_SCHEMA, VectorTree
+from tillhouse.operators.vector_tree import COPY_SCHEMA, LEAF_SCHEMA, SPLIT_SCHEMA, VectorTree
 from tillhouse.sources.files import Location
 
 
@@ -14,6 +14,7 @@ def write_index(tree: VectorTree, folder: str) -> None:
     for level, splits in enumerate(tree.levels):
         splits.write.parquet((root / f"level-{level}").path)
     tree.leaves.hint("rebalance", "node").sortWithinPartitions("node").write.parquet((root / "leaves").path)
+    tree.copies.write.parquet((root / "copies").path)
     # Written last, so that an index whose build failed can't be opened.
     (root / "levels").write_text(str(len(tree.levels)))
 
@@ -24,4 +25,5 @@ def read_index(spark: SparkSession, folder: str) -> VectorTree:
     return VectorTree(
         [spark.read.schema(SPLIT_SCHEMA).parquet((root / f"level-{level}").path) for level in levels],
         spark.read.schema(LEAF_SCHEMA).parquet((root / "leaves").path),
+        spark.read.schema(COPY_SCHEMA).parquet((root / "copies").path),
     )
