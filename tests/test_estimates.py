@@ -95,6 +95,13 @@ def test_risk_rows_say_what_happened(spark, awkward_dir):
     assert all(0 <= risk <= 1 for risk in values(result, "risk"))
 
 
+def test_a_past_too_short_to_learn_from_still_ranks_returners_first(spark):
+    yesterday = {"transaction_timestamp": RISK_CUTOFF - timedelta(days=1)}
+    lines = core(spark, yesterday, {**yesterday, "customer_id": "9", "is_cancellation": True})
+    risks = dict(values(return_risk(lines, RISK_CUTOFF), "customer_id", "risk"))
+    assert 0 < risks["412"] < risks["9"] < 1
+
+
 def _weekly_demand(data_dir):
     """Each product's demand in the four weeks from the cut-off, beside its mean of the four before."""
     sql = f"""
@@ -134,6 +141,13 @@ def test_one_bulk_order_does_not_carry_the_forecast_away(spark):
     assert max(values(forecast_demand(lines.union(bulk), FORECAST_CUTOFF), "forecast_units")) < 12
 
 
+def test_a_lasting_jump_in_demand_is_not_clipped(spark):
+    cutoff = utc(str(FORECAST_CUTOFF))
+    units = {age: 1_000 if age <= 10 else 1 for age in range(1, 31)}
+    lines = ({"transaction_timestamp": cutoff - timedelta(weeks=age), "quantity": units[age]} for age in units)
+    assert min(values(forecast_demand(core(spark, *lines), FORECAST_CUTOFF), "forecast_units")) > 900
+
+
 def test_steady_demand_is_forecast_to_go_on(spark):
     weeks = (utc(str(FORECAST_CUTOFF)) - timedelta(weeks=age) for age in range(1, 13))
     lines = core(spark, *({"transaction_timestamp": week, "quantity": 6} for week in weeks))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import is_sale, sales_date
 from tillhouse.runtime import materialize
 
-# Half-lives in weeks, among which a backtest chooses. Ties go to the first.
+# A backtest chooses a half-life in weeks and a bulk factor. Ties go to the first of each.
 HALF_LIVES = (16, 8, 32, 4, 2)
-# A bulk order is no guide to later weeks, so a week counts as at most this many typical ones.
-BULK_FACTOR = 8
+# A bulk order may be no guide to later weeks, so a week can be made to count as at most so many typical ones.
+BULK_FACTORS = (math.inf, 32, 16, 8)
 _MIN_WEEKS_ON_SALE = 4
 
 
@@ -21,7 +23,8 @@ def forecast_demand(lines: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
     """Forecast and actual units for each product with earlier demand and each week from ``cutoff``.
 
     The forecast is a mean of the product's weeks before the cut-off whose weights fade with age.
-    How fast they fade is learned by forecasting the last ``weeks`` before the cut-off.
+    How fast they fade, and whether bulk orders are clipped, is learned by forecasting the last
+    ``weeks`` before the cut-off.
     """
     week = F.floor(F.datediff(sales_date(), F.lit(cutoff)) / 7).cast("int")
     # A product's series has one entry per week with demand, so the calendar bounds it.
@@ -37,7 +40,8 @@ def forecast_demand(lines: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
         .filter(F.col("first_week") < 0)
     )
     series = materialize(series, "demand")
-    level = _smoothed(origin=0, half_life=_best_half_life(series, weeks))
+    half_life, bulk_factor = _best_setting(series, weeks)
+    level = _smoothed(origin=0, half_life=F.lit(half_life), bulk_factor=F.lit(bulk_factor))
     ahead = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
     return (
         series.withColumn("forecast_units", level)
@@ -55,14 +59,14 @@ def _units_in(week: Column) -> Column:
     return F.zeroifnull(F.try_element_at(F.map_from_entries("series"), week))
 
 
-def _smoothed(origin: int, half_life: int) -> Column:
+def _smoothed(origin: int, half_life: Column, bulk_factor: Column) -> Column:
     """The weighted mean of the weeks from a product's first demand to ``origin``, gaps included."""
-    decay = 0.5 ** (1 / half_life)
+    decay = F.pow(0.5, 1 / half_life)
     history = F.filter("series", lambda entry: entry.week < origin)
     typical = F.get(F.sort_array(history["units"]), F.shiftright(F.size(history) - 1, 1))
     terms = F.zip_with(
         history,
-        F.array_repeat(typical * BULK_FACTOR, F.size(history)),
+        F.array_repeat(typical * bulk_factor, F.size(history)),
         lambda entry, most: F.least(entry.units, most) * F.pow(decay, origin - 1 - entry.week),
     )
     weighted = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
@@ -70,14 +74,18 @@ def _smoothed(origin: int, half_life: int) -> Column:
     return weighted * (1 - decay) / (1 - F.pow(decay, weeks_on_sale))
 
 
-def _best_half_life(series: DataFrame, weeks: int) -> int:
-    levels = {f"level_{half_life}": _smoothed(-weeks, half_life) for half_life in HALF_LIVES}
+def _best_setting(series: DataFrame, weeks: int) -> tuple[int, float]:
+    """The half-life and bulk factor that would have forecast the last ``weeks`` best."""
+    settings = list(product(HALF_LIVES, BULK_FACTORS))
+    tried = F.array(*(F.array(F.lit(half_life), F.lit(bulk_factor)) for half_life, bulk_factor in settings))
     actual = F.explode(F.transform(F.sequence(F.lit(-weeks), F.lit(-1)), _units_in))
     errors = (
         series.filter(F.col("first_week") < -weeks)
-        .withColumns(levels)
+        .select("*", F.posexplode(tried).alias("trial", "setting"))
+        .withColumn("level", _smoothed(-weeks, F.col("setting")[0], F.col("setting")[1]))
         .withColumn("actual", actual)
-        .agg(*(F.sum(F.abs(F.col(name) - F.col("actual")).cast("decimal(28,4)")) for name in levels))
-        .first()
+        .groupBy("trial")
+        .agg(F.sum(F.abs(F.col("level") - F.col("actual")).cast("decimal(28,4)")).alias("error"))
     )
-    return min(zip(errors, HALF_LIVES), key=lambda trial: trial[0] or 0)[1]
+    best = errors.orderBy("error", "trial").first()
+    return settings[best.trial if best else 0]

@@ -17,6 +17,13 @@ from tillhouse.runtime import materialize
 HORIZON = timedelta(days=90)
 _RECENT = timedelta(days=30)
 _REGULARIZATION = 0.02
+# A prior worth two customers: one who has returned goods will again, and one who hasn't won't. It
+# lets the same model be fitted however short or quiet the past is, and real histories outweigh it.
+_REGULAR_BUYER = {"orders": 3, "recent_orders": 1, "idle_days": 15.0}
+_PRIOR_HISTORIES = [
+    {**_REGULAR_BUYER, "earlier_cancellations": 2, "returns": 2, "cancels_later": True},
+    {**_REGULAR_BUYER, "earlier_cancellations": 0, "returns": 0, "cancels_later": False},
+]
 
 
 def return_risk(lines: DataFrame, cutoff: datetime) -> DataFrame:
@@ -70,18 +77,11 @@ def _features() -> list[Column]:
 
 def _fit(histories: DataFrame) -> Column:
     """The learned probability as an expression over a history."""
-    examples = materialize(
-        histories.select(
-            F.array(*_features()).alias("features"),
-            F.col("cancels_later").cast("double").alias("label"),
-        ),
-        "examples",
-    )
-    if examples.select("label").distinct().count() < 2:
-        # The past is too short or too quiet to have shown both outcomes.
-        return _return_share()
+    prior = histories.sparkSession.createDataFrame(_PRIOR_HISTORIES)
+    label = F.col("cancels_later").cast("double").alias("label")
+    examples = histories.select(*prior.columns).union(prior).select(F.array(*_features()).alias("features"), label)
     model = LogisticRegression(regParam=_REGULARIZATION).fit(
-        examples.withColumn("features", array_to_vector("features"))
+        materialize(examples, "examples").withColumn("features", array_to_vector("features"))
     )
     # Rounding hides the order in which the fit happened to add up its gradients.
     terms = (
