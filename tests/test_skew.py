@@ -4,11 +4,12 @@ from itertools import accumulate, pairwise
 from random import Random
 from statistics import median_low
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import bag, core, run_sql, values
+from tests.support.frames import bag, core, core_table, run_sql, values
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
@@ -70,6 +71,22 @@ def test_busy_products_and_giant_baskets_change_no_partner(spark, awkward_dir, a
     assert bag(result) == bag(run_sql(awkward_dir, PRODUCTS_BOUGHT_TOGETHER_SQL))
 
 
+def test_five_hundred_blocks_equal_baskets_and_more_giants_than_bits_change_no_partner(spark):
+    random = Random(0)
+    sizes = [700] * 12 + [random.randrange(2, 9) for _ in range(1_500)]
+    baskets = [random.sample(range(1_200), size) for size in sizes]
+    lines = (
+        {"invoice_no": str(invoice), "stock_code": str(code)}
+        for invoice, basket in enumerate(baskets + baskets[-300:])
+        for code in basket
+    )
+    clean_transactions = core_table(*lines)
+    result = products_bought_together(spark.createDataFrame(clean_transactions), block_work=2_000, giant_size=600)
+    with duckdb.connect() as connection:
+        expected = connection.register("clean_transactions", clean_transactions).sql(PRODUCTS_BOUGHT_TOGETHER_SQL)
+        assert bag(result) == bag(expected.to_arrow_table())
+
+
 def test_giant_baskets_count_without_their_pairs_being_listed(spark):
     """Two invoices hold the same 30,000 products, which are also bought two by two."""
     codes = range(10_000, 40_000)

@@ -1,8 +1,9 @@
 """Products that are bought together, counted exactly over baskets of every size.
 
-A self-join on the invoice would emit every pair of every basket. Three things avoid that:
+A self-join on the invoice would emit every pair of every basket. Four things avoid that:
 
-* Products are hashed into blocks of bounded work. A task gets the baskets of one block, counts each
+* A basket travels as a list of integers, and equal baskets travel once, with a weight.
+* Products are dealt into blocks of bounded work. A task gets the baskets of one block, counts each
   product's partners in memory, and returns only its best.
 * A product too busy for one task has its partners counted by an ordinary aggregation instead.
 * The very largest baskets are not expanded at all. Each is one bit in a mask of its products, and a
@@ -16,13 +17,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_sale
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.runtime import materialize
 
 MIN_SHARED_INVOICES = 2
@@ -34,7 +34,8 @@ SLICE_SIZE = 512
 GIANT_SIZE = 2_000
 MAX_GIANTS = 10
 
-_PAIR_SCHEMA = "stock_code string, other_code string, shared_invoices bigint"
+_MASK_BITS = 2**MAX_GIANTS - 1
+_PAIR_SCHEMA = "item bigint, other bigint, shared_invoices bigint"
 
 
 def products_bought_together(
@@ -52,33 +53,28 @@ def products_bought_together(
         F.bit_or("bit").alias("mask"),
         F.sum(F.when(expanded, F.col("size")).otherwise(0)).alias("work"),
     )
-    products = materialize(products.filter(F.col("baskets") >= MIN_SHARED_INVOICES), "basket-products")
-    busy, in_giants = F.col("work") > block_work, F.bit_count("mask") >= MIN_SHARED_INVOICES
+    products = _numbered(products.filter(F.col("baskets") >= MIN_SHARED_INVOICES), block_work)
+    in_giants = F.bit_count(_mask("item")) >= MIN_SHARED_INVOICES
     light_work, any_busy, any_in_giants = products.agg(
-        F.sum(F.when(~busy, F.col("work"))), F.bool_or(busy), F.bool_or(in_giants)
+        F.sum(F.when(~_is_busy(F.col("item")), F.col("work"))), F.bool_or(_is_busy(F.col("item"))), F.bool_or(in_giants)
     ).first()
     cores = lines.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, math.ceil((light_work or 0) / block_work))
 
     members = join_lookup(items.filter(expanded & (F.col("size") > 1)), products, ["stock_code"])
-    slice_number = F.pmod(F.xxhash64("stock_code"), F.ceil(F.col("size") / SLICE_SIZE))
-    slices = members.groupBy("invoice_no", slice_number.alias("slice")).agg(
-        F.collect_list(F.struct("stock_code", "mask")).alias("partners")
-    )
-    pairs = _pairs_by_block(members.filter(~busy), slices, blocks, count)
+    meetings = _meetings(members)
+    pairs = _pairs_by_block(meetings, blocks, count)
     if any_busy:
-        pairs = pairs.union(_pairs_by_aggregation(members.filter(busy), slices))
+        pairs = pairs.union(_pairs_by_aggregation(meetings))
     if any_in_giants:
-        pairs = (
-            pairs.union(_pairs_by_mask(products.filter(in_giants), count))
-            .groupBy("stock_code", "other_code")
-            .agg(F.max("shared_invoices").alias("shared_invoices"))
-        )
+        pairs = pairs.union(_pairs_by_mask(products.filter(in_giants), count))
+        pairs = pairs.groupBy("item", "other").agg(F.max("shared_invoices").alias("shared_invoices"))
     shared = F.col("shared_invoices")
-    frequent = pairs.filter((shared >= MIN_SHARED_INVOICES) & (F.col("stock_code") != F.col("other_code")))
-    best = top_per_group(frequent, "stock_code", [shared.desc(), "other_code"], count)
+    frequent = pairs.filter((shared >= MIN_SHARED_INVOICES) & (F.col("item") != F.col("other")))
+    best = top_per_group(frequent, "item", [shared.desc(), "other"], count).join(products, "item")
+    others = products.select(F.col("item").alias("other"), F.col("stock_code").alias("other_code"))
     confidence = (shared / F.col("baskets")).alias("confidence")
-    return best.join(products, "stock_code").select(*best.columns, confidence)
+    return join_lookup(best, others, ["other"]).select("stock_code", "place", "other_code", shared, confidence)
 
 
 def _basket_items(lines: DataFrame) -> DataFrame:
@@ -96,12 +92,42 @@ def _giant_bit(items: DataFrame, giant_size: int) -> Column:
     return F.coalesce(*bits, F.lit(0))
 
 
-def _pairs_by_block(members: DataFrame, slices: DataFrame, blocks: int, count: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("stock_code"), blocks).cast("int").alias("block")
-    anchors = members.groupBy("invoice_no", block).agg(F.collect_list("stock_code").alias("anchors"))
+def _numbered(products: DataFrame, block_work: int) -> DataFrame:
+    """Add each product's ``item``: one integer, in the order of the codes, that ends in its busy flag and mask."""
+    ranked = running_totals(materialize(products, "basket-products"), ["stock_code"], {"rank": F.lit(1)})
+    flagged = 2 * F.col("rank") + (F.col("work") > block_work).cast("int")
+    item = (F.shiftleft(flagged, MAX_GIANTS) + F.col("mask")).alias("item")
+    return materialize(ranked.select("stock_code", "baskets", "work", item), "basket-products")
+
+
+def _mask(item: str) -> Column:
+    return F.col(item).bitwiseAND(_MASK_BITS)
+
+
+def _is_busy(item: Column) -> Column:
+    return F.getbit(item, F.lit(MAX_GIANTS)) == 1
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Lists of ``anchors`` and ``partners`` that share ``weight`` baskets. Equal baskets become one row."""
+    slices = F.ceil(F.col("size") / SLICE_SIZE)
+    listed = members.groupBy("invoice_no", (slices > 1).alias("is_cut"), F.pmod(F.xxhash64("item"), slices)).agg(
+        F.sort_array(F.collect_list("item")).alias("partners")
+    )
+    merged = listed.groupBy("partners", F.when(F.col("is_cut"), F.col("invoice_no")).alias("cut_invoice"))
+    merged = materialize(merged.agg(F.count("*").alias("weight")), "baskets")
+    whole, cut = merged.filter(F.isnull("cut_invoice")), merged.filter(F.isnotnull("cut_invoice"))
+    across = join_lookup(cut, cut.select("cut_invoice", F.col("partners").alias("anchors")), ["cut_invoice"])
+    return whole.withColumn("anchors", F.col("partners")).unionByName(across).drop("cut_invoice")
+
+
+def _pairs_by_block(meetings: DataFrame, blocks: int, count: int) -> DataFrame:
+    def block_of(item: Column) -> Column:
+        return F.when(~_is_busy(item), F.shiftright(item, MAX_GIANTS + 1) % blocks).cast("int")
+
     return (
-        join_lookup(anchors, slices, ["invoice_no"])
-        .select("block", "anchors", "partners")
+        meetings.withColumn("block", F.explode(F.array_compact(F.array_distinct(F.transform("anchors", block_of)))))
+        .withColumn("anchors", F.filter("anchors", lambda item: block_of(item) == F.col("block")))
         .repartitionById(blocks, "block")
         .groupBy("block")
         .applyInArrow(lambda rows: _best_partners(rows, count), _PAIR_SCHEMA)
@@ -111,34 +137,27 @@ def _pairs_by_block(members: DataFrame, slices: DataFrame, blocks: int, count: i
 def _best_partners(block: pa.Table, count: int) -> pa.Table:
     """Within one task, the best partners of every product among a block's ``anchors``."""
     anchors, partners = block["anchors"].combine_chunks(), block["partners"].combine_chunks()
-    partner_codes, partner_masks = partners.flatten().flatten()
-    # Products are numbered in the order of their codes, so that ties go to the least code.
-    codes = pc.unique(partner_codes).sort()
-    masks = np.asarray(partner_masks.take(pc.index_in(codes, partner_codes)))
-    baskets = np.split(np.asarray(pc.index_in(partner_codes, codes)), np.cumsum(partners.value_lengths()))
-    anchor_numbers = pc.index_in(anchors.flatten(), codes)
-    sightings = pa.table({"anchor": anchor_numbers, "row": anchors.value_parent_indices()})
+    sizes, weights = np.asarray(partners.value_lengths()), np.asarray(block["weight"])
+    baskets = np.split(np.asarray(partners.flatten()), np.cumsum(sizes))
+    sightings = pa.table({"anchor": anchors.flatten(), "row": anchors.value_parent_indices()})
     per_anchor = sightings.group_by("anchor", use_threads=False).aggregate([("row", "list")])
 
     found = []
     for anchor, rows in zip(per_anchor["anchor"].to_numpy(), per_anchor["row_list"].to_numpy()):
-        others, shared = np.unique(np.concatenate([baskets[row] for row in rows]), return_counts=True)
-        shared = np.where(others == anchor, 0, shared + np.bitwise_count(masks[others] & masks[anchor]))
+        others, numbers = np.unique(np.concatenate([baskets[row] for row in rows]), return_inverse=True)
+        shared = np.bincount(numbers, np.repeat(weights[rows], sizes[rows])).astype(np.int64)
+        shared = np.where(others == anchor, 0, shared + np.bitwise_count(others & anchor & _MASK_BITS))
         best = np.argsort(-shared, kind="stable")[:count]
         found.append((np.full(len(best), anchor), others[best], shared[best]))
-    own, other, shared = map(np.concatenate, zip(*found))
-    return pa.table(
-        {"stock_code": codes.take(own), "other_code": codes.take(other), "shared_invoices": shared}
-    )
+    return pa.table(list(map(np.concatenate, zip(*found))), ["item", "other", "shared_invoices"])
 
 
-def _pairs_by_aggregation(members: DataFrame, slices: DataFrame) -> DataFrame:
-    shared_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("other.mask")))
+def _pairs_by_aggregation(meetings: DataFrame) -> DataFrame:
     return (
-        join_lookup(members, slices, ["invoice_no"])
+        meetings.withColumn("item", F.explode(F.filter("anchors", _is_busy)))
         .withColumn("other", F.explode("partners"))
-        .groupBy("stock_code", F.col("other.stock_code").alias("other_code"))
-        .agg((F.count("*") + F.max(shared_giants)).alias("shared_invoices"))
+        .groupBy("item", "other")
+        .agg((F.sum("weight") + F.bit_count(_mask("item").bitwiseAND(_mask("other")))).alias("shared_invoices"))
     )
 
 
@@ -148,8 +167,9 @@ def _pairs_by_mask(products: DataFrame, count: int) -> DataFrame:
     Products with the same mask tie, so only the least few codes of each mask can be chosen. There
     are at most ``2 ** MAX_GIANTS`` masks, which bounds what is collected and broadcast here.
     """
+    masked = products.select("item", _mask("item").alias("mask"))
     # One more than asked for, since a product also finds itself.
-    least = top_per_group(products, "mask", ["stock_code"], count + 1).toArrow().sort_by("stock_code")
+    least = top_per_group(masked, "mask", ["item"], count + 1).toArrow().sort_by("item")
     offered = np.asarray(least["mask"])
     masks = np.unique(offered)
     shared = np.bitwise_count(masks[:, None] & offered).astype(np.int8)
@@ -157,9 +177,8 @@ def _pairs_by_mask(products: DataFrame, count: int) -> DataFrame:
     choices = pa.table(
         {
             "mask": masks.repeat(best.shape[1]),
-            "other_code": least["stock_code"].take(best.ravel()),
+            "other": least["item"].take(best.ravel()),
             "shared_invoices": np.take_along_axis(shared, best, axis=1).ravel().astype(np.int64),
         }
     )
-    chosen = products.join(F.broadcast(products.sparkSession.createDataFrame(choices)), "mask")
-    return chosen.select("stock_code", "other_code", "shared_invoices")
+    return masked.join(F.broadcast(products.sparkSession.createDataFrame(choices)), "mask").drop("mask")
