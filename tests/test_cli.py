@@ -1,22 +1,15 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.exports import deliver, export
-from tests.support.frames import MONDAY, values
+from tests.support.frames import MONDAY, staged_table, values
 from tillhouse.cli import main
 from tillhouse.plans.profile_store import ProfileStore
 from tillhouse.plans.reports import REPORTS
-from tillhouse.runtime import session_settings
 
 ON_MONDAY = "--run-time=2025-03-03"
 
 
-@pytest.fixture(autouse=True)
-def restored_session(spark):
-    """The command line changes this setting of the session that all tests share."""
-    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
-        yield
-
-
 @pytest.fixture
 def exports(tmp_path):
     return deliver(tmp_path / "exports", {"a.xlsx": export({}, {}, {"quantity": "2.5"})})
@@ -32,10 +25,22 @@ def test_from_exports_to_reports_and_search(spark, warehouse, exports, tmp_path,
     assert values(spark.read.parquet(output)) == [(1, "412", 10, 1)]
     assert main(["embed", root, ON_MONDAY]) == 0
     assert values(ProfileStore(warehouse).read(), "entity_key") == ["2024-05-20", "412", "A1"]
-    assert main(["index", root]) == 0
     assert main(["ask", root, "Who keeps ordering the mug?"]) == 0
     assert "Customer 412" in capsys.readouterr().out
 
+    later = deliver(tmp_path / "later", {"b.xlsx": export({"customer_id": "77", "country": "Norvask"})})
+    assert main(["daily", root, "--input", later, "--run-time=2025-03-04", "--embed"]) == 0
+    assert main(["ask", root, "Who keeps ordering the mug?", "--country", "Norvask", "--from", "2024-05-20"]) == 0
+    answer = capsys.readouterr().out
+    assert "Customer 77" in answer and "Customer 412" not in answer
+
+
+def test_replacing_and_readmitting(warehouse, tmp_path):
+    pq.write_table(staged_table({}, {"customer_id": ""}), tmp_path / "delivery")
+    assert main(["replace", warehouse.root, "1", str(tmp_path / "delivery"), ON_MONDAY]) == 0
+    assert main(["readmit", warehouse.root, ON_MONDAY]) == 0
+    assert values(warehouse.daily_summary.read(), "total_revenue") == [10]
+
 
 def test_auditing_watching_and_refreshing(warehouse, exports, tmp_path, capsys):
     assert main(["audit", "--input", exports]) == 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.embeddings import SentenceModel
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.cleaning import with_standard_spellings
+from tillhouse.operators.profiles import KINDS
 from tillhouse.plans import database_jobs, refresh, runs
 from tillhouse.plans.load import load_strictly
-from tillhouse.plans.profile_store import OFFLINE_ENCODER, ProfileStore
+from tillhouse.plans.profile_store import OFFLINE_ENCODER
+from tillhouse.plans.readmission import readmit_lines
 from tillhouse.plans.reports import REPORTS
-from tillhouse.plans.retrieval import index_context, retrieve_context
+from tillhouse.plans.retrieval import renew_knowledge, retrieve_context
+from tillhouse.schemas import QUESTIONS, STAGING
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sources.workbooks import Exports, header_audit, workbook_files
@@ -28,16 +32,13 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-# Scans can skip data by a time only if it is stored as a plain number.
-_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        spark = SparkSession.builder.appName("tillhouse").config(map=_SETTINGS).getOrCreate()
+        spark = SparkSession.builder.appName("tillhouse").getOrCreate()
         options.command(spark, options)
     except Exception:
         log.exception("The job failed")
@@ -63,13 +64,15 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load workbooks into the core table and the quarantine."""
-    print(runs.load_workbooks(Warehouse(spark, options.warehouse), _exports(options), options.run_time))
+    warehouse = Warehouse(spark, options.warehouse)
+    print(runs.load_workbooks(warehouse, _exports(options), options.run_time, options.replace))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load workbooks, then refresh the daily and product summaries."""
-    warehouse = Warehouse(spark, options.warehouse)
-    print(runs.daily_run(warehouse, _exports(options), options.run_time, options.incremental))
+    """Load workbooks, refresh the daily and product summaries, and on request the embedded profiles."""
+    run = partial(runs.daily_knowledge_run, encoder=options.model) if options.embed else runs.daily_run
+    warehouse, exports = Warehouse(spark, options.warehouse), _exports(options)
+    print(run(warehouse, exports, options.run_time, incremental=options.incremental, replacing=options.replace))
 
 
 def _daily_database(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +101,17 @@ def _staged(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ValueError(f"Batches refused for breaking a limit of the core table: {refused}")
 
 
+def _replace(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct a loaded batch by a new delivery of staged lines, which may be empty."""
+    delivery = spark.read.schema(STAGING.schema).parquet(options.delivery)
+    print(runs.replace_batch(Warehouse(spark, options.warehouse), options.batch_id, delivery, options.run_time))
+
+
+def _readmit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the quarantined lines that their invoices complete into the core table."""
+    readmit_lines(Warehouse(spark, options.warehouse), options.run_time, options.incremental)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the daily and product summaries up to date with the core table."""
     refresh.refresh_summaries(Warehouse(spark, options.warehouse), options.run_time, options.incremental)
@@ -111,26 +125,15 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _embed(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store every customer, product and day profile with its vector."""
-    warehouse = Warehouse(spark, options.warehouse)
-    store = ProfileStore(warehouse, options.model)
-    if options.since:
-        store.refresh(warehouse.core.read(), options.since, options.run_time)
-    else:
-        store.rebuild(warehouse.core.read(), options.run_time)
-
-
-def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store the texts that questions are answered from."""
-    index_context(Warehouse(spark, options.warehouse), options.model)
+    """Bring the embedded profiles, and the index that questions are answered from, up to date."""
+    renew_knowledge(Warehouse(spark, options.warehouse), options.run_time, options.model, options.rebuild)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch and log the profile texts that are closest to a question."""
-    warehouse = Warehouse(spark, options.warehouse)
-    schema = "question_id bigint, question string, kind string"
-    questions = spark.createDataFrame([(1, options.question, None)], schema)
-    found = retrieve_context(warehouse, questions, now(), options.model)
+    asked = (1, options.question, options.kind, options.country, options.from_date, options.until_date, None)
+    questions = spark.createDataFrame([asked], QUESTIONS.schema)
+    found = retrieve_context(Warehouse(spark, options.warehouse), questions, now(), options.model)
     _deliver(found.orderBy("place").select("place", "score", "context"), options.output)
 
 
@@ -161,19 +164,21 @@ def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+_LOAD_OPTIONS = ["warehouse", "--input", "--all-sheets", "--run-time", "--replace"]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "init": (_init, ["warehouse"]),
     "audit": (_audit, ["--input", "--output"]),
     "land": (_land, ["warehouse", "--input", "--all-sheets", "--run-time"]),
-    "load": (_load, ["warehouse", "--input", "--all-sheets", "--run-time"]),
-    "daily": (_daily, ["warehouse", "--input", "--all-sheets", "--run-time", "--incremental"]),
+    "load": (_load, _LOAD_OPTIONS),
+    "daily": (_daily, [*_LOAD_OPTIONS, "--incremental", "--embed", "--model"]),
     "daily-database": (_daily_database, ["--input", "--all-sheets", "--run-time"]),
     "staged": (_staged, ["warehouse", "--batch", "--repair", "--strict", "--run-time", "--incremental"]),
+    "replace": (_replace, ["warehouse", "batch_id", "delivery", "--run-time"]),
+    "readmit": (_readmit, ["warehouse", "--run-time", "--incremental"]),
     "refresh": (_refresh, ["warehouse", "--run-time", "--incremental"]),
     "watch": (_watch, ["warehouse", "inbox", "--checkpoint", "--interval", "--staged"]),
-    "embed": (_embed, ["warehouse", "--since", "--model", "--run-time"]),
-    "index": (_index, ["warehouse", "--model"]),
-    "ask": (_ask, ["warehouse", "question", "--model", "--output"]),
+    "embed": (_embed, ["warehouse", "--rebuild", "--model", "--run-time"]),
+    "ask": (_ask, ["warehouse", "question", "--kind", "--country", "--from", "--until", "--model", "--output"]),
     "report": (_report, ["warehouse", "name", "--output"]),
     "unused": (_unused, ["warehouse"]),
 }
@@ -181,6 +186,8 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
 _OPTIONS: dict[str, dict] = {
     "warehouse": {"help": "the warehouse folder"},
     "inbox": {"help": "the folder that files are delivered to"},
+    "batch_id": {"type": int, "help": "the batch to replace"},
+    "delivery": {"help": "a Parquet file or folder with the staging table's columns"},
     "question": {"help": "a question in plain language"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "--input": {"nargs": "+", "required": True, "help": "files or folders; the first that exists is read"},
@@ -194,7 +201,13 @@ _OPTIONS: dict[str, dict] = {
     "--checkpoint": {"required": True, "help": "the folder in which the job remembers what it has read"},
     "--interval": {"help": 'keep watching, such as every "5 minutes"; by default stop when done'},
     "--staged": {"action": "store_true", "help": "the files are staged lines in Parquet, not workbooks"},
-    "--since": {"type": _moment, "help": "renew only the profiles with lines processed from then on"},
+    "--replace": {"action": "store_true", "help": "let these files replace what this run time loaded before"},
+    "--embed": {"action": "store_true", "help": "then renew the profiles that questions are answered from"},
+    "--rebuild": {"action": "store_true", "help": "embed all profiles again, as after a change of model"},
+    "--kind": {"choices": KINDS, "help": "only profiles of this kind"},
+    "--country": {"help": "only profiles with lines in this country"},
+    "--from": {"type": date.fromisoformat, "dest": "from_date", "help": "only those with lines from this day on"},
+    "--until": {"type": date.fromisoformat, "dest": "until_date", "help": "only those with lines up to this day"},
     "--model": {"type": SentenceModel, "default": OFFLINE_ENCODER, "help": "a 384-value sentence model"},
 }
 
