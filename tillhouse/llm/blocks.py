@@ -20,6 +20,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iter
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch[start:stop]
             start = stop
+            # Arrow would otherwise hold on to the most memory that any block has needed.
+            pa.default_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -29,8 +31,8 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         held.append(batch)
         held_bytes += batch.nbytes
         if held_bytes >= size:
-            yield pa.concat_batches(held)
-            held, held_bytes = [], 0
+            batch, held, held_bytes = pa.concat_batches(held), [], 0
+            yield batch
     if held:
         yield pa.concat_batches(held)
 

@@ -64,7 +64,8 @@ class _EarlierPassages(WindowSearch):
 
     def judge_copies(self, fragments: pa.RecordBatch, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         later = _has_earlier(classes, np.asarray(fragments["doc_id"]))
-        of_repeated_row = fragments.select(["doc_id", "checksum", "start", "end"]).to_pandas().duplicated().to_numpy()
+        places = fragments.select(["doc_id", "checksum", "start", "end"]).to_pandas(use_threads=False)
+        of_repeated_row = places.duplicated().to_numpy()
         return later & ~of_repeated_row, ~later & ~of_repeated_row
 
     def repeats(self, fragments: pa.RecordBatch, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
