@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_lookup
+
 # Names a document. The checksum tells different texts apart where an id is null or used twice.
 KEY = ["doc_id", "checksum"]
 
+# A filter passes about one in 25 of the keys that it lacks, and is 16 MB to broadcast at most.
+_KEYS_PER_FILTER_WORD, _BITS_PER_KEY, _MAX_FILTER_WORDS = 8, 3, 2**20
+
 
 def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -19,14 +24,29 @@ def texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(doc_id, F.hash("text").alias("checksum"), whole_text().alias("text"), *others)
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str, *conditions: Column) -> DataFrame:
-    """Join documents, as ``doc``, to a table ``found`` that has one row per ``KEY`` at most."""
-    same = [F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id")), F.hash("doc.text") == F.col("found.checksum")]
-    return docs.alias("doc").join(findings.alias("found"), [*same, *conditions], how)
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document as the struct ``doc``, beside its row of a stored table, or null, as ``found``.
+
+    Most documents have no finding, and a Bloom filter lets those skip the shuffle. If there are too
+    many findings for a filter of bounded size, all documents are shuffled.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("checksum"), F.struct("*").alias("doc"))
+    found = findings.select(*KEY, F.struct("*").alias("found"))
+    n_words = findings.count() // _KEYS_PER_FILTER_WORD + 1
+    if n_words > _MAX_FILTER_WORDS:
+        return join_lookup(rows, found, KEY, "left").select("doc", "found")
+
+    word = F.pmod(F.xxhash64(*KEY), F.lit(n_words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, checksum, {n}))" for n in range(_BITS_PER_KEY)))
+    words = F.broadcast(findings.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    screened = rows.select("*", word).join(words, "word", "left")
+    may_match = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    matched = join_lookup(screened.filter(may_match), found, KEY, "left").select("doc", "found")
+    return matched.unionByName(screened.filter(~may_match).select("doc"), allowMissingColumns=True)
 
 
 def columns_with_text(docs: DataFrame, text: Column) -> list[Column]:
-    """The columns of ``docs``, aliased as ``doc``, with a new ``text`` and an ``n_chars`` to match."""
+    """The columns of ``docs``, found under ``doc``, with a new ``text`` and an ``n_chars`` to match."""
     text = F.when(F.col("doc.text").isNotNull(), text)
     columns = {name: F.col(f"doc.`{name.replace('`', '``')}`") for name in docs.columns}
     columns["text"] = text

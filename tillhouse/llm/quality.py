@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import binomial
-from tillhouse.llm.documents import KEY, join_findings, texts
+from tillhouse.llm.documents import KEY, texts, with_findings
 from tillhouse.llm.quality_signals import COUNTS, with_text_counts
-from tillhouse.operators.joins import broadcast_if_small, join_lookup
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime import materialize
 
 MIN_WORDS = 50
@@ -77,9 +77,11 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps."""
-    rejected = _judged(docs, labels, stratum, guarantee).filter(~F.col("kept")).select(*KEY, "stratum").distinct()
-    same_stratum = F.col(f"doc.{stratum}").cast("string").eqNullSafe(F.col("found.stratum"))
-    return join_findings(docs, broadcast_if_small(rejected), "left_anti", same_stratum)
+    rejected = _judged(docs, labels, stratum, guarantee).filter(~F.col("kept"))
+    # A repeated row may lie in several strata, and be rejected in only some.
+    strata = materialize(rejected.groupBy(KEY).agg(F.collect_set(F.array("stratum")).alias("strata")), "rejected")
+    is_rejected = F.array_contains("found.strata", F.array(F.col("doc")[stratum].cast("string")))
+    return with_findings(docs, strata).filter(~is_rejected.eqNullSafe(True)).select("doc.*")
 
 
 def calibrate(counts: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import golay
 from tillhouse.llm.blocks import run_starts, text_blocks
-from tillhouse.llm.documents import KEY, join_findings, texts
+from tillhouse.llm.documents import KEY, texts, with_findings
 from tillhouse.llm.linking import crowded_buckets, in_tiles, sizing_sample, with_component_ids
 from tillhouse.operators.components import joined_roots
 from tillhouse.operators.joins import join_lookup
@@ -48,9 +48,16 @@ def drop_near_duplicates(
     """One row of ``docs`` for each of the ``simhash_groups``: that with the least id, even if it is repeated."""
     prints, groups = _grouped(docs, shingle_words, max_distance, tile_rows)
     firsts = join_lookup(prints, groups, ["node"]).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = firsts.groupBy("root", "doc_id").agg(F.min("checksum").alias("checksum")).select(KEY)
-    once = docs.select("doc_id", F.hash("text").alias("checksum"), F.struct("*").alias("row")).dropDuplicates(KEY)
-    return join_findings(once.select("row.*"), keepers, "left_semi")
+    keepers = firsts.groupBy("root", "doc_id").agg(F.min("checksum").alias("checksum"))
+    judged = join_lookup(prints, keepers, KEY, "left").groupBy(KEY)
+    judged = judged.agg(F.count("*").alias("copies"), F.bool_or(F.isnotnull("root")).alias("stays"))
+    surplus = materialize(judged.filter("copies > 1 OR NOT stays"), "surplus")
+
+    marked = with_findings(docs, surplus)
+    kept = marked.filter(F.isnull("found")).select("doc")
+    if not surplus.filter("stays").isEmpty():
+        kept = kept.union(marked.filter("found.stays").dropDuplicates(["found"]).select("doc"))
+    return kept.select("doc.*")
 
 
 def linked_fingerprints(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import offsets_of, run_starts, split_words, text_blocks, window_ranks, with_columns
-from tillhouse.llm.documents import join_findings, whole_text
+from tillhouse.llm.documents import whole_text, with_findings
 from tillhouse.llm.fragments import Symbols, WindowSearch, repeated_spans
 
 
@@ -40,8 +40,8 @@ def remove_repeated_passages(
     seed_lengths = sorted({minimiser_words, max(minimiser_words, window_words * 4 // 5), window_words})
     search = _EarlierPassages(window_words, seed_lengths, one_anchor=False)
     spans = repeated_spans(docs.filter(F.col("doc_id").isNotNull()), search, bucket_rows)
-    marked = join_findings(docs, spans, "left").select(
-        F.col("doc.doc_id").cast("long"),
+    marked = with_findings(docs, spans).select(
+        F.col("doc.doc_id").cast("long").alias("doc_id"),
         F.coalesce("found.spans", F.array()).alias("spans"),
         whole_text("doc.text").alias("text"),
     )

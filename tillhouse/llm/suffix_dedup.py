@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import is_repeated, raw_bytes
-from tillhouse.llm.documents import columns_with_text, join_findings, whole_text
+from tillhouse.llm.documents import columns_with_text, whole_text, with_findings
 from tillhouse.llm.fragments import Symbols, WindowSearch, repeated_spans
 from tillhouse.llm.suffix_sort import sort_suffixes
 
@@ -33,7 +33,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_rows: in
     text = whole_text("doc.text").cast("binary")
     spans = F.coalesce("found.spans", F.array())
     return _marked(docs, min_bytes, bucket_rows).select(
-        F.col("doc.doc_id").cast("long"),
+        F.col("doc.doc_id").cast("long").alias("doc_id"),
         F.octet_length(text).cast("long").alias("n_bytes"),
         spans.alias("spans"),
         _without(text, spans, whole_characters=False).alias("kept"),
@@ -56,7 +56,7 @@ def _marked(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
         raise ValueError("min_bytes must be positive")
     seed_lengths = sorted({max(min_bytes * percent // 100, 1) for percent in (6, 80, 95, 100)})
     search = _RepeatedStrings(min_bytes, seed_lengths, one_anchor=True)
-    return join_findings(docs, repeated_spans(docs, search, bucket_rows), "left")
+    return with_findings(docs, repeated_spans(docs, search, bucket_rows))
 
 
 def _without(text: Column, spans: Column, whole_characters: bool) -> Column:
