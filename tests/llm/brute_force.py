@@ -55,10 +55,11 @@ def without_earlier_passages(docs, size):
 def without_repeated_bytes(docs, size):
     """For each (id, text): its id, number of bytes, number of removed runs and remaining bytes."""
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    counts = Counter(window for _, data in encoded for window in windows_of(data, size))
+    # Digests of 128 bits stand in for the windows, which would take gigabytes.
+    counts = Counter(xxhash.xxh128_digest(window) for _, data in encoded for window in windows_of(data, size))
     results = []
     for doc_id, data in encoded:
-        gone = covered([counts[window] > 1 for window in windows_of(data, size)], size, len(data))
+        gone = covered([counts[xxhash.xxh128_digest(each)] > 1 for each in windows_of(data, size)], size, len(data))
         runs = sum(lost for lost, _ in groupby(gone))
         results.append((doc_id, len(data), runs, bytes(byte for byte, lost in zip(data, gone) if not lost)))
     return results
