@@ -25,9 +25,13 @@ def _text(n):
     return prose(n) + "".join(f" «{insult}»!" for insult in Random(n).choices(INSULTS, k=3 * _is_toxic(n)))
 
 
-def _term_counts(text):
+def _term_counts(text, vocabulary):
+    def longest_stem(word):
+        stems = (f"{word[:length]}*" for length in reversed(STEM_LENGTHS) if len(word) > length)
+        return next((stem for stem in stems if stem in vocabulary), None)
+
     words = re.findall(r"[^\W_]+", text.lower())
-    return Counter(words + [f"{word[:length]}*" for word in words for length in STEM_LENGTHS if len(word) > length])
+    return Counter([*words, *map(longest_stem, words)])
 
 
 @pytest.fixture(scope="module")
@@ -84,8 +88,8 @@ def test_an_inflection_that_no_example_shows_is_caught_by_its_stem(scored):
 
 
 def test_the_evidence_gives_true_cosines_with_frequencies_from_all_documents(corpus, scored):
-    counts = [_term_counts(text) for text in corpus[0]]
     vocabulary = sorted({term for row in scored for term in row.terms})
+    counts = [_term_counts(text, vocabulary) for text in corpus[0]]
     idf = [1 + math.log((1 + len(counts)) / (1 + sum(term in each for each in counts))) for term in vocabulary]
     vectors = np.array([[each[term] and 1 + math.log(each[term]) for term in vocabulary] for each in counts]) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

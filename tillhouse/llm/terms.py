@@ -57,17 +57,18 @@ def telling_terms(examples: DataFrame, max_terms: int, false_discovery_rate: flo
 
 
 def term_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace ``text`` by the ascending numbers of the vocabulary's ``terms`` in it, and their ``counts``."""
+    """Replace ``text`` by the ascending numbers of the vocabulary's ``terms`` in it, and their ``counts``.
+
+    Of a word's stems only the longest counts, or together they would outweigh the word itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(vocabulary, pa.string())
         for block in blocks.text_blocks(batches, _BLOCK_BYTES):
             holders, words = _words(block["text"])
-            found = []
-            for terms in _forms(words.dictionary):
-                numbers = np.asarray(pc.index_in(terms, known).fill_null(-1).take(words.indices))
-                found.append(holders[numbers >= 0] << 32 | numbers[numbers >= 0])
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            whole, *stems = (pc.index_in(terms, known) for terms in _forms(words.dictionary))
+            numbers = np.array([each.fill_null(-1).take(words.indices) for each in (whole, pc.coalesce(*stems))])
+            pairs, counts = np.unique((holders << 32 | numbers)[numbers >= 0], return_counts=True)
             holders, numbers = np.divmod(pairs, 2**32)
             yield blocks.with_columns(
                 block.drop_columns("text"),
@@ -103,8 +104,8 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, then their stems of each length: null where a word isn't longer than that."""
+    """The words themselves, then their stems, longest first: null where a word isn't longer than that."""
     yield words
     lengths = pc.utf8_length(words)
-    for length in STEM_LENGTHS:
+    for length in reversed(STEM_LENGTHS):
         yield pc.if_else(pc.greater(lengths, length), pc.utf8_replace_slice(words, length, 2**31, "*"), None)

@@ -2,8 +2,8 @@
 
 A few abusive words decide a label, and they would drown in a cosine over all words. So vectors span
 only the terms that tell the labelled classes apart. Their document frequencies come from the whole
-corpus. The nearest examples vote by closeness, and examples that were kept out of both the
-vocabulary and the index turn that vote into a probability.
+corpus. The nearest examples vote by closeness. A trial, in which some examples are kept out of
+both the vocabulary and the index, shows how to turn a vote into a probability.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tillhouse.llm.documents import KEY, sampled_ids, texts
 from tillhouse.llm.terms import telling_terms, term_vectors
 from tillhouse.runtime import materialize
 
-# One example in so many is kept for calibration.
+# One example in so many is scored in the trial.
 _CALIBRATION_SHARE = 5
 # A neighbour at distance d weighs 1 / (d² + _NEAR), less what an unrelated text would weigh.
 _NEAR = 0.25
@@ -70,24 +70,27 @@ def score_toxicity(
     documents = texts(docs)
     examples = _distinct_examples(documents, labels, limits.max_examples)
     calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0
-    vocabulary = telling_terms(examples.filter(~calibrates), limits.max_terms, false_discovery_rate)
+    vote = partial(_votes, neighbours=neighbours, false_discovery_rate=false_discovery_rate, limits=limits)
 
-    vectors = materialize(term_vectors(documents, vocabulary), "term-vectors")
-    labelled = vectors.join(F.broadcast(examples.drop("text")), KEY).dropDuplicates(KEY)
-    labelled = materialize(labelled, "example-vectors")
-    model = _fit(labelled.filter(~calibrates), _inverse_frequencies(vectors, len(vocabulary)), limits.max_postings)
-    vote = partial(_vote, model=docs.sparkSession.sparkContext.broadcast(model), count=neighbours)
-
-    def with_votes(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(vote, f"{rows.schema.toDDL()}, vote double, neighbours {_NEIGHBOURS_SCHEMA}")
-
-    trial = with_votes(labelled.filter(calibrates)).select("vote", "label").toArrow()
+    trial = vote(examples.drop("label"), examples.filter(~calibrates)).join(examples.filter(calibrates), "doc_id")
     score = F.col("vote")
-    if curve := _fit_sigmoid(np.asarray(trial["vote"]), np.asarray(trial["label"])):
+    if curve := _fit_sigmoid(*map(np.asarray, trial.select("vote", "label").toArrow().columns)):
         score = 1 / (1 + F.exp(-(curve[0] * score + curve[1])))
+    return vote(documents, examples).select("doc_id", score.alias("score"), "terms", "neighbours")
+
+
+def _votes(
+    documents: DataFrame, examples: DataFrame, neighbours: int, false_discovery_rate: float, limits: Limits
+) -> DataFrame:
+    """The ``vote`` on each document, with its evidence, by some ``examples`` among them."""
+    vocabulary = telling_terms(examples, limits.max_terms, false_discovery_rate)
+    vectors = materialize(term_vectors(documents, vocabulary), "term-vectors")
+    voters = materialize(vectors.join(F.broadcast(examples.drop("text")), KEY).dropDuplicates(KEY), "voters")
+    model = _fit(voters, _inverse_frequencies(vectors, len(vocabulary)), limits.max_postings)
+    search = partial(_search, model=documents.sparkSession.sparkContext.broadcast(model), count=neighbours)
+    voted = vectors.mapInArrow(search, f"{vectors.schema.toDDL()}, vote double, neighbours {_NEIGHBOURS_SCHEMA}")
     names = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = F.transform("terms", lambda number: names[number])
-    return with_votes(vectors).select("doc_id", score.alias("score"), terms.alias("terms"), "neighbours")
+    return voted.withColumn("terms", F.transform("terms", lambda number: names[number]))
 
 
 def _distinct_examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -154,7 +157,7 @@ def _fit(examples: DataFrame, idf: np.ndarray, max_postings: int) -> dict:
     }
 
 
-def _vote(batches: Iterator[pa.RecordBatch], model: Broadcast, count: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], model: Broadcast, count: int) -> Iterator[pa.RecordBatch]:
     fitted = model.value
     index = BlockMaxIndex(*fitted["index"])
     for batch in batches:
