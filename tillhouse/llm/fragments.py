@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.blocks import MEGABYTE, gathered, is_repeated, text_blocks, with_columns
 from tillhouse.llm.documents import KEY, texts
 from tillhouse.llm.minimisers import SeedOrder, minimiser_runs, seed_hashes
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, session_settings
 
 _SPAN = [*KEY, "start", "end"]
 _SPAN_SCHEMA = "doc_id long, checksum int, start long, end long"
@@ -41,6 +41,8 @@ _CROWD_IN_SAMPLE = 64
 _MAX_LISTED_SEEDS = 4_000_000
 _DICTIONARY_BYTES, _DICTIONARY_SAMPLES, _DICTIONARY_SAMPLE_CHARS = 16_384, 4_000, 500
 _FRAME = zstandard.FORMAT_ZSTD1_MAGICLESS
+# The fragments are larger than the corpus, and would otherwise stay on disk until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,8 @@ def repeated_spans(docs: DataFrame, search: WindowSearch, bucket_rows: int) -> D
     bucket = F.when(F.col("content").isNull(), F.xxhash64(*_SPAN)).otherwise(F.col("minimiser"))
     in_order = fragments.repartition(bucket).sortWithinPartitions("minimiser")
     spans = in_order.mapInArrow(partial(_receive, search=search, dictionary=dictionary), _SPAN_SCHEMA)
-    return materialize(_merged(spans), "spans")
+    with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(_merged(spans), "spans")
 
 
 def _seed_order(documents: DataFrame, search: WindowSearch, bucket_rows: int) -> SeedOrder:
