@@ -113,6 +113,8 @@ def test_a_log_of_fifty_batches_is_read_from_few_folders(spark, warehouse):
         log.append(spark.range(number, number + 1, numPartitions=1))
     assert values(log.read(), "id") == list(range(50))
     assert len(log.manifest().folders) <= tables.MAX_FOLDERS + 1
+    changes = log.changes(3, log.manifest())
+    assert values(changes.added, "id") == list(range(3, 50)) and changes.removed is None
 
 
 def test_stored_times_have_statistics_and_are_clustered_by_day(spark, warehouse):

@@ -114,7 +114,7 @@ class Load:
         by_month = self.core_rows().select("*", sales_month()).hint("rebalance", "batch_id", "sales_month")
         rows = {CORE: by_month, QUARANTINE: self.quarantine_rows()}
         missing = {
-            table: replays.still_to_write(table, replace(self.routed, rows=rows[table.spec]), replacing)
+            table: replays.still_to_write(table.fingerprints(), replace(self.routed, rows=rows[table.spec]), replacing)
             for table in tables
         }
         if writes := [partial(table.write_numbered, lines) for table, lines in missing.items() if lines.positions]:

@@ -6,14 +6,13 @@ batch would silently lose lines, so every batch is stored with a fingerprint of
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ids import Numbered
-from tillhouse.sources.tables import Table
 
 
 class ChangedReplayError(ValueError):
@@ -36,10 +35,9 @@ def with_fingerprints(lines: Numbered, batches: Iterable[Row]) -> Numbered:
     return replace(lines, fingerprints=dict.fromkeys(lines.positions, "0") | found)
 
 
-def still_to_write(table: Table, lines: Numbered, replacing: bool = False) -> Numbered:
-    """The batches that ``table`` doesn't hold as they are. A changed one is refused unless ``replacing``."""
-    stored = {batch: written.fingerprint for batch, written in table.manifest().batches.items()}
+def still_to_write(stored: Mapping[int, str | None], lines: Numbered, replacing: bool = False) -> Numbered:
+    """The batches whose fingerprints aren't the ``stored`` ones. A changed batch is refused unless ``replacing``."""
     differing = [batch for batch in lines.positions if stored.get(batch) != lines.fingerprints[batch]]
     if not replacing and (changed := sorted(stored.keys() & differing)):
-        raise ChangedReplayError(f"{table.spec.name} holds other lines as batch {changed}; ask to replace them")
+        raise ChangedReplayError(f"Other lines are stored already as batch {', '.join(map(str, changed))}")
     return lines.only(differing)

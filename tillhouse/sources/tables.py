@@ -19,6 +19,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,10 @@ class Table:
             return Manifest(attached=_LOOSE_FILES)
         return Manifest()
 
+    def fingerprints(self) -> dict[int, str | None]:
+        """For each batch, the fingerprint of the input that it was made from."""
+        return {batch: stored.fingerprint for batch, stored in self.manifest().batches.items()}
+
     def exists(self) -> bool:
         return self.manifest() != Manifest()
 
@@ -148,15 +153,18 @@ class Table:
 
     def changes(self, since_version: int | None, state: Manifest) -> Changes | None:
         """What was written or replaced between a version and a later state; None if that is unknown."""
-        if since_version is None or not self._manifest_file(since_version).exists():
+        if since_version is None or since_version > state.version or not self._manifest_file(since_version).exists():
             return None
-        earlier = self._manifest_at(since_version)
-        while earlier.version < state.version and (following := self._manifest_at(earlier.version + 1)).rearranged:
-            earlier = following
-        if (earlier.attached, earlier.patches) != (state.attached, state.patches):
+        came, went = set(), set()
+        for earlier, later in pairwise(map(self._manifest_at, range(since_version, state.version + 1))):
+            if (earlier.attached, earlier.patches) != (later.attached, later.patches):
+                return None
+            if not later.rearranged:
+                came |= later.folders - earlier.folders
+                went |= earlier.folders - later.folders
+        if not all((self.location / folder).exists() for folder in (came ^ went) - state.folders):
             return None
-        gone = earlier.folders - state.folders
-        return Changes(self._read_folders(state.folders - earlier.folders), self._read_folders(gone) if gone else None)
+        return Changes(self._read_folders(came - went), self._read_folders(went - came) if went - came else None)
 
     def unused_folders(self) -> list[str]:
         """What replaced and failed writes have left behind, for a retention job to clear away."""
@@ -227,20 +235,18 @@ class Table:
 
     def remove(self, unwanted: DataFrame) -> None:
         """Take out the rows that equal one of ``unwanted`` in its columns, rewriting only their batches."""
-        state = self.manifest()
-        found = self.read_as_of(state).join(unwanted, unwanted.columns, "left_semi")
-        if not (touched := {row.batch_id for row in found.select("batch_id").distinct().collect()}):
-            return
-        state = replace(state, last_id=self._last_id(state))
-
-        def remaining(part: Manifest) -> DataFrame:
-            return self.read_as_of(part).join(unwanted, unwanted.columns, "left_anti")
-
-        if batches := {batch: stored for batch, stored in state.batches.items() if batch in touched}:
-            state = self._with_batches(state, remaining(Manifest(batches=batches)), batches)
-        if touched - batches.keys() or state.snapshot:
-            state = replace(state, attached=None, snapshot=self._write(remaining(replace(state, batches={}))))
-        self._publish(state)
+        state = current = self.manifest()
+
+        def rows_of(part: Manifest, how: str) -> DataFrame:
+            return self.read_as_of(part).join(unwanted, unwanted.columns, how)
+
+        found = rows_of(Manifest(batches=state.batches), "left_semi").select("batch_id").distinct()
+        if batches := {row.batch_id: state.batches[row.batch_id] for row in found.collect()}:
+            state = self._with_batches(state, rows_of(Manifest(batches=batches), "left_anti"), batches)
+        if not rows_of(history := replace(state, batches={}), "left_semi").isEmpty():
+            state = replace(state, attached=None, snapshot=self._write(rows_of(history, "left_anti")))
+        if state != current:
+            self._publish(replace(state, last_id=self._last_id(current)))
 
     def _last_id(self, state: Manifest) -> int:
         if state.last_id is not None:
