@@ -23,6 +23,8 @@ from tillhouse.sources.files import Location
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Both the JVM and a Python worker keep buffers, outside the heap, for the largest batch that they have passed.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000k"}
 
 # By session and setting: its original value, then those that the running blocks of code have asked for.
 _WANTED_VALUES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
@@ -69,7 +71,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with session_settings(spark, _SMALL_ARROW_BATCHES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
