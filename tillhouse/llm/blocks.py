@@ -20,8 +20,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iter
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch[start:stop]
             start = stop
-            # Arrow would otherwise hold on to the most memory that any block has needed.
+            # The allocators would otherwise hold on to the most memory that any block has needed.
             pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.blocks import text_blocks
-from tillhouse.llm.documents import columns_with_text, sampled_ids, texts, whole_text
+from tillhouse.llm.blocks import text_blocks, with_columns
+from tillhouse.llm.documents import KEY, columns_with_text, sampled_ids, texts, whole_text, with_findings
 from tillhouse.runtime import materialize, shuffle_width
 
 # The kinds of secrets in their order of precedence: assigned credentials, cloud access keys, long
@@ -133,12 +133,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     different kinds may. An assignment's span includes the name, and counts from a value of eight
     characters. A null text has no spans, and rows with null or repeated ids are scanned like any other.
     """
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            yield pa.record_batch({"doc_id": block["doc_id"], "spans": pa.array(model.spans(block["text"]), _SPANS)})
-
-    return texts(docs).drop("checksum").mapInArrow(scan, f"doc_id long, spans {_SPANS_SCHEMA}")
+    return _scanned(docs, model).drop("checksum")
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -147,19 +142,29 @@ def redact_secrets(docs: DataFrame, model: SecretModel, placeholder: str = "[RED
     Spans that overlap or touch share one placeholder. All rows stay, and a null text stays null.
     """
 
-    def redacted(text: str, spans: list[tuple]) -> str:
+    def redacted(text: str | None, spans: list[dict] | None) -> str | None:
         parts, done = [], 0
-        for _, start, end, _ in spans:
-            if start > done or not parts:
-                parts += [text[done:start], placeholder]
-            done = max(done, end)
-        return "".join([*parts, text[done:]])
+        for span in spans or ():
+            if span["start"] > done or not parts:
+                parts += [text[done : span["start"]], placeholder]
+            done = max(done, span["end"])
+        return "".join([*parts, text[done:]]) if parts else None
 
     @F.arrow_udf("string")
-    def redact(texts: pa.Array) -> pa.Array:
-        return pa.array(map(redacted, texts.to_pylist(), model.spans(texts)), pa.string())
+    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((redacted(text.as_py(), found.as_py()) for text, found in zip(texts, spans)), pa.string())
+
+    marked = with_findings(docs, materialize(_scanned(docs, model).filter(F.size("spans") > 0).distinct(), "secrets"))
+    with_secrets = F.when(F.isnotnull("found.spans"), whole_text("doc.text"))
+    return marked.select(columns_with_text(docs, F.coalesce(redact(with_secrets, "found.spans"), "doc.text")))
+
+
+def _scanned(docs: DataFrame, model: SecretModel) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield with_columns(block.select(KEY), spans=pa.array(model.spans(block["text"]), _SPANS))
 
-    return docs.alias("doc").select(columns_with_text(docs, redact(whole_text("doc.text"))))
+    return texts(docs).mapInArrow(scan, f"doc_id long, checksum int, spans {_SPANS_SCHEMA}")
 
 
 def _after_its_hash(word: Column) -> Column:
