@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, edited, labels, odd_documents, prose, rows_of
 from tillhouse.llm import block_max
-from tillhouse.llm.terms import STEM_LENGTHS
+from tillhouse.llm.terms import STEM_LENGTHS, telling_terms
 from tillhouse.llm.toxicity import Limits, score_toxicity
 
 # Insults that are made up for the tests.
@@ -110,7 +110,9 @@ def test_the_index_stays_within_its_limits(corpus):
     rows = score_toxicity(*corpus[1:], 1_000, false_discovery_rate=1, limits=Limits(300, 100, 400)).collect()
     terms = {row.doc_id: row.terms for row in rows}
     indexed = {neighbour.doc_id for row in rows for neighbour in row.neighbours}
-    assert len(set().union(*terms.values())) == 100 and 300 < sum(len(terms[n]) for n in indexed) <= 400
+    assert len(set().union(*terms.values())) <= 100 and 300 < sum(len(terms[n]) for n in indexed) <= 400
+    # A stem that longer ones always hide never shows as evidence, so the vocabulary is counted apart.
+    assert len(telling_terms(corpus[1].withColumn("label", F.col("doc_id") % 2), 100, 1)) == 100
 
 
 def test_odd_rows_no_labels_and_no_rows(spark):
