@@ -1,7 +1,11 @@
 import pytest
+from hypothesis import settings
 
 from tillhouse.runtime import session_settings
 
+settings.register_profile("repeatable", derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def tiny_batches(spark):
