@@ -1,10 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_folder
+from tests.support.folders import data_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -28,20 +26,14 @@ def spark():
     return session
 
 
-def _data_folder(name):
-    if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 @pytest.fixture(scope="session")
 def small_dir():
-    return _data_folder("sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return _data_folder("sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

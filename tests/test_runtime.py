@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support.folders import data_folder
 from tillhouse import runtime
 from tillhouse.sources.files import Location
 
@@ -32,6 +33,12 @@ def test_a_cluster_has_to_name_a_shared_folder(master):
         runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
 
 
+def test_missing_test_data_is_explained(monkeypatch):
+    monkeypatch.delenv("TEST_DATA_DIR", raising=False)
+    with pytest.raises(pytest.fail.Exception, match="Set TEST_DATA_DIR"):
+        data_folder("sf0.01")
+
+
 def test_only_small_results_are_collected(spark):
     assert runtime.collect_if_small(spark.range(3), 3).num_rows == 3
     assert runtime.collect_if_small(spark.range(4), 3) is None
