@@ -100,7 +100,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1_000) -> DataFrame:
     chosen = texts(docs).join(sampled_ids(docs.select("doc_id").dropna().distinct(), max_documents), "doc_id")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{2,24}\b"), 0))
     drawn = F.slice(F.sort_array(F.transform(words, _after_its_hash)), 1, _WORDS_PER_DOCUMENT)["word"]
-    lists = materialize(chosen.select("doc_id", drawn.alias("words")).filter(F.size("words") >= 3).distinct(), "words")
+    # Filtered only once they are stored, or Spark would draw the words of all documents before the join.
+    lists = materialize(chosen.select("doc_id", drawn.alias("words")).distinct(), "words").filter(F.size("words") >= 3)
     triples = F.transform(F.sequence(F.lit(1), F.size("words") - 2, F.lit(3)), lambda first: F.slice("words", first, 3))
     names = lists.repartition(shuffle_width(docs.sparkSession)).select(F.explode(triples).alias("words"))
 
