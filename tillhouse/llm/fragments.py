@@ -33,7 +33,7 @@ _SPAN_SCHEMA = "doc_id long, checksum int, start long, end long"
 # ``lead`` counts the symbols before the seed. A fragment without content is known to be a repeat.
 _FRAGMENT_SCHEMA = f"{_SPAN_SCHEMA}, lead long, minimiser long, content binary"
 
-_COLLAPSED_AT_ONCE = 8 * MEGABYTE
+_COLLAPSED_AT_ONCE = 4 * MEGABYTE
 # A minimiser is crowded if a sample shows so many different fragments with it, and a seed is common
 # if the sample holds it a quarter as often.
 _CROWD_IN_SAMPLE = 64

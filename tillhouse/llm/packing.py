@@ -24,7 +24,7 @@ from tillhouse.runtime import materialize
 
 ID_TYPE = np.dtype("<u4")
 
-_SLOT_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, first_offset long, copies long"
+_SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies"]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -54,7 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000) ->
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(list(_slots(counts, capacity)), _SLOT_SCHEMA))
+    plan = np.array(list(_slots(counts, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _SLOT_COLUMNS)))
     placed = _ranked(rows, counts, group_rows).join(slots, "length")
     place = F.col("rank") - F.col("first_rank")
     return placed.filter((place >= 0) & (F.col("rank") < F.col("end_rank"))).select(
@@ -107,7 +108,7 @@ def fullest_combination(counts: Mapping[int, int], room: int) -> Counter[int]:
 
 
 def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """The plan as rows of ``_SLOT_SCHEMA``: which ranks of a length go to which run of sequences."""
+    """The plan as rows of ``_SLOT_COLUMNS``: which ranks of a length go to which run of sequences."""
     taken, sequence = Counter(), 0
     for combination, bins in plan_bins(counts, capacity):
         offset = 0

@@ -19,11 +19,11 @@ from tillhouse.llm.blocks import MEGABYTE, offsets_of, raw_bytes, strings_betwee
 from tillhouse.runtime import once_per_process
 
 # Texts are encoded in blocks of this size, which makes up for looking through the remembered words.
-ENCODED_AT_ONCE = 4 * MEGABYTE
+ENCODED_AT_ONCE = 2 * MEGABYTE
 
 _MAX_MODEL_BYTES = 64 * MEGABYTE
 _REMEMBERED_BYTES = 5 * MEGABYTE
-_LIBRARY_BATCH_BYTES = MEGABYTE // 16
+_LIBRARY_BATCH_BYTES = MEGABYTE // 64
 
 # Steps of a tokenizer under which no token reaches from a word into the white space after it.
 _WORDWISE_NORMALIZERS = (
@@ -93,18 +93,15 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, separators: bytes):
         self.tokenizer = tokenizer
         self._separators = separators
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._ids = id_lists([])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added."""
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(data, offsets)
-        numbered = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
-        words, numbers = numbered.dictionary, numbered.indices[len(self._words) :]
-        ids = pa.concat_arrays([self._ids, *self._encode_new(words[len(self._words) :])])
-        self._remember(words, ids, np.asarray(numbers))
-        by_word = ids.take(numbers)
+        words = strings_between(data, cuts).cast(pa.string()).dictionary_encode()
+        by_word = self._ids_of(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -123,12 +120,20 @@ class Encoder:
             encodings = self.tokenizer.encode_batch_fast(some["text"].to_pylist(), add_special_tokens=False)
             yield id_lists([encoding.ids for encoding in encodings])
 
-    def _remember(self, words: pa.Array, ids: pa.ListArray, used: np.ndarray) -> None:
-        unused = np.ones(len(words), bool)
-        unused[used] = False
-        latest = np.argsort(unused, kind="stable")
-        latest = latest[np.cumsum(np.asarray(pc.binary_length(words))[latest]) <= _REMEMBERED_BYTES]
-        self._words, self._ids = words.take(latest), ids.take(latest)
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words, which then move to the front of the memory."""
+        places = pc.index_in(self._words, words)
+        known = np.asarray(places.drop_null())
+        new = np.delete(np.arange(len(words)), known)
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *self._encode_new(words.take(new))])
+        ids = ids.take(np.argsort(np.append(known, new)))
+
+        self._words, self._ids = self._words.filter(places.is_null()), self._ids.filter(places.is_null())
+        self._words = pa.concat_arrays([words, self._words])
+        fitting = np.searchsorted(pc.cumulative_sum(pc.binary_length(self._words)), _REMEMBERED_BYTES)
+        self._words, self._ids = self._words[:fitting], pa.concat_arrays([ids, self._ids])[:fitting]
+        pa.default_memory_pool().release_unused()
+        return ids
 
 
 def id_lists(lists: list[list[int]]) -> pa.ListArray:
