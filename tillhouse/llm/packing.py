@@ -24,6 +24,7 @@ from tillhouse.runtime import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+_MIN_GROUPS, _MAX_GROUP_ROWS = 1_024, 20_000
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies"]
 
 
@@ -39,13 +40,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     return texts(docs).drop("checksum").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. All columns
     are kept, except earlier ones of these two names; rows of equal length take their slots in the
-    order of a hash of them. Such rows are ranked in groups of about ``group_rows``, so one length
-    may be as common as it likes. A length that is null or outside 1 to ``capacity`` is an error.
+    order of a hash of them. Such rows are ranked in small groups, so one length may be as common
+    as it likes. A length that is null or outside 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("long"), F.xxhash64("*").alias("order"), F.struct("*").alias("row"))
@@ -56,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000) ->
 
     plan = np.array(list(_slots(counts, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _SLOT_COLUMNS)))
-    placed = _ranked(rows, counts, group_rows).join(slots, "length")
+    placed = _ranked(rows, counts).join(slots, "length")
     place = F.col("rank") - F.col("first_rank")
     return placed.filter((place >= 0) & (F.col("rank") < F.col("end_rank"))).select(
         "row.*",
@@ -119,8 +120,9 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
         sequence += bins
 
 
-def _ranked(rows: DataFrame, counts: Mapping[int, int], group_rows: int) -> DataFrame:
+def _ranked(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Add each row's ``rank``, from 0, among those of its length."""
+    group_rows = min(sum(counts.values()) // _MIN_GROUPS + 1, _MAX_GROUP_ROWS)
     groups = F.lit([math.ceil(counts.get(length, 0) / group_rows) for length in range(max(counts, default=0) + 1)])
     salted = rows.withColumn("salt", F.pmod("order", groups[F.col("length").cast("int")]))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
