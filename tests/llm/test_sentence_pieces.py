@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceNormalizer
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, rows_of
 from tillhouse.llm.piece_model import Kind, PieceModel
@@ -18,6 +19,9 @@ from tillhouse.llm.tokenizing import tokenizer_path
 MODEL = "piece_bpe_32k.model"
 PARTS = [*" ▁\n\t\r\0abé茶😀𐍈7.=-", " " * 9, "the", "<s>", "</s>", "<unk>", "<0x41>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1)
+# Characters that the standard maps replace, compose or remove.
+MAPPED = [*"AeＡﬁÅ①㍿ｶﾞ¨\x01\xa0\u0301\u0323\u1100\u1161\u11a8\u200b\u200d\u3000"]
+USER_DEFINED = ["<mask>", "<mask>7", "▁<extra>", "ﬁ①", "b.a", "\n\n"]
 
 
 def _field(number, value):
@@ -41,6 +45,22 @@ def _unigram_model(byte_fallback, dummy_prefix, trims_spaces, extra=()):
     return b"".join(listed) + trainer + _field(3, _field(3, dummy_prefix) + _field(4, trims_spaces))
 
 
+def _with_map(model, rule, trims_spaces):
+    """A model with one of the character maps that SentencePiece has built in."""
+    options = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": trims_spaces}
+    return model + SentencePieceNormalizer(rule_name=rule, **options).serialized_model_proto()
+
+
+def _assert_parity(codec, parts, may_tie=False):
+    """With ``may_tie``, the same pieces in another order pass too, if they spell the same text."""
+    random = Random(0)
+    texts = ["".join(random.choices(parts, k=random.randrange(9))) for _ in range(5_000)]
+    for text, ids in zip(texts, codec.encode(pa.array(texts)).to_pylist()):
+        expected = codec.original.encode(text)
+        assert ids == expected or (may_tie and Counter(ids) == Counter(expected)), ascii(text)
+        assert codec.decode(np.array(ids, int)) == codec.original.decode(expected), ascii(text)
+
+
 @cache
 def _codec(options):
     return _Codec(_unigram_model(*options) if options else Path(tokenizer_path(MODEL)).read_bytes())
@@ -62,9 +82,28 @@ def test_runs_of_spaces_break_their_tied_scores_as_sentencepiece_does():
     assert _codec(()).encode(pa.array(texts)).to_pylist() == _codec(()).original.encode(texts)
 
 
-def test_a_model_that_cannot_be_rebuilt_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(_unigram_model(0, 1, 1, [("<mask>", 0.0, Kind.USER_DEFINED)]))
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("trims_spaces", [False, True])
+def test_a_standard_character_map_loses_no_accent(rule, trims_spaces):
+    codec = _Codec(_with_map(_unigram_model(1, 1, 0), rule, trims_spaces))
+    assert codec.decode(np.asarray(codec.encode(pa.array(["ﬁ\u0301"])).values)) == "fi\u0301"
+    _assert_parity(codec, PARTS + MAPPED)
+
+
+@pytest.mark.parametrize("is_unigram", [False, True])
+@pytest.mark.parametrize("rule", [None, "nmt_nfkc"])
+def test_user_defined_pieces_stay_whole_and_are_not_normalised(is_unigram, rule):
+    model = _unigram_model(1, 1, 0) if is_unigram else Path(tokenizer_path(MODEL)).read_bytes()
+    model += b"".join(_field(1, _field(1, text.encode()) + _field(3, Kind.USER_DEFINED)) for text in USER_DEFINED)
+    codec = _Codec(_with_map(model, rule, True) if rule else model)
+    assert codec.original.piece_to_id("ﬁ①") in codec.encode(pa.array(["aﬁ①b"]))[0].as_py()
+    _assert_parity(codec, PARTS + MAPPED + 4 * USER_DEFINED, may_tie=is_unigram)
+
+
+@pytest.mark.parametrize("text, kind, why", [("<old>", Kind.UNUSED, "unused"), ("a b", Kind.USER_DEFINED, "spaces")])
+def test_a_model_that_cannot_be_rebuilt_is_refused(text, kind, why):
+    with pytest.raises(ValueError, match=why):
+        PieceModel.parse(_unigram_model(0, 1, 1, [(text, 0.0, kind)]))
 
 
 def test_a_text_that_holds_the_marker_is_reported_as_not_coming_back(spark):
@@ -72,6 +111,13 @@ def test_a_text_that_holds_the_marker_is_reported_as_not_coming_back(spark):
     assert list(rows_of(encoded, "parity", "round_trip")) == [(True, False)]
 
 
+def test_tasks_apply_the_character_map(spark, tmp_path):
+    (path := tmp_path / "mapped.model").write_bytes(_with_map(_unigram_model(1, 1, 0), "nmt_nfkc", True))
+    encoded = encode_pieces(documents(spark, [(1, " Ａ\u3000 ①\u0323 ")]), str(path))
+    assert list(rows_of(encoded, "parity", "round_trip")) == [(True, False)]
+    assert list(rows_of(decode_pieces(encoded, str(path)))) == [(1, "A 1\u0323")]
+
+
 def test_odd_ids_are_decoded(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, NULL), (2, array(1, 2)), (3, array(-1, NULL, 32000)) AS t (doc_id, ids)")
     assert sorted(rows_of(decode_pieces(rows, tokenizer_path(MODEL)))) == [(1, ""), (2, ""), (3, " ⁇ " * 3)]

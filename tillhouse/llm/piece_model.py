@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+from tillhouse.llm.character_map import CharacterMap
 
 MARKER = "▁"
 
@@ -20,6 +23,8 @@ _CHARSMAP, _DUMMY_PREFIX, _TRIM_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 # The sizes of protobuf's fixed-width wire types.
 _FIXED_BYTES = {1: 8, 5: 4}
+# In a unigram model, a user-defined piece scores this for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 
 
 class Kind(IntEnum):
@@ -62,7 +67,8 @@ class PieceModel:
             "markers after words": trainer.get(_MARKER_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
             "a denormaliser": denormalizer.get(_CHARSMAP),
-            "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
+            "spaces in user-defined pieces": any(kind == Kind.USER_DEFINED and " " in text for text, _, kind in pieces),
         }
         if any(unsupported.values()):
             raise ValueError(f"Not supported: {', '.join(name for name, used in unsupported.items() if used)}")
@@ -83,20 +89,29 @@ class PieceModel:
         texts = [piece.text for piece in self.pieces]
         return MARKER in texts and not any(MARKER in text.lstrip(MARKER) for text in texts)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """What happens to a whole text before it gets its dummy prefix, if anything."""
-        steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
-        if self.trims_spaces:
-            steps += [normalizers.Replace(Regex(" +"), " "), normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")]
-        return normalizers.Sequence(steps) if steps else None
+    @property
+    def user_defined(self) -> list[str]:
+        return [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
+
+    def normalizer(self) -> Callable[[str], str]:
+        """What happens to a whole text first: the character map, the trimming of spaces and the dummy prefix."""
+        characters = CharacterMap(self.charsmap, self.user_defined) if self.charsmap else None
+
+        def normalize(text: str) -> str:
+            mapped = characters.apply(text) if characters else text
+            if self.trims_spaces:
+                text = mapped = re.sub("  +", " ", mapped).lstrip(" ").rstrip(f" {MARKER}")
+            return f" {mapped}" if text and self.dummy_prefix else mapped
+
+        return normalize
 
     def segmenter(self) -> Tokenizer:
         """Turns normalised text into ids: the metaspace marker, the scored pieces and the byte fallback."""
         # No text has a space once it is marked, so a leading one keeps control pieces from matching.
-        names = [piece.text if piece.kind in (Kind.NORMAL, Kind.BYTE) else f" {piece.text}" for piece in self.pieces]
+        names = [f" {text}" if kind in (Kind.CONTROL, Kind.UNKNOWN) else text for text, _, kind in self.pieces]
         steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
         if self.is_unigram:
-            scores = [(name, piece.score) for name, piece in zip(names, self.pieces)]
+            scores = [(name, _unigram_score(piece)) for name, piece in zip(names, self.pieces)]
             model = models.Unigram(scores, self.unknown_id, self.byte_fallback)
             if self.byte_fallback:
                 # Byte pieces must keep their names, so a text that spells one out is cut inside it.
@@ -107,6 +122,10 @@ class PieceModel:
             model = models.BPE(ids, self._merges(), unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
         tokenizer = Tokenizer(model)
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        if self.user_defined and not self.is_unigram:
+            # These pieces are cut out before any merge, and may hold markers themselves.
+            tokenizer.normalizer = normalizers.Replace(" ", MARKER)
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.user_defined])
         return tokenizer
 
     def surfaces(self) -> list[str]:
@@ -130,6 +149,12 @@ class PieceModel:
         return sorted(merges, key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
 
 
+def _unigram_score(piece: Piece) -> float:
+    if piece.kind == Kind.USER_DEFINED:
+        return _USER_DEFINED_BONUS * (len(piece.text.encode()) - 1)
+    return piece.score
+
+
 def _piece(fields: dict[int, int | bytes]) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode(), score, Kind(fields.get(_KIND, Kind.NORMAL)))

@@ -7,7 +7,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,9 +24,11 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2, verify: bo
     Every task encodes its batches on ``threads`` threads. With ``verify``, ``parity`` tells whether
     SentencePiece gives the same ids, and ``round_trip`` whether decoding them gives the text back.
     It can't if the model normalises the text, or if the text holds the marker U+2581 itself.
+    Where a unigram model scores two segmentations alike, the libraries may choose differently,
+    which ``parity`` reports.
 
-    A null or empty text has no ids. Control pieces such as ``<s>`` in a text are ordinary text, and
-    rows with null or repeated ids are encoded like any other.
+    A null or empty text has no ids. Control pieces such as ``<s>`` in a text are ordinary text, while
+    user-defined ones get their own ids. Rows with null or repeated ids are encoded like any other.
     """
     schema = "doc_id long, ids array<int>" + (", parity boolean, round_trip boolean" if verify else "")
     encode = partial(_encode, file=_checked_file(docs, model_path), threads=threads, verify=verify)
@@ -51,7 +52,7 @@ class _Codec:
     def __init__(self, content: bytes):
         self.original = SentencePieceProcessor(model_proto=content)
         self._model = model = PieceModel.parse(content)
-        self._normalizer, self._decoder = model.normalizer(), model.decoder()
+        self._normalize, self._decoder = model.normalizer(), model.decoder()
         self._encoder = Encoder(model.segmenter(), b" " if model.is_wordwise else b"")
         self._surfaces = np.array(model.surfaces(), object)
         self._kinds = np.array([piece.kind for piece in model.pieces])
@@ -61,11 +62,7 @@ class _Codec:
         return once_per_process("tokenizer", file.digest, lambda: cls(file.read()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._normalizer is not None:
-            texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), pa.string())
-        if self._model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return self._encoder.encode(texts)
+        return self._encoder.encode(pa.array(map(self._normalize, texts.to_pylist()), pa.string()))
 
     def decode(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._model.unknown_id)
