@@ -118,6 +118,15 @@ def test_tasks_apply_the_character_map(spark, tmp_path):
     assert list(rows_of(decode_pieces(encoded, str(path)))) == [(1, "A 1\u0323")]
 
 
+def test_a_broken_run_of_byte_pieces_keeps_its_whole_characters():
+    codec, random = _codec(()), Random(0)
+    # The bytes of these characters are shuffled on purpose for the test.
+    known = [codec.original.piece_to_id(f"<0x{byte:02X}>") for byte in "\n é茶😀".encode() + b"\xed\xa0\xc0"]
+    for _ in range(3_000):
+        ids = random.choices([*known, *codec.original.encode("the")], k=random.randrange(8))
+        assert codec.decode(np.array(ids, int)) == codec.original.decode(ids), ids
+
+
 def test_odd_ids_are_decoded(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, NULL), (2, array(1, 2)), (3, array(-1, NULL, 32000)) AS t (doc_id, ids)")
     assert sorted(rows_of(decode_pieces(rows, tokenizer_path(MODEL)))) == [(1, ""), (2, ""), (3, " ⁇ " * 3)]

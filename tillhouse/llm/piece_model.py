@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tillhouse.llm.character_map import CharacterMap
 
@@ -128,14 +128,13 @@ class PieceModel:
             tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.user_defined])
         return tokenizer
 
-    def surfaces(self) -> list[str]:
-        """By id, what ``decoder`` is to be given for a piece."""
+    def surfaces(self) -> list[bytes]:
+        """By id, the bytes that a piece spells."""
         shown = {Kind.CONTROL: "", Kind.UNKNOWN: self.unknown_surface}
-        return [shown.get(piece.kind, piece.text.replace(MARKER, " ")) for piece in self.pieces]
-
-    def decoder(self) -> decoders.Decoder:
-        """Joins surfaces, and turns runs of byte pieces back into characters."""
-        return decoders.ByteFallback() if self.byte_fallback else decoders.Fuse()
+        return [
+            bytes.fromhex(text[3:5]) if kind == Kind.BYTE else shown.get(kind, text.replace(MARKER, " ")).encode()
+            for text, _, kind in self.pieces
+        ]
 
     def _merges(self) -> list[tuple[str, str]]:
         """Every way to join two pieces into a third, best score first.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,6 +18,8 @@ from tillhouse.llm.piece_model import MARKER, Kind, PieceModel
 from tillhouse.llm.tokenizing import ENCODED_AT_ONCE, Encoder, ModelFile, use_threads
 from tillhouse.runtime import once_per_process
 
+_ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
+
 
 def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2, verify: bool = True) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, without begin or end tokens.
@@ -39,7 +42,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` that its ``ids`` spell.
 
     A null list is empty and control pieces spell nothing. An id that is null or not in the
-    vocabulary spells the unknown piece. Each of a run of byte pieces that isn't UTF-8 gives U+FFFD.
+    vocabulary spells the unknown piece. A byte piece that is part of no UTF-8 character gives U+FFFD.
     """
     ids = F.coalesce(F.col("ids").cast("array<long>"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
@@ -52,7 +55,7 @@ class _Codec:
     def __init__(self, content: bytes):
         self.original = SentencePieceProcessor(model_proto=content)
         self._model = model = PieceModel.parse(content)
-        self._normalize, self._decoder = model.normalizer(), model.decoder()
+        self._normalize = model.normalizer()
         self._encoder = Encoder(model.segmenter(), b" " if model.is_wordwise else b"")
         self._surfaces = np.array(model.surfaces(), object)
         self._kinds = np.array([piece.kind for piece in model.pieces])
@@ -69,7 +72,8 @@ class _Codec:
         ids = ids[self._kinds[ids] != Kind.CONTROL]
         while self._model.trims_spaces and len(ids) and self._model.pieces[ids[0]].text == MARKER:
             ids = ids[1:]
-        text = self._decoder.decode(self._surfaces[ids].tolist())
+        spelled = b"".join(self._surfaces[ids].tolist())
+        text = _ESCAPED_BYTE.sub("\ufffd", spelled.decode(errors="surrogateescape"))
         prefixed = len(ids) and self._model.pieces[ids[0]].text.startswith(MARKER)
         return text[1:] if prefixed and (self._model.dummy_prefix or self._model.trims_spaces) else text
 
