@@ -228,3 +228,13 @@ def test_workbook_runs_store_what_the_workbooks_hold(spark, small_dir):
     days = workbooks.daily_warehouse_run(spark, small_dir)
     refreshed = days.filter(F.col("last_updated_at") == trial.RUN_TIME).drop("last_updated_at")
     assert bag(refreshed) == bag(summaries.daily_sales_summary(all_lines))
+
+
+@pytest.mark.parametrize("gap", [0, 1_000_000], ids=["dense", "sparse"])
+def test_no_task_holds_much_of_a_large_load_that_comes_in_one_piece(spark, monkeypatch, gap):
+    for name, lines in {"SMALL_LOAD_LINES_PER_CORE": 1, "MIN_TASK_LINES": 10, "MAX_TASK_LINES": 100}.items():
+        monkeypatch.setattr(f"tillhouse.plans.load.{name}", lines, raising=False)
+    ids = [*range(1_999), 1_999 + gap]
+    with Load.of(staged(spark, *({"ingestion_id": id_} for id_ in ids)).coalesce(1), MONDAY) as load:
+        assert values(load.routed.rows, "ingestion_id") == ids
+        assert max(values(load.routed.rows.groupBy(F.spark_partition_id()).count(), "count")) <= 110

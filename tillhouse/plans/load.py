@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 # A load with fewer lines than this per core is cut anew, into parts of at least MIN_TASK_LINES.
 SMALL_LOAD_LINES_PER_CORE = 150_000
 MIN_TASK_LINES = 20_000
+# About 60 MB in the cache, where lines take some twenty times the space that they take in Parquet.
+MAX_TASK_LINES = 300_000
 
 _CACHED = ("batch_id", "ingestion_id", "position", "line_hash", *LINE_COLUMNS, "route", "rejection_reason")
 
@@ -124,13 +126,18 @@ class Load:
 
 
 def _evenly_cut(lines: Numbered) -> Numbered:
-    """Cut a small load by position, so that it isn't typed on one core."""
+    """Cut a load by position, so that a small one isn't typed on one core and no task holds much of a large one."""
     size, cores = sum(lines.sizes.values()), lines.rows.sparkSession.sparkContext.defaultParallelism
-    if not 0 < size < cores * SMALL_LOAD_LINES_PER_CORE:
+    if 0 < size < cores * SMALL_LOAD_LINES_PER_CORE:
+        parts = min(cores, math.ceil(size / MIN_TASK_LINES))
+        part = (F.col("position") * parts / size).cast("int")
+        return lines.transform(lambda rows: rows.repartitionById(parts, part))
+    count = sum(lines.counts.get(batch, 0) for batch in lines.positions)
+    if count <= MIN_TASK_LINES:
         return lines
-    parts = min(cores, math.ceil(size / MIN_TASK_LINES))
-    part = (F.col("position") * parts / size).cast("int")
-    return lines.transform(lambda rows: rows.repartitionById(parts, part))
+    # Sampled ranges stay even where the positions have gaps.
+    parts = min(cores * math.ceil(count / (cores * MAX_TASK_LINES)), math.ceil(count / MIN_TASK_LINES))
+    return lines.transform(lambda rows: rows.repartitionByRange(parts, "position"))
 
 
 def load_lines(
