@@ -1,6 +1,8 @@
 from collections import Counter
 from functools import cache
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, rows_of
 from tillhouse.llm import tokenizing
 from tillhouse.llm.token_counts import count_tokens
-from tillhouse.llm.tokenizing import Encoder, tokenizer_path
+from tillhouse.llm.tokenizing import Encoder, json_encoder, tokenizer_path
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TRICKY_PARTS = [*" \n\t\r\x1f\x85\xa0 　aZé茶😀İΣ7'!̣́", "  ", "'ll", "word", "<|endoftext|>"]
@@ -22,6 +24,10 @@ def _library(name):
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+def _loaded_encoder(name):
+    return json_encoder(Mock(digest=name, read=Path(tokenizer_path(name)).read_bytes))
+
+
 def _counts(tokenizer, rows):
     texts = [(doc_id, text or "") for doc_id, text in rows]
     return Counter((n, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for n, text in texts)
@@ -35,6 +41,20 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert Encoder(_library(name), b" \n").encode(pa.array(texts)).to_pylist() == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join), min_size=1))
+def test_joining_new_words_changes_no_id(texts):
+    expected = [_library(FILES[0]).encode(text, add_special_tokens=False).ids for text in texts]
+    assert _loaded_encoder(FILES[0]).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_new_words_reach_the_library_as_few_texts(monkeypatch):
+    encoder, text = _loaded_encoder(FILES[0]), " ".join(f"word{n}" for n in range(1_000))
+    monkeypatch.setattr(encoder, "tokenizer", Mock(wraps=encoder.tokenizer))
+    assert encoder.encode(pa.array([text])).to_pylist() == [_library(FILES[0]).encode(text).ids]
+    assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) == 1
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 300)
     library = _library(FILES[0])
