@@ -51,14 +51,17 @@ def apply_to_tiles(
     function: PairFunction,
     schema: StructType,
     tile_rows: int = TILE_ROWS,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``function`` so that each left row meets each right row of its key exactly once.
 
     The rows of a key, which must differ in an id, are hashed into shards of about ``tile_rows``,
     and one call gets one shard of each side. However many rows a key has, no task holds more.
-    Left rows whose key has no right rows are passed with an empty table.
+    Left rows whose key has no right rows are passed with an empty table. If ``left`` is costly
+    to compute, ``left_keys`` can give the key of each of its rows for counting them.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counted = left if left_keys is None else left_keys
+    sides = counted.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     shards = broadcast_if_small(
         sides.groupBy(key)
         .agg(

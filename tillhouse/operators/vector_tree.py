@@ -5,14 +5,15 @@ among centres that are summed from all its vectors, so leaves stay small however
 
 A search visits each question's nearest leaves, and doubles their number for as long as that still
 improves the results. Well clustered vectors visit few leaves, and vectors without structure visit
-many instead of losing their neighbours.
+many instead of losing their neighbours. Questions find their leaves where they are read, so a vector
+is shuffled only to the leaves that it visits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count as counting
 
 import numpy as np
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import vectors
-from tillhouse.operators.joins import broadcast_if_small, join_lookup
+from tillhouse.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.similarity import best_matches, match_schema
-from tillhouse.operators.tiles import TILE_ROWS, apply_to_partners, apply_to_tiles
+from tillhouse.operators.tiles import MAX_BROADCAST_BYTES, TILE_ROWS, apply_to_partners, apply_to_tiles
 from tillhouse.runtime import collect_if_small, materialize
 
 SPLIT_SCHEMA = "node string, child string, centre array<float>"
@@ -75,17 +76,21 @@ def build_tree(profiles: DataFrame, shape: TreeShape = TreeShape(), groups: tupl
     rooted = _rooted(profiles, "profile_id", *groups)
     fingerprint = F.sha2(F.concat(F.col("node").cast("binary"), "embedding"), 256).alias("fingerprint")
     rooted = materialize(rooted.select("*", fingerprint), "vectors")
-    members = materialize(top_per_group(rooted, "fingerprint", ["profile_id"], 1), "vectors")
+    members = _first_copies(rooted)
     firsts = members.select("fingerprint", F.col("profile_id").alias("first_id"))
     copies = join_lookup(rooted, firsts, ["fingerprint"]).select("first_id", "profile_id")
 
-    members, levels = members.select("profile_id", "node", "width", "embedding"), []
+    members, levels, settled = members.select("profile_id", "node", "width", "embedding"), [], []
     while len(levels) <= _MAX_LEVELS:
         sizes = members.groupBy("node").count().filter(F.col("count") > (shape.max_leaf if levels else 0))
         crowded = broadcast_if_small(sizes.select("node", shape.children(F.col("count")).alias("children")))
         if crowded.isEmpty():
-            return VectorTree(levels, members, copies)
-        levels.append(_fit_splits(join_lookup(members, crowded, ["node"]), shape))
+            return VectorTree(levels, reduce(lambda left, right: left.union(right), settled, members), copies)
+        if levels:
+            settled.append(join_lookup(members, crowded, ["node"], "left_anti"))
+        members = join_lookup(members, crowded, ["node"])
+        levels.append(_fit_splits(members, shape))
+        members = members.drop("children")
         moved = apply_to_partners(members, levels[-1], "node", _move_down, members.schema, shape.max_broadcast_centres)
         members = materialize(moved, "vectors")
     raise RuntimeError(f"Some nodes still have over {shape.max_leaf} vectors after {_MAX_LEVELS} splits")
@@ -127,6 +132,21 @@ def _rooted(rows: DataFrame, key: str, *groups: str) -> DataFrame:
     return rooted.mapInArrow(pack, rooted.withColumn("embedding", F.lit(None).cast("binary")).schema)
 
 
+def _first_copies(rooted: DataFrame) -> DataFrame:
+    """The row with the least id for each ``fingerprint``. While few vectors repeat, only those are shuffled."""
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return materialize(top_per_group(rows, "fingerprint", ["profile_id"], 1).drop("place"), "vectors")
+
+    repeated = rooted.groupBy("fingerprint").count().filter(F.col("count") > 1).drop("count")
+    few = collect_if_small(repeated, MAX_BROADCAST_ROWS)
+    if few is None:
+        return firsts(rooted)
+    repeated = F.broadcast(rooted.sparkSession.createDataFrame(few))
+    single = rooted.join(repeated, "fingerprint", "left_anti")
+    return single.unionByName(firsts(rooted.join(repeated, "fingerprint", "left_semi")))
+
+
 def _fit_splits(members: DataFrame, shape: TreeShape) -> DataFrame:
     """Seed each child with one of its node's vectors, and refine the centres by Lloyd's passes over all."""
     ticket = F.xxhash64("profile_id", "node")
@@ -145,27 +165,61 @@ def _fit_splits(members: DataFrame, shape: TreeShape) -> DataFrame:
 def _nearest_vectors(
     tree: VectorTree, asking: DataFrame, count: int, settled_share: float, first_probes: int = 1
 ) -> DataFrame:
-    """Each question's best distinct vectors. Visits are kept as ids, and no leaf is visited twice."""
-    search, schema = partial(best_matches, count=count), match_schema(asking, tree.leaves)
-    visited, best = asking.select("question_id", "node").limit(0), asking.sparkSession.createDataFrame([], schema)
-    for doublings in counting():
-        reached = _nearest_leaves(tree, asking, first_probes << doublings)
-        visits = materialize(reached.join(visited, visited.columns, "left_anti"), "visits")
+    """Each question's best distinct vectors. No leaf is visited twice."""
+    search, schema = partial(_search_leaf, count=count), match_schema(asking, tree.leaves).add("is_new", "integer")
+    best = asking.sparkSession.createDataFrame([], schema)
+    widening = _widening_visits(tree, asking, first_probes)
+    first_visits, first_visitors = next(widening)
+    for step, (visits, visitors) in enumerate(widening):
+        visitors = visitors.withColumn("is_new", F.lit(1))
+        if not step:
+            # Every search widens at least once, so its first two steps share one shuffle of the leaves.
+            visits = visits.unionByName(first_visits)
+            visitors = visitors.unionByName(first_visitors.withColumn("is_new", F.lit(0)))
         leaves, nodes = tree.leaves, collect_if_small(visits.select("node").distinct(), _MAX_LISTED_LEAVES)
         if nodes is not None:
             if not nodes:
                 break
             # As a plain filter this reaches the scan, which then skips the other leaves.
             leaves = leaves.filter(F.col("node").isin(nodes["node"].to_pylist()))
-        visitors = visits.join(asking.drop("node"), "question_id")
-        found = apply_to_tiles(visitors, leaves, "node", search, schema, _SEARCH_TILE_ROWS)
-        found = found.withColumns({"score": F.round("score", 9), "is_new": F.lit(1)})
-        candidates = found.unionByName(best.select(*schema.names, F.lit(0).alias("is_new")))
-        best = materialize(top_per_group(candidates, "question_id", [F.desc("score"), "profile_id"], count), "best")
-        visited = visited.union(visits)
-        if (best.agg(F.avg("is_new")).first()[0] or 0) <= settled_share and doublings:
+        found = apply_to_tiles(visitors, leaves, "node", search, schema, _SEARCH_TILE_ROWS, visits)
+        candidates = found.withColumn("score", F.round("score", 9)).unionByName(best.withColumn("is_new", F.lit(0)))
+        ranked = top_per_group(candidates, "question_id", [F.desc("score"), "profile_id"], count)
+        best = materialize(ranked.drop("place"), "best")
+        if (best.agg(F.avg("is_new")).first()[0] or 0) <= settled_share:
             break
-    return best.select(*schema.names)
+    return best.drop("is_new")
+
+
+def _widening_visits(tree: VectorTree, asking: DataFrame, first_probes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each doubling of the probes, the leaves that questions newly reach: as ids, and with their vectors."""
+    visited, levels = asking.select("question_id", "node").limit(0), _levels_for_tasks(tree, asking)
+    shared = asking.sparkSession.sparkContext.broadcast(levels)
+
+    def routed(probes: list[int], schema: StructType) -> DataFrame:
+        return asking.mapInArrow(lambda batches: _route(batches, shared.value, probes, schema.names), schema)
+
+    for doublings in counting():
+        probes = [first_probes << step for step in range(doublings + 1)]
+        if levels is not None:
+            yield materialize(routed(probes, visited.schema), "visits"), routed(probes, asking.schema)
+        else:
+            reached = _nearest_leaves(tree, asking, probes[-1])
+            visits = materialize(reached.join(visited, visited.columns, "left_anti"), "visits")
+            visited = visited.union(visits)
+            yield visits, visits.join(asking.drop("node"), "question_id")
+
+
+def _levels_for_tasks(tree: VectorTree, asking: DataFrame) -> list[pa.Table] | None:
+    """All centres, if a task can route questions on its own: the centres are few, and each row has its own id."""
+    if asking.agg(F.count("*") > F.count_distinct("question_id")).first()[0]:
+        return None
+    levels = []
+    for splits in tree.levels:
+        levels.append(collect_if_small(splits, TILE_ROWS))
+        if levels[-1] is None or sum(level.nbytes for level in levels) > MAX_BROADCAST_BYTES:
+            return None
+    return levels
 
 
 def _nearest_leaves(tree: VectorTree, asking: DataFrame, probes: int) -> DataFrame:
@@ -188,6 +242,48 @@ def _with_copies(nearest: DataFrame, tree: VectorTree, count: int) -> DataFrame:
     return top_per_group(results, "question_id", [F.desc("score"), "profile_id"], count)
 
 
+def _search_leaf(visitors: pa.Table, leaf: pa.Table, count: int) -> pa.Table:
+    found = best_matches(visitors, leaf, count)
+    return found.append_column("is_new", _of_questions(found, visitors, "is_new"))
+
+
+def _route(
+    batches: Iterator[pa.RecordBatch], levels: list[pa.Table], probes: list[int], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Each question once for every leaf that it reaches with the last of ``probes``, and with no earlier one."""
+    for asking in map(pa.table, vectors.in_slices(batches)):
+        reached = _newly_reached(asking, levels, probes)
+        for visits in map(pa.table, vectors.in_slices(reached.to_batches())):
+            columns = [visits[name] if name == "node" else _of_questions(visits, asking, name) for name in names]
+            yield from pa.table(columns, names).to_batches()
+
+
+def _newly_reached(asking: pa.Table, levels: list[pa.Table], probes: list[int]) -> pa.Table:
+    """``_nearest_leaves`` within one task. Bit n of ``searches`` marks the nodes that ``probes[n]`` keeps."""
+    start = {"distance": np.zeros(len(asking)), "searches": np.full(len(asking), -1)}
+    beam = pa.table({"question_id": asking["question_id"], "node": asking["node"], **start})
+    for centres in levels:
+        parts = map(pa.table, vectors.in_slices(beam.combine_chunks().to_batches()))
+        located = (part.append_column("embedding", _of_questions(part, asking, "embedding")) for part in parts)
+        children = pa.concat_tables(_look_down(part, centres, max(probes), ("searches",)) for part in located)
+        owners = np.asarray(pc.index_in(children["question_id"], asking["question_id"]))
+        # Rounded, so that a question takes the same way whichever rows it is read with.
+        order = np.lexsort((pc.rank(children["node"]), np.asarray(children["distance"]).round(9), owners))
+        children, firsts = children.take(order), np.searchsorted(owners[order], owners[order])
+        kept = np.zeros(len(children), np.int64)
+        for bit, limit in enumerate(probes):
+            offered = np.asarray(children["searches"]) >> bit & 1
+            before = offered.cumsum() - offered
+            kept |= (offered & (before - before[firsts] < limit)) << bit
+        beam = children.drop_columns("searches").append_column("searches", pa.array(kept)).filter(kept > 0)
+    return beam.filter(pc.equal(beam["searches"], 1 << (len(probes) - 1)))
+
+
+def _of_questions(rows: pa.Table, asking: pa.Table, name: str) -> pa.ChunkedArray:
+    """For each row, the value that its question has in a column of ``asking``."""
+    return asking[name].take(pc.index_in(rows["question_id"], asking["question_id"]))
+
+
 def _add_up(members: pa.Table, centres: pa.Table) -> pa.Table:
     totals = []
     for rows, children, distances in _by_split_node(members, centres, "profile_id"):
@@ -208,13 +304,14 @@ def _move_down(members: pa.Table, centres: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _look_down(asking: pa.Table, centres: pa.Table, probes: int) -> pa.Table:
+def _look_down(asking: pa.Table, centres: pa.Table, probes: int, carried: tuple[str, ...] = ()) -> pa.Table:
     """Replace each split node that a question has reached by its nearest children."""
     staying = asking.filter(pc.invert(pc.is_in(asking["node"], centres["node"])))
-    parts = [staying.select(["question_id", "node", "distance"])]
+    parts = [staying.select(["question_id", "node", "distance", *carried])]
     for rows, children, distances in _by_split_node(asking, centres, "question_id"):
         picked, numbers = vectors.best_per_row(-distances, probes)
         columns = [rows["question_id"].take(picked), children.take(numbers), distances[picked, numbers]]
+        columns += [rows[name].take(picked) for name in carried]
         parts.append(pa.table(columns, parts[0].schema))
     return pa.concat_tables(parts)
 
