@@ -134,3 +134,13 @@ def test_the_audit_log_describes_every_hybrid_search_and_only_grows(spark, awkwa
         assert 0 < row["latency_ms"] <= 1_000 * elapsed and row["logged_at"] == MONDAY
     again = audit_retrieval(warehouse, questions, profiles, MONDAY)
     assert bag(warehouse.table(RETRIEVAL_AUDIT).read()) == bag(logged) + bag(again)
+
+
+def test_the_index_holds_the_vector_of_every_passage_as_bytes(spark, warehouse):
+    load_lines(warehouse, staged(spark, *({"description": name} for name in "urn urn bag jug mug".split())), MONDAY)
+    renew_knowledge(warehouse, MONDAY, hashed_words)
+    stored = dict(values(warehouse.table(SEARCH_INDEX).read(), "context", "embedding"))
+    goods = {"Customer 412 keeps ordering the urn, bag, jug.", "Customer 412 keeps ordering the mug."}
+    assert goods < stored.keys() and len(stored) == 5
+    for embedding, vector in zip(stored.values(), hashed_words(list(stored))):
+        assert np.frombuffer(embedding, np.float32) == pytest.approx(vector / np.linalg.norm(vector), abs=1e-7)

@@ -12,7 +12,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.vectors import as_list_array
+from tillhouse.functions.vectors import as_list_array, packed
 from tillhouse.runtime import once_per_process
 
 EMBEDDING_WIDTH = 384
@@ -25,6 +25,8 @@ _WORD_BREAK = r"[^\p{L}\p{N}]+"
 _CELLS_PER_TERM = 4
 # Figures tell profiles apart but say little about what a question is after.
 _FIGURE_WEIGHT = 0.2
+# The matrix of so many texts takes only a few megabytes.
+_TEXTS_AT_ONCE = 2_000
 
 
 def hashed_words(texts: list[str], ignored: Sequence[str] = ()) -> np.ndarray:
@@ -74,11 +76,13 @@ class SentenceModel:
         return SentenceTransformer(self.name_or_path).encode
 
 
-def embed(text: Column | str, encoder: TextEncoder = hashed_words) -> Column:
-    """A non-null text as ``EMBEDDING_WIDTH`` floats of length 1. A faulty encoder fails the job."""
+def embed(text: Column | str, encoder: TextEncoder = hashed_words, pack: bool = False) -> Column:
+    """A non-null text as ``EMBEDDING_WIDTH`` floats of length 1. A faulty encoder fails the job.
 
-    @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
+    With ``pack`` they come as their bytes, which are far cheaper to move and to store than an array.
+    """
+
+    def vectors_of(texts: pa.Array) -> pa.Array:
         matrix = np.asarray(encoder(texts.to_pylist()), dtype=np.float64)
         if matrix.shape != (len(texts), EMBEDDING_WIDTH):
             raise ValueError(f"The encoder must give {EMBEDDING_WIDTH} values for each text")
@@ -87,4 +91,9 @@ def embed(text: Column | str, encoder: TextEncoder = hashed_words) -> Column:
             raise ValueError("The encoder gave a vector that is zero or not finite")
         return as_list_array((matrix / lengths).astype(np.float32))
 
+    @F.arrow_udf("binary" if pack else "array<float>")
+    def encode(texts: pa.Array) -> pa.Array:
+        parts = (vectors_of(texts.slice(start, _TEXTS_AT_ONCE)) for start in range(0, len(texts), _TEXTS_AT_ONCE))
+        return pa.concat_arrays([packed(part) if pack else part for part in parts])
+
     return encode(text)

@@ -141,12 +141,13 @@ def buying_habits(lines: DataFrame, goods_per_passage: int = 3) -> DataFrame:
         .groupBy("customer_id", verb.alias("verb"), F.lower(F.trim("description")).alias("name"))
         .count()
     )
-    place = F.row_number().over(Window.partitionBy("customer_id", "verb").orderBy(F.desc("count"), "name"))
+    in_order = Window.partitionBy("customer_id", "verb").orderBy(F.desc("count"), "name")
+    following = (F.lead("name", step).over(in_order) for step in range(1, goods_per_passage))
     passage = F.concat_ws(" ", "verb", F.ceil(F.col("place") / goods_per_passage)).alias("passage")
-    names = F.array_join(F.sort_array(F.collect_list(F.struct("place", "name")))["name"], ", ")
+    words = F.concat_ws(" ", F.lit("Customer"), "customer_id", F.lit("keeps"), "verb", F.lit("the"), "names")
+    context = F.concat(words, F.lit(".")).alias("context")
     return (
-        goods.withColumn("place", place)
-        .groupBy("customer_id", "verb", passage)
-        .agg(_sentence("Customer %s keeps %s the %s.", "customer_id", "verb", names).alias("context"))
-        .drop("verb")
+        goods.withColumns({"place": F.row_number().over(in_order), "names": F.concat_ws(", ", "name", *following)})
+        .filter((F.col("place") - 1) % goods_per_passage == 0)
+        .select("customer_id", passage, context)
     )

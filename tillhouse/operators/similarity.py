@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tillhouse.functions.vectors import best_per_row, is_usable, score_rank, unit_rows
 from tillhouse.operators.ranking import top_per_group
@@ -98,10 +98,7 @@ def cosine_top_k(
     is then ranked by its best row, whose passage is reported too.
     """
     reported = (*reported, passage) if passage else reported
-    questions, profiles = (
-        rows.filter(is_usable("embedding")).withColumn("width", F.size("embedding"))
-        for rows in (questions, profiles)
-    )
+    questions, profiles = _comparable(questions), _comparable(profiles)
     matches = apply_to_partners(
         profiles,
         questions,
@@ -116,6 +113,13 @@ def cosine_top_k(
     return top_per_group(matches, "question_id", [by_score, "profile_id"], count)
 
 
+def _comparable(rows: DataFrame) -> DataFrame:
+    """The rows with a usable vector, and its ``width``. Only usable vectors are ever packed."""
+    if rows.schema["embedding"].dataType == BinaryType():
+        return rows.withColumn("width", (F.octet_length("embedding") / np.float32().itemsize).cast("int"))
+    return rows.filter(is_usable("embedding")).withColumn("width", F.size("embedding"))
+
+
 def coherence(rows: DataFrame, group: str) -> DataFrame:
     """For each group, the mean cosine between every two of its usable embeddings; null if it has only one.
 

@@ -105,7 +105,7 @@ class ProfileStore:
         return with_embeddings(profiles.entity_profiles(lines, kind), "summary", self.encoder)
 
 
-def with_embeddings(described: DataFrame, text: str, encoder: TextEncoder) -> DataFrame:
+def with_embeddings(described: DataFrame, text: str, encoder: TextEncoder, pack: bool = False) -> DataFrame:
     """Add the ``embedding`` of each profile's text. Texts are small but costly, so they are spread first."""
     spread = described.repartition(shuffle_width(described.sparkSession), text)
-    return spread.withColumn("embedding", embed(text, encoder))
+    return spread.withColumn("embedding", embed(text, encoder, pack))

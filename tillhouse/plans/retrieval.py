@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.embeddings import TextEncoder, embed
 from tillhouse.functions.times import instant
+from tillhouse.functions.vectors import as_packed
 from tillhouse.operators import hybrid, profiles
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.profiles import ENTITY
@@ -21,9 +22,10 @@ from tillhouse.schemas import Field, TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
 # The passages that questions are matched with: every profile's summary, and all goods of each customer.
+# There are about as many as a third of the core lines, so their vectors are stored packed.
 SEARCH_INDEX = TableSpec(
-    "search_index",
-    (*(Field(name, "string") for name in (*ENTITY, "passage", "context")), Field("embedding", "array<float>")),
+    "passage_index",
+    (*(Field(name, "string") for name in (*ENTITY, "passage", "context")), Field("embedding", "binary")),
     key_width=3,
 )
 
@@ -147,4 +149,5 @@ def _passages(described: DataFrame, lines: DataFrame, encoder: TextEncoder) -> D
     goods = profiles.buying_habits(lines).select(
         F.lit(profiles.CUSTOMER).alias("kind"), F.col("customer_id").alias("entity_key"), "passage", "context"
     )
-    return summaries.unionByName(with_embeddings(goods, "context", encoder))
+    embedded = with_embeddings(goods, "context", encoder, pack=True)
+    return summaries.withColumn("embedding", as_packed("embedding")).unionByName(embedded)
