@@ -32,8 +32,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated string of 400 bytes. All rows stay, even if emptied."""
-    return cut_repeated_text(docs, min_bytes=400)
+    """Cut repeated strings of 400 bytes, and passages of 50 words from earlier documents. Emptied rows stay."""
+    return cut_repeated_text(docs, min_bytes=400, passage_words=50)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
