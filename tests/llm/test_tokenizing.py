@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, rows_of
-from tillhouse.llm import tokenizing
+from tillhouse.llm import token_counts, tokenizing
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.tokenizing import Encoder, json_encoder, tokenizer_path
 
@@ -55,6 +55,22 @@ def test_new_words_reach_the_library_as_few_texts(monkeypatch):
     assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) == 1
 
 
+@pytest.mark.parametrize("parts", [TRICKY_PARTS, [*TRICKY_PARTS, "\x01", " \x01 "]], ids=["plain", "with_markers"])
+@settings(deadline=None, max_examples=300)
+@given(st.data())
+def test_marking_the_ends_of_new_words_changes_no_id(parts, data):
+    texts = data.draw(st.lists(st.lists(st.sampled_from(parts)).map("".join), min_size=1))
+    expected = [_library(FILES[1]).encode(text, add_special_tokens=False).ids for text in texts]
+    assert _loaded_encoder(FILES[1]).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_new_words_reach_a_tokenizer_that_drops_white_space_as_few_texts(monkeypatch):
+    encoder, text = _loaded_encoder(FILES[1]), " ".join(f"Word{n}" for n in range(1_000))
+    monkeypatch.setattr(encoder, "tokenizer", Mock(wraps=encoder.tokenizer))
+    assert encoder.encode(pa.array([text])).to_pylist() == [_library(FILES[1]).encode(text).ids]
+    assert sum(len(call.args[0]) for call in encoder.tokenizer.encode_batch_fast.call_args_list) == 1
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 300)
     library = _library(FILES[0])
@@ -63,6 +79,34 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(TRICKY_PARTS), min_size=30).map("".join), st.integers(0, 30), st.integers(30, 150))
+def test_taking_whole_words_out_changes_no_id(name, text, start, stop):
+    def ids(part):
+        return _library(name).encode(part, add_special_tokens=False).ids
+
+    first, last = Encoder(_library(name), b" \n").whole_words(text, start, stop)
+    assert start < first <= last < stop or first == last == 0
+    assert ids(text[:first]) + ids(text[first:last]) + ids(text[last:]) == ids(text)
+    assert ids(text[:first]) + ids(text[last:]) == ids(text[:first] + text[last:])
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_known_words_between_the_overlaps_do_not_reach_the_library(monkeypatch, name):
+    encoder, chunk = Encoder(Mock(wraps=_library(name)), b" \n"), prose(0, 4_000)[: 16_384 + 256]
+    encoder.encode(pa.array([chunk]))
+    encoder.tokenizer.reset_mock()
+    monkeypatch.setattr(token_counts, "json_encoder", lambda file: encoder)
+    (encoded,) = token_counts._encode_chunks([pa.record_batch({"text": [chunk]})], None, step=16_384, overlap=256)
+
+    whole = _library(name).encode(chunk, add_special_tokens=False)
+    head, tail = (list(found.items()) for found in token_counts._boundaries(whole, (0, 16_384), 32, 256))
+    assert head and tail and encoded.to_pylist() == [{"tokens": len(whole), "head": head, "tail": tail}]
+    sent = ["".join(args[0]) for method, args, _ in encoder.tokenizer.method_calls if method.startswith("encode")]
+    assert sum(map(len, sent)) < 3 * 256
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_seams_in_tricky_places_change_no_count(spark, name):
     random = Random(0)
